@@ -1,0 +1,27 @@
+"""Join each row to the state that its key had at the row's moment."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from devigil.functions.logic import all_of
+from devigil.storage.scratch import materialize
+
+
+def join_as_of(rows: DataFrame, states: DataFrame, keys: Sequence[str], moment: str, since: str) -> DataFrame:
+    """Add to each row the state of its key with the greatest `since` at or before the row's `moment`.
+
+    Rows without such a state get nulls, and repeated states count once. Each state is given its period of
+    validity, which makes this an equi-join with one partner per row. The rows never pass through a window,
+    so a key that most of them share is either joined by broadcast or split by adaptive execution.
+    """
+    until = F.lead(since).over(Window.partitionBy(*keys).orderBy(since))
+    periods = materialize(states.dropna(subset=[*keys, since]).distinct().withColumn("_until", until))
+    state_keys = {key: f"_state_{key}" for key in keys}
+    same_key = all_of(F.col(key) == F.col(state_key) for key, state_key in state_keys.items())
+    in_period = (F.col(since) <= F.col(moment)) & (F.isnull("_until") | (F.col(moment) < F.col("_until")))
+    joined = rows.join(periods.withColumnsRenamed(state_keys), same_key & in_period, "left")
+    return joined.drop("_until", *state_keys.values())
