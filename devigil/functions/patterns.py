@@ -1,23 +1,43 @@
-"""Wildcard patterns as rule authors write them: `%` is any text and every other character is itself."""
+"""Wildcard patterns as rule authors write them: `%` is any text and every other character is itself.
+
+Conditions are SQL text, so that a hundred rules reach Spark in one call instead of several hundred.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Whether the pattern matches the whole text. Spark plans the usual shapes without a regular expression."""
-    return F.like(text, F.lit(pattern.replace("\\", "\\\\").replace("_", "\\_")))
+def like(column: str, pattern: str, lowered: bool = False) -> str:
+    """The condition that the pattern matches the column's whole text; `lowered` lower-cases the pattern.
+
+    Spark plans the usual shapes as equality, prefix or substring tests, without a regular expression.
+    """
+    escaped = _quoted(re.sub(r"[\\_]", r"\\\g<0>", pattern))
+    return f"`{column}` LIKE lower({escaped})" if lowered else f"`{column}` LIKE {escaped}"
+
 
+def first_that_holds(cases: Iterable[tuple[str, int]]) -> Column:
+    """The number that goes with the first true condition, null if none is. Later ones aren't evaluated."""
+    branches = " ".join(f"WHEN {condition} THEN {number:d}" for condition, number in cases)
+    return F.expr(f"CASE {branches} END") if branches else F.lit(None).cast("int")
 
-def first_that_holds(cases: Iterable[tuple[Column, int]], default: int | None = None) -> Column:
-    """The number that goes with the first true condition; later conditions aren't evaluated."""
-    return F.coalesce(*[F.when(condition, number) for condition, number in cases], F.lit(default).cast("int"))
+
+def all_that_hold(cases: Iterable[tuple[str, int]]) -> Column:
+    """The numbers that go with the true conditions, in order."""
+    numbers = ", ".join(f"if({condition}, {number:d}, NULL)" for condition, number in cases)
+    return F.array_compact(F.expr(f"array({numbers})").cast("array<bigint>"))
 
 
 def choose(values: Sequence, position: Column, value_type: str = "string") -> Column:
     """The constant at `position`, counted from 0; null for a null position."""
     return F.get(F.lit(list(values)).cast(f"array<{value_type}>"), position)
+
+
+def _quoted(text: str) -> str:
+    # The dollar sign is escaped too, because Spark substitutes ${...} in SQL text.
+    return "'{}'".format(re.sub(r"[\\'$]", lambda found: f"\\u{ord(found[0]):04x}", text))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devigil.functions.logic import all_of
-from devigil.storage.scratch import materialize
+from devigil.operators.frames import as_lookup
 
 
 def join_as_of(rows: DataFrame, states: DataFrame, keys: Sequence[str], moment: str, since: str) -> DataFrame:
@@ -19,7 +19,7 @@ def join_as_of(rows: DataFrame, states: DataFrame, keys: Sequence[str], moment:
     so a key that most of them share is either joined by broadcast or split by adaptive execution.
     """
     until = F.lead(since).over(Window.partitionBy(*keys).orderBy(since))
-    periods = materialize(states.dropna(subset=[*keys, since]).distinct().withColumn("_until", until))
+    periods = as_lookup(states.dropna(subset=[*keys, since]).distinct().withColumn("_until", until))
     state_keys = {key: f"_state_{key}" for key in keys}
     same_key = all_of(F.col(key) == F.col(state_key) for key, state_key in state_keys.items())
     in_period = (F.col(since) <= F.col(moment)) & (F.isnull("_until") | (F.col(moment) < F.col("_until")))

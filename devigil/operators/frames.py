@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -20,6 +22,13 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return conform(single_row(spark), schema).limit(0)
 
 
+def literal_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A few rows of settings or results. Handed over as Arrow, they need no Python worker to be read."""
+    schema = StructType.fromDDL(columns)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Add, drop, retype and order columns to fit `schema`. Names match in any case; added columns are null."""
     if rows.schema.toNullable() == schema.toNullable():
@@ -36,6 +45,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Prepare aggregated rows to be joined to a table in which one key may dominate.
+
+    Adaptive execution broadcasts them if they turn out small. Otherwise it splits the hot key over many
+    tasks, but only if the join has a shuffle of its own on both sides, which an aggregate doesn't bring.
+    """
+    return rows.hint("rebalance")
+
+
 def collect_at_most(rows: DataFrame, bound: int, what: str) -> list[Row]:
     """Fetch a table of settings, refusing one that is too large to be that."""
     fetched = rows.take(bound + 1)

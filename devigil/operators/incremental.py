@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from devigil.functions.dates import literal
 from devigil.functions.logic import Condition, all_of, equals, fails, holds
-from devigil.operators.frames import conform
-from devigil.operators.ranking import latest_per_key
+from devigil.operators.frames import as_lookup, conform
+from devigil.operators.ranking import cluster, latest_per_key
 from devigil.operators.schema_drift import evolve_schema, keeps_stored_files
 from devigil.storage.table import NOT_CREATED, Properties, Table
 
@@ -119,10 +119,14 @@ class Merge(Strategy):
 
 @dataclass(frozen=True, eq=False)
 class DeleteInsert(Strategy):
-    """Delete the target rows that meet `predicate` and have a key of the batch, then insert the whole batch."""
+    """Delete the target rows that meet `predicate` and have a key of the batch, then insert the whole batch.
+
+    `replaced` lists the keys to delete instead, for when some of them are to be left without rows.
+    """
 
     keys: Sequence[str]
     predicate: Condition | None = None
+    replaced: DataFrame | None = None
 
     def __post_init__(self):
         if not self.keys:
@@ -135,8 +139,8 @@ class DeleteInsert(Strategy):
         return _insert(self._join_keys(target, batch, "left_anti"), batch)
 
     def _join_keys(self, target: DataFrame, batch: DataFrame, how: str) -> DataFrame:
-        # Keys repeat in such a table. Spark splits a hot one only if the other side has its own shuffle.
-        keys = _incoming(batch.select(*self.keys).distinct()).hint("rebalance")
+        replaced = batch if self.replaced is None else self.replaced
+        keys = as_lookup(_incoming(replaced.select(*self.keys).distinct()))
         same_key = all_of(F.col(key) == F.col(_new(key)) for key in self.keys)
         return target.join(keys, same_key & holds(self.predicate), how)
 
@@ -184,26 +188,30 @@ def write_incremental(
     on_schema_change: str = "ignore",
     properties: Properties | None = None,
     full_refresh: bool = False,
+    cluster_by: Sequence[str] = (),
 ) -> None:
     """Apply a batch to a stored table. Its rows, schema and `properties` change together or not at all.
 
-    The first write and a full refresh start from an empty table with the batch's columns.
+    The first write and a full refresh start from an empty table with the batch's columns. Clustering by
+    columns in which a batch's rows lie close together, such as a date, lets later batches touch few files.
     """
+
+    def changed(target: DataFrame) -> DataFrame:
+        return cluster(strategy.apply(target, batch), cluster_by)
+
     version = table.version()
     if full_refresh or version is NOT_CREATED:
-        table.replace(strategy.apply(batch.limit(0), batch), properties)
+        table.replace(changed(batch.limit(0)), properties)
         return
     schema = evolve_schema(version.schema, batch.schema, on_schema_change)
     delivered = {name.lower() for name in batch.columns}
     batch = conform(batch, StructType([field for field in schema if field.name.lower() in delivered]))
     if not keeps_stored_files(version.schema, schema):
-        table.replace(strategy.apply(conform(table.read(), schema), batch), properties)
+        table.replace(changed(conform(table.read(), schema)), properties)
     elif isinstance(strategy, Append):
-        table.append(conform(batch, schema), properties)
+        table.append(cluster(conform(batch, schema), cluster_by), properties)
     else:
-        table.rewrite(
-            lambda rows: strategy.touched(rows, batch), lambda rows: strategy.apply(rows, batch), schema, properties
-        )
+        table.rewrite(lambda target: strategy.touched(target, batch), changed, schema, properties)
 
 
 def replace_days(

@@ -82,5 +82,7 @@ def cluster(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A hash of the row follows the keys, which lets a very frequent key continue over several files.
     """
+    if not keys:
+        return rows
     hashable = [name for name, sql_type in rows.dtypes if "map<" not in sql_type and "variant" not in sql_type]
     return rows.repartitionByRange(*keys, F.xxhash64(*hashable)).sortWithinPartitions(*keys)

@@ -15,7 +15,11 @@ log = logging.getLogger(__name__)
 POLICIES = ("ignore", "append_new_columns", "sync_all_columns", "fail")
 
 # Each type holds every value of the types before it.
-_WIDENING_ORDERS = (("tinyint", "smallint", "int", "bigint"), ("float", "double"), ("tinyint", "smallint", "int", "double"))
+_WIDENING_ORDERS = (
+    ("tinyint", "smallint", "int", "bigint"),
+    ("tinyint", "smallint", "int", "double"),
+    ("float", "double"),
+)
 _MAX_DECIMAL_DIGITS = 38
 
 
@@ -122,4 +126,5 @@ def drift_report(target: DataFrame, batch: DataFrame) -> DataFrame:
         shape = f"column_name:string, difference:string, target_type:string, batch_type:string, {side}_values:bigint"
         return rows.agg(F.array(*entries).cast(f"array<struct<{shape}>>").alias("entries")).select(F.inline("entries"))
 
-    return described(target, "target").join(described(batch, "batch").select("column_name", "batch_values"), "column_name")
+    in_batch = described(batch, "batch").select("column_name", "batch_values")
+    return described(target, "target").join(in_batch, "column_name")

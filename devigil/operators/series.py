@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from devigil.functions.casts import compact_date
@@ -46,6 +47,25 @@ def date_spine(spark: SparkSession, part: str, start: date, end: date) -> DataFr
     return with_spine(single_row(spark), part, start, end, f"date_{part}")
 
 
+def fill_days(counts: DataFrame, groups: Sequence[str], day_column: str, start: date, end: date) -> DataFrame:
+    """Give every group a row for each day from `start` up to but excluding `end`, with zeros on the added days.
+
+    `counts` has at most one row per group and day of that period. Each row is stretched up to the group's next
+    one, so its input is read once and no calendar is joined.
+    """
+    day, in_order = F.unix_date(day_column), Window.partitionBy(*groups).orderBy(day_column)
+    first = F.when(F.lag(day).over(in_order).isNull(), F.unix_date(F.lit(start))).otherwise(day)
+    last = F.coalesce(F.lead(day).over(in_order), F.unix_date(F.lit(end))) - 1
+    spans = counts.withColumns({"_first": first, "_last": last}).where("_first <= _last")
+    days = spans.withColumn("_day", F.explode(F.sequence("_first", "_last")))
+    measures = [name for name in counts.columns if name not in (*groups, day_column)]
+    return days.select(
+        *groups,
+        F.date_from_unix_date("_day").alias(day_column),
+        *[F.when(F.col("_day") == day, F.col(name)).otherwise(0).alias(name) for name in measures],
+    )
+
+
 def with_days_of_range(rows: DataFrame, range_column: str, column: str) -> DataFrame:
     """Repeat each row for every day of its range, written `start` or `start,end` as YYYYMMDD, ends included.
 

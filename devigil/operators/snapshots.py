@@ -81,6 +81,8 @@ class Snapshot:
                 due = extracts.where(run_at.between(literal(runs[0]), literal(runs[-1])))
                 numbered = due.withColumn("_run", F.array_position(_times(runs), run_at).cast("int"))
                 self._commit(table, numbered.drop(run_column), runs)
+            elif not table.exists():
+                table.replace(self.empty_history(extracts.drop(run_column)))
             if len(runs) < runs_per_pass:
                 return
 

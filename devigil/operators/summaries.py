@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devigil.functions.logic import all_of, any_of
-from devigil.operators.incremental import Merge, write_incremental
 from devigil.operators.ranking import latest_per_key
 from devigil.storage.scratch import materialized
 from devigil.storage.table import Table
@@ -24,12 +23,12 @@ log = logging.getLogger(__name__)
 class Summary:
     """Counts, sums and maxima per group, in which each key counts once, by its greatest `latest_by` values.
 
-    `sums` and `maxima` map a result column to a SQL expression over the input. Two tables are kept: the
-    summary, and `<name>_members` with the row that now counts for each key, so that an amendment can take
-    back what its predecessor contributed. Repeated and outdated rows change nothing.
+    `sums` and `maxima` map a result column to a SQL expression over the input. Beside the summary lies
+    `<name>_ledger`, which is only appended to: a row is entered with the sign 1 when it starts to count, and
+    again with -1 when an amendment displaces it. Repeated and outdated rows make no entries.
 
     If the groups or measures differ from those of the stored summary, `on_definition_change` says whether to
-    `apply` them by recomputing from the members, to `continue` with the stored ones, or to `fail`.
+    `apply` them by recomputing from the ledger, to `continue` with the stored ones, or to `fail`.
     """
 
     name: str
@@ -47,34 +46,35 @@ class Summary:
 
     def full_refresh(self, warehouse: Warehouse, rows: DataFrame) -> None:
         """Forget what is stored and summarize `rows`, the whole input."""
-        self._members(warehouse).replace(latest_per_key(rows, self.keys, self.latest_by))
-        self._recompute(warehouse)
+        ledger = self._ledger(warehouse)
+        ledger.replace(_numbered(latest_per_key(rows, self.keys, self.latest_by).withColumn("_sign", F.lit(1)), ledger))
+        warehouse.table(self.name).replace(self._summarize(ledger.read()), self._notes(ledger))
 
     def refresh(self, warehouse: Warehouse, new_rows: DataFrame) -> None:
         """Fold further input into the summary, creating it if needed."""
-        members, totals = self._members(warehouse), warehouse.table(self.name)
-        if not members.exists():
+        ledger, totals = self._ledger(warehouse), warehouse.table(self.name)
+        if not ledger.exists():
             self.full_refresh(warehouse, new_rows)
             return
         noted = totals.version().properties
         summary = self._in_force(noted.get("definition"))
-        # Members are committed first. Totals that lag behind them mean that the last refresh was stopped.
-        if noted != summary._notes(members):
-            summary._recompute(warehouse)
-        with materialized(self._replacements(members.read(), new_rows)) as changes:
-            write_incremental(members, changes.select("added.*"), Merge(self.keys, self.latest_by, null_safe=True))
-            with materialized(summary._adjusted(totals.read(), changes)) as adjusted:
-                totals.replace(summary._with_exact_maxima(adjusted, members.read()), summary._notes(members))
+        # The ledger is committed first. Totals that lag behind it mean that the last refresh was stopped.
+        if noted != summary._notes(ledger):
+            totals.replace(summary._summarize(self._standing(ledger.read())), summary._notes(ledger))
+        ledger.append(_numbered(self._entries(ledger.read(), new_rows), ledger))
+        entries = ledger.read().where(F.col("_refresh") == ledger.version().number)
+        with materialized(summary._adjusted(totals.read(), entries)) as adjusted:
+            totals.replace(summary._with_exact_maxima(adjusted, ledger.read()), summary._notes(ledger))
 
-    def _members(self, warehouse: Warehouse) -> Table:
-        return warehouse.table(f"{self.name}_members")
+    def _ledger(self, warehouse: Warehouse) -> Table:
+        return warehouse.table(f"{self.name}_ledger")
 
     def _definition(self) -> dict:
         measures = {"count_column": self.count_column, "sums": dict(self.sums), "maxima": dict(self.maxima)}
         return {"groups": list(self.groups), **measures}
 
-    def _notes(self, members: Table) -> dict:
-        return {"definition": self._definition(), "members_version": members.version().number}
+    def _notes(self, ledger: Table) -> dict:
+        return {"definition": self._definition(), "ledger_version": ledger.version().number}
 
     def _in_force(self, stored: dict | None) -> Summary:
         if stored in (None, self._definition()) or self.on_definition_change == "apply":
@@ -84,53 +84,68 @@ class Summary:
         log.warning("%s keeps its stored groups and measures: %s.", self.name, stored)
         return Summary(self.name, self.keys, self.latest_by, **stored)
 
-    def _recompute(self, warehouse: Warehouse) -> None:
-        members = self._members(warehouse)
-        warehouse.table(self.name).replace(self._summarize(members.read()), self._notes(members))
+    def _entries(self, ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
+        """The new rows that count from now on, and with a negative sign the rows that they displace."""
+        columns = _input_columns(ledger)
+        concerned = _having(ledger, new_rows, self.keys).select(*columns, F.lit(True).alias("_entered"))
+        candidates = concerned.unionByName(new_rows.select(*columns, F.lit(False).alias("_entered")))
+        dated = F.struct(F.struct(*self.latest_by).alias("recency"), F.struct(*columns).alias("row"))
+        latest = candidates.groupBy(*self.keys).agg(
+            F.max(F.when(F.col("_entered"), dated)).alias("old"), F.max(F.when(~F.col("_entered"), dated)).alias("new")
+        )
+        amended = latest.where("old IS NULL OR new.recency > old.recency")
+        signed = amended.selectExpr("stack(2, 1, new.row, -1, old.row) AS (_sign, entry)")
+        return signed.where("entry IS NOT NULL").select("entry.*", "_sign")
+
+    def _standing(self, entries: DataFrame) -> DataFrame:
+        """The entered rows that haven't been withdrawn."""
+        return entries.groupBy(*_input_columns(entries)).agg(F.sum("_sign").alias("_sign")).where("_sign > 0")
 
-    def _summarize(self, members: DataFrame) -> DataFrame:
-        return self._contributions(members, 1).groupBy(*self.groups).agg(*self._totals())
+    def _summarize(self, standing: DataFrame) -> DataFrame:
+        return self._contributions(standing).groupBy(*self.groups).agg(*self._totals())
 
-    def _contributions(self, members: DataFrame, sign: int) -> DataFrame:
-        """Each member as a summary of its own; with a negative sign, as what its withdrawal takes away."""
-        return members.select(
+    def _contributions(self, entries: DataFrame) -> DataFrame:
+        """Each entry as a summary of its own."""
+        sign = F.col("_sign").cast("bigint")
+        return entries.select(
             *self.groups,
-            F.lit(sign).cast("bigint").alias(self.count_column),
-            *[(F.coalesce(F.expr(sql), F.lit(0)) * sign).alias(name) for name, sql in self.sums.items()],
-            *[F.expr(sql).alias(name if sign > 0 else _withdrawn(name)) for name, sql in self.maxima.items()],
+            sign.alias(self.count_column),
+            *[F.expr(f"coalesce(if(_sign > 0, ({sql}), -({sql})), 0)").alias(name) for name, sql in self.sums.items()],
+            *[F.when(sign > 0, F.expr(sql)).alias(name) for name, sql in self.maxima.items()],
+            *[F.when(sign < 0, F.expr(sql)).alias(_withdrawn(name)) for name, sql in self.maxima.items()],
         )
 
     def _totals(self) -> list[Column]:
         sums = [F.sum(name).alias(name) for name in (self.count_column, *self.sums)]
         return sums + [F.max(name).alias(name) for name in self.maxima]
 
-    def _replacements(self, members: DataFrame, new_rows: DataFrame) -> DataFrame:
-        """The rows that count from now on (`added`), each with the member that it displaces (`withdrawn`)."""
-        newest = latest_per_key(new_rows.select(*members.columns), self.keys, self.latest_by)
-        added, withdrawn = F.col("added"), F.col("withdrawn")
-        new = newest.select(*self.keys, F.struct(*members.columns).alias("added")).alias("new")
-        old = members.select(*self.keys, F.struct(*members.columns).alias("withdrawn")).alias("old")
-        pairs = new.join(old, all_of(F.equal_null(f"new.{key}", f"old.{key}") for key in self.keys), "left")
-        new_age, old_age = (F.struct(*[row[name].alias(name) for name in self.latest_by]) for row in (added, withdrawn))
-        return pairs.where(withdrawn.isNull() | (new_age > old_age)).select(added, withdrawn)
-
-    def _adjusted(self, totals: DataFrame, changes: DataFrame) -> DataFrame:
-        """The totals after the changes. `_doubtful` marks groups whose maximum may have been withdrawn."""
-        added = self._contributions(changes.select("added.*"), 1)
-        withdrawn = self._contributions(changes.where(F.isnotnull("withdrawn")).select("withdrawn.*"), -1)
-        entries = totals.unionByName(added).unionByName(withdrawn, allowMissingColumns=True)
+    def _adjusted(self, totals: DataFrame, entries: DataFrame) -> DataFrame:
+        """The totals after the entries. `_doubtful` marks groups whose maximum may have been withdrawn."""
+        parts = totals.unionByName(self._contributions(entries), allowMissingColumns=True)
         doubtful = any_of(F.max(_withdrawn(name)) >= F.max(name) for name in self.maxima).eqNullSafe(True)
-        adjusted = entries.groupBy(*self.groups).agg(*self._totals(), doubtful.alias("_doubtful"))
+        adjusted = parts.groupBy(*self.groups).agg(*self._totals(), doubtful.alias("_doubtful"))
         return adjusted.where(F.col(self.count_column) > 0)
 
-    def _with_exact_maxima(self, adjusted: DataFrame, members: DataFrame) -> DataFrame:
+    def _with_exact_maxima(self, adjusted: DataFrame, ledger: DataFrame) -> DataFrame:
         """A maximum cannot be subtracted from, so the doubtful groups alone are summarized afresh."""
-        settled = adjusted.where(~F.col("_doubtful")).drop("_doubtful")
-        doubtful = adjusted.where("_doubtful").select(*self.groups)
+        settled, doubtful = adjusted.where("NOT _doubtful").drop("_doubtful"), adjusted.where("_doubtful")
         if doubtful.isEmpty():
             return settled
-        same_group = all_of(members[name].eqNullSafe(doubtful[name]) for name in self.groups)
-        return settled.unionByName(self._summarize(members.join(doubtful, same_group, "left_semi")))
+        return settled.unionByName(self._summarize(self._standing(_having(ledger, doubtful, self.groups))))
+
+
+def _having(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that agree with some wanted row in the columns, null included."""
+    values = wanted.select(*[F.col(name).alias(f"_wanted_{name}") for name in columns])
+    return rows.join(values, all_of(F.equal_null(name, f"_wanted_{name}") for name in columns), "left_semi")
+
+
+def _numbered(entries: DataFrame, ledger: Table) -> DataFrame:
+    return entries.withColumn("_refresh", F.lit(ledger.version().number + 1))
+
+
+def _input_columns(ledger: DataFrame) -> list[str]:
+    return [name for name in ledger.columns if name not in ("_sign", "_refresh")]
 
 
 def _withdrawn(name: str) -> str:

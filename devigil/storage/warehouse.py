@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,22 +47,26 @@ class Warehouse:
         self._views[name] = rows
         return rows
 
+    def drop_view(self, name: str) -> None:
+        """Forget a view of this warehouse, if there is one, so that it no longer hides a table of its name."""
+        if self._views.pop(name, None) is not None:
+            self.spark.catalog.dropTempView(name)
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the content of a table, in place of any table or view so named, and read them back."""
         table = self.table(name)
         table.replace(rows)
-        if self._views.pop(name, None) is not None:
-            self.spark.catalog.dropTempView(name)
+        self.drop_view(name)
         return table.read()
 
-    def store_each(self, rows: DataFrame, name_column: str, names: Sequence[str]) -> None:
-        """Fill several tables of one shape in a single pass; `name_column` says where each row belongs."""
-        folder = f"{self.root}/_shared/data/{uuid.uuid4().hex}"
-        rows.write.partitionBy(name_column).parquet(folder)
+    def store_each(self, rows: DataFrame, by: Sequence[str], tables: Mapping[str, Mapping[str, str]]) -> None:
+        """Fill several tables in a single pass. Each takes the rows with its plain-word values in the `by` columns."""
+        folder = f"{self.root}/_shared/{uuid.uuid4().hex}"
+        rows.write.partitionBy(*by).parquet(folder)
         files = FileStore(self.spark, folder)
-        schema = rows.drop(name_column).schema
-        for name in names:
-            part = f"{folder}/{name_column}={name}"
+        schema = rows.drop(*by).schema
+        for name, values in tables.items():
+            part = "/".join([folder, *[f"{column}={values[column]}" for column in by]])
             self.table(name).adopt([part] if files.exists(part) else [], schema)
 
     def checkpoint_location(self, stream_name: str) -> str:
