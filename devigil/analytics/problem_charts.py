@@ -12,6 +12,7 @@ from devigil.models.problems import TRACK, problem_terms, root_causes_by_side, s
 from devigil.operators.frames import as_lookup
 from devigil.operators.ranking import top_per_group
 from devigil.operators.shares import with_total
+from devigil.storage.scratch import materialize
 
 
 def problem_frequency(events: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def problem_frequency(events: DataFrame) -> DataFrame:
         F.count("*").alias("n_events"),
         F.count_if(F.col("first_place") == 0).alias("n_first"),
     )
-    totalled = with_total(counts, "n_first", "n_all", TRACK).where(F.isnotnull("problem"))
+    totalled = with_total(materialize(counts), "n_first", "n_all", TRACK).where(F.isnotnull("problem"))
     return totalled.select(*TRACK, "problem", "n_mentions", "n_events", F.expr("n_events / n_all").alias("share"))
 
 
@@ -50,6 +51,7 @@ def top_problems_of_class(events: DataFrame, devices: DataFrame, device_class: s
     terms = F.explode(F.array_distinct(split_items(F.col("product_problems"))))
     per_device = serious(events).withColumn("problem", terms).groupBy(*members, "event_type", "problem").count()
     of_class = devices.where(F.col("device_class") == device_class).select(*members, "generic_name")
-    counts = per_device.join(as_lookup(of_class), members).groupBy(*chart, "problem").agg(F.sum("count").alias("n_events"))
+    described = per_device.join(as_lookup(of_class), members)
+    counts = described.groupBy(*chart, "problem").agg(F.sum("count").alias("n_events"))
     leading = top_per_group(counts, chart, [F.desc("n_events"), "problem"], n, "problem_rank")
     return leading.select(*chart, "problem_rank", "problem", "n_events")

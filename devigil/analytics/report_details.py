@@ -81,7 +81,7 @@ def as_listed(raw: DataFrame, listings: DataFrame) -> DataFrame:
 
 def manufacturer_digest(raw: DataFrame, names: NameRules, n_latest: int = 5) -> DataFrame:
     """One row per manufacturer: its product codes, its latest reports, and whether any report is of a death."""
-    reports = names.with_manufacturer(current(flatten(raw))).withColumns(
+    reports = names.with_names(current(flatten(raw))).withColumns(
         {"manufacturer_name": or_unknown("manufacturer_name"), "is_death": F.col("event_type") == DEATH}
     )
     # The latest few of each code and outcome are all that the lists need, however many reports a maker has.

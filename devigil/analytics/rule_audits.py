@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devigil.models.categories import ProblemRules
-from devigil.models.names import NameRules
+from devigil.models.names import KINDS, NameRules
 from devigil.models.problems import TRACK, by_side, problem_terms, serious
 from devigil.models.reports import REPORT_KEY, current, first_device, first_patient_problems
 from devigil.models.staging import flatten
@@ -19,17 +21,12 @@ from devigil.storage.scratch import materialize
 SHORTEST_LINKED_SPELLING = 6
 
 
-def brand_spellings(raw: DataFrame, names: NameRules) -> DataFrame:
-    """Each spelling of a brand with its standard name, the deciding rule and its number of rows."""
-    spellings = raw.groupBy(first_device()["brand_name"].alias("raw_brand_name")).agg(F.count("*").alias("n_rows"))
-    return names.with_brand(spellings).selectExpr("raw_brand_name AS raw_name", "brand_name", "rule_id", "n_rows")
-
-
-def manufacturer_spellings(raw: DataFrame, names: NameRules) -> DataFrame:
-    """Each spelling of a manufacturer with its standard name, the deciding rule and its number of rows."""
-    spelling = first_device()["manufacturer_d_name"].alias("raw_manufacturer_name")
-    decided = names.with_manufacturer(raw.groupBy(spelling).agg(F.count("*").alias("n_rows")))
-    return decided.selectExpr("raw_manufacturer_name AS raw_name", "manufacturer_name", "rule_id", "n_rows")
+def spelling_decisions(raw: DataFrame, names: NameRules, kind: Literal["brand", "manufacturer"]) -> DataFrame:
+    """Each spelling of a brand or manufacturer with its standard name, the deciding rule and its number of rows."""
+    spellings = flatten(raw).groupBy(F.col(f"raw_{kind}_name").alias("raw_name")).agg(F.count("*").alias("n_rows"))
+    as_either = spellings.withColumns({f"raw_{each}_name": F.col("raw_name") for each in KINDS})
+    decided = names.with_rule_ids(names.with_names(as_either))
+    return decided.select("raw_name", f"{kind}_name", F.col(f"{kind}_rule_id").alias("rule_id"), "n_rows")
 
 
 def spelling_clusters(raw: DataFrame) -> DataFrame:
@@ -57,13 +54,20 @@ def rule_coverage(raw: DataFrame, rules: ProblemRules) -> DataFrame:
     A rule that matches nothing is dead; one that matches but never decides is shadowed by earlier rules.
     """
     terms = problem_terms(current(flatten(raw)).withColumnRenamed(REPORT_KEY, "event_key"))
-    vocabulary = terms.groupBy(*TRACK, "problem").agg(F.count("*").alias("n_matched"))
-    matches = vocabulary.select(F.explode(rules.matching_rules()).alias("rule_id"), "n_matched")
-    decisions = terms.groupBy("event_key", rules.deciding_rule().alias("rule_id")).agg(F.count("*").alias("n_decided"))
-    tallies = (
-        matches.unionByName(decisions, allowMissingColumns=True)
-        .groupBy("rule_id")
-        .agg(*[F.sum(name).alias(name) for name in ("n_matched", "n_decided")], F.count("n_decided").alias("n_events"))
+    decided = terms.groupBy("event_key", *TRACK, rules.deciding_rule().alias("decided_by")).agg(
+        F.collect_list("problem").alias("problems")
+    )
+    # The first of an event's terms under each rule stands for the event. Only distinct terms then meet all rules.
+    vocabulary = (
+        decided.select(*TRACK, "decided_by", F.posexplode("problems").alias("place", "problem"))
+        .groupBy(*TRACK, "problem", "decided_by")
+        .agg(F.count("*").alias("n_terms"), F.count_if(F.col("place") == 0).alias("n_events"))
+    )
+    decides = F.col("rule_id") == F.col("decided_by")
+    tallies = vocabulary.withColumn("rule_id", F.explode(rules.matching_rules())).groupBy("rule_id").agg(
+        F.sum("n_terms").alias("n_matched"),
+        F.sum(F.when(decides, F.col("n_terms"))).alias("n_decided"),
+        F.sum(F.when(decides, F.col("n_events"))).alias("n_events"),
     )
     listed = [(rule.rule_id, rule.category) for rule in rules.rules]
     catalog = literal_frame(raw.sparkSession, listed, "rule_id bigint, category string")

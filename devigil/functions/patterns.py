@@ -17,27 +17,29 @@ def like(column: str, pattern: str, lowered: bool = False) -> str:
 
     Spark plans the usual shapes as equality, prefix or substring tests, without a regular expression.
     """
-    escaped = _quoted(re.sub(r"[\\_]", r"\\\g<0>", pattern))
+    escaped = _as_sql(re.sub(r"[\\_]", r"\\\g<0>", pattern))
     return f"`{column}` LIKE lower({escaped})" if lowered else f"`{column}` LIKE {escaped}"
 
 
-def first_that_holds(cases: Iterable[tuple[str, int]]) -> Column:
-    """The number that goes with the first true condition, null if none is. Later ones aren't evaluated."""
-    branches = " ".join(f"WHEN {condition} THEN {number:d}" for condition, number in cases)
-    return F.expr(f"CASE {branches} END") if branches else F.lit(None).cast("int")
+def first_that_holds(cases: Iterable[tuple[str, str | int | None]], otherwise: str) -> Column:
+    """The value that goes with the first true condition, else the SQL expression. Later ones aren't evaluated."""
+    branches = " ".join(f"WHEN {condition} THEN {_as_sql(value)}" for condition, value in cases)
+    return F.expr(f"CASE {branches} ELSE {otherwise} END" if branches else otherwise)
 
 
 def all_that_hold(cases: Iterable[tuple[str, int]]) -> Column:
     """The numbers that go with the true conditions, in order."""
-    numbers = ", ".join(f"if({condition}, {number:d}, NULL)" for condition, number in cases)
-    return F.array_compact(F.expr(f"array({numbers})").cast("array<bigint>"))
+    numbers = ", ".join(f"if({condition}, {_as_sql(number)}, NULL)" for condition, number in cases)
+    return F.expr(f"array_compact(CAST(array({numbers}) AS array<bigint>))")
 
 
-def choose(values: Sequence, position: Column, value_type: str = "string") -> Column:
+def choose(values: Sequence[str | int | None], position: Column, value_type: str = "string") -> Column:
     """The constant at `position`, counted from 0; null for a null position."""
-    return F.get(F.lit(list(values)).cast(f"array<{value_type}>"), position)
+    return F.get(F.expr(f"CAST(array({', '.join(map(_as_sql, values))}) AS array<{value_type}>)"), position)
 
 
-def _quoted(text: str) -> str:
+def _as_sql(value: str | int | None) -> str:
+    if not isinstance(value, str):
+        return "NULL" if value is None else f"{value:d}"
     # The dollar sign is escaped too, because Spark substitutes ${...} in SQL text.
-    return "'{}'".format(re.sub(r"[\\'$]", lambda found: f"\\u{ord(found[0]):04x}", text))
+    return "'{}'".format(re.sub(r"[\\'$]", lambda found: f"\\u{ord(found[0]):04x}", value))

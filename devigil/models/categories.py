@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -58,9 +59,6 @@ class ProblemRules:
     def __init__(self, rules: Iterable[ProblemRule]):
         self.rules = sorted(rules)
         self._outcomes = sorted({(entry.priority, entry.category) for entry in (*self.rules, *TRACKS)})
-        self._by_track: dict[tuple[str, str], list[ProblemRule]] = defaultdict(list)
-        for rule in self.rules:
-            self._by_track[rule.event_type, rule.side].append(rule)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> ProblemRules:
@@ -71,9 +69,8 @@ class ProblemRules:
         """The rank of the term's category; null without a term or outside the tracks."""
         rank = F.when(F.isnull("problem"), None)
         for track in tracks:
-            rules = self._by_track.get((track.event_type, track.side), [])
-            matched = first_that_holds((like("problem", rule.pattern), self._rank_of(rule)) for rule in rules)
-            rank = rank.when(_within(track.event_type, track.side), F.coalesce(matched, F.lit(self._rank_of(track))))
+            cases = self._cases(track.event_type, track.side, self._rank_of)
+            rank = rank.when(_within(track.event_type, track.side), first_that_holds(cases, str(self._rank_of(track))))
         return rank
 
     def category(self, rank: Column) -> Column:
@@ -84,24 +81,27 @@ class ProblemRules:
 
     def ruled_category(self) -> Column:
         """The category that a rule gives the term; null if none matches."""
-        return self.category(self._over_own_rules(first_that_holds, self._rank_of))
+        return self._over_own_rules(partial(first_that_holds, otherwise="string(NULL)"), attrgetter("category"))
 
     def deciding_rule(self) -> Column:
         """The id of the first rule that matches the term."""
-        return self._over_own_rules(first_that_holds, lambda rule: rule.rule_id).cast("bigint")
+        return self._over_own_rules(partial(first_that_holds, otherwise="bigint(NULL)"), attrgetter("rule_id"))
 
     def matching_rules(self) -> Column:
         """The ids of all rules that match the term."""
-        return self._over_own_rules(all_that_hold, lambda rule: rule.rule_id)
+        return self._over_own_rules(all_that_hold, attrgetter("rule_id"))
 
     def _rank_of(self, entry: ProblemRule | Track) -> int:
         return self._outcomes.index((entry.priority, entry.category))
 
-    def _over_own_rules(self, pick: Callable[..., Column], number: Callable[[ProblemRule], int]) -> Column:
-        picked = F.when(F.lit(False), pick([]))
-        for (event_type, side), rules in self._by_track.items():
-            cases = [(like("problem", rule.pattern), number(rule)) for rule in rules]
-            picked = picked.when(_within(event_type, side), pick(cases))
+    def _cases(self, event_type: str, side: str, result: Callable) -> list[tuple[str, str | int]]:
+        own = [rule for rule in self.rules if (rule.event_type, rule.side) == (event_type, side)]
+        return [(like("problem", rule.pattern), result(rule)) for rule in own]
+
+    def _over_own_rules(self, pick: Callable[[list], Column], result: Callable) -> Column:
+        picked = F.when(F.isnull("problem"), pick([]))
+        for track in dict.fromkeys((rule.event_type, rule.side) for rule in self.rules):
+            picked = picked.when(_within(*track), pick(self._cases(*track, result)))
         return picked
 
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from operator import attrgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devigil.functions.patterns import choose, first_that_holds, like
+from devigil.functions.patterns import first_that_holds, like
 from devigil.functions.text import title_case
 from devigil.models.reports import UNKNOWN
 from devigil.operators.frames import collect_at_most
 
+KINDS = ("brand", "manufacturer")
+
 # Rules are kept by hand and become part of the query plan, so applying them takes no join.
 MAX_RULES = 10_000
 
@@ -38,39 +41,39 @@ class NameRules:
         return cls(map(NameRule._make, collect_at_most(table.select(*NameRule._fields), MAX_RULES, "name rules")))
 
     def with_names(self, rows: DataFrame) -> DataFrame:
-        """Add `brand_name` and `manufacturer_name`."""
-        return self.with_manufacturer(self.with_brand(rows)).drop("rule_id")
-
-    def with_brand(self, rows: DataFrame) -> DataFrame:
-        """Add the `brand_name` of `raw_brand_name`, and the deciding `rule_id`.
+        """Add the `brand_name` of `raw_brand_name` and the `manufacturer_name` of `raw_manufacturer_name`.
 
-        Blanks and junk become 'Unknown'. Without a matching rule, the text is trimmed and capitalized.
+        A blank or junk brand becomes 'Unknown', and a junk manufacturer null. Text that no rule matches is
+        trimmed, and capitalized if it is a brand.
         """
-        trimmed = F.trim("raw_brand_name")
-        filled = rows.withColumn("_text", F.when(trimmed != "", F.col("raw_brand_name")))
-        name = F.when(F.isnull("rule_id"), title_case(F.trim("_text"))).otherwise(F.col("_standard"))
-        named = self._decide(filled, "brand").withColumn("brand_name", F.coalesce(name, F.lit(UNKNOWN)))
-        return named.drop("_text", "_standard")
+        ruled_brand = first_that_holds(self._cases("brand", _name_or_unknown), otherwise="string(NULL)")
+        brand = F.coalesce(ruled_brand, title_case(F.expr("nullif(trim(raw_brand_name), '')")), F.lit(UNKNOWN))
+        manufacturer = first_that_holds(
+            self._cases("manufacturer", attrgetter("standard_name")), otherwise="trim(raw_manufacturer_name)"
+        )
+        return _with_decisions(rows, brand_name=brand, manufacturer_name=manufacturer)
 
-    def with_manufacturer(self, rows: DataFrame) -> DataFrame:
-        """Add the `manufacturer_name` of `raw_manufacturer_name`, and the deciding `rule_id`.
+    def with_rule_ids(self, rows: DataFrame) -> DataFrame:
+        """Add `brand_rule_id` and `manufacturer_rule_id`: the rules that decide the names, if any do."""
+        ids = {kind: first_that_holds(self._cases(kind, attrgetter("rule_id")), "bigint(NULL)") for kind in KINDS}
+        return _with_decisions(rows, brand_rule_id=ids["brand"], manufacturer_rule_id=ids["manufacturer"])
 
-        Junk becomes null. Without a matching rule, the text is only trimmed.
-        """
-        decided = self._decide(rows.withColumn("_text", F.col("raw_manufacturer_name")), "manufacturer")
-        name = F.when(F.isnull("rule_id"), F.trim("_text")).otherwise(F.col("_standard"))
-        return decided.withColumn("manufacturer_name", name).drop("_text", "_standard")
-
-    def _decide(self, rows: DataFrame, kind: str) -> DataFrame:
-        """Add the id and the result of the first rule that matches `_text`, which is lower-cased only once."""
-        rules = [rule for rule in self._rules if rule.applies_to == kind]
-        first_match = first_that_holds(
-            (like("_lowered" if rule.ignore_case else "_text", rule.pattern, rule.ignore_case), place)
-            for place, rule in enumerate(rules)
-        )
-        decision = {
-            "rule_id": choose([rule.rule_id for rule in rules], F.col("_place"), "bigint"),
-            "_standard": choose([rule.standard_name for rule in rules], F.col("_place")),
-        }
-        matched = rows.withColumn("_lowered", F.lower("_text")).withColumn("_place", first_match)
-        return matched.withColumns(decision).drop("_lowered", "_place")
+    def _cases(self, kind: str, result: Callable[[NameRule], str | int | None]) -> list[tuple[str, str | int | None]]:
+        blank = [("trim(raw_brand_name) = ''", None)] if kind == "brand" else []
+        return blank + [(_condition(rule), result(rule)) for rule in self._rules if rule.applies_to == kind]
+
+
+def _condition(rule: NameRule) -> str:
+    if rule.ignore_case:
+        return like(f"_lower_{rule.applies_to}", rule.pattern, lowered=True)
+    return like(f"raw_{rule.applies_to}_name", rule.pattern)
+
+
+def _name_or_unknown(rule: NameRule) -> str:
+    return UNKNOWN if rule.standard_name is None else rule.standard_name
+
+
+def _with_decisions(rows: DataFrame, **decisions: Column) -> DataFrame:
+    """Add columns made of rule conditions, lower-casing each name once instead of once per rule."""
+    lowered = {f"_lower_{kind}": F.lower(f"raw_{kind}_name") for kind in KINDS}
+    return rows.withColumns(lowered).withColumns(decisions).drop(*lowered)

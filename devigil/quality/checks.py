@@ -184,8 +184,8 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
 
 
 def has_errors(results: DataFrame) -> bool:
-    """Whether the run of checks has failed. Warnings don't fail it."""
-    return not results.where("should_error").isEmpty()
+    """Whether any result has the status `error`, which fails a run. Warnings don't."""
+    return not results.where(F.col("status") == "error").isEmpty()
 
 
 def _judge(warehouse: Warehouse, group: Sequence[Check]) -> dict[Check, _Verdict]:

@@ -12,13 +12,13 @@ from devigil.queries.inputs import Inputs
 def clean_brand_names(spark: SparkSession, folder: str) -> DataFrame:
     """Each brand spelling with its standard name and the rule that decided it."""
     inputs = Inputs(spark, folder)
-    return rule_audits.brand_spellings(inputs.raw(), inputs.name_rules())
+    return rule_audits.spelling_decisions(inputs.raw(), inputs.name_rules(), "brand")
 
 
 def clean_manufacturer_names(spark: SparkSession, folder: str) -> DataFrame:
     """Each manufacturer spelling with its standard name and the rule that decided it."""
     inputs = Inputs(spark, folder)
-    return rule_audits.manufacturer_spellings(inputs.raw(), inputs.name_rules())
+    return rule_audits.spelling_decisions(inputs.raw(), inputs.name_rules(), "manufacturer")
 
 
 def manufacturer_spelling_clusters(spark: SparkSession, folder: str) -> DataFrame:

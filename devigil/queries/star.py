@@ -12,7 +12,7 @@ from devigil.models import dimensions
 from devigil.models.dimensions import DATES, DEVICES, DIMENSIONS, EVENT_TYPES, MANUFACTURERS, Calendar
 from devigil.models.fact import FACT, FACT_COLUMNS
 from devigil.models.reports import REPORT_KEY, SEVERITY_RANK, current, device_count, product_code, received_on
-from devigil.models.staging import STAGED_FIELDS, current_events, flatten
+from devigil.models.staging import STAGED_FIELDS, current_events, stage
 from devigil.operators.incremental import Merge, since_high_water_mark
 from devigil.plans.build import Context, Model, build, row_counts
 from devigil.plans.load import RAW
@@ -53,8 +53,8 @@ def dim_devices(spark: SparkSession, folder: str) -> DataFrame:
 def dim_manufacturers(spark: SparkSession, folder: str) -> DataFrame:
     """Store the manufacturer dimension."""
     inputs = Inputs(spark, folder)
-    named = inputs.name_rules().with_manufacturer(flatten(inputs.raw()))
-    return Warehouse.scratch(spark).store(MANUFACTURERS.name, dimensions.manufacturer_rows(named))
+    staged = stage(inputs.raw(), inputs.name_rules())
+    return Warehouse.scratch(spark).store(MANUFACTURERS.name, dimensions.manufacturer_rows(staged))
 
 
 def dim_event_types(spark: SparkSession, folder: str) -> DataFrame:
