@@ -22,6 +22,8 @@ LABELS = (DEATH, INJURY, MALFUNCTION)
 
 # Hashing the clues fixes the model's size, whatever the vocabulary grows to.
 _N_FEATURES = 2**16
+# Smoothing is added to every hash bucket, used or not. The usual 1 would outweigh the counts of a rare label.
+_SMOOTHING = 0.01
 
 
 def with_clues(reports: DataFrame) -> DataFrame:
@@ -38,7 +40,8 @@ def train(examples: DataFrame) -> PipelineModel:
     # One example without clues per label keeps all three in the model, also when the data lacks one.
     blanks = examples.sparkSession.range(0, len(LABELS), numPartitions=1).selectExpr("array() AS clues", "id AS label")
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_N_FEATURES, binary=True)
-    return Pipeline(stages=[hashing, NaiveBayes()]).fit(examples.select("clues", label.alias("label")).union(blanks))
+    steps = Pipeline(stages=[hashing, NaiveBayes(smoothing=_SMOOTHING)])
+    return steps.fit(examples.select("clues", label.alias("label")).union(blanks))
 
 
 def predict(model: PipelineModel, reports: DataFrame) -> DataFrame:

@@ -199,8 +199,10 @@ def _judge(warehouse: Warehouse, group: Sequence[Check]) -> dict[Check, _Verdict
         (row,) = measures.toDF(*names).select(*map(_compared, group, names)).collect()
         return dict(zip(group, map(_Verdict._make, row)))
     except (PySparkException, Py4JJavaError, FileNotFoundError):
-        log.exception("Could not evaluate %s.", ", ".join(check.name for check in group))
-        return dict.fromkeys(group, _Verdict(None, should_warn=True, should_error=True))
+        if len(group) > 1:
+            return {check: _judge(warehouse, [check])[check] for check in group}
+        log.exception("Could not evaluate %s.", group[0].name)
+        return {group[0]: _Verdict(None, should_warn=True, should_error=True)}
 
 
 def _compared(check: Check, measure: str) -> Column:

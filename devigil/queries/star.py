@@ -40,7 +40,7 @@ def stage_reports(spark: SparkSession, folder: str) -> DataFrame:
 def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Store the calendar up to the day of the latest load."""
     (last_load,) = Inputs(spark, folder).raw().agg(F.max("loaded_at")).first()
-    calendar = Calendar(last_load.date() if last_load else date.min, max_days=CALENDAR_DAYS)
+    calendar = Calendar(last_load.date() if last_load else date(1970, 1, 1), max_days=CALENDAR_DAYS)
     return Warehouse.scratch(spark).store(DATES.name, dimensions.date_rows(spark, calendar))
 
 

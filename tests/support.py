@@ -36,6 +36,8 @@ def bag(rows):
 
 
 def _comparable(value):
+    if isinstance(value, dict):
+        value = list(value.items())
     if isinstance(value, (list, tuple)):
         return tuple(map(_comparable, value))
     return float(f"{value:.11g}") if isinstance(value, float) else value

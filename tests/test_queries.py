@@ -3,6 +3,7 @@
 import pytest
 
 from devigil.queries.statements import stated_results, statement
+from tests.awkward_tables import write_tables
 from tests.support import all_queries, bag, run_sql
 
 QUERIES = all_queries()
@@ -29,3 +30,17 @@ def test_query_returns_what_its_statement_does(spark, request, name, tables):
     actual, expected = QUERIES[name](spark, folder).toArrow(), run_sql(folder, statement(name))
     assert actual.column_names == expected.column_names
     assert bag(actual) == bag(expected)
+
+
+@pytest.fixture(scope="module")
+def empty_tables(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_tables(folder, {})
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_copes_with_empty_tables(spark, name, empty_tables):
+    rows = bag(QUERIES[name](spark, empty_tables))
+    if name not in UNSTATED:
+        assert rows == bag(run_sql(empty_tables, statement(name)))
