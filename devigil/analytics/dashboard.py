@@ -73,9 +73,9 @@ def severity_breakdown(events: DataFrame) -> DataFrame:
 def top_brands(events: DataFrame, n: int = 10) -> DataFrame:
     """The `n` brands with most deaths and with most injuries, each with its share of all events of the type."""
     counts = serious(events).groupBy("event_type", "brand_name").agg(F.count("*").alias("n_events"))
-    shares = with_share(counts, "n_events", ["event_type"])
-    leading = top_per_group(shares, ["event_type"], [F.desc("n_events"), "brand_name"], n, "brand_rank")
-    return leading.select("event_type", "brand_rank", "brand_name", "n_events", "share")
+    leading = top_per_group(counts, ["event_type"], [F.desc("n_events"), "brand_name"], n, "brand_rank")
+    chart = leading.select("event_type", "brand_rank", "brand_name", "n_events")
+    return with_share(chart, "n_events", ["event_type"], among=counts)
 
 
 def severity_profile(events: DataFrame, *by: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from devigil.functions.text import piece
 from devigil.models.reports import REPORT_KEY, all_product_codes, current, received_on
 from devigil.operators.compare import row_differences
-from devigil.operators.frames import as_lookup
+from devigil.operators.joins import as_lookup, matching
 from devigil.operators.series import with_days_of_range
 from devigil.sources.deliveries import files_in, latest_deliveries, reports_in, unpack
 from devigil.sources.schemas import TEXT, record
@@ -46,12 +46,25 @@ def differences_from_files(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     compared = record(mdr_report_key=TEXT, event_type=TEXT)
     unpacked = materialize(unpack(latest_deliveries(deliveries), compared))
-    valid_files = files_in(unpacked).where(F.isnull("rejection"))
-    actual = raw.join(valid_files, "source_file", "left_semi")
-    expected = reports_in(unpacked).join(as_lookup(raw.select("source_file").distinct()), "source_file", "left_semi")
+    actual = matching(raw, files_in(unpacked).where(F.isnull("rejection")), ["source_file"])
+    expected = matching(reports_in(unpacked), raw, ["source_file"])
     return row_differences(*[rows.select("source_file", *compared.names) for rows in (actual, expected)])
 
 
+def withdrawals(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The current reports of which loading the deliveries would leave no raw row at all.
+
+    A merge never deletes, so these stay in the fact until its next full refresh.
+    """
+    unpacked = materialize(unpack(latest_deliveries(deliveries), record(mdr_report_key=TEXT)))
+    reloaded = files_in(unpacked).where(F.isnull("rejection"))
+    at_stake = current(raw.join(reloaded, "source_file", "left_semi"), "event_type")
+    spared = raw.join(reloaded, "source_file", "left_anti")
+    remaining = spared.select(REPORT_KEY).union(unpacked.select(REPORT_KEY)).distinct()
+    withdrawn = at_stake.join(remaining, REPORT_KEY, "left_anti")
+    return withdrawn.select(REPORT_KEY, "source_file", "loaded_at", "event_type")
+
+
 def file_lineage(raw: DataFrame) -> DataFrame:
     """What the name of each loaded file tells: its folder, the searched product code and the week."""
     path = F.col("source_file")

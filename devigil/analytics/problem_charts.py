@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from devigil.functions.text import split_items
 from devigil.models.categories import ProblemRules
 from devigil.models.dimensions import DEVICES
-from devigil.models.problems import TRACK, problem_terms, root_causes_by_side, serious
-from devigil.operators.frames import as_lookup
-from devigil.operators.ranking import top_per_group
+from devigil.models.problems import TRACK, problem_terms, root_causes_by_side, root_causes_of, serious
+from devigil.operators.joins import as_lookup
+from devigil.operators.ranking import first_values_as_list, top_per_group
 from devigil.operators.shares import with_total
 from devigil.storage.scratch import materialize
 
@@ -33,12 +33,17 @@ def problem_frequency(events: DataFrame) -> DataFrame:
 
 def root_cause_distribution(events: DataFrame, rules: ProblemRules) -> DataFrame:
     """Per track, the events of each root cause and their share of the track's events that have one."""
-    ranked = problem_terms(serious(events)).withColumn("rank", rules.rank())
-    causes = ranked.groupBy("event_key", *TRACK).agg(rules.category(F.min("rank")).alias("problem_category"))
-    counts = causes.groupBy(*TRACK, "problem_category").agg(F.count("*").alias("n_events"))
+    counts = root_causes_of(events, rules).groupBy(*TRACK, "problem_category").agg(F.count("*").alias("n_events"))
     return counts.withColumn("share", F.col("n_events") / F.sum("n_events").over(Window.partitionBy(*TRACK)))
 
 
+def root_cause_examples(events: DataFrame, rules: ProblemRules, n: int = 5) -> DataFrame:
+    """Per track and root cause, the keys of the `n` most recently received events, to drill through to."""
+    causes = root_causes_of(events, rules, carried=["date_received"])
+    newest_first = [F.desc("date_received"), "event_key"]
+    return first_values_as_list(causes, [*TRACK, "problem_category"], "event_key", newest_first, n, "latest_events")
+
+
 def failure_modes_by_outcome(events: DataFrame, rules: ProblemRules) -> DataFrame:
     """Events per type and pair of root causes, the product's and the patient's; null is a side without terms."""
     pairs = root_causes_by_side(events, rules).groupBy("event_type", "product_category", "patient_category")

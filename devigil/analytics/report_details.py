@@ -12,7 +12,7 @@ from devigil.functions.lists import chained
 from devigil.models.names import NameRules
 from devigil.models.reports import DEATH, REPORT_KEY, current, first_device, or_unknown, received_on
 from devigil.models.staging import flatten
-from devigil.operators.as_of import join_as_of
+from devigil.operators.joins import join_as_of
 from devigil.operators.ranking import preview, top_per_group
 
 

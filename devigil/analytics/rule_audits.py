@@ -13,7 +13,8 @@ from devigil.models.problems import TRACK, by_side, problem_terms, serious
 from devigil.models.reports import REPORT_KEY, current, first_device, first_patient_problems
 from devigil.models.staging import flatten
 from devigil.operators.components import connected_components
-from devigil.operators.frames import as_lookup, literal_frame
+from devigil.operators.frames import literal_frame
+from devigil.operators.joins import as_lookup
 from devigil.operators.near_matches import one_edit_links
 from devigil.storage.scratch import materialize
 

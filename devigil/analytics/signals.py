@@ -11,7 +11,7 @@ from devigil.models.dimensions import Calendar
 from devigil.models.reports import REPORT_KEY, SERIOUS, UNKNOWN, recency_columns, severity_rank
 from devigil.operators.ranking import latest_per_key
 from devigil.operators.shares import with_total
-from devigil.operators.snapshots import versions_from_log
+from devigil.operators.versions import versions_from_log
 from devigil.storage.scratch import materialize
 
 
@@ -72,8 +72,8 @@ def severity_history(raw: DataFrame) -> DataFrame:
     """Each report's event types over its amendments, with `is_upgrade` where one is graver than the last."""
     recency = recency_columns(raw)
     loads = latest_per_key(raw.select(REPORT_KEY, "event_type", *recency), [REPORT_KEY, "loaded_at"], recency)
-    versions = versions_from_log(loads, [REPORT_KEY], "loaded_at", ["event_type"]).select(
-        F.col(REPORT_KEY).alias("event_key"), "valid_from", "valid_to", "event_type", severity_rank()
-    )
-    previous_rank = F.lag("severity_rank").over(Window.partitionBy("event_key").orderBy("valid_from"))
-    return versions.withColumn("is_upgrade", F.coalesce(F.col("severity_rank") < previous_rank, F.lit(False)))
+    ranked = loads.select(F.col(REPORT_KEY).alias("event_key"), "loaded_at", "event_type", severity_rank())
+    watched = ["event_type", "severity_rank"]
+    is_upgrade = F.coalesce(F.col("severity_rank") < F.col("previous.severity_rank"), F.lit(False))
+    versions = versions_from_log(ranked, ["event_key"], "loaded_at", watched)
+    return versions.select("event_key", "valid_from", "valid_to", *watched, is_upgrade.alias("is_upgrade"))

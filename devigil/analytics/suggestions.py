@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from devigil.models.categories import ProblemRules
 from devigil.models.problems import TRACK, problem_terms, serious
-from devigil.operators.frames import as_lookup
+from devigil.operators.joins import as_lookup
 from devigil.operators.ranking import top_per_group
 from devigil.storage.scratch import materialize
 

@@ -7,6 +7,7 @@ import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
@@ -21,7 +22,7 @@ from devigil.operators.incremental import replace_days
 from devigil.operators.snapshots import Snapshot
 from devigil.plans.build import build
 from devigil.plans.extract import MONITORED, backfill, extract_weeks, land_searches
-from devigil.plans.load import RAW, load_code_list, load_deliveries, next_load_time, waiting_in
+from devigil.plans.load import RAW, load_code_list, load_deliveries, next_load_time, rejected_files, waiting_in
 from devigil.plans.star import STAR_CHECKS, all_models
 from devigil.plans.weekly import run_week
 from devigil.quality.checks import has_errors, run_checks
@@ -54,7 +55,9 @@ def _weekly_run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load new landed files, bring all models up to date and test them."""
     warehouse = Warehouse(spark, options.warehouse)
     names, rules = _name_rules(spark, options), _problem_rules(spark, options)
-    return run_week(warehouse, waiting_in(warehouse, options.landing), names, rules, options.run_date).check_results
+    run = run_week(warehouse, waiting_in(warehouse, options.landing), names, rules, options.run_date)
+    _show(rejected_files(warehouse, run.loaded_at))
+    return run.check_results
 
 
 def _extract(spark: SparkSession, options: Namespace) -> None:
@@ -70,9 +73,11 @@ def _land_searches(spark: SparkSession, options: Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
-    """Load new landed files into the raw table."""
+    """Load new landed files into the raw table, and show those that were refused."""
     warehouse = Warehouse(spark, options.warehouse)
-    load_deliveries(warehouse, waiting_in(warehouse, options.landing), next_load_time(warehouse, utc_now()))
+    loaded_at = next_load_time(warehouse, utc_now())
+    load_deliveries(warehouse, waiting_in(warehouse, options.landing), loaded_at)
+    _show(rejected_files(warehouse, loaded_at))
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -134,7 +139,9 @@ def _preview(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    rows = pkgutil.resolve_name(f"devigil.queries.{options.name}")(spark, options.source)
+    query = pkgutil.resolve_name(f"devigil.queries.{options.name}")
+    readers = {name: getattr(kind, "fromisoformat", kind) for name, kind in get_type_hints(query).items()}
+    rows = query(spark, options.source, **{name: readers.get(name, str)(text) for name, text in options.set})
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -186,6 +193,7 @@ def _parser() -> ArgumentParser:
         "days-per-commit": {"type": int, "help": "default: all days at once"},
         "interval": {"help": "such as '5 minutes'; default: stop when no file is left"},
         "name": {"required": True, "help": "module and function, such as dashboard.overview_kpis"},
+        "set": {"nargs": "+", "type": _pair, "default": (), "metavar": "NAME=VALUE", "help": "the query's arguments"},
         "output": {"help": "new folder for the result as Parquet; default: show it"},
     }
     commands: dict[Command, str] = {
@@ -202,7 +210,7 @@ def _parser() -> ArgumentParser:
         _reprocess: "warehouse table source time-column start end days-per-commit",
         _stream: "warehouse landing interval name-rules",
         _preview: "warehouse table",
-        _query: "name source output",
+        _query: "name source set output",
     }
     parser = ArgumentParser("devigil", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")

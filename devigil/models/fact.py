@@ -11,8 +11,8 @@ from devigil.functions.dates import date_number
 from devigil.models.dimensions import DATES, DEVICES, DIMENSIONS, EVENT_TYPES, MANUFACTURERS, Calendar, Dimension
 from devigil.models.reports import RECENCY, with_file_row
 from devigil.models.staging import as_events
-from devigil.operators.frames import as_lookup
 from devigil.operators.incremental import Merge
+from devigil.operators.joins import as_lookup
 from devigil.operators.ranking import latest_per_key
 
 FACT = "fct_adverse_events"

@@ -24,8 +24,9 @@ def serious(events: DataFrame) -> DataFrame:
 
 def by_side(events: DataFrame) -> DataFrame:
     """Two rows per event, one for each `side`, with that side's `problems`."""
-    pairs = [column for side in SIDES for column in (F.lit(side), F.col(f"{side}_problems"))]
-    return events.select("event_type", "event_key", F.stack(F.lit(len(SIDES)), *pairs).alias("side", "problems"))
+    lists = {side: f"{side}_problems" for side in SIDES}
+    pairs = [column for side, name in lists.items() for column in (F.lit(side), F.col(name))]
+    return events.select("*", F.stack(F.lit(len(SIDES)), *pairs).alias("side", "problems")).drop(*lists.values())
 
 
 def problem_terms(events: DataFrame, keep_termless: bool = False) -> DataFrame:
@@ -35,8 +36,8 @@ def problem_terms(events: DataFrame, keep_termless: bool = False) -> DataFrame:
     partition, so events that were just deduplicated can be grouped by their key again without a shuffle.
     """
     explode = F.posexplode_outer if keep_termless else F.posexplode
-    pieces = by_side(events).select(*TRACK, "event_key", explode(F.split("problems", ",")).alias("place", "problem"))
-    return pieces.withColumn("problem", F.trim("problem"))
+    pieces = by_side(events).select("*", explode(F.split("problems", ",")).alias("place", "problem"))
+    return pieces.withColumn("problem", F.trim("problem")).drop("problems")
 
 
 def track_terms(events: DataFrame, track: Track) -> DataFrame:
@@ -68,6 +69,12 @@ def root_causes(categorized: DataFrame) -> DataFrame:
     return categorized.groupBy("event_key").agg(foremost.alias("problem_category"))
 
 
+def root_causes_of(events: DataFrame, rules: ProblemRules, carried: Sequence[str] = ()) -> DataFrame:
+    """The root causes of all tracks in one pass over the events, with the `carried` columns of each event."""
+    ranked = problem_terms(serious(events)).withColumn("rank", rules.rank())
+    return ranked.groupBy("event_key", *TRACK, *carried).agg(rules.category(F.min("rank")).alias("problem_category"))
+
+
 def root_causes_by_side(events: DataFrame, rules: ProblemRules) -> DataFrame:
     """Each death and injury with its `patient_category` and `product_category`; null for a side without terms."""
     ranked = problem_terms(serious(events), keep_termless=True).withColumn("rank", rules.rank())

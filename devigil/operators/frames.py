@@ -45,15 +45,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Prepare aggregated rows to be joined to a table in which one key may dominate.
-
-    Adaptive execution broadcasts them if they turn out small. Otherwise it splits the hot key over many
-    tasks, but only if the join has a shuffle of its own on both sides, which an aggregate doesn't bring.
-    """
-    return rows.hint("rebalance")
-
-
 def collect_at_most(rows: DataFrame, bound: int, what: str) -> list[Row]:
     """Fetch a table of settings, refusing one that is too large to be that."""
     fetched = rows.take(bound + 1)

@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from devigil.functions.dates import literal
 from devigil.functions.logic import Condition, all_of, equals, fails, holds
-from devigil.operators.frames import as_lookup, conform
+from devigil.operators.frames import conform
+from devigil.operators.joins import as_lookup
 from devigil.operators.ranking import cluster, latest_per_key
 from devigil.operators.schema_drift import evolve_schema, keeps_stored_files
 from devigil.storage.table import NOT_CREATED, Properties, Table

@@ -1,4 +1,9 @@
-"""Join each row to the state that its key had at the row's moment."""
+"""Joins that stay balanced when one key holds a large part of the rows.
+
+Nothing here is broadcast by hint. Adaptive execution broadcasts a side that turns out small, and otherwise
+splits a hot key over many tasks. It does the latter only if the join's shuffles serve no other step, such as
+an aggregation by the same key before or after it. These helpers see to that.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +13,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devigil.functions.logic import all_of
-from devigil.operators.frames import as_lookup
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Prepare rows that were grouped by a key to be joined by it, by taking away their partitioning."""
+    return rows.hint("rebalance")
+
+
+def matching(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that agree with some wanted row in the columns, null included.
+
+    A null-safe join shuffles by keys of its own, so the result may be grouped by the same columns.
+    """
+    values = wanted.select(*[F.col(name).alias(f"_wanted_{name}") for name in columns]).distinct()
+    return rows.join(values, all_of(F.equal_null(name, f"_wanted_{name}") for name in columns), "left_semi")
 
 
 def join_as_of(rows: DataFrame, states: DataFrame, keys: Sequence[str], moment: str, since: str) -> DataFrame:

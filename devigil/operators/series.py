@@ -16,13 +16,6 @@ from devigil.operators.frames import single_row
 BLOCK_SIZE = 100_000
 
 
-def number_series(spark: SparkSession, upper_bound: int, column: str = "number") -> DataFrame:
-    """The numbers from 1 through `upper_bound`."""
-    if upper_bound < 1:
-        raise ValueError("A series needs a positive upper bound.")
-    return spark.range(1, upper_bound + 1).toDF(column)
-
-
 def with_series(rows: DataFrame, upper_bound: Column, column: str, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Repeat each row for the numbers from 1 through its bound; a bound below 1 drops the row.
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devigil.operators.frames import as_lookup
+from devigil.operators.joins import as_lookup
 
 
 def with_total(
@@ -23,6 +23,6 @@ def with_total(
     return rows.join(as_lookup(totals), list(groups)).select(*rows.columns, total_column)
 
 
-def with_share(rows: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
-    """Add `share`: the row's `value` as a fraction of its group's total."""
-    return with_total(rows, value, "share", groups).withColumn("share", F.try_divide(value, "share"))
+def with_share(rows: DataFrame, value: str, groups: Sequence[str] = (), among: DataFrame | None = None) -> DataFrame:
+    """Add `share`: the row's `value` as a fraction of the total that `with_total` gives it."""
+    return with_total(rows, value, "share", groups, among).withColumn("share", F.try_divide(value, "share"))

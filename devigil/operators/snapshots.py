@@ -256,22 +256,6 @@ class Snapshot:
         return evolve_schema(history.schema, self._history_schema(extracts.schema), "append_new_columns")
 
 
-def versions_from_log(log: DataFrame, keys: Sequence[str], time_column: str, watched: Sequence[str]) -> DataFrame:
-    """Turn a log with at most one row per key and time into versions with `valid_from` and `valid_to`.
-
-    A row opens a version if it is its key's first or differs from the row before in a watched column.
-    """
-    in_order = Window.partitionBy(*keys).orderBy("valid_from")
-    state = F.struct(*watched)
-    return (
-        log.withColumnRenamed(time_column, "valid_from")
-        .withColumn("_opens", ~state.eqNullSafe(F.lag(state).over(in_order)))
-        .where("_opens")
-        .withColumn("valid_to", F.lead("valid_from").over(in_order))
-        .drop("_opens")
-    )
-
-
 def _last_run(table: Table) -> datetime:
     return datetime.fromisoformat(table.version().properties.get(_LAST_RUN, datetime.min.isoformat()))
 

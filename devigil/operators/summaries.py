@@ -10,7 +10,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devigil.functions.logic import all_of, any_of
+from devigil.functions.logic import any_of
+from devigil.operators.joins import matching
 from devigil.operators.ranking import latest_per_key
 from devigil.storage.scratch import materialized
 from devigil.storage.table import Table
@@ -87,7 +88,7 @@ class Summary:
     def _entries(self, ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
         """The new rows that count from now on, and with a negative sign the rows that they displace."""
         columns = _input_columns(ledger)
-        concerned = _having(ledger, new_rows, self.keys).select(*columns, F.lit(True).alias("_entered"))
+        concerned = matching(ledger, new_rows, self.keys).select(*columns, F.lit(True).alias("_entered"))
         candidates = concerned.unionByName(new_rows.select(*columns, F.lit(False).alias("_entered")))
         dated = F.struct(F.struct(*self.latest_by).alias("recency"), F.struct(*columns).alias("row"))
         latest = candidates.groupBy(*self.keys).agg(
@@ -131,13 +132,7 @@ class Summary:
         settled, doubtful = adjusted.where("NOT _doubtful").drop("_doubtful"), adjusted.where("_doubtful")
         if doubtful.isEmpty():
             return settled
-        return settled.unionByName(self._summarize(self._standing(_having(ledger, doubtful, self.groups))))
-
-
-def _having(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that agree with some wanted row in the columns, null included."""
-    values = wanted.select(*[F.col(name).alias(f"_wanted_{name}") for name in columns])
-    return rows.join(values, all_of(F.equal_null(name, f"_wanted_{name}") for name in columns), "left_semi")
+        return settled.unionByName(self._summarize(self._standing(matching(ledger, doubtful, self.groups))))
 
 
 def _numbered(entries: DataFrame, ledger: Table) -> DataFrame:

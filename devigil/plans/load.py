@@ -36,6 +36,11 @@ def load_deliveries(warehouse: Warehouse, deliveries: DataFrame, loaded_at: date
         warehouse.table(LOAD_LOG).append(files.select("*", stamp))
 
 
+def rejected_files(warehouse: Warehouse, loaded_at: datetime) -> DataFrame:
+    """The files that one load refused."""
+    return warehouse.read(LOAD_LOG).where((F.col("loaded_at") == literal(loaded_at)) & F.isnotnull("rejection"))
+
+
 def replace_files(warehouse: Warehouse, rows: DataFrame, files: DataFrame | None = None) -> None:
     """Put `rows` into the raw table in place of the rows of `files`, by default the files that they name."""
     write_incremental(warehouse.table(RAW), rows, DeleteInsert(["source_file"], replaced=files), "append_new_columns")

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devigil.functions.logic import Condition, holds
-from devigil.operators.frames import as_lookup, literal_frame
+from devigil.operators.frames import literal_frame
+from devigil.operators.joins import as_lookup
 from devigil.storage.warehouse import Warehouse
 from devigil.threads import run_each
 

@@ -81,6 +81,12 @@ def root_cause_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return problem_charts.root_cause_distribution(inputs.events(), inputs.problem_rules())
 
 
+def root_cause_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most recent events of each root cause in each track."""
+    inputs = Inputs(spark, folder)
+    return problem_charts.root_cause_examples(inputs.events(), inputs.problem_rules())
+
+
 def failure_mode_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
     """What failed on the device, crossed with what happened to the patient."""
     inputs = Inputs(spark, folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from devigil.analytics.report_details import as_listed
 from devigil.functions.dates import literal
 from devigil.operators.compare import set_membership
 from devigil.operators.snapshots import Snapshot
-from devigil.queries.inputs import Inputs
+from devigil.queries.inputs import RUN_TIME, Inputs
 from devigil.storage.table import Table
 from devigil.storage.warehouse import Warehouse
 
@@ -20,19 +21,20 @@ RUN = "extracted_at"
 VERSION = ["listing_id", "valid_from", "valid_to"]
 NAMES = ["manufacturer_name", "brand_name"]
 STANDING = ["device_class", "listing_status"]
+BY_STAMP = Snapshot(KEY, updated_at="updated_at")
 
 
 def snapshot_first_build(spark: SparkSession, folder: str, open_marker: datetime = datetime(2199, 12, 31)) -> DataFrame:
     """The history that starts with the earliest extract, with every version open until a marker date."""
-    listings = _listings(spark, folder)
-    first_extract = listings.where(F.col(RUN) == listings.agg(F.min(RUN)).scalar())
-    history = _history(first_extract, Snapshot(KEY, updated_at="updated_at", open_marker=open_marker))
-    return history.select(*KEY, *NAMES, *STANDING, "scd_id", "version_updated_at", "valid_from", "valid_to")
+    listings, table = _listings(spark, folder), _new_table(spark)
+    first_run = listings.agg(F.min(RUN)).first()[0] or RUN_TIME
+    replace(BY_STAMP, open_marker=open_marker).run(table, _extract(listings, first_run), first_run)
+    return table.read().select(*KEY, *NAMES, *STANDING, "scd_id", "version_updated_at", "valid_from", "valid_to")
 
 
 def snapshot_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """The history in which a listing gets a new version whenever its change stamp advances."""
-    history = _history(_listings(spark, folder), Snapshot(KEY, updated_at="updated_at"))
+    history = _history(_listings(spark, folder), BY_STAMP)
     return history.select(*VERSION, "manufacturer_name", *STANDING, "scd_id")
 
 
@@ -66,22 +68,18 @@ def snapshot_new_column(spark: SparkSession, folder: str, traced_since: datetime
 
 def snapshot_change_set(spark: SparkSession, folder: str) -> DataFrame:
     """The inserts, updates and deletes that the newest extract brings to a history of the one before."""
-    listings = _listings(spark, folder)
-    runs = [run_at for (run_at,) in listings.select(RUN).distinct().orderBy(F.desc(RUN)).take(2)]
+    stamps = _listings(spark, folder).select(*KEY, RUN, "updated_at")
+    runs = [run_at for (run_at,) in stamps.select(RUN).distinct().orderBy(F.desc(RUN)).take(2)]
     new_run, old_run, *_ = *runs, datetime.min, datetime.min
-    new, old = (listings.where(F.col(RUN) == literal(run_at)).select(*KEY, "updated_at") for run_at in (new_run, old_run))
-    history = Snapshot(KEY, updated_at="updated_at").first_build(old, old_run)
-    return Snapshot(KEY, updated_at="updated_at", hard_deletes="invalidate").changes(history, new, new_run)
+    history = BY_STAMP.first_build(_extract(stamps, old_run), old_run)
+    return replace(BY_STAMP, hard_deletes="invalidate").changes(history, _extract(stamps, new_run), new_run)
 
 
 def listing_set_operations(spark: SparkSession, folder: str) -> DataFrame:
     """The devices that are only in the first extract, only in the last, or in both."""
-    listings = _listings(spark, folder)
-    first, last = (
-        listings.where(F.col(RUN) == literal(run_at)).select(*NAMES, "product_code", "device_class")
-        for run_at in listings.agg(F.min(RUN), F.max(RUN)).first()
-    )
-    return set_membership(first, last)
+    devices = _listings(spark, folder).select(RUN, *NAMES, "product_code", "device_class")
+    first_run, last_run = devices.agg(F.min(RUN), F.max(RUN)).first()
+    return set_membership(_extract(devices, first_run), _extract(devices, last_run))
 
 
 def reports_as_listed(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,6 +91,10 @@ def _listings(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).read("device_listings")
 
 
+def _extract(listings: DataFrame, run_at: datetime) -> DataFrame:
+    return listings.where(F.col(RUN) == literal(run_at)).drop(RUN)
+
+
 def _new_table(spark: SparkSession) -> Table:
     return Warehouse.scratch(spark).table("listing_history")
 

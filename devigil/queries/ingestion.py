@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devigil.analytics.loads import backfill_workload
+from devigil.analytics.loads import backfill_workload, withdrawals
 from devigil.functions.dates import literal
 from devigil.models.dimensions import Calendar
 from devigil.models.fact import FACT
@@ -87,6 +87,12 @@ def rejected_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.groupBy("source_file", "landed_at").agg(F.max("rejection").alias("rejection")).dropna()
 
 
+def withdrawn_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports that the landed files take back, and that no other file holds."""
+    inputs = Inputs(spark, folder)
+    return withdrawals(inputs.raw(), inputs.read("landed_files"))
+
+
 def stage_json_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The reports of every valid delivery, flattened straight from the JSON text."""
     reports = reports_in(unpack(distinct_deliveries(Inputs(spark, folder).read("landed_files")), CODED_REPORT))

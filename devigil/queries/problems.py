@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from devigil.models.categories import DEATH_PATIENT, DEATH_PRODUCT, INJURY_PATIENT, INJURY_PRODUCT, Track
-from devigil.models.problems import categorize, problem_terms, serious
+from devigil.models.problems import TRACK, categorize, problem_terms, serious
 from devigil.plans.build import build
 from devigil.plans.star import mart_models, read_marts, store_marts
 from devigil.queries.inputs import Inputs
@@ -47,7 +47,7 @@ def injury_product_root_cause(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _terms(inputs: Inputs) -> DataFrame:
-    return problem_terms(serious(inputs.events())).drop("place")
+    return problem_terms(serious(inputs.events())).select(*TRACK, "event_key", "problem")
 
 
 def _root_causes(inputs: Inputs, track: Track) -> DataFrame:

@@ -7,6 +7,7 @@ WITH weeks AS (
 )
 SELECT this.*, coalesce(sum(earlier.n_events), 0) / 8 AS baseline
 FROM weeks this
-LEFT JOIN weeks earlier ON earlier.brand_name = this.brand_name AND this.week_start - earlier.week_start BETWEEN 7 AND 56
+LEFT JOIN weeks earlier ON earlier.brand_name = this.brand_name
+    AND this.week_start - earlier.week_start BETWEEN 7 AND 56
 GROUP BY ALL
 HAVING this.n_events >= 5 AND this.n_events >= 3 * baseline

@@ -1,7 +1,8 @@
 WITH measured(test_name, failures) AS (
     SELECT 'key_present', count(*) FROM event_changes WHERE event_key IS NULL
     UNION ALL
-    SELECT 'recent_code_present', count(*) FROM event_changes WHERE product_code IS NULL AND date_received >= '2025-09-01'
+    SELECT 'recent_code_present', count(*) FROM event_changes
+    WHERE product_code IS NULL AND date_received >= '2025-09-01'
     UNION ALL
     SELECT 'key_unique', count(*) FROM (
         SELECT 1 FROM event_changes QUALIFY count(event_key) OVER (PARTITION BY event_key) > 1

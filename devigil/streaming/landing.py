@@ -37,7 +37,7 @@ def stream_to_fact(
     the day on which each batch runs.
     """
 
-    def upsert(batch: DataFrame) -> None:
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
         with materialized(batch) as unpacked:
             staged = stage(reports_in(unpacked).withColumnRenamed("landed_at", "loaded_at"), names)
             rows = fact_rows(staged, Calendar(run_date or utc_now().date()))

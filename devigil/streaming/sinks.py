@@ -14,7 +14,7 @@ def start_stream(
     rows: DataFrame,
     warehouse: Warehouse,
     name: str,
-    apply_batch: Callable[[DataFrame], None],
+    apply_batch: Callable[[DataFrame, int], None],
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -25,7 +25,7 @@ def start_stream(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
+        rows.writeStream.foreachBatch(apply_batch)
         .outputMode(output_mode)
         .trigger(**trigger)
         .option("checkpointLocation", warehouse.checkpoint_location(name))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from devigil.functions.dates import sunday_of
 from devigil.models.reports import REPORT_KEY, or_unknown, received_on
-from devigil.operators.incremental import Merge, write_incremental
+from devigil.operators.frames import empty_frame
 from devigil.operators.summaries import Summary
 from devigil.storage.scratch import materialized
 from devigil.storage.warehouse import Warehouse
@@ -22,23 +22,23 @@ def stream_weekly_loads(raw: DataFrame, warehouse: Warehouse, interval: str | No
 
     Reports come months late and some are dated decades ahead, so a watermark would drop the first kind as
     soon as it saw the second. There is none: the state keeps one small entry per version, spread by its key.
+    For a large table, use the RocksDB state store, as `build_session` does.
     """
-    version = [REPORT_KEY, "loaded_at", "source_file"]
-    dated = raw.select(*version, received_on(), or_unknown("event_type").alias("event_type")).dropna(
-        subset="date_received"
-    )
-    counts = (
-        dated.dropDuplicates(version)
-        .groupBy(sunday_of(F.col("date_received")).alias("week_start"), "event_type")
-        .agg(F.count("*").alias("n_loads"))
-        .select("week_start", F.date_add("week_start", 6).alias("week_end"), "event_type", "n_loads")
-    )
+    week = sunday_of(received_on()).alias("week_start")
+    versions = raw.select(REPORT_KEY, "loaded_at", "source_file", week, or_unknown("event_type").alias("event_type"))
+    table = warehouse.table(WEEKLY_LOADS)
 
-    def overwrite_changed(batch: DataFrame) -> None:
-        with materialized(batch) as changed:
-            write_incremental(warehouse.table(WEEKLY_LOADS), changed, Merge(["week_start", "event_type"]))
+    def add_to_counts(new_versions: DataFrame, batch_id: int) -> None:
+        groups = ["week_start", F.date_add("week_start", 6).alias("week_end"), "event_type"]
+        # A repeated batch is computed as well, because only that advances the stream's state.
+        with materialized(new_versions.groupBy(*groups).agg(F.count("*").alias("n_loads"))) as added:
+            if table.version().properties.get("last_batch") != batch_id:
+                stored = table.read() if table.exists() else empty_frame(warehouse.spark, added.schema)
+                counts = stored.unionByName(added).groupBy(*groups).agg(F.sum("n_loads").alias("n_loads"))
+                table.replace(counts, {"last_batch": batch_id})
 
-    return start_stream(counts, warehouse, WEEKLY_LOADS, overwrite_changed, interval, output_mode="update")
+    new_versions = _first_sightings(versions.dropna(subset="week_start"))
+    return start_stream(new_versions, warehouse, WEEKLY_LOADS, add_to_counts, interval, output_mode="update")
 
 
 def stream_summary(
@@ -46,8 +46,19 @@ def stream_summary(
 ) -> StreamingQuery:
     """Refresh a stored summary from a stream of its input, so that it lags by about `interval` at most."""
 
-    def refresh(batch: DataFrame) -> None:
+    def refresh(batch: DataFrame, _batch_id: int) -> None:
         with materialized(batch) as new_rows:
             summary.refresh(warehouse, new_rows)
 
     return start_stream(rows, warehouse, summary.name, refresh, interval)
+
+
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in update mode.
+
+    `dropDuplicates` would send all copies of a row to one task, while an aggregation merges them before the
+    shuffle. It emits a row again in every batch that has it, but the present time is that of the batch, so a
+    row is new if it has been seen at one time only.
+    """
+    sightings = rows.withColumn("_seen_at", F.current_timestamp()).groupBy(*rows.columns)
+    return sightings.agg(F.expr("min(_seen_at) = max(_seen_at) AS _is_new")).where("_is_new").drop("_is_new")

@@ -47,7 +47,10 @@ DAYS = [
     *("20240106", "20240107", "20200101", "20191231", "19000101", "20991231", "20250229", "2025031", "20250309\n"),
     *(" 20250309", "2025-03-09", "２０２５０３０９", "00000000", "", None),
 ]
-TERMS = ["Leak", "Leak", " Leak ", "leak", "Big Leak", "Torn, Cut", "Cut", "Clot", "100%", "a_b", "\tClot", ",", "", None]
+TERMS = [
+    *("Leak", "Leak", " Leak ", "leak", "Big Leak", "Torn, Cut", "Cut", "Clot"),
+    *("100%", "a_b", "\tClot", ",", "", None),
+]
 LOADS = [
     datetime(2024, 3, 10, 2, 30),
     datetime(2024, 12, 31, 23, 59, 59, 999999),

@@ -66,6 +66,7 @@ def test_snapshot_and_reprocess(spark, warehouse, run, saved):
     assert bag(warehouse.read("days")) == bag([(1, "b", at(2))])
 
 
-def test_a_query_can_be_saved(spark, tmp_path, run, sample_tables):
-    run("query", name="dashboard.overview_kpis", source=sample_tables, output=tmp_path / "result")
-    assert spark.read.parquet(str(tmp_path / "result")).first().total_events > 0
+def test_a_query_takes_arguments_and_can_be_saved(spark, tmp_path, run, sample_tables):
+    output = tmp_path / "result"
+    run("query", name="dashboard.overview_kpis", source=sample_tables, set="run_date=2024-12-31", output=output)
+    assert spark.read.parquet(str(output)).first().last_date.year == 2024

@@ -21,7 +21,8 @@ def csv_file(spark, body):
 
 def test_quotes_line_breaks_and_unfit_records(spark, warehouse):
     # The malformed records are made up for the test.
-    body = '\n"co\nde",name,size\r\na,"x, ""y""\r\nz",1\r\n\r\n b ,3" long,\nc,"",2\nc,"",2\nd,short\ne,f,1,more\ng,h,II'
+    body = '\n"co\nde",name,size\r\na,"x, ""y""\r\nz",1\r\n\r\n b ,3" long,\nc,"",2\nc,"",2\n'
+    body += "d,short\ne,f,1,more\ng,h,II"
     load_code_list(warehouse, "codes", csv_file(spark, body), COLUMNS)
     accepted = [("a", 'x, "y"\r\nz', 1), (" b ", '3" long', None), ("c", None, 2), ("c", None, 2)]
     rejected = [(5, "d,short", "not 3 fields"), (6, "e,f,1,more", "not 3 fields"), (7, "g,h,II", "size is no int")]

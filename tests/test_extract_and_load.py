@@ -6,6 +6,7 @@ import pytest
 
 from devigil.models.default_rules import default_name_rules, default_problem_rules
 from devigil.models.fact import FACT
+from devigil.models.search import page, search
 from devigil.plans.extract import backfill, extract_weeks, land_searches
 from devigil.plans.load import LOAD_LOG, RAW, load_deliveries, waiting_in
 from devigil.plans.weekly import run_week
@@ -35,6 +36,14 @@ def raw_keys(warehouse):
     return bag(warehouse.read(RAW).select("source_file", "mdr_report_key"))
 
 
+def test_a_search_sees_only_current_versions_and_can_be_read_page_by_page(spark):
+    moved_away = report("1", device=[device(code="MUD")], loaded_at=at(19))
+    hits = search(raw_table(spark, *[report(key) for key in ("1", "2", "30", "4")], moved_away), ["DYE"])
+    assert bag(page(hits, skip=1, limit=5).select("mdr_report_key", "total")) == bag([("30", 3), ("4", 3)])
+    with pytest.raises(ValueError, match="1000"):
+        page(hits, limit=1001)
+
+
 def test_each_product_and_week_lands_as_one_array_and_a_rerun_replaces_it(spark, landing):
     both = report("2", received="20250111", device=[device(code="MUD"), device(), device()])
     extract_weeks(raw_table(spark, report("1"), both, report("3", received="20250132")), str(landing))
@@ -82,9 +91,10 @@ def test_searches_land_in_page_order_inside_the_folder(spark, landing):
         body = json.dumps({"meta": {"results": {"total": 12, "limit": 2}}, "results": results})
         return request_id, attempt, skip, code, "20250105", "20250111", status, body
 
-    pages = [page(1, 1, 0, "xx"), page(1, 2, 10, "a"), page(1, 2, 2, "mm"), page(1, 2, 4, ""), *[page(1, 2, 0, "z")] * 2]
+    retried = [page(1, 1, 0, "xx"), page(1, 2, 10, "a"), page(1, 2, 2, "mm"), page(1, 2, 4, ""), page(1, 2, 0, "z")]
+    fruitless = [page(2, 1, 0, "b"), page(2, 1, 2, "c", status=500), page(3, 1, 0, "", status=404)]
     # The product code that leads out of the folder is made up for the test.
-    pages += [page(2, 1, 0, "b"), page(2, 1, 2, "c", status=500), page(3, 1, 0, "", status=404), page(4, 1, 0, "d", "../")]
+    pages = [*retried, *retried, *fruitless, page(4, 1, 0, "d", "../")]
     land_searches(frame(spark, TABLES["api_pages"].toDDL(), *pages), str(landing))
     first = "heart-valves/DYE_20250105_20250111_1.json"
     assert landed_keys(landing) == {first: list("zmma"), "other-devices/---_20250105_20250111_4.json": ["d"]}

@@ -1,17 +1,18 @@
 import random
 from collections import defaultdict
-from datetime import date
-from itertools import combinations, pairwise, product
+from datetime import date, datetime, timedelta
+from itertools import combinations, groupby, pairwise, product
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from devigil.operators import ranking, series
-from devigil.operators.as_of import join_as_of
 from devigil.operators.compare import row_differences, set_membership
 from devigil.operators.components import connected_components
+from devigil.operators.joins import join_as_of
 from devigil.operators.near_matches import one_edit_links
+from devigil.operators.versions import versions_from_log
 from tests.support import bag, frame, settings
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -98,10 +99,20 @@ def test_clustered_files_are_sorted_barely_overlap_and_share_a_hot_key(spark, tm
     assert max(map(len, files)) < 1500
 
 
-def test_number_series_includes_its_bound(spark):
-    assert bag(series.number_series(spark, 3)) == bag([(1,), (2,), (3,)])
-    with pytest.raises(ValueError):
-        series.number_series(spark, 0)
+def test_versions_continue_across_hours(spark):
+    chance = random.Random(6)
+    log = [
+        (key, datetime(2025, 1, 1) + timedelta(minutes=minute), chance.choice(["a", "a", "a", "b", None]))
+        for key in range(40)
+        for minute in sorted(chance.sample(range(400), key + 1))
+    ]
+    openings = [next(stretch) for _, stretch in groupby(log, key=lambda row: (row[0], row[2]))]
+    expected = []
+    for _, of_key in groupby(openings, key=lambda row: row[0]):
+        keys, starts, states = zip(*of_key)
+        expected += zip(keys, starts, states, [None, *zip(states)], [*starts[1:], None])
+    rows = frame(spark, "key int, seen timestamp_ntz, state string", *log)
+    assert bag(versions_from_log(rows, ["key"], "seen", ["state"]).collect()) == bag(expected)
 
 
 def test_a_series_continues_over_blocks(spark):

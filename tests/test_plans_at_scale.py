@@ -9,8 +9,8 @@ from devigil.analytics import dashboard, problem_charts
 from devigil.models.dimensions import Calendar
 from devigil.models.fact import fact_rows
 from devigil.models.staging import stage
-from devigil.operators.as_of import join_as_of
 from devigil.operators.incremental import DeleteInsert, since_high_water_mark
+from devigil.operators.joins import join_as_of, matching
 from devigil.operators.shares import with_total
 from devigil.quality.checks import Relationships
 from devigil.queries.inputs import CUTOFF, RUN_DATE, Inputs
@@ -67,9 +67,9 @@ def test_json_bodies_are_parsed_once(inputs, executed_plan):
         assert executed_plan(rows).count("from_json(") == 1
 
 
-@pytest.mark.parametrize("operation", ["as_of", "delete_insert", "relationships", "total"])
+@pytest.mark.parametrize("operation", ["as_of", "delete_insert", "matching", "relationships", "total"])
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, warehouse, executed_plan, operation):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) % 9999 AS n")
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS n")
     partners = spark.range(0, 60_000, 2).select(F.col("id").alias("key"), F.hash("id").cast("bigint").alias("n"))
     warehouse.create_view("children", rows)
     warehouse.create_view("parents", partners)
@@ -77,6 +77,7 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, warehouse, ex
         joined = {
             "as_of": join_as_of(rows, partners.withColumnRenamed("n", "since"), ["key"], "n", "since"),
             "delete_insert": DeleteInsert(["key"]).apply(rows, partners),
+            "matching": matching(rows, partners, ["key"]).groupBy("key", "n").count(),
             "relationships": Relationships("children", "key", "parents", "key").failures(warehouse),
             "total": with_total(rows, "n", "total", ["key"]),
         }[operation]
