@@ -25,7 +25,7 @@ from devigil.storage.table import NOT_CREATED, Properties, Table
 
 
 class Strategy(ABC):
-    """How a batch changes a table. The batch has some or all of the target's columns, in the same types."""
+    """How a batch changes a table. Columns that both have are of the same type; the batch's others aren't written."""
 
     @abstractmethod
     def touched(self, target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ class Merge(Strategy):
         updated = self._updated_columns(batch.columns)
         values = {
             name: F.when(applied if name in updated else inserted, F.col(_new(name))).otherwise(F.col(name))
-            for name in batch.columns
+            for name in _shared_columns(target, batch)
         }
         merged = old.join(new, self._same_key(), "full").withColumns(values).select(*target.columns)
         return _insert(merged.unionByName(target.where(~keyed | fails(self.predicate))), batch.where(~keyed))
@@ -205,8 +205,8 @@ def write_incremental(
         table.replace(changed(batch.limit(0)), properties)
         return
     schema = evolve_schema(version.schema, batch.schema, on_schema_change)
-    delivered = {name.lower() for name in batch.columns}
-    batch = conform(batch, StructType([field for field in schema if field.name.lower() in delivered]))
+    stored_as = {field.name.lower(): field for field in schema}
+    batch = conform(batch, StructType([stored_as.get(field.name.lower(), field) for field in batch.schema]))
     if not keeps_stored_files(version.schema, schema):
         table.replace(changed(conform(table.read(), schema)), properties)
     elif isinstance(strategy, Append):
@@ -256,5 +256,9 @@ def _incoming(batch: DataFrame) -> DataFrame:
     return batch.toDF(*map(_new, batch.columns))
 
 
+def _shared_columns(target: DataFrame, batch: DataFrame) -> list[str]:
+    return [name for name in batch.columns if name in target.columns]
+
+
 def _insert(target: DataFrame, batch: DataFrame) -> DataFrame:
-    return target.unionByName(batch, allowMissingColumns=True)
+    return target.unionByName(batch.select(*_shared_columns(target, batch)), allowMissingColumns=True)

@@ -21,7 +21,7 @@ from devigil.plans.star import fact_model, staging_model
 from devigil.plans.weekly import run_week
 from devigil.queries.inputs import MONITORED_SINCE, RUN_DATE, RUN_TIME, Inputs
 from devigil.sources.code_lists import PRODUCT_CODES
-from devigil.sources.deliveries import distinct_deliveries, files_in, reports_in, unpack
+from devigil.sources.deliveries import distinct_deliveries, rejections_in, reports_in, unpack
 from devigil.sources.schemas import CODED_REPORT
 from devigil.sources.search_pages import missing_pages
 from devigil.storage.scratch import scratch_folder
@@ -83,8 +83,7 @@ def reload_source_files(spark: SparkSession, folder: str, loaded_at: datetime =
 
 def rejected_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries that cannot be loaded, each with what is wrong with it."""
-    deliveries = files_in(unpack(Inputs(spark, folder).read("landed_files"), CODED_REPORT))
-    return deliveries.groupBy("source_file", "landed_at").agg(F.max("rejection").alias("rejection")).dropna()
+    return rejections_in(unpack(Inputs(spark, folder).read("landed_files"), CODED_REPORT))
 
 
 def withdrawn_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,15 +121,6 @@ def expand_backfill_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_code_list_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Load the product code lists into a typed table, and return it."""
-    return _with_product_codes(spark, folder).read("product_codes")
-
-
-def rejected_code_list_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that loading the product code lists refuses, each with the reason."""
-    return _with_product_codes(spark, folder).read("product_codes_rejected")
-
-
-def _with_product_codes(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     load_code_list(warehouse, "product_codes", Inputs(spark, folder).read("code_list_files"), PRODUCT_CODES)
-    return warehouse
+    return warehouse.read("product_codes")

@@ -11,6 +11,7 @@ from devigil.operators.ranking import latest_per_key
 from devigil.sources.schemas import REPORT
 
 DELIVERY = ["source_file", "landed_at"]
+_VERDICT = ["rejection", "n_reports"]
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -34,18 +35,25 @@ def unpack(deliveries: DataFrame, report: StructType = REPORT) -> DataFrame:
         .when(F.col("body").rlike(r"\S"), "not a JSON array")
         .otherwise("empty file")
     )
+    files = with_parsed_json(deliveries, F.col("body"), ArrayType(report), "reports").withColumns(
+        {"rejection": F.when(F.isnull("reports"), flaw), "n_reports": F.array_size("reports")}
+    )
     # The outer explode also keeps Spark from deriving a filter that would parse every body a second time.
-    elements = with_parsed_json(deliveries, F.col("body"), ArrayType(report), "reports").select(
-        *DELIVERY, F.when(F.isnull("reports"), flaw).alias("rejection"), "reports"
-    ).select(*DELIVERY, "rejection", F.posexplode_outer("reports"))
-    return elements.select(*DELIVERY, "rejection", (F.col("pos") + 1).alias("file_row"), "col.*")
+    elements = files.select(*DELIVERY, *_VERDICT, F.posexplode_outer("reports"))
+    return elements.select(*DELIVERY, *_VERDICT, (F.col("pos") + 1).alias("file_row"), "col.*")
 
 
 def reports_in(unpacked: DataFrame) -> DataFrame:
     """The reports of the valid deliveries."""
-    return unpacked.where(F.isnotnull("file_row")).drop("rejection")
+    return unpacked.where(F.isnotnull("file_row")).drop(*_VERDICT)
 
 
 def files_in(unpacked: DataFrame) -> DataFrame:
-    """One row per delivery, with its `rejection`, null for a valid one."""
-    return unpacked.where(F.isnull("file_row") | (F.col("file_row") == 1)).select(*DELIVERY, "rejection")
+    """One row per delivery, with either its `rejection` or its `n_reports`."""
+    return unpacked.where(F.isnull("file_row") | (F.col("file_row") == 1)).select(*DELIVERY, *_VERDICT)
+
+
+def rejections_in(unpacked: DataFrame) -> DataFrame:
+    """Each invalid delivery once, with its `rejection`."""
+    # Aggregating first holds the filter back from the scan, where it would have every body parsed again.
+    return files_in(unpacked).groupBy(*DELIVERY).agg(F.max("rejection").alias("rejection")).dropna()

@@ -51,13 +51,16 @@ class Table:
         self.spark = spark
         self._files = FileStore(spark, location)
         self.location = self._files.absolute(location)
+        # Paths inside the warehouse are noted relative to it, so that it can be moved or copied whole.
+        self._root = f"{_folder_of(self.location)}/"
 
     def version(self) -> Version:
         path = self._files.last_match(f"{self.location}/versions/*.json")
         if path is None:
             return NOT_CREATED
         fields = json.loads(self._files.read_text(path))
-        return Version(**{**fields, "schema": StructType.fromJson(fields["schema"])})
+        paths = [noted if ":/" in noted else self._root + noted for noted in fields["paths"]]
+        return Version(fields["number"], StructType.fromJson(fields["schema"]), paths, fields["properties"])
 
     def exists(self) -> bool:
         return self.version() is not NOT_CREATED
@@ -128,7 +131,7 @@ class Table:
         fields = {
             "number": base.number + 1,
             "schema": schema.toNullable().jsonValue(),
-            "paths": paths,
+            "paths": [path.removeprefix(self._root) for path in paths],
             "properties": {**base.properties, **(properties or {})},
         }
         try:

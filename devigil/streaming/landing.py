@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from devigil.functions.dates import utc_now
@@ -13,8 +12,8 @@ from devigil.models.dimensions import Calendar
 from devigil.models.fact import FACT, FACT_ORDER, UPSERT, fact_rows
 from devigil.models.names import NameRules
 from devigil.models.staging import stage
-from devigil.operators.incremental import Merge, write_incremental
-from devigil.sources.deliveries import DELIVERY, files_in, reports_in, unpack
+from devigil.operators.incremental import DeleteInsert, write_incremental
+from devigil.sources.deliveries import DELIVERY, rejections_in, reports_in, unpack
 from devigil.sources.schemas import CODED_REPORT
 from devigil.storage.scratch import materialized
 from devigil.storage.warehouse import Warehouse
@@ -42,7 +41,6 @@ def stream_to_fact(
             staged = stage(reports_in(unpacked).withColumnRenamed("landed_at", "loaded_at"), names)
             rows = fact_rows(staged, Calendar(run_date or utc_now().date()))
             write_incremental(warehouse.table(FACT), rows, UPSERT, cluster_by=FACT_ORDER)
-            skipped = files_in(unpacked).where(F.isnotnull("rejection"))
-            write_incremental(warehouse.table(SKIPPED_FILES), skipped.distinct(), Merge(DELIVERY))
+            write_incremental(warehouse.table(SKIPPED_FILES), rejections_in(unpacked), DeleteInsert(DELIVERY))
 
     return start_stream(unpack(deliveries, CODED_REPORT), warehouse, FACT, upsert, interval)

@@ -1,9 +1,11 @@
 from datetime import date
+from functools import partial
 from graphlib import CycleError
 
 import pandas as pd
 import pytest
 
+from devigil.analytics import dashboard, problem_charts
 from devigil.models.categories import DEATH_PATIENT, INJURY_PATIENT, INJURY_PRODUCT
 from devigil.models.default_rules import default_name_rules, default_problem_rules
 from devigil.models.dimensions import DIMENSIONS, Calendar
@@ -11,7 +13,7 @@ from devigil.models.fact import FACT
 from devigil.models.staging import stage
 from devigil.plans.build import Model, build
 from devigil.plans.load import RAW
-from devigil.plans.star import all_models, star_models
+from devigil.plans.star import all_models, star_models, stored_events
 from devigil.quality.fixtures import mismatches
 from devigil.quality.model_contract import ContractError
 from devigil.queries.inputs import CUTOFF, RUN_DATE, Inputs
@@ -79,6 +81,18 @@ def test_merging_equals_a_full_refresh_and_can_be_repeated(spark, warehouse, awk
     assert [warehouse.table(each.name).version() for each in DIMENSIONS] == dimensions
 
 
+def test_dashboards_read_the_same_from_the_star_as_from_the_raw_table(spark, warehouse, awkward_tables):
+    inputs, calendar = Inputs(spark, awkward_tables), Calendar(RUN_DATE)
+    build(warehouse, star_models(inputs.name_rules(), calendar), sources={RAW: inputs.raw()})
+    for chart in (
+        partial(dashboard.overview, calendar=calendar),
+        partial(dashboard.monthly_trend, calendar=calendar),
+        dashboard.top_brands,
+        partial(problem_charts.root_cause_distribution, rules=inputs.problem_rules()),
+    ):
+        assert bag(chart(stored_events(warehouse))) == bag(chart(inputs.named_events()))
+
+
 def test_a_calendar_can_be_cut_to_a_number_of_days():
     assert Calendar(date(2030, 1, 1), max_days=2500).last_day == date(2026, 11, 4)
     assert Calendar(date(2030, 1, 1)).last_day == date(2030, 1, 1)

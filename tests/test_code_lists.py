@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql.types import IntegerType
 
 from devigil.plans.load import load_code_list
-from devigil.queries.ingestion import load_code_list_csv, rejected_code_list_records
+from devigil.queries.ingestion import load_code_list_csv
+from devigil.queries.inputs import Inputs
+from devigil.sources.code_lists import PRODUCT_CODES, parse_csv
 from devigil.sources.schemas import TEXT, record
 from tests.support import bag, frame, run_sql
 
@@ -67,4 +69,5 @@ def test_the_product_code_lists_read_as_with_the_csv_module(spark, sample_tables
             else:
                 rejected.append((name, number))
     assert bag(load_code_list_csv(spark, sample_tables)) == bag(accepted)
-    assert bag(rejected_code_list_records(spark, sample_tables).select("file_name", "record_number")) == bag(rejected)
+    records = parse_csv(Inputs(spark, sample_tables).read("code_list_files"), PRODUCT_CODES)
+    assert bag(records.dropna(subset="rejection").select("file_name", "record_number")) == bag(rejected)

@@ -8,7 +8,7 @@ from devigil.models.default_rules import default_name_rules, default_problem_rul
 from devigil.models.fact import FACT
 from devigil.models.search import page, search
 from devigil.plans.extract import backfill, extract_weeks, land_searches
-from devigil.plans.load import LOAD_LOG, RAW, load_deliveries, waiting_in
+from devigil.plans.load import LOAD_LOG, RAW, load_deliveries, rejected_files, waiting_in
 from devigil.plans.weekly import run_week
 from devigil.quality.checks import has_errors
 from devigil.quality.freshness import freshness
@@ -108,7 +108,8 @@ def test_reloading_replaces_empties_or_spares_a_files_rows(spark, warehouse):
     for _ in range(2):
         load_deliveries(warehouse, again, at(4))
         assert raw_keys(warehouse) == bag([("a", "2"), ("a", "2"), ("c", "1"), ("d", "1")])
-    assert bag(warehouse.read(LOAD_LOG).dropna().distinct()) == bag([("c", at(3), "malformed JSON", at(4))])
+    assert set(bag(rejected_files(warehouse, at(4)))) == {("c", at(3), "malformed JSON", None, at(4))}
+    assert {("a", 2), ("b", 0)} < set(bag(warehouse.read(LOAD_LOG).select("source_file", "n_reports")))
 
 
 def test_only_new_and_changed_files_are_waiting(spark, warehouse, landing):

@@ -140,6 +140,12 @@ def test_a_refused_batch_leaves_the_table_unchanged(target, drifted, policy, rea
     assert target.version() == before
 
 
+def test_a_merge_can_go_by_a_column_that_the_table_does_not_keep(spark, target):
+    numbered = frame(spark, f"{COLUMNS}, arrival int", (*LATEST, 1), (*STALE, 2), (*NEW_KEYLESS, 3))
+    write_incremental(target, numbered, Merge(["key"], ["arrival"]))
+    assert bag(target.read()) == bag([KEPT, STALE, KEYLESS, NEW_KEYLESS])
+
+
 def test_a_dropped_column_comes_back_empty(spark, target, drifted):
     write_incremental(target, drifted, Merge(["key"]), "sync_all_columns")
     write_incremental(target, frame(spark, COLUMNS, NEW), Append(), "append_new_columns")

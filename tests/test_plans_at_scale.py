@@ -14,7 +14,7 @@ from devigil.operators.joins import join_as_of, matching
 from devigil.operators.shares import with_total
 from devigil.quality.checks import Relationships
 from devigil.queries.inputs import CUTOFF, RUN_DATE, Inputs
-from devigil.sources.deliveries import reports_in, unpack
+from devigil.sources.deliveries import rejections_in, reports_in, unpack
 from devigil.sources.search_pages import search_outcomes
 from tests.support import settings
 
@@ -63,13 +63,15 @@ def test_an_incremental_fact_needs_no_join_and_skips_old_loads_in_the_scan(input
 
 
 def test_json_bodies_are_parsed_once(inputs, executed_plan):
-    for rows in (reports_in(unpack(inputs.read("landed_files"))), search_outcomes(inputs.read("api_pages"))):
+    unpacked = unpack(inputs.read("landed_files"))
+    for rows in (reports_in(unpacked), rejections_in(unpacked), search_outcomes(inputs.read("api_pages"))):
         assert executed_plan(rows).count("from_json(") == 1
 
 
 @pytest.mark.parametrize("operation", ["as_of", "delete_insert", "matching", "relationships", "total"])
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, warehouse, executed_plan, operation):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS n")
+    numbers = spark.range(0, 60_000, numPartitions=8)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) % 9999 AS n")
     partners = spark.range(0, 60_000, 2).select(F.col("id").alias("key"), F.hash("id").cast("bigint").alias("n"))
     warehouse.create_view("children", rows)
     warehouse.create_view("parents", partners)

@@ -14,7 +14,6 @@ UNSTATED = {
     "approx_load_delay_quantiles",
     "load_code_list_csv",
     "predict_event_type",
-    "rejected_code_list_records",
     "suggest_problem_categories",
 }
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from devigil.storage.scratch import materialized, scratch_folder
 from devigil.storage.table import ConcurrentWriteError
+from devigil.storage.warehouse import Warehouse
 from tests.support import bag, frame
 
 
@@ -47,6 +48,12 @@ def test_adopted_files_are_left_as_they_were(spark, table, tmp_path, name):
     assert spark.read.parquet(source).count() == 3
 
 
+def test_a_warehouse_can_be_moved(spark, warehouse, tmp_path):
+    warehouse.store("kept", numbers(spark, 1))
+    Path(warehouse.root).rename(tmp_path / "moved")
+    assert bag(Warehouse(spark, str(tmp_path / "moved")).read("kept")) == bag([(1,)])
+
+
 def test_a_second_writer_is_noticed(spark, table):
     def overtaken(rows):
         table.replace(numbers(spark, 9))
