@@ -18,7 +18,7 @@ from devigil.operators.ranking import preview, top_per_group
 
 def latest_reports(raw: DataFrame, n: int = 100) -> DataFrame:
     """The `n` most recently loaded reports, as they were delivered."""
-    reports = current(raw, "event_type", "date_received", first_device()["brand_name"].alias("raw_brand_name"))
+    reports = current(raw, "event_type", "date_received", first_device("brand_name").alias("raw_brand_name"))
     newest = preview(reports, [F.desc("loaded_at"), F.desc(REPORT_KEY)], n)
     return newest.select("row_no", REPORT_KEY, "loaded_at", "event_type", "date_received", "raw_brand_name")
 
@@ -44,7 +44,7 @@ def follow_up_dates(events: DataFrame) -> DataFrame:
 def typed_fields(raw: DataFrame) -> DataFrame:
     """Each report's number, device class and date in their own types; `n_unfit` counts texts that didn't fit."""
     reports = current(
-        raw, first_device()["openfda"]["device_class"].alias("device_class"), "date_received", "health_professional"
+        raw, first_device("openfda.device_class").alias("device_class"), "date_received", "health_professional"
     )
     number, device_class, day = map(F.col, (REPORT_KEY, "device_class", "date_received"))
     casts = {

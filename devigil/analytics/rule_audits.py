@@ -35,7 +35,7 @@ def spelling_clusters(raw: DataFrame) -> DataFrame:
 
     A spelling is the name's ASCII letters and digits, in upper case.
     """
-    written = raw.groupBy(first_device()["manufacturer_d_name"].alias("name")).count()
+    written = raw.groupBy(first_device("manufacturer_d_name").alias("name")).count()
     spelling = F.upper(F.regexp_replace("name", "[^A-Za-z0-9]+", "")).alias("spelling")
     counted = written.groupBy(spelling).agg(F.sum("count").alias("n_rows"))
     spellings = materialize(counted.withColumn("node", F.monotonically_increasing_id())).where("spelling != ''")

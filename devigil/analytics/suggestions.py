@@ -1,12 +1,13 @@
 """Suggest a category for problem terms that no rule matches, as a starting point for new rules.
 
-The terms that rules do match serve as examples. A term is described by two kinds of evidence: its wording,
-as runs of three letters, and its company, as the categories of the other terms in the same reports.
+The terms that rules do match serve as examples for their side, in deaths and injuries alike. A term is
+described by two kinds of evidence: its wording, as runs of four letters, and its company, as the categories of
+the other terms in the same reports.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devigil.models.categories import ProblemRules
@@ -16,7 +17,7 @@ from devigil.operators.ranking import top_per_group
 from devigil.storage.scratch import materialize
 
 _TERM = [*TRACK, "problem"]
-_FEATURE = [*TRACK, "kind", "feature"]
+_FEATURE = ["side", "kind", "feature"]
 
 
 def suggest_categories(events: DataFrame, rules: ProblemRules, wording_weight: float = 0.7) -> DataFrame:
@@ -24,13 +25,14 @@ def suggest_categories(events: DataFrame, rules: ProblemRules, wording_weight: f
 
     Every feature of the term votes for the categories whose examples have it. `wording_score` and
     `company_score` are the winner's shares of these votes, from 0 to 1, and `score` is their weighted mean.
-    A term that has nothing in common with any example gets no category.
+    Variants of ruled terms score about 0.4 or more; much less is a guess. A term that has nothing in common
+    with any example gets no category.
     """
     features = _features(_terms_in_company(events, rules))
     votes = as_lookup(_votes(features.where(F.isnotnull("category"))))
     unmatched = features.where(F.isnull("category")).join(votes, _FEATURE, "left")
 
-    def share_of(kind: str):
+    def share_of(kind: str) -> Column:
         support = F.sum(F.when(F.col("kind") == kind, F.col("weight") * F.col("vote")))
         return F.round(F.coalesce(support, F.lit(0.0)), 6).alias(f"{kind}_score")
 
@@ -66,8 +68,8 @@ def _terms_in_company(events: DataFrame, rules: ProblemRules) -> DataFrame:
 
 def _features(terms: DataFrame) -> DataFrame:
     """One row per term, `kind` of evidence and `feature`. A term's weights of each kind sum to 1."""
-    padded = F.concat(F.lit(" "), F.lower("problem"), F.lit(" "))
-    runs = F.array_distinct(F.regexp_extract_all(padded, F.lit("(?s)(?=(...))")))
+    padded = F.concat(F.lit(" "), F.lower("problem"), F.lit("  "))
+    runs = F.array_distinct(F.regexp_extract_all(padded, F.lit("(?s)(?=(.{4}))")))
     described = [*_TERM, "category", "n_events"]
     wording = terms.withColumn("runs", runs).select(
         *described,
@@ -83,7 +85,13 @@ def _features(terms: DataFrame) -> DataFrame:
 
 
 def _votes(examples: DataFrame) -> DataFrame:
-    """How each feature divides its `vote` among the categories, in proportion to its weight in their examples."""
+    """How each feature divides its `vote` among the categories, by how typical it is of their examples.
+
+    Going by the mean weight and not the sum keeps a category from winning just for having many terms.
+    """
+    sizes = examples.groupBy("side", "category").agg(F.sum("weight").alias("size"))
     weights = examples.groupBy(*_FEATURE, "category").agg(F.sum("weight").alias("weight"))
-    vote = F.col("weight") / F.sum("weight").over(Window.partitionBy(*_FEATURE))
-    return weights.select(*_FEATURE, F.col("category").alias("suggested_category"), vote.alias("vote"))
+    typical = F.col("weight") / F.col("size")
+    vote = typical / F.sum(typical).over(Window.partitionBy(*_FEATURE))
+    sized = weights.join(as_lookup(sizes), ["side", "category"])
+    return sized.select(*_FEATURE, F.col("category").alias("suggested_category"), vote.alias("vote"))

@@ -19,9 +19,9 @@ def utc_now() -> datetime:
 
 
 def literal(value: object) -> Column:
-    """A constant. Unlike `F.lit`, it takes a datetime without a zone as written, not as local time."""
-    if isinstance(value, datetime) and value.tzinfo is None:
-        return F.lit(value.isoformat()).cast("timestamp_ntz")
+    """A constant. Unlike `F.lit`, it takes dates and zone-less times as written, not by the local calendar."""
+    if isinstance(value, date) and getattr(value, "tzinfo", None) is None:
+        return F.expr(f"{'TIMESTAMP_NTZ' if isinstance(value, datetime) else 'DATE'} '{value.isoformat()}'")
     return F.lit(value)
 
 

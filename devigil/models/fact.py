@@ -25,7 +25,8 @@ FACT_COLUMNS = (
 )
 
 # Each fact row remembers where it came from, so an older version can never displace a newer one.
-UPSERT = Merge(["event_key"], latest_by=RECENCY, keep_newer=True)
+# No key is null, and `null_safe` spares the merge its search for such rows.
+UPSERT = Merge(["event_key"], latest_by=RECENCY, keep_newer=True, null_safe=True)
 
 # Amendments mostly concern recent reports, so in this order a weekly merge rewrites few files.
 FACT_ORDER = (DATES.key,)

@@ -17,7 +17,7 @@ from devigil.operators.frames import collect_at_most
 KINDS = ("brand", "manufacturer")
 
 # Rules are kept by hand and become part of the query plan, so applying them takes no join.
-MAX_RULES = 10_000
+MAX_RULES = 2_000
 
 
 class NameRule(NamedTuple):

@@ -52,9 +52,9 @@ def current(rows: DataFrame, *fields: Column | str) -> DataFrame:
     return latest_per_key(keyed.select(REPORT_KEY, *fields, *recency) if fields else keyed, [REPORT_KEY], recency)
 
 
-def first_device() -> Column:
-    """The device that a report is filed under; null if it lists none."""
-    return F.get("device", 0)
+def first_device(field: str) -> Column:
+    """A field of the device that a report is filed under; null if it lists none."""
+    return F.expr(f"get(device, 0).{field}")
 
 
 def device_count() -> Column:
@@ -63,12 +63,12 @@ def device_count() -> Column:
 
 
 def first_patient_problems() -> Column:
-    return F.get("patient", 0)["patient_problems"]
+    return F.expr("get(patient, 0).patient_problems")
 
 
 def product_code() -> Column:
     """The code of the first device, as the column `product_code`."""
-    return or_unknown(first_device()["device_report_product_code"]).alias("product_code")
+    return or_unknown(first_device("device_report_product_code")).alias("product_code")
 
 
 def all_product_codes() -> Column:

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from devigil.functions.dates import literal
 from devigil.models.reports import REPORT_KEY, all_product_codes, current, received_on
 from devigil.operators.ranking import number_rows
 
@@ -28,7 +29,7 @@ def search(
     compete first, but only those that match carry their content through the shuffle.
     """
     day = received_on()
-    in_period = day.between(first_day or day, last_day or day)
+    in_period = day.between(literal(first_day or date.min), literal(last_day or date.max))
     found_by = F.when(in_period, F.array_intersect(all_product_codes(), F.lit(list(codes))))
     fields = [] if content is None else [F.when(F.array_size("found_by") > 0, content).alias("content")]
     reports = current(raw.withColumn("found_by", found_by), day, "found_by", *fields)

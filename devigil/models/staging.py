@@ -37,15 +37,14 @@ STAGED_FIELDS = (
 
 def flatten(raw: DataFrame) -> DataFrame:
     """The fields of each row's first device and first patient, with brand and manufacturer still as spelled."""
-    device = first_device()
     return raw.select(
         REPORT_KEY,
         received_on(),
-        device["brand_name"].alias("raw_brand_name"),
-        device["manufacturer_d_name"].alias("raw_manufacturer_name"),
+        first_device("brand_name").alias("raw_brand_name"),
+        first_device("manufacturer_d_name").alias("raw_manufacturer_name"),
         product_code(),
-        *[or_unknown(device[name]).alias(name) for name in ("device_operator", "generic_name")],
-        *[or_unknown(device["openfda"][name]).alias(name) for name in ("device_class", "device_name")],
+        *[or_unknown(first_device(name)).alias(name) for name in ("device_operator", "generic_name")],
+        *[or_unknown(first_device(f"openfda.{name}")).alias(name) for name in ("device_class", "device_name")],
         "event_type",
         "health_professional",
         join_items(first_patient_problems()).alias("patient_problems"),

@@ -34,7 +34,8 @@ def join_as_of(rows: DataFrame, states: DataFrame, keys: Sequence[str], moment:
 
     Rows without such a state get nulls, and repeated states count once. Each state is given its period of
     validity, which makes this an equi-join with one partner per row. The rows never pass through a window,
-    so a key that most of them share is either joined by broadcast or split by adaptive execution.
+    so a key that most of them share is either joined by broadcast or split by adaptive execution. It suits
+    states from periodic extracts, of which each key has few.
     """
     until = F.lead(since).over(Window.partitionBy(*keys).orderBy(since))
     periods = as_lookup(states.dropna(subset=[*keys, since]).distinct().withColumn("_until", until))

@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving shows any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.log.level": "ERROR",
     }
     return build_session("local[4]", settings)
