@@ -14,7 +14,7 @@ from devigil.models.search import search
 from devigil.operators.frames import literal_frame
 from devigil.operators.series import with_spine
 from devigil.plans.load import RAW, replace_files
-from devigil.sources.json_arrays import RECORDS_PER_FILE, first_part_of, write_json_arrays
+from devigil.sources.json_arrays import RECORDS_PER_FILE, parts_of, write_json_arrays
 from devigil.sources.schemas import REPORT
 from devigil.sources.search_pages import ATTEMPT, SEARCHED, page_records, search_outcomes
 from devigil.storage.scratch import materialize
@@ -49,7 +49,7 @@ def extract_weeks(
     pieces = hits.join(files.select("file_path", "n_reports"), "file_path").select(
         "file_path", part.alias("part"), F.col(REPORT_KEY).alias("position"), F.col("content").alias("elements")
     )
-    write_json_arrays(pieces, landing_folder)
+    write_json_arrays(files, pieces, landing_folder)
     return files
 
 
@@ -62,9 +62,9 @@ def land_searches(
     """
     path = F.when(F.col("outcome") == "landed", _file_path(products, *map(F.col, (*SEARCHED, "request_id"))))
     outcomes = materialize(search_outcomes(pages).withColumn("file_path", path).drop(*SEARCHED))
-    records = page_records(pages, outcomes.select(*ATTEMPT, "file_path").dropna())
-    part = F.floor(F.col("page_skip") / records_per_file) + 1
-    write_json_arrays(records.withColumns({"part": part, "position": F.col("page_skip")}), landing_folder)
+    landed = outcomes.select(*ATTEMPT, "file_path").dropna()
+    placement = {"part": F.floor(F.col("page_skip") / records_per_file) + 1, "position": F.col("page_skip")}
+    write_json_arrays(landed, page_records(pages, landed).withColumns(placement), landing_folder)
     return outcomes
 
 
@@ -79,7 +79,9 @@ def backfill(
     hits = _weekly_hits(source, products, start, end, F.struct(*REPORT.names))
     rows = hits.select("content.*", literal(loaded_at).alias("loaded_at"), F.col("file_path").alias("source_file"))
     loads = materialize(hits.groupBy("file_path", "product_code", "week_start").agg(F.count("*").alias("n_reports")))
-    replace_files(warehouse, rows, _stored_parts(warehouse, loads) if warehouse.table(RAW).exists() else None)
+    raw = warehouse.table(RAW)
+    replaced = materialize(parts_of(loads, raw.read().select("source_file").distinct())) if raw.exists() else None
+    replace_files(warehouse, rows, replaced)
 
     codes = literal_frame(warehouse.spark, [(code,) for code in products], "product_code string")
     weeks = with_spine(codes, "week", _first_sunday(start), last_sunday(end) + timedelta(weeks=1), "week_start")
@@ -111,11 +113,5 @@ def _file_path(products: Products, code: Column, *more: Column) -> Column:
     return F.concat(F.coalesce(folder, F.lit(OTHER_FOLDER)), F.lit("/"), name, F.lit(".json"))
 
 
-def _stored_parts(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
-    """The files in the raw table that hold the loaded weeks, continuations included."""
-    stored = warehouse.read(RAW).select("source_file").distinct()
-    return stored.join(loads, first_part_of(F.col("source_file")) == F.col("file_path"), "left_semi")
-
-
 def _first_sunday(day: date) -> date:
     return last_sunday(day + timedelta(days=6))

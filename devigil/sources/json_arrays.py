@@ -18,7 +18,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devigil.sources.folders import read_folder
@@ -27,30 +27,29 @@ from devigil.storage.files import FileStore
 RECORDS_PER_FILE = 50_000
 
 
-def write_json_arrays(pieces: DataFrame, folder: str) -> None:
-    """Write each `file_path` under `folder`, in place of an earlier file of that name.
+def write_json_arrays(files: DataFrame, pieces: DataFrame, folder: str) -> None:
+    """Write each `file_path` of `files` under `folder`, in place of an earlier file of that name.
 
-    A piece holds JSON `elements` without the brackets, the `part` of the array that they go to (from 1) and
-    a `position` that orders them within it. Parts left over from a longer array are overwritten with `[]`,
+    A piece holds JSON `elements` without the brackets, the `file_path` and `part` (from 1) that they go to,
+    and a `position` that orders them there. Parts left over from a longer array are overwritten with `[]`,
     which also tells the load to withdraw their rows.
     """
-    files = FileStore(pieces.sparkSession, folder)
+    store = FileStore(pieces.sparkSession, folder)
     numbered = F.regexp_replace("file_path", r"\.json\z", F.concat(F.lit(".part"), "part", F.lit(".json")))
     name = F.when(F.col("part") > 1, numbered).otherwise(F.col("file_path"))
-    pieces = pieces.select("file_path", name.alias("source_file"), "position", "elements")
-    if files.exists(folder):
+    pieces = pieces.select(name.alias("source_file"), "position", "elements")
+    if store.exists(folder):
         earlier = read_folder(pieces.sparkSession, folder, "*.part*.json").select("source_file")
-        leftovers = earlier.withColumn("file_path", first_part_of(F.col("source_file")))
-        leftovers = leftovers.join(pieces.select("file_path").distinct(), "file_path", "left_semi")
-        pieces = pieces.unionByName(leftovers, allowMissingColumns=True)
+        pieces = pieces.unionByName(parts_of(files, earlier), allowMissingColumns=True)
     in_order = pieces.repartition("source_file").sortWithinPartitions("source_file", "position")
-    written = in_order.select("source_file", "elements").mapInArrow(_writer(files.absolute(folder)), "n_files bigint")
+    written = in_order.select("source_file", "elements").mapInArrow(_writer(store.absolute(folder)), "n_files bigint")
     written.write.format("noop").mode("append").save()
 
 
-def first_part_of(source_file: Column) -> Column:
-    """The name of the file that this one continues, or its own."""
-    return F.regexp_replace(source_file, r"\.part\d+\.json\z", ".json")
+def parts_of(files: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates whose `source_file` is a `file_path` of `files`, or continues one."""
+    first_part = F.regexp_replace("source_file", r"\.part\d+\.json\z", ".json")
+    return candidates.join(files, first_part == F.col("file_path"), "left_semi")
 
 
 def _writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -62,8 +62,8 @@ LOADS = [
 FILES = ["heart-valves/DYE_20250105_20250111_1.json", "a/b/c_d.json", "plain", "/x", "é ü/_.json", "Z/z_1_2"]
 
 
-def write_awkward_tables(folder):
-    chance = random.Random(7)
+def write_awkward_tables(folder, seed=7):
+    chance = random.Random(seed)
     write_tables(
         folder,
         {
