@@ -55,20 +55,14 @@ def rule_coverage(raw: DataFrame, rules: ProblemRules) -> DataFrame:
     A rule that matches nothing is dead; one that matches but never decides is shadowed by earlier rules.
     """
     terms = problem_terms(current(flatten(raw)).withColumnRenamed(REPORT_KEY, "event_key"))
-    decided = terms.groupBy("event_key", *TRACK, rules.deciding_rule().alias("decided_by")).agg(
-        F.collect_list("problem").alias("problems")
+    matches = terms.select("event_key", F.posexplode(rules.matching_rules()).alias("place", "rule_id"))
+    per_event = matches.groupBy("event_key", "rule_id").agg(
+        F.count("*").alias("n_matched"), F.count_if(F.col("place") == 0).alias("n_decided")
     )
-    # The first of an event's terms under each rule stands for the event. Only distinct terms then meet all rules.
-    vocabulary = (
-        decided.select(*TRACK, "decided_by", F.posexplode("problems").alias("place", "problem"))
-        .groupBy(*TRACK, "problem", "decided_by")
-        .agg(F.count("*").alias("n_terms"), F.count_if(F.col("place") == 0).alias("n_events"))
-    )
-    decides = F.col("rule_id") == F.col("decided_by")
-    tallies = vocabulary.withColumn("rule_id", F.explode(rules.matching_rules())).groupBy("rule_id").agg(
-        F.sum("n_terms").alias("n_matched"),
-        F.sum(F.when(decides, F.col("n_terms"))).alias("n_decided"),
-        F.sum(F.when(decides, F.col("n_events"))).alias("n_events"),
+    tallies = per_event.groupBy("rule_id").agg(
+        F.sum("n_matched").alias("n_matched"),
+        F.sum("n_decided").alias("n_decided"),
+        F.count_if(F.col("n_decided") > 0).alias("n_events"),
     )
     listed = [(rule.rule_id, rule.category) for rule in rules.rules]
     catalog = literal_frame(raw.sparkSession, listed, "rule_id bigint, category string")

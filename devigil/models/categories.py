@@ -83,12 +83,8 @@ class ProblemRules:
         """The category that a rule gives the term; null if none matches."""
         return self._over_own_rules(partial(first_that_holds, otherwise="string(NULL)"), attrgetter("category"))
 
-    def deciding_rule(self) -> Column:
-        """The id of the first rule that matches the term."""
-        return self._over_own_rules(partial(first_that_holds, otherwise="bigint(NULL)"), attrgetter("rule_id"))
-
     def matching_rules(self) -> Column:
-        """The ids of all rules that match the term."""
+        """The ids of all rules that match the term, the deciding one first."""
         return self._over_own_rules(all_that_hold, attrgetter("rule_id"))
 
     def _rank_of(self, entry: ProblemRule | Track) -> int:

@@ -11,7 +11,7 @@ from devigil.functions.dates import date_number
 from devigil.models.dimensions import DATES, DEVICES, DIMENSIONS, EVENT_TYPES, MANUFACTURERS, Calendar, Dimension
 from devigil.models.reports import RECENCY, with_file_row
 from devigil.models.staging import as_events
-from devigil.operators.incremental import Merge
+from devigil.operators.incremental import KeepLatest
 from devigil.operators.joins import as_lookup
 from devigil.operators.ranking import latest_per_key
 
@@ -25,8 +25,7 @@ FACT_COLUMNS = (
 )
 
 # Each fact row remembers where it came from, so an older version can never displace a newer one.
-# No key is null, and `null_safe` spares the merge its search for such rows.
-UPSERT = Merge(["event_key"], latest_by=RECENCY, keep_newer=True, null_safe=True)
+UPSERT = KeepLatest(["event_key"], RECENCY)
 
 # Amendments mostly concern recent reports, so in this order a weekly merge rewrites few files.
 FACT_ORDER = (DATES.key,)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from devigil.functions.dates import literal
 from devigil.functions.logic import Condition, all_of, equals, fails, holds
 from devigil.operators.frames import conform
-from devigil.operators.joins import as_lookup
+from devigil.operators.joins import as_lookup, matching
 from devigil.operators.ranking import cluster, latest_per_key
 from devigil.operators.schema_drift import evolve_schema, keeps_stored_files
 from devigil.storage.table import NOT_CREATED, Properties, Table
@@ -54,12 +54,11 @@ class Merge(Strategy):
     match. A match overwrites the batch's columns: all, just `update_columns`, or all but `exclude_columns`.
 
     Among batch rows with one key, the greatest in the `latest_by` columns wins; without these, such rows
-    fail the write. With `keep_newer` the stored row competes too, so batches may come in any order.
+    fail the write.
     """
 
     keys: Sequence[str]
     latest_by: Sequence[str] = ()
-    keep_newer: bool = False
     update_columns: Sequence[str] | None = None
     exclude_columns: Sequence[str] | None = None
     predicate: Condition | None = None
@@ -70,8 +69,6 @@ class Merge(Strategy):
             raise ValueError("A merge needs a key; to insert without matching, use Append.")
         if self.update_columns is not None and self.exclude_columns is not None:
             raise ValueError("Name the columns to update or those to exclude, not both.")
-        if self.keep_newer and not self.latest_by:
-            raise ValueError("keep_newer needs the latest_by columns to tell which row is newer.")
 
     def touched(self, target: DataFrame, batch: DataFrame) -> DataFrame:
         keys = _incoming(batch.select(*self.keys).distinct())
@@ -84,11 +81,7 @@ class Merge(Strategy):
         old = target.where(can_match).withColumn("_in_target", F.lit(True))
         new = _incoming(self._one_per_key(batch.where(keyed))).withColumn("_in_batch", F.lit(True))
 
-        inserted = F.isnull("_in_target")
-        applied = F.isnotnull("_in_batch")
-        if self.keep_newer:
-            incoming = F.struct(*[F.col(_new(name)).alias(name) for name in self.latest_by])
-            applied &= inserted | (incoming >= F.struct(*self.latest_by))
+        inserted, applied = F.isnull("_in_target"), F.isnotnull("_in_batch")
         updated = self._updated_columns(batch.columns)
         values = {
             name: F.when(applied if name in updated else inserted, F.col(_new(name))).otherwise(F.col(name))
@@ -118,6 +111,24 @@ class Merge(Strategy):
         return {name for name in columns if name.lower() not in named}
 
 
+@dataclass(frozen=True)
+class KeepLatest(Strategy):
+    """Keep per key the one row, stored or incoming, that is greatest in `latest_by`; in a tie, the incoming one.
+
+    Unlike with `Merge`, batches may come in any order. Rows are replaced whole, which takes a single shuffle.
+    """
+
+    keys: Sequence[str]
+    latest_by: Sequence[str]
+
+    def touched(self, target: DataFrame, batch: DataFrame) -> DataFrame:
+        return matching(target, batch, self.keys)
+
+    def apply(self, target: DataFrame, batch: DataFrame) -> DataFrame:
+        rivals = _insert(target.withColumn("_incoming", F.lit(False)), batch.withColumn("_incoming", F.lit(True)))
+        return latest_per_key(rivals, self.keys, [*self.latest_by, "_incoming"]).drop("_incoming")
+
+
 @dataclass(frozen=True, eq=False)
 class DeleteInsert(Strategy):
     """Delete the target rows that meet `predicate` and have a key of the batch, then insert the whole batch.

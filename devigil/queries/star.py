@@ -13,7 +13,7 @@ from devigil.models.dimensions import DATES, DEVICES, DIMENSIONS, EVENT_TYPES, M
 from devigil.models.fact import FACT, FACT_COLUMNS
 from devigil.models.reports import REPORT_KEY, SEVERITY_RANK, current, device_count, product_code, received_on
 from devigil.models.staging import STAGED_FIELDS, current_events, stage
-from devigil.operators.incremental import Merge, since_high_water_mark
+from devigil.operators.incremental import KeepLatest, since_high_water_mark
 from devigil.plans.build import Context, Model, build, row_counts
 from devigil.plans.load import RAW
 from devigil.plans.star import STAGING, all_models, fact_model, staging_model, star_models
@@ -149,7 +149,7 @@ def user_code_model(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF)
         assessment_deadlines,
         reads=[RAW, EVENT_TYPES.name],
         materialized="incremental",
-        strategy=Merge(["event_key"], latest_by=["loaded_at"]),
+        strategy=KeepLatest(["event_key"], latest_by=["loaded_at"]),
         settings={"days_by_severity": [5, 15, 30, 45]},
     )
     for raw in (inputs.raw(before=cutoff), inputs.raw()):

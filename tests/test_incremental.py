@@ -7,6 +7,7 @@ from devigil.operators.incremental import (
     Append,
     DeleteInsert,
     InsertOverwrite,
+    KeepLatest,
     Merge,
     replace_days,
     since_high_water_mark,
@@ -37,7 +38,7 @@ def target(spark, table):
         (Append(), [KEPT, MATCHED, KEYLESS, STALE, LATEST, NEW, NEW_KEYLESS]),
         (Merge(["key"], ["turn"]), [KEPT, LATEST, KEYLESS, NEW, NEW_KEYLESS]),
         (Merge(["key"], ["turn"], null_safe=True), [KEPT, LATEST, NEW, NEW_KEYLESS]),
-        (Merge(["key"], ["turn"], keep_newer=True), [KEPT, MATCHED, KEYLESS, NEW, NEW_KEYLESS]),
+        (KeepLatest(["key"], ["turn"]), [KEPT, MATCHED, KEYLESS, NEW]),
         (Merge(["key"], ["turn"], update_columns=["TURN"]), [KEPT, (2, "old", 2), KEYLESS, NEW, NEW_KEYLESS]),
         (Merge(["key"], ["turn"], exclude_columns=["Text"]), [KEPT, (2, "old", 2), KEYLESS, NEW, NEW_KEYLESS]),
         (Merge(["key"], ["turn"], predicate="turn > 5"), [KEPT, MATCHED, LATEST, KEYLESS, NEW, NEW_KEYLESS]),
@@ -61,13 +62,14 @@ def test_repeating_a_keyed_batch_changes_nothing(target, batch, strategy):
     assert bag(target.read()) == bag(once)
 
 
-def test_keep_newer_ends_the_same_in_any_order(spark):
-    strategy = Merge(["key"], ["turn"], keep_newer=True)
+def test_keep_latest_ends_the_same_in_any_order_and_lets_the_batch_win_a_tie(spark):
+    strategy = KeepLatest(["key"], ["turn"])
     for order in permutations([MATCHED, STALE, LATEST]):
         rows = frame(spark, COLUMNS)
         for row in order:
             rows = strategy.apply(rows, frame(spark, COLUMNS, row))
         assert bag(rows) == bag([MATCHED])
+    assert bag(strategy.apply(rows, frame(spark, COLUMNS, (2, "tied", 5)))) == bag([(2, "tied", 5)])
 
 
 def test_an_ambiguous_batch_fails_and_changes_nothing(target, batch):
