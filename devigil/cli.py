@@ -6,7 +6,9 @@ import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,7 @@ from devigil.models.dimensions import Calendar
 from devigil.models.names import NameRules
 from devigil.operators.incremental import replace_days
 from devigil.operators.snapshots import Snapshot
-from devigil.plans.build import build
+from devigil.plans.build import Model, build
 from devigil.plans.extract import MONITORED, backfill, extract_weeks, land_searches
 from devigil.plans.load import RAW, load_code_list, load_deliveries, next_load_time, rejected_files, waiting_in
 from devigil.plans.star import STAR_CHECKS, all_models
@@ -54,8 +56,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _weekly_run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load new landed files, bring all models up to date and test them."""
     warehouse = Warehouse(spark, options.warehouse)
-    names, rules = _name_rules(spark, options), _problem_rules(spark, options)
-    run = run_week(warehouse, waiting_in(warehouse, options.landing), names, rules, options.run_date)
+    run = run_week(warehouse, waiting_in(warehouse, options.landing), _models(spark, options), options.run_date)
     _show(rejected_files(warehouse, run.loaded_at))
     return run.check_results
 
@@ -88,14 +89,14 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 
 
 def _build(spark: SparkSession, options: Namespace) -> None:
-    """Build the selected models, or all eighteen."""
-    models = all_models(_name_rules(spark, options), _problem_rules(spark, options), Calendar(options.run_date))
-    build(Warehouse(spark, options.warehouse), models, options.select, options.full_refresh)
+    """Build the selected models, or all."""
+    build(Warehouse(spark, options.warehouse), _models(spark, options), options.select, options.full_refresh)
 
 
 def _test(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run the declared tests on the stored star."""
-    return run_checks(Warehouse(spark, options.warehouse), STAR_CHECKS)
+    checks = [replace(check, store_failures="table" if options.store_failures else None) for check in STAR_CHECKS]
+    return run_checks(Warehouse(spark, options.warehouse), checks)
 
 
 def _freshness(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -148,6 +149,11 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         _show(rows)
 
 
+def _models(spark: SparkSession, options: Namespace) -> list[Model]:
+    own = [Model.from_sql(path.stem, path.read_text()) for path in options.models]
+    return all_models(_name_rules(spark, options), _problem_rules(spark, options), Calendar(options.run_date)) + own
+
+
 def _name_rules(spark: SparkSession, options: Namespace) -> NameRules:
     path = options.name_rules
     return NameRules.from_table(spark.read.parquet(path)) if path else default_name_rules()
@@ -167,57 +173,63 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_OPTIONS = {
+    "warehouse": {"required": True, "help": "folder of the stored tables"},
+    "landing": {"required": True, "help": "folder of the landed JSON files"},
+    "source": {"required": True, "help": "path of the input"},
+    "table": {"required": True, "help": "name of a stored table"},
+    "start": {"required": True, **_DAY},
+    "end": {"required": True, **_DAY},
+    "run-date": {"default": utc_now().date(), "help": "last day of the calendar; default: today", **_DAY},
+    "name-rules": {"help": "Parquet table of name rules; default: the built-in ones"},
+    "problem-rules": {"help": "Parquet table of category rules; default: the built-in ones"},
+    "products": {"nargs": "+", "type": _pair, "default": MONITORED, "metavar": "CODE=FOLDER"},
+    "models": {"nargs": "+", "type": Path, "default": (), "metavar": "NAME.sql", "help": "further SQL models"},
+    "select": {"nargs": "+", "default": (), "help": "models, such as dim_* or fct_adverse_events+"},
+    "full-refresh": {"action": "store_true", "help": "rebuild incremental models from all rows"},
+    "store-failures": {"action": "store_true", "help": "keep each test's failures as a table"},
+    "warn-days": {"type": float, "default": 8, "help": "age that warns; default: 8"},
+    "error-days": {"type": float, "default": 15, "help": "age that is an error; default: 15"},
+    "types": {"nargs": "+", "type": _pair, "default": (), "metavar": "COLUMN=TYPE", "help": "default: inferred"},
+    "time-column": {"required": True, "help": "column that dates the source's rows"},
+    "key": {"required": True, "nargs": "+", "help": "columns that identify a row"},
+    "updated-at": {"help": "column with the source's change stamp"},
+    "check": {"nargs": "+", "help": "columns whose change opens a version, or: all"},
+    "hard-deletes": {"choices": ["ignore", "invalidate", "new_record"], "default": "ignore"},
+    "days-per-commit": {"type": int, "help": "default: all days at once"},
+    "interval": {"help": "such as '5 minutes'; default: stop when no file is left"},
+    "name": {"required": True, "help": "module and function, such as dashboard.overview_kpis"},
+    "set": {"nargs": "+", "type": _pair, "default": (), "metavar": "NAME=VALUE", "help": "the query's arguments"},
+    "output": {"help": "new folder for the result as Parquet; default: show it"},
+}
+
+# Each command with the options that it takes.
+_COMMANDS: dict[Command, str] = {
+    _weekly_run: "warehouse landing run-date name-rules problem-rules models",
+    _extract: "source landing start end products",
+    _land_searches: "source landing products",
+    _load: "warehouse landing",
+    _backfill: "warehouse source start end products",
+    _build: "warehouse select full-refresh run-date name-rules problem-rules models",
+    _test: "warehouse store-failures",
+    _freshness: "warehouse warn-days error-days",
+    _load_code_list: "warehouse table source types",
+    _snapshot: "warehouse table source time-column key updated-at check hard-deletes",
+    _reprocess: "warehouse table source time-column start end days-per-commit",
+    _stream: "warehouse landing interval name-rules",
+    _preview: "warehouse table",
+    _query: "name source set output",
+}
+
+
 def _parser() -> ArgumentParser:
-    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    options = {
-        "warehouse": {"required": True, "help": "folder of the stored tables"},
-        "landing": {"required": True, "help": "folder of the landed JSON files"},
-        "source": {"required": True, "help": "path of the input"},
-        "table": {"required": True, "help": "name of a stored table"},
-        "start": {"required": True, **day},
-        "end": {"required": True, **day},
-        "run-date": {"default": utc_now().date(), "help": "last day of the calendar; default: today", **day},
-        "name-rules": {"help": "Parquet table of name rules; default: the built-in ones"},
-        "problem-rules": {"help": "Parquet table of category rules; default: the built-in ones"},
-        "products": {"nargs": "+", "type": _pair, "default": MONITORED, "metavar": "CODE=FOLDER"},
-        "select": {"nargs": "+", "default": (), "help": "models, such as dim_* or fct_adverse_events+"},
-        "full-refresh": {"action": "store_true", "help": "rebuild incremental models from all rows"},
-        "warn-days": {"type": float, "default": 8, "help": "age that warns; default: 8"},
-        "error-days": {"type": float, "default": 15, "help": "age that is an error; default: 15"},
-        "types": {"nargs": "+", "type": _pair, "default": (), "metavar": "COLUMN=TYPE", "help": "default: inferred"},
-        "time-column": {"required": True, "help": "column that dates the source's rows"},
-        "key": {"required": True, "nargs": "+", "help": "columns that identify a row"},
-        "updated-at": {"help": "column with the source's change stamp"},
-        "check": {"nargs": "+", "help": "columns whose change opens a version, or: all"},
-        "hard-deletes": {"choices": ["ignore", "invalidate", "new_record"], "default": "ignore"},
-        "days-per-commit": {"type": int, "help": "default: all days at once"},
-        "interval": {"help": "such as '5 minutes'; default: stop when no file is left"},
-        "name": {"required": True, "help": "module and function, such as dashboard.overview_kpis"},
-        "set": {"nargs": "+", "type": _pair, "default": (), "metavar": "NAME=VALUE", "help": "the query's arguments"},
-        "output": {"help": "new folder for the result as Parquet; default: show it"},
-    }
-    commands: dict[Command, str] = {
-        _weekly_run: "warehouse landing run-date name-rules problem-rules",
-        _extract: "source landing start end products",
-        _land_searches: "source landing products",
-        _load: "warehouse landing",
-        _backfill: "warehouse source start end products",
-        _build: "warehouse select full-refresh run-date name-rules problem-rules",
-        _test: "warehouse",
-        _freshness: "warehouse warn-days error-days",
-        _load_code_list: "warehouse table source types",
-        _snapshot: "warehouse table source time-column key updated-at check hard-deletes",
-        _reprocess: "warehouse table source time-column start end days-per-commit",
-        _stream: "warehouse landing interval name-rules",
-        _preview: "warehouse table",
-        _query: "name source set output",
-    }
     parser = ArgumentParser("devigil", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for command, names in commands.items():
+    for command, names in _COMMANDS.items():
         name = command.__name__.strip("_").replace("_", "-")
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for option in names.split():
-            subparser.add_argument(f"--{option}", **options[option])
+            subparser.add_argument(f"--{option}", **_OPTIONS[option])
     return parser

@@ -112,6 +112,7 @@ PRODUCT_CATEGORIES = (
 
 
 def default_name_rules() -> NameRules:
+    """The brand and manufacturer lists above as rules, numbered in their order."""
     entries = [
         *[("brand", pattern, True, name) for pattern, name in BRANDS.items()],
         *[("brand", text, False, None) for text in JUNK_BRANDS],
@@ -121,6 +122,7 @@ def default_name_rules() -> NameRules:
 
 
 def default_problem_rules() -> ProblemRules:
+    """The category lists above as rules, numbered in their order."""
     entries = [
         (side, event_type, pattern, category, priority)
         for side, categories in (("patient", PATIENT_CATEGORIES), ("product", PRODUCT_CATEGORIES))

@@ -88,10 +88,12 @@ def devices_in(raw: DataFrame, names: NameRules) -> DataFrame:
 
 
 def manufacturer_rows(staged: DataFrame) -> DataFrame:
+    """One row per standard manufacturer name, compared exactly."""
     return _distinct(staged, *MANUFACTURERS.members).select(MANUFACTURERS.hashed_key(), "*")
 
 
 def event_type_rows(staged: DataFrame) -> DataFrame:
+    """One row per event type as it was written, with its severity rank."""
     return _distinct(staged, *EVENT_TYPES.members).select(EVENT_TYPES.hashed_key(), "*", severity_rank())
 
 

@@ -33,6 +33,7 @@ SEVERITY_RANK = SqlFunction(
 
 
 def recency_columns(rows: DataFrame) -> list[str]:
+    """Those of the RECENCY columns that the rows have."""
     return [name for name in RECENCY if name in rows.columns]
 
 
@@ -63,6 +64,7 @@ def device_count() -> Column:
 
 
 def first_patient_problems() -> Column:
+    """The first patient's list of problems; null if the report names no patient."""
     return F.expr("get(patient, 0).patient_problems")
 
 

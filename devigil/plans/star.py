@@ -54,6 +54,7 @@ STAR_CHECKS: Sequence[Check] = (
 
 
 def all_models(names: NameRules, rules: ProblemRules, calendar: Calendar) -> list[Model]:
+    """The star and the twelve problem marts."""
     return star_models(names, calendar) + [model for track in TRACKS for model in mart_models(track, rules)]
 
 
@@ -70,6 +71,7 @@ def star_models(names: NameRules, calendar: Calendar) -> list[Model]:
 
 
 def staging_model(names: NameRules) -> Model:
+    """Staging stays a view, so each reader scans only the raw fields that it uses."""
     return Model(STAGING, lambda context: stage(context.read(RAW), names), [RAW], "view")
 
 

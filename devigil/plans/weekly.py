@@ -8,12 +8,9 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 
-from devigil.models.categories import ProblemRules
-from devigil.models.dimensions import Calendar
-from devigil.models.names import NameRules
-from devigil.plans.build import build
+from devigil.plans.build import Model, build
 from devigil.plans.load import load_deliveries, next_load_time, not_yet_loaded
-from devigil.plans.star import STAR_CHECKS, all_models
+from devigil.plans.star import STAR_CHECKS
 from devigil.quality.checks import Check, run_checks
 from devigil.storage.warehouse import Warehouse
 
@@ -29,12 +26,13 @@ class WeeklyRun:
 def run_week(
     warehouse: Warehouse,
     deliveries: DataFrame,
-    names: NameRules,
-    rules: ProblemRules,
+    models: Sequence[Model],
     run_date: date,
     checks: Sequence[Check] = STAR_CHECKS,
 ) -> WeeklyRun:
-    """Load new deliveries, rebuild the dimensions, merge the fact, rebuild the marts and run the checks.
+    """Load new deliveries, build the models and run the checks.
+
+    With `all_models`, the build renews the dimensions, merges the new loads into the fact and renews the marts.
 
     After a stop, run it again. Each step commits at once and finds its work in the stored tables: the load
     skips the deliveries in its log, and the merge resumes at the fact's high-water mark. A report that a file
@@ -42,5 +40,5 @@ def run_week(
     """
     loaded_at = next_load_time(warehouse, datetime.combine(run_date, time()))
     load_deliveries(warehouse, not_yet_loaded(warehouse, deliveries), loaded_at)
-    build(warehouse, all_models(names, rules, Calendar(run_date)))
+    build(warehouse, models)
     return WeeklyRun(loaded_at, run_checks(warehouse, checks))

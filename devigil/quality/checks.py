@@ -173,7 +173,7 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
     for check in checks:
         scans[check.model if isinstance(check, NotNull) and check.only_counts() else check].append(check)
     verdicts = {}
-    for found in run_each(warehouse.spark, lambda group: _judge(warehouse, group), scans.values()):
+    for found in run_each(warehouse.spark, lambda group: _evaluate(warehouse, group), scans.values()):
         verdicts.update(found)
     results = literal_frame(
         warehouse.spark,
@@ -189,7 +189,7 @@ def has_errors(results: DataFrame) -> bool:
     return not results.where(F.col("status") == "error").isEmpty()
 
 
-def _judge(warehouse: Warehouse, group: Sequence[Check]) -> dict[Check, _Verdict]:
+def _evaluate(warehouse: Warehouse, group: Sequence[Check]) -> dict[Check, _Verdict]:
     try:
         if len(group) == 1:
             measures = group[0].measured(warehouse)
@@ -201,7 +201,7 @@ def _judge(warehouse: Warehouse, group: Sequence[Check]) -> dict[Check, _Verdict
         return dict(zip(group, map(_Verdict._make, row)))
     except (PySparkException, Py4JJavaError, FileNotFoundError):
         if len(group) > 1:
-            return {check: _judge(warehouse, [check])[check] for check in group}
+            return {check: _evaluate(warehouse, [check])[check] for check in group}
         log.exception("Could not evaluate %s.", group[0].name)
         return {group[0]: _Verdict(None, should_warn=True, should_error=True)}
 

@@ -14,7 +14,7 @@ from devigil.functions.dates import literal, seconds_between
 def freshness(rows: DataFrame, column: str, checked_at: datetime, by: Sequence[Column | str] = ()) -> DataFrame:
     """The greatest time in `column` and its age at `checked_at`, overall or per group.
 
-    To judge a folder by its files' modification times, pass `read_folder(...)` and `landed_at`; no file is opened.
+    To check a folder by its files' modification times, pass `read_folder(...)` and `landed_at`; no file is opened.
     """
     latest = rows.groupBy(*by).agg(F.max(column).alias("max_loaded_at"))
     now = literal(checked_at)

@@ -17,7 +17,7 @@ from devigil.models.staging import flatten
 from devigil.plans.build import build
 from devigil.plans.extract import backfill, extract_weeks, land_searches
 from devigil.plans.load import LOAD_LOG, RAW, load_code_list, load_deliveries, load_effects
-from devigil.plans.star import fact_model, staging_model
+from devigil.plans.star import all_models, fact_model, staging_model
 from devigil.plans.weekly import run_week
 from devigil.queries.inputs import MONITORED_SINCE, RUN_DATE, RUN_TIME, Inputs
 from devigil.sources.code_lists import PRODUCT_CODES
@@ -31,9 +31,10 @@ from devigil.storage.warehouse import Warehouse
 def weekly_run(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Start a fact from the raw table, run the scheduled job on the landed files, and return the fact."""
     inputs = Inputs(spark, folder)
-    warehouse, names = inputs.warehouse(RAW), inputs.name_rules()
-    build(warehouse, [staging_model(names), fact_model(Calendar(run_date), refers_to=())])
-    run = run_week(warehouse, inputs.read("landed_files"), names, inputs.problem_rules(), run_date)
+    warehouse, names, calendar = inputs.warehouse(RAW), inputs.name_rules(), Calendar(run_date)
+    build(warehouse, [staging_model(names), fact_model(calendar, refers_to=())])
+    models = all_models(names, inputs.problem_rules(), calendar)
+    run = run_week(warehouse, inputs.read("landed_files"), models, run_date)
     from_this_run = (F.col("loaded_at") >= literal(run.loaded_at)).alias("from_this_run")
     return warehouse.read(FACT).select(
         "event_key", "date_key", "manufacturer_key", "event_type_key", "product_problems", from_this_run

@@ -18,6 +18,7 @@ def stated_results() -> list[str]:
 
 
 def statement(name: str) -> str:
+    """The complete SQL for one query's result."""
     return with_definitions((_FOLDER / f"{name}.sql").read_text())
 
 

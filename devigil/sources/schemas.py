@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -21,13 +19,10 @@ MOMENT = TimestampNTZType()
 
 
 def record(**fields: DataType) -> StructType:
+    """A struct of nullable fields, in the given order."""
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
-def without(schema: StructType, names: Sequence[str]) -> StructType:
-    return StructType([field for field in schema if field.name not in names])
-
-
 DEVICE = record(
     brand_name=TEXT,
     manufacturer_d_name=TEXT,
@@ -50,7 +45,7 @@ REPORT = record(
 )
 
 # The narrative is most of a report's bytes, and the parser skips it faster than it reads it.
-CODED_REPORT = without(REPORT, ["event_text"])
+CODED_REPORT = StructType([field for field in REPORT if field.name != "event_text"])
 
 TABLES = {
     "raw_reports": StructType([*REPORT, *record(loaded_at=MOMENT, source_file=TEXT)]),

@@ -23,7 +23,7 @@ _OK, _NOTHING_FOUND = 200, 404
 
 
 def search_outcomes(pages: DataFrame) -> DataFrame:
-    """One row per request, judged by its last attempt.
+    """One row per request, going by its last attempt.
 
     It is `skipped` if the search found nothing, `failed` if the first page is missing or any page is
     unusable, and `landed` otherwise. A landed search `is_complete` if its records reach the announced total.

@@ -32,9 +32,11 @@ def test_from_extract_to_a_tested_star(spark, warehouse, tmp_path, run, saved, c
     assert run("weekly-run", warehouse=root, landing=landing, run_date="2025-02-02") == 0
     assert run("freshness", warehouse=root) == 1
     assert run("backfill", warehouse=root, source=source, products="XYZ=pumps", **weeks) == 0
-    assert run("build", "--full-refresh", warehouse=root, select=FACT) == 0
-    assert run("test", warehouse=root) == 0
-    assert warehouse.read(FACT).count() == 3
+    (tmp_path / "tally.sql").write_text("SELECT count(*) AS n_events FROM {fct_adverse_events}")
+    assert run("build", "--full-refresh", warehouse=root, select=f"{FACT}+", models=tmp_path / "tally.sql") == 0
+    assert bag(warehouse.read("tally")) == bag([(3,)])
+    assert run("test", "--store-failures", warehouse=root) == 0
+    assert warehouse.read(f"unique_{FACT}_event_key_failures").isEmpty()
     capsys.readouterr()
     assert run("preview", warehouse=root, table="dim_devices") == 0
     assert "Acme Valve" in capsys.readouterr().out

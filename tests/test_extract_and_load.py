@@ -5,10 +5,12 @@ from datetime import date
 import pytest
 
 from devigil.models.default_rules import default_name_rules, default_problem_rules
+from devigil.models.dimensions import Calendar
 from devigil.models.fact import FACT
 from devigil.models.search import page, search
 from devigil.plans.extract import backfill, extract_weeks, land_searches
 from devigil.plans.load import LOAD_LOG, RAW, load_deliveries, rejected_files, waiting_in
+from devigil.plans.star import all_models
 from devigil.plans.weekly import run_week
 from devigil.quality.checks import has_errors
 from devigil.quality.freshness import freshness
@@ -130,7 +132,9 @@ def test_only_new_and_changed_files_are_waiting(spark, warehouse, landing):
 
 
 def weekly(warehouse, landed, day):
-    return run_week(warehouse, landed, default_name_rules(), default_problem_rules(), date(2025, 1, day))
+    run_date = date(2025, 1, day)
+    models = all_models(default_name_rules(), default_problem_rules(), Calendar(run_date))
+    return run_week(warehouse, landed, models, run_date)
 
 
 def test_a_weekly_run_that_is_stopped_at_any_commit_can_be_started_again(spark, warehouse, monkeypatch):
