@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Longer patterns are shuffled as a digest, so that a text of n characters costs n bytes and not n squared.
-_LONGEST_PLAIN_PATTERN = 64
+# A pattern is spelled out only in the block that holds its gap. The rest of a long text goes into a digest,
+# which is computed once per block and not once per gap.
+_BLOCK = 64
 
 
 def one_edit_links(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -16,14 +17,23 @@ def one_edit_links(texts: DataFrame, id_column: str, text_column: str) -> DataFr
     pattern exactly if an insertion, deletion or substitution turns one into the other. At most one text per
     letter of the alphabet, and one without, can fill a gap, and each is linked only to the first of them.
     """
-    text, place, width = F.col(text_column), F.col("_place"), F.col("_width")
-    rest = F.substring(text, place + width + 1, F.length(text))
-    pattern = F.concat(F.left(text, place), rest)
-    shortened = F.when(F.length(text) - width < _LONGEST_PLAIN_PATTERN, pattern).otherwise(F.sha2(pattern, 256))
-    gaps = (
+    text, width, start, place = map(F.col, (text_column, "_width", "_start", "_place"))
+    last_place = F.length(text) - width
+    outside = F.concat(F.left(text, start), F.substr(text, start + _BLOCK + width + 1))
+    blocks = (
         texts.withColumn("_width", F.explode(F.lit([0, 1])))
-        .where(F.length(text) >= width)
-        .withColumn("_place", F.explode(F.sequence(F.lit(0), F.length(text) - width)))
-        .select(F.col(id_column).alias("a"), place, shortened.alias("_pattern"))
+        .where(last_place >= 0)
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), last_place, F.lit(_BLOCK))))
+        .select(
+            F.col(id_column).alias("a"),
+            width,
+            start,
+            F.substr(text, start + 1, _BLOCK + width).alias("_block"),
+            F.sha2(F.nullif(outside, F.lit("")), 256).alias("_outside"),
+        )
     )
-    return gaps.select("a", F.min("a").over(Window.partitionBy("_pattern", place)).alias("b")).where("a != b")
+    places = F.sequence(F.lit(0), F.least(F.length("_block") - width, F.lit(_BLOCK - 1)))
+    inside = F.concat(F.left("_block", place), F.substr("_block", place + width + 1))
+    gaps = blocks.withColumn("_place", F.explode(places)).withColumn("_inside", inside)
+    same_pattern = Window.partitionBy("_inside", "_outside", start, place)
+    return gaps.select("a", F.min("a").over(same_pattern).alias("b")).where("a != b")

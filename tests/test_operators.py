@@ -48,10 +48,10 @@ def one_edit_apart(a, b):
     return any(long[:place] + long[place + 1 :] == short for place in range(len(long)))
 
 
-@pytest.mark.parametrize("stem", ["", "x" * 60])
-def test_links_connect_exactly_what_comparing_all_pairs_does(spark, stem):
+@pytest.mark.parametrize("head, tail", [("", ""), ("x" * 60, ""), ("", "y" * 60), ("x" * 125, "yz" * 50)])
+def test_links_connect_exactly_what_comparing_all_pairs_does(spark, head, tail):
     words = ["".join(letters) for length in range(7) for letters in product("abc", repeat=length)]
-    texts = [stem + word for word in random.Random(2).sample(words[1:], 90) + words[:1]]
+    texts = [head + word + tail for word in random.Random(2).sample(words[1:], 90) + words[:1]]
     links = one_edit_links(frame(spark, "id int, text string", *enumerate(texts)), "id", "text").collect()
     all_pairs = [(a, b) for a, b in combinations(range(len(texts)), 2) if one_edit_apart(texts[a], texts[b])]
     assert all(one_edit_apart(texts[a], texts[b]) for a, b in links)
