@@ -1,7 +1,8 @@
 """The overview pages of the dashboard.
 
 Each function takes events: one row per report, from `current_events` on the raw table or from
-`stored_events` on the star.
+`stored_events` on the star. Events are always counted first, so a window over time sees no more rows per
+group than the calendar has days.
 """
 
 from __future__ import annotations

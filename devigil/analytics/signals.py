@@ -28,6 +28,7 @@ def emerging_risks(
         .groupBy("brand_name", sunday_of(day).alias("week_start"))
         .agg(F.count("*").alias("n_events"), F.count_if(F.col("event_type").isin(*SERIOUS)).alias("n_serious"))
     )
+    # However many events a brand has, its window holds one row per week of the calendar.
     before = Window.partitionBy("brand_name").orderBy(F.unix_date("week_start")).rangeBetween(-7 * baseline_weeks, -1)
     baseline = F.coalesce(F.sum("n_events").over(before), F.lit(0)) / baseline_weeks
     # A filter on the brand alone would be pushed down to the reports, and apply the name rules a second time.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from devigil.functions.dates import date_number
 from devigil.functions.text import hashed_key
 from devigil.models.names import NameRules
-from devigil.models.reports import or_unknown, severity_rank
+from devigil.models.reports import UNKNOWN, or_unknown, severity_rank
 from devigil.models.staging import flatten
 from devigil.operators.series import date_spine
 
@@ -76,15 +76,13 @@ def date_rows(spark: SparkSession, calendar: Calendar) -> DataFrame:
 def device_rows(staged: DataFrame) -> DataFrame:
     """One row per manufacturer, brand and product code. Of differing descriptions, the greatest stands."""
     # The maximum of text is found by sorting, so hashing first reduces the rows to distinct descriptions.
-    described = _distinct(staged, *DEVICES.members, *DEVICE_DESCRIPTIONS)
-    devices = described.groupBy(*DEVICES.members).agg(*[F.max(name).alias(name) for name in DEVICE_DESCRIPTIONS])
-    return devices.select(DEVICES.hashed_key(), "*")
+    return _one_row_per_device(_distinct(staged, *DEVICES.members, *DEVICE_DESCRIPTIONS))
 
 
 def devices_in(raw: DataFrame, names: NameRules) -> DataFrame:
     """`device_rows` straight from raw reports, applying the name rules once per spelling and not per row."""
     spelled = flatten(raw).select("raw_manufacturer_name", "raw_brand_name", "product_code", *DEVICE_DESCRIPTIONS)
-    return device_rows(names.with_names(spelled.distinct()))
+    return _one_row_per_device(names.with_names(spelled.distinct()).fillna(UNKNOWN, "manufacturer_name"))
 
 
 def manufacturer_rows(staged: DataFrame) -> DataFrame:
@@ -97,6 +95,11 @@ def event_type_rows(staged: DataFrame) -> DataFrame:
     return _distinct(staged, *EVENT_TYPES.members).select(EVENT_TYPES.hashed_key(), "*", severity_rank())
 
 
+def _one_row_per_device(described: DataFrame) -> DataFrame:
+    devices = described.groupBy(*DEVICES.members).agg(*[F.max(name).alias(name) for name in DEVICE_DESCRIPTIONS])
+    return devices.select(DEVICES.hashed_key(), "*")
+
+
 def _distinct(staged: DataFrame, *columns: str) -> DataFrame:
     # Nulls are filled first, or a null and a literal 'Unknown' would become two rows with one key.
     return staged.select(*[or_unknown(name).alias(name) for name in columns]).distinct()
