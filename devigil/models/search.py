@@ -28,6 +28,8 @@ def search(
     `content` is returned under that name. An amendment can move a report out of a search, so all versions
     compete first, but only those that match carry their content through the shuffle.
     """
+    if first_day:
+        raw = _since_first_load_of(raw, first_day, last_day or date.max)
     day = received_on()
     in_period = day.between(literal(first_day or date.min), literal(last_day or date.max))
     found_by = F.when(in_period, F.array_intersect(all_product_codes(), F.lit(list(codes))))
@@ -51,6 +53,13 @@ def page(hits: DataFrame, skip: int = 0, limit: int = MAX_PAGE_SIZE) -> DataFram
     return paged(hits).where(F.col("hit_number").between(skip + 1, skip + limit)).drop("page_skip")
 
 
+def _since_first_load_of(raw: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Rows loaded before any report of the period can neither be a hit nor amend one, so the scan skips them."""
+    in_period = F.col("date_received").between(*[day.isoformat().replace("-", "") for day in (first_day, last_day)])
+    (first_load,) = raw.where(in_period).agg(F.min("loaded_at")).first()
+    return raw.where(F.col("loaded_at") >= literal(first_load))
+
+
 def _require_page_size(size: int) -> None:
     if not 1 <= size <= MAX_PAGE_SIZE:
         raise ValueError(f"A page holds from 1 to {MAX_PAGE_SIZE} hits.")

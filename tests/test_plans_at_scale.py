@@ -1,6 +1,7 @@
 """Properties of the executed plans that decide whether a job holds up on large and skewed tables."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from devigil.analytics import dashboard, problem_charts
 from devigil.models.dimensions import Calendar
 from devigil.models.fact import fact_rows
+from devigil.models.search import search
 from devigil.models.staging import stage
 from devigil.operators.incremental import DeleteInsert, since_high_water_mark
 from devigil.operators.joins import join_as_of, matching
@@ -62,6 +64,11 @@ def test_an_incremental_fact_needs_no_join_and_skips_old_loads_in_the_scan(input
     assert "GreaterThanOrEqual(loaded_at," in plan and "Exchange" not in plan
 
 
+def test_a_search_for_a_recent_week_skips_older_loads_in_the_scan(inputs, executed_plan):
+    plan = executed_plan(search(inputs.raw(), ["DYE"], date(2025, 9, 7), date(2025, 9, 13)))
+    assert "GreaterThanOrEqual(loaded_at,2025-09" in plan
+
+
 def test_json_bodies_are_parsed_once(inputs, executed_plan):
     unpacked = unpack(inputs.read("landed_files"))
     for rows in (reports_in(unpacked), rejections_in(unpacked), search_outcomes(inputs.read("api_pages"))):
