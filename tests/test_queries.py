@@ -3,6 +3,7 @@
 import pytest
 
 from devigil.queries.statements import stated_results, statement
+from devigil.threads import ActionPool
 from tests.awkward_tables import write_tables
 from tests.support import all_queries, bag, run_sql
 
@@ -18,28 +19,39 @@ UNSTATED = {
 }
 
 
+@pytest.fixture(scope="module")
+def folders(sample_tables, awkward_tables, tmp_path_factory):
+    empty_tables = tmp_path_factory.mktemp("empty")
+    write_tables(empty_tables, {})
+    return {"sample": sample_tables, "awkward": awkward_tables, "empty": str(empty_tables)}
+
+
+@pytest.fixture(scope="module")
+def runs(spark, folders, request):
+    """The selected cases, started side by side: on small tables a query spends most of its time being planned."""
+
+    def run(name, tables):
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    with ActionPool(spark) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 def test_every_query_has_a_statement_or_another_test():
     assert set(QUERIES) == set(stated_results()) | UNSTATED
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
 @pytest.mark.parametrize("name", stated_results())
-def test_query_returns_what_its_statement_does(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    actual, expected = QUERIES[name](spark, folder).toArrow(), run_sql(folder, statement(name))
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query_returns_what_its_statement_does(runs, folders, name, tables):
+    actual, expected = runs[name, tables].result(), run_sql(folders[tables], statement(name))
     assert actual.column_names == expected.column_names
     assert bag(actual) == bag(expected)
 
 
-@pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    write_tables(folder, {})
-    return str(folder)
-
-
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_copes_with_empty_tables(spark, name, empty_tables):
-    rows = bag(QUERIES[name](spark, empty_tables))
-    if name not in UNSTATED:
-        assert rows == bag(run_sql(empty_tables, statement(name)))
+@pytest.mark.parametrize("name", sorted(UNSTATED))
+@pytest.mark.parametrize("tables", ["empty"])
+def test_the_other_queries_return_nothing_for_empty_tables(runs, name, tables):
+    assert runs[name, tables].result().num_rows == 0
