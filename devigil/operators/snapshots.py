@@ -45,7 +45,8 @@ class Snapshot:
     """How the history of a source is kept.
 
     A key gets a new version when one of `check_columns` (a list, or "all") changes or, without these, when
-    its `updated_at` stamp advances. Versions are dated by that stamp if there is one, else by their run.
+    its `updated_at` stamp advances. Versions are dated by that stamp if there is one, else by their run. So
+    give both only if the source advances its stamp with every change.
 
     When a key vanishes, `hard_deletes` says whether to `ignore` that, to `invalidate` the open version, or
     to add a `new_record` that marks the absence. Open versions end at `open_marker`, or at null.

@@ -3,6 +3,7 @@ from functools import partial
 from graphlib import CycleError
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from devigil.analytics import dashboard, problem_charts
@@ -17,7 +18,8 @@ from devigil.plans.star import all_models, star_models, stored_events
 from devigil.quality.fixtures import mismatches
 from devigil.quality.model_contract import ContractError
 from devigil.queries.inputs import CUTOFF, RUN_DATE, Inputs
-from tests.support import bag, device, raw_table, report
+from devigil.queries.star import clustered_table_write
+from tests.support import bag, device, raw_table, report, settings
 
 CHAIN = [
     Model.from_sql("tripled", "SELECT id * 3 AS id FROM {shifted}"),
@@ -93,6 +95,14 @@ def test_dashboards_read_the_same_from_the_star_as_from_the_raw_table(spark, war
         assert bag(chart(stored_events(warehouse))) == bag(chart(inputs.named_events()))
 
 
+def test_a_clustered_model_is_stored_as_consecutive_sorted_files(spark, sample_tables):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        files = sorted(clustered_table_write(spark, sample_tables).inputFiles())
+    rows = [row for file in files for row in pq.read_table(file).to_pylist()]
+    keys = [(row["product_code"], row["date_received"] or date.min) for row in rows]
+    assert len(files) > 1 and keys == sorted(keys)
+
+
 def test_a_calendar_can_be_cut_to_a_number_of_days():
     assert Calendar(date(2030, 1, 1), max_days=2500).last_day == date(2026, 11, 4)
     assert Calendar(date(2030, 1, 1)).last_day == date(2030, 1, 1)

@@ -14,7 +14,7 @@ from devigil.operators.incremental import (
     write_incremental,
 )
 from devigil.operators.schema_drift import SchemaDriftError, drift_report
-from tests.support import at, bag, frame
+from tests.support import at, bag, frame, settings
 
 COLUMNS = "key int, text string, turn int"
 KEPT, MATCHED, KEYLESS = (1, "kept", 5), (2, "old", 5), (None, "old", 5)
@@ -85,6 +85,19 @@ def test_contradictory_merge_settings_are_refused(batch):
         Merge(["key"], update_columns=["misspelt"]).apply(batch, batch)
 
 
+def test_a_batch_rewrites_only_its_own_part_of_a_clustered_table(spark, table):
+    def rows(start, turn):
+        return spark.range(start, 1000).selectExpr("xxhash64(id) AS key", "id div 10 AS day", f"{turn} AS turn")
+
+    strategy = KeepLatest(["key"], ["turn"])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_incremental(table, rows(0, turn=1), strategy, cluster_by=["day"])
+    before = set(table.read().inputFiles())
+    write_incremental(table, rows(950, turn=2), strategy, cluster_by=["day"])
+    assert len(before) > 2 and len(before - set(table.read().inputFiles())) == 1
+    assert bag(table.read().groupBy("turn").count()) == bag([(1, 950), (2, 50)])
+
+
 def test_full_refresh_forgets_the_table(target, batch):
     write_incremental(target, batch, Merge(["key"], ["turn"]), full_refresh=True)
     assert bag(target.read()) == bag([LATEST, NEW, NEW_KEYLESS])
