@@ -1,0 +1,27 @@
+"""Building blocks for operators that are written wholly in Spark's own functions."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once. Spark shares no subexpressions within lambda functions."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running totals of an array under an associative operation, by doubling the reach in each of log n steps."""
+
+    def widen(totals: Column, step: Column) -> Column:
+        reach = F.pow(2, step).cast("int")
+        return F.transform(totals, lambda own, at: F.when(at < reach, own).otherwise(combine(totals[at - reach], own)))
+
+    def scan(items: Column) -> Column:
+        last_step = F.floor(F.log2(F.greatest(F.size(items), F.lit(1))))
+        return F.aggregate(F.sequence(F.lit(0), last_step), items, widen)
+
+    return let(values, scan)
