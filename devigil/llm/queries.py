@@ -6,19 +6,87 @@ The tables are `documents` (doc_id, text), `labels` (doc_id, quality, toxic), `b
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devigil.llm.decontamination import contamination
+from devigil.llm.embedding_dedup import embedding_groups
 from devigil.llm.jaccard_join import Similarity, near_duplicate_groups
 from devigil.llm.line_dedup import deduplicate_lines
+from devigil.llm.lm_scoring import fit_language_model, score_texts
+from devigil.llm.packing import pack_documents
+from devigil.llm.quality import KEEP_FROM, fit_quality_model, score_quality
 from devigil.llm.secret_scan import RANDOM_KIND, RULES, find_secrets
+from devigil.llm.sharding import assign_shards, equal_text_links
+from devigil.llm.toxicity import fit_toxicity_model, score_toxicity
+
+SEQUENCE_TOKENS = 1_024
+END_ID = 2
+SHARDS = 16
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """One column of `labels` as `label`, without the fifth of the ids that is held out to measure accuracy."""
+    return read_table(spark, folder, "labels").where(~_in_fold(0, of=5)).select("doc_id", F.col(column).alias("label"))
+
+
+def packing_manifest(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of the documents lies in sequences of 1,024 tokens, with a checksum in place of its ids."""
+    pieces = pack_documents(documents, _vocabulary(tokenizers, "byte_bpe_50k.json"), SEQUENCE_TOKENS, END_ID)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how likely it is of good quality, and whether that reaches 0.3."""
+    documents = read_table(spark, folder, "documents")
+    model = fit_quality_model(documents, training_labels(spark, folder, "quality"))
+    return _predictions(score_quality(documents, model), KEEP_FROM)
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how likely it is toxic, and whether that reaches 0.5."""
+    documents = read_table(spark, folder, "documents")
+    model = fit_toxicity_model(documents, training_labels(spark, folder, "toxic"))
+    return _predictions(score_toxicity(documents, model), 0.5)
+
+
+def sequence_packing(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per piece of a document, its place in the packed sequences. `tokenizers` defaults to $TOKENIZER_DIR."""
+    return packing_manifest(read_table(spark, folder, "documents"), tokenizers)
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its place in 16 shards of near equal bytes that keep equal texts together.
+
+    `law` names what is balanced. `grown_shard` is null, because adding a shard means dealing the corpus anew.
+    """
+    documents = read_table(spark, folder, "documents")
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    assignment = assign_shards(documents, equal_text_links(documents), SHARDS)
+    return assignment.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def lattice_likelihood(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document, its log10 probability under a subword and a word model learned from six sevenths of the corpus."""
+    documents, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=7)
+    model = fit_language_model(documents.where(~held_out), _vocabulary(tokenizers, "piece_bpe_32k.model"))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    scores = score_texts(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, its links at a cosine of at least 0.9, its group, and whether it is the one that stays."""
+    return embedding_groups(read_table(spark, folder, "embeddings"), threshold=0.9)
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the secrets of each known form counted and digested, and all spans as `kind:start:end`."""
 
@@ -65,3 +133,17 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
         F.size("exact_lines").cast("long").alias("n_exact"),
         F.size("near_lines").cast("long").alias("n_near"),
     )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of `doc_id` leaves this remainder. A null id is in every fold, and so never learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % of == fold, F.lit(True))
+
+
+def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", predicted)
+
+
+def _vocabulary(tokenizers: str | None, name: str) -> str:
+    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name)
