@@ -2,7 +2,7 @@
 
 A tree is stored as an order of its points and a level for each. The nodes of a level start at the points of that or
 a lower level, and cover the points up to the next such one. So a node's first point is its center on all deeper levels
-too, and the covering radius halves from level to level.
+too. The covering radius halves from level to level, and siblings lie farther apart than their radius.
 """
 
 from __future__ import annotations

@@ -154,6 +154,7 @@ def _search_tile(tile: pa.Table, threshold: float) -> pa.Table:
 
     # Whole nodes link at once, so counts are noted as changes at the ends of their ranges.
     changes, roots = np.zeros(len(points) + 1, np.int64), np.arange(len(points))
+    met_itself = np.zeros(len(points), bool)
     for ours, theirs in linked_nodes(host, guest, threshold):
         if len(ours):
             sides = (host.starts[ours], host.ends[ours]), (guest.starts[theirs] + shift, guest.ends[theirs] + shift)
@@ -164,9 +165,8 @@ def _search_tile(tile: pa.Table, threshold: float) -> pa.Table:
                 starts, ends = np.unique([starts, ends], axis=1)
                 roots = join_roots(roots, np.repeat(starts, ends - starts), ranges(starts, ends - starts))
             roots = join_roots(roots, sides[0][0], sides[1][0])
-            with_itself = ours[(ours == theirs) & (shift == 0)]
-            own = ranges(host.starts[with_itself], host.ends[with_itself] - host.starts[with_itself])
-            changes[own] -= before[own + 1] - before[own]
-            changes[own + 1] += before[own + 1] - before[own]
-    n_links = np.cumsum(changes)[:-1]
+            # Where the two nodes overlap, points have counted themselves.
+            first, end = np.maximum(sides[0][0], sides[1][0]), np.minimum(sides[0][1], sides[1][1])
+            met_itself[ranges(first, np.maximum(end - first, 0))] = True
+    n_links = np.cumsum(changes)[:-1] - np.diff(before) * met_itself
     return pa.table({"node": tile["node"], "n_links": n_links, "root": tile["node"].take(roots)}).filter(n_links > 0)
