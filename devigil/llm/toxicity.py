@@ -21,7 +21,7 @@ from devigil.llm.arrays import offsets_of, sigmoid, slices
 from devigil.llm.frames import texts_of
 from devigil.llm.label_model import LabelModel, fit_label_model
 from devigil.llm.training import Adam, SampleBound, hashed_texts, training_sample, with_labels
-from devigil.llm.voters import STEM_MARK, VOTERS, Lexicon, Voter, cast_votes, terms_of
+from devigil.llm.voters import VOTERS, Lexicon, Voter, cast_votes, terms_of
 from devigil.storage.scratch import materialize
 
 FEATURES = 20_000
@@ -30,9 +30,13 @@ FEATURES = 20_000
 MAX_VOTERS = 20
 
 _FOLDS = 3
-_LEXICON_PRECISION = 0.9
+_PRECISION = 0.9
 _STEPS = 400
-_SPARSITY = 0.3
+_PENALTY = 0.3
+
+# Before any text is seen, about one term in e**8 is taken to be abusive. A surely abusive one gets this weight.
+_DOUBT = 8.0
+_ABUSIVE_WEIGHT = 8.0
 
 
 @dataclass(frozen=True)
@@ -59,6 +63,12 @@ class _Examples:
         """The sum of the texts' values, over the texts that hold each term."""
         return np.bincount(self.held, values[self.owners], len(self.terms)).astype(float)
 
+    def credence(self, used: np.ndarray) -> np.ndarray:
+        """The chance that each term is abusive, and not just by luck in so many of the `used` texts that are toxic."""
+        base_rate = (self.labels.sum() + 1) / (len(self.labels) + 2)
+        for_it, against_it = np.log([_PRECISION / base_rate, (1 - _PRECISION) / (1 - base_rate)])
+        return sigmoid(self.per_term(used * (self.labels * for_it + (1 - self.labels) * against_it)) - _DOUBT)
+
 
 def fit_toxicity_model(
     documents: DataFrame,
@@ -119,20 +129,19 @@ def _examples(sample: DataFrame, n_features: int) -> _Examples:
 
 
 def _induced_lexicons(examples: _Examples) -> list[Lexicon]:
-    """Lexicons of whole words, and of words and stems, each from all but one fold so that they err differently."""
-    is_word = np.array([not term.endswith(STEM_MARK) for term in examples.terms], bool)
-    folds = np.arange(len(examples.labels)) % _FOLDS
-    return [
-        Lexicon(f"induced_{kind}_{fold}", _covering_terms(examples, folds != fold, allowed))
-        for fold in range(_FOLDS)
-        for kind, allowed in (("words", is_word), ("stems", np.ones_like(is_word)))
-    ]
+    """Lexicons chosen in two ways, each from all but one fold of the examples, so that they err differently."""
+    lexicons = []
+    for fold in range(_FOLDS):
+        used = np.arange(len(examples.labels)) % _FOLDS != fold
+        credible = [term for term, chance in zip(examples.terms, examples.credence(used)) if chance > 0.5]
+        lexicons += [Lexicon(f"credible_{fold}", credible), Lexicon(f"covering_{fold}", _covering_terms(examples, used))]
+    return lexicons
 
 
-def _covering_terms(examples: _Examples, used: np.ndarray, allowed: np.ndarray) -> list[str]:
+def _covering_terms(examples: _Examples, used: np.ndarray) -> list[str]:
     """Pick precise terms while they explain further toxic texts. That passes over words that merely keep them company."""
     unexplained = examples.labels * used
-    precise = allowed & (examples.per_term(unexplained) >= _LEXICON_PRECISION * examples.per_term(used))
+    precise = examples.per_term(unexplained) >= _PRECISION * examples.per_term(used)
     chosen = []
     while (gains := examples.per_term(unexplained) * precise).max(initial=0) >= 2:
         chosen.append(examples.terms[gains.argmax()])
@@ -141,13 +150,19 @@ def _covering_terms(examples: _Examples, used: np.ndarray, allowed: np.ndarray)
 
 
 def _fit_logistic(examples: _Examples) -> tuple[np.ndarray, float]:
-    """Non-negative weights under an L1 penalty, and a bias, by projected gradient descent on the soft labels."""
-    weights, bias = np.zeros(len(examples.terms)), np.array([-3.0])
+    """Non-negative weights and a bias, by projected gradient descent on the soft labels.
+
+    An L1 penalty draws each weight towards what its term's credence suggests. Drawn towards zero, a term that has
+    only been seen beside other insults would count for nothing when it stands alone.
+    """
+    expected = _ABUSIVE_WEIGHT * examples.credence(np.ones(len(examples.labels)))
+    weights, bias = expected.copy(), np.array([-3.0])
     optimiser = Adam({"weights": weights, "bias": bias})
     for step in range(_STEPS):
         logits = np.bincount(examples.owners, weights[examples.held], len(examples.labels)) + bias
         errors = sigmoid(logits) - examples.labels
-        gradients = {"weights": examples.per_term(errors) + _SPARSITY, "bias": errors.sum(keepdims=True)}
+        pull = _PENALTY * np.sign(weights - expected)
+        gradients = {"weights": examples.per_term(errors) + pull, "bias": errors.sum(keepdims=True)}
         optimiser.step(gradients, 0.3 * (1 - step / _STEPS))
         np.maximum(weights, 0, out=weights)
     return weights, bias.item()
