@@ -44,18 +44,19 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
     def repeats(values: np.ndarray) -> np.ndarray:
-        distinct = sorted_distinct(passage << 32 | values & 0xFFFFFFFF) >> 32
+        distinct = sorted_distinct(passage << 32 | values) >> 32
         return lengths - np.bincount(distinct, minlength=total)
 
     data, offsets = bytes_of(words)
     word_sizes, lengths = np.diff(offsets), np.bincount(passage, minlength=total)
     ids = words.dictionary_encode().indices.to_numpy().astype(np.int64)
-    previous = np.concatenate([[-1], ids])[:-1]
+    previous = np.where(np.diff(passage, prepend=-1) > 0, -1, np.roll(ids, 1))
+    pairs = pa.array(ids << 32 | previous + 1).dictionary_encode().indices.to_numpy()
     word_counts = [
         np.bincount(passage[np.diff(line_of_word, prepend=-1) > 0], minlength=total),
         np.bincount(passage[ids == previous], minlength=total),
         repeats(ids),
-        repeats(ids * 1_000_003 + previous),
+        repeats(pairs),
     ]
     features = [
         shares(np.repeat(passage, word_sizes), _CLASS_OF_BYTE[data], _N_CLASSES),

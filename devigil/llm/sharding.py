@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from devigil.llm.frames import stored_lookup, text_key, texts_of, whole_row
+from devigil.llm.frames import stored_lookup, text_key, texts_of
 from devigil.storage.scratch import materialize
 
 # The flows between all pairs of shards are collected, so their number must stay small.
@@ -72,9 +72,9 @@ def assign_shards(
 
 
 def write_shards(documents: DataFrame, assignment: DataFrame, path: str) -> None:
-    """Write `doc_id`, `slot` and `text` to a new Parquet folder, in files of ascending slots under each `shard`."""
-    texts = documents.select(whole_row(), text_key().alias("text_key")).select("text_key", "row.text")
-    rows = assignment.join(texts.dropDuplicates(["text_key"]), "text_key").select("shard", "slot", "doc_id", "text")
+    """Write `doc_id`, `slot` and `text` (null as empty) to a new Parquet folder, by `shard` and in slot order."""
+    texts = texts_of(documents).select(text_key().alias("text_key"), "text").distinct()
+    rows = assignment.join(texts, "text_key").select("shard", "slot", "doc_id", "text")
     ordered = materialize(rows).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
