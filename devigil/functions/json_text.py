@@ -1,25 +1,118 @@
-"""Parsing JSON that is strict about syntax and lenient about types."""
+"""Parsing JSON that is strict about syntax, lenient about types, and the same at every size."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+
+from devigil.functions.lambdas import let
+
+_FLAW = "_flaw"
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FLAW,
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
+}
+
+# Drawn anew in every process, so that no text can bring its own.
+_END = uuid.uuid4().hex
+
+# Read as text, a string loses its quotes and could pass for a list or an object. This mark at its start tells.
+_MARK = "'"
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_UP_TO_STRING_VALUE = rf'\G(?:[^"]++|"{_REST_OF_STRING}\s*+:)*+"'
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one valid JSON value other than null."""
+    return _alone(text, StringType(), F.lit(_END)).isNotNull()
 
-def with_parsed_json(rows: DataFrame, text: Column, data_type: DataType, column: str) -> DataFrame:
-    """Add the parsed text. It is null unless the whole text is valid JSON; a value of the wrong type is null.
 
-    On its own, `from_json` ignores whatever follows the first value and takes an object for an array of
-    one. It does neither for a field, so the text is parsed as a field that another must follow. It also
-    loses a whole list over one element of the wrong type, so those few texts are read again as variants.
+def array_elements(text: Column) -> Column:
+    """The JSON text of each element; null unless the whole text is one valid JSON array.
+
+    White space between tokens is dropped, and numbers with a fraction or exponent are written as doubles.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}'))
-    fields = f"value:{data_type.simpleString()}, ended:boolean"
-    attempt = F.col("_attempt")
-    lenient = F.try_parse_json(wrapped).try_cast(f"struct<{fields}>")
-    value = F.when(attempt["flaw"].isNull(), attempt["value"]).otherwise(lenient["value"])
-    attempted = rows.withColumn("_attempt", F.from_json(wrapped, f"struct<{fields}, flaw:string>", _STRICT))
-    return attempted.withColumn(column, F.when(attempt["ended"], value)).drop("_attempt")
+
+    def as_json(marked: Column) -> Column:
+        quoted = F.regexp_extract(F.to_json(F.array(F.substr(marked, F.lit(2)))), r"(?s)\[(.*)\]", 1)
+        return F.when(marked.startswith(_MARK), quoted).otherwise(F.coalesce(_unmarked(marked), F.lit("null")))
+
+    def with_quotes(elements: Column) -> Column:
+        look_like_objects = F.forall(elements, lambda element: element.startswith("{"))
+        are_objects = look_like_objects & ~text.contains('"{') & ~text.contains('"\\u007')
+        told_apart = F.transform(_items(_marked(text)), as_json)
+        return F.when(elements.isNull() | are_objects, elements).otherwise(told_apart)
+
+    return let(_alone(text, ArrayType(StringType()), F.array(F.lit(_END))), with_quotes)
+
+
+def parse_object(text: Column, fields: StructType) -> Column:
+    """Valid JSON as a struct, in which each value of the wrong type is null. Anything but an object gives null.
+
+    `from_json` loses a whole list over one item of the wrong type, so those few texts are read level by level.
+    """
+
+    def settle(attempt: Column) -> Column:
+        return F.when(attempt[_FLAW].isNull(), attempt.dropFields(_FLAW)).otherwise(_lenient(_marked(text), fields))
+
+    return let(F.from_json(text, StructType([*fields, StructField(_FLAW, StringType())]), _OPTIONS), settle)
+
+
+def string_at(text: Column, path: Sequence[str]) -> Column:
+    """The string that the field names lead to in valid JSON; null if anything else, or nothing, is there."""
+    return _only_string(_value_at(text, path))
+
+
+def strings_at(text: Column, path: Sequence[str]) -> Column:
+    """The items of the array that the field names lead to, null where they are no strings; null without an array."""
+    return F.transform(_items(_value_at(text, path)), _only_string)
+
+
+def _alone(text: Column, data_type: DataType, end: Column) -> Column:
+    """`from_json` ignores whatever follows the first value, so the text is read as the first of exactly two items."""
+    pair = F.concat(F.lit("["), text, F.lit(","), F.substr(F.to_json(F.array(end)), F.lit(2)))
+    parsed = F.from_json(pair, ArrayType(data_type), _OPTIONS)
+    return let(parsed, lambda items: F.when(F.get(items, 1) == end, F.get(items, 0)))
+
+
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(text, f"({_UP_TO_STRING_VALUE})({_REST_OF_STRING})", f"$1{_MARK}$2")
+
+
+def _unmarked(marked: Column) -> Column:
+    return F.regexp_replace(marked, f"({_UP_TO_STRING_VALUE}){_MARK}({_REST_OF_STRING})", "$1$2")
+
+
+def _only_string(marked: Column) -> Column:
+    return let(marked, lambda value: F.when(value.startswith(_MARK), F.substr(value, F.lit(2))))
+
+
+def _items(marked: Column) -> Column:
+    return F.from_json(marked, ArrayType(StringType()), _OPTIONS)
+
+
+def _fields(marked: Column, names: Sequence[str]) -> Column:
+    return F.from_json(marked, StructType([StructField(name, StringType()) for name in names]), _OPTIONS)
+
+
+def _value_at(text: Column, path: Sequence[str]) -> Column:
+    return reduce(lambda value, name: _fields(value, [name])[name], path, _marked(text))
+
+
+def _lenient(marked: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, ArrayType):
+        return F.transform(_items(marked), lambda item: _lenient(item, data_type.elementType))
+    if isinstance(data_type, StructType):
+
+        def typed(texts: Column) -> Column:
+            return F.struct(*[_lenient(texts[field.name], field.dataType).alias(field.name) for field in data_type])
+
+        return F.when(marked.rlike(r"\A\s*\{"), let(_fields(marked, data_type.names), typed))
+    return F.when(marked.startswith(_MARK), F.substr(marked, F.lit(2))).otherwise(_unmarked(marked)).try_cast(data_type)

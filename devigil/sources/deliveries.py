@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from devigil.functions.json_text import with_parsed_json
+from devigil.functions.json_text import array_elements, parse_object
 from devigil.operators.ranking import latest_per_key
-from devigil.sources.schemas import REPORT
+from devigil.sources.schemas import DOCUMENT, REPORT
 
 DELIVERY = ["source_file", "landed_at"]
 _VERDICT = ["rejection", "n_reports"]
@@ -24,8 +24,10 @@ def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
     return latest_per_key(deliveries, DELIVERY, ["landed_at"])
 
 
-def unpack(deliveries: DataFrame, report: StructType = REPORT) -> DataFrame:
-    """Parse each body once, into a row per element with its `file_row` (from 1) and the fields of `report`.
+def unpack(deliveries: DataFrame, report: StructType = REPORT, whole: bool = False) -> DataFrame:
+    """Split each body into a row per element, with its `file_row` (from 1) and the fields of `report`.
+
+    Elements are parsed one by one, so that none affects another. With `whole`, each keeps its JSON as `document`.
 
     A delivery without elements stays as one row with a null `file_row`. If that is because its body isn't a
     valid JSON array, `rejection` says what is wrong. Take the result apart with `reports_in` and `files_in`.
@@ -35,12 +37,13 @@ def unpack(deliveries: DataFrame, report: StructType = REPORT) -> DataFrame:
         .when(F.col("body").rlike(r"\S"), "not a JSON array")
         .otherwise("empty file")
     )
-    files = with_parsed_json(deliveries, F.col("body"), ArrayType(report), "reports").withColumns(
+    files = deliveries.withColumn("reports", array_elements(F.col("body"))).withColumns(
         {"rejection": F.when(F.isnull("reports"), flaw), "n_reports": F.array_size("reports")}
     )
     # The outer explode also keeps Spark from deriving a filter that would parse every body a second time.
-    elements = files.select(*DELIVERY, *_VERDICT, F.posexplode_outer("reports"))
-    return elements.select(*DELIVERY, *_VERDICT, (F.col("pos") + 1).alias("file_row"), "col.*")
+    elements = files.select(*DELIVERY, *_VERDICT, F.posexplode_outer("reports").alias("place", DOCUMENT))
+    parsed = elements.withColumns({"file_row": F.col("place") + 1, "report": parse_object(F.col(DOCUMENT), report)})
+    return parsed.select(*DELIVERY, *_VERDICT, "file_row", "report.*", *([DOCUMENT] if whole else []))
 
 
 def reports_in(unpacked: DataFrame) -> DataFrame:

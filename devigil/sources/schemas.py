@@ -44,6 +44,9 @@ REPORT = record(
     event_text=TEXT,
 )
 
+# The column of the raw table that holds a report's whole JSON, with the fields that nobody has declared yet.
+DOCUMENT = "document"
+
 # The narrative is most of a report's bytes, and the parser skips it faster than it reads it.
 CODED_REPORT = StructType([field for field in REPORT if field.name != "event_text"])
 

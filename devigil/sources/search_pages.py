@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from devigil.functions.casts import safe_cast
-from devigil.functions.json_text import with_parsed_json
+from devigil.functions.json_text import is_json, parse_object
 from devigil.operators.ranking import latest_per_key
 from devigil.operators.series import with_series
 from devigil.sources.schemas import TEXT, record
@@ -53,7 +53,7 @@ def search_outcomes(pages: DataFrame) -> DataFrame:
 
 def page_records(pages: DataFrame, attempts: DataFrame) -> DataFrame:
     """Each page of the given attempts once, with its records as JSON `elements`, unknown fields included."""
-    results = F.get_json_object("body", "$.results")
+    results = parse_object(F.col("body"), record(results=TEXT))["results"]
     wanted = pages.select(*ATTEMPT, "page_skip", results.alias("results")).join(attempts, ATTEMPT)
     once = latest_per_key(wanted, ["request_id", "page_skip"], ["attempt"])
     return once.withColumn("elements", F.substring("results", 2, F.length("results") - 2)).drop("results")
@@ -80,7 +80,9 @@ def _parse(pages: DataFrame) -> DataFrame:
     """The pages without their bodies. One `is_good` if it is a successful response with a list of results."""
     is_good = F.isnotnull("envelope.results")
     page_size, total = (safe_cast(F.col("envelope.meta.results")[name], LongType()) for name in ("limit", "total"))
-    return with_parsed_json(pages, F.when(F.col("http_status") == _OK, F.col("body")), ENVELOPE, "envelope").select(
+    body = F.col("body")
+    envelope = F.when((F.col("http_status") == _OK) & is_json(body), parse_object(body, ENVELOPE))
+    return pages.withColumn("envelope", envelope).select(
         *ATTEMPT,
         *SEARCHED,
         "page_skip",
