@@ -13,22 +13,22 @@ def compact_date(text: Column) -> Column:
     return F.when(text.rlike(r"\A(?!0000)\d{8}\z"), dashed.try_cast("date"))
 
 
-def safe_cast(text: Column, data_type: DataType) -> Column:
-    """Cast text that is spelled as a value of the type.
+def safe_cast(text: Column, data_type: DataType, padded: bool = True) -> Column:
+    """Cast text that is spelled as a value of the type. Numbers may stand between white space if `padded`.
 
     This is stricter than `try_cast`, which takes 'y' for true and '2024' for a date, and drops surplus
     decimal places without a word.
     """
-    spelling = _spelling_of(data_type)
+    spelling = _spelling_of(data_type, r"\s*" if padded else "")
     value = text.try_cast(data_type)
     return F.when(text.rlike(rf"\A(?:{spelling})\z"), value) if spelling else value
 
 
-def _spelling_of(data_type: DataType) -> str | None:
+def _spelling_of(data_type: DataType, padding: str) -> str | None:
     if isinstance(data_type, IntegralType):
-        return r"\s*[+-]?\d+\s*"
+        return rf"{padding}[+-]?\d+{padding}"
     if isinstance(data_type, DecimalType):
-        return rf"\s*[+-]?(?=\.?\d)\d*(?:\.\d{{0,{data_type.scale}}})?\s*"
+        return rf"{padding}[+-]?(?=\.?\d)\d*(?:\.\d{{0,{data_type.scale}}})?{padding}"
     if isinstance(data_type, BooleanType):
         return "(?i)true|false"
     if isinstance(data_type, DateType):

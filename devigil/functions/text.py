@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The ASCII characters other than the space after which a new word starts. They are listed one by one
 # because Java tests such a class with a table lookup, several times faster than ranges or intersections.
-_WORD_BREAK = "([{}])".format(
+_WORD_BREAK = "[{}]".format(
     "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum() and chr(code) not in "' ")
 )
 
@@ -15,12 +15,13 @@ _WORD_BREAK = "([{}])".format(
 def title_case(text: Column) -> Column:
     """Lower-case the text and capitalize each word: `PRO/MAX D'OR` becomes `Pro/Max D'or`.
 
-    A word starts after any ASCII character but a letter, digit or apostrophe. Spark's `initcap` breaks at
-    spaces only, so a space is put after every other break and taken out again.
+    A word starts after any ASCII character but a letter, digit or apostrophe. Spark's `initcap` breaks at spaces
+    only, and gives some letters beyond ASCII a title case that isn't their upper case. It serves the plain texts.
     """
-    spaced = F.regexp_replace(text, _WORD_BREAK, "$1 ")
-    with_breaks = F.regexp_replace(F.initcap(spaced), f"{_WORD_BREAK} ", "$1")
-    return F.when(text.rlike(_WORD_BREAK), with_breaks).otherwise(F.initcap(text))
+    words = F.split(F.lower(text), f"(?<= |{_WORD_BREAK})")
+    capitalized = F.transform(words, lambda word: F.concat(F.upper(F.left(word, F.lit(1))), F.substr(word, F.lit(2))))
+    is_plain = (F.octet_length(text) == F.length(text)) & ~text.rlike(_WORD_BREAK)
+    return F.when(is_plain, F.initcap(text)).otherwise(F.array_join(capitalized, ""))
 
 
 def hashed_key(*parts: Column, separator: str = "-") -> Column:

@@ -54,7 +54,7 @@ def parse_csv(files: DataFrame, columns: StructType) -> DataFrame:
     fields = F.from_csv("record", as_text, {"escape": '"', "columnNameOfCorruptRecord": "_flaw"})
 
     texts = F.col("texts")
-    values = {column.name: safe_cast(texts[column.name], column.dataType) for column in columns}
+    values = {column.name: safe_cast(texts[column.name], column.dataType, padded=False) for column in columns}
     rejection = F.when(texts["_flaw"].isNotNull(), f"not {len(columns)} fields")
     for name, value in values.items():
         unfit = texts[name].isNotNull() & value.isNull()

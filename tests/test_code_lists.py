@@ -32,6 +32,12 @@ def test_quotes_line_breaks_and_unfit_records(spark, warehouse):
     assert bag(warehouse.read("codes_rejected").drop("file_name")) == bag(rejected)
 
 
+def test_padded_numbers_do_not_fit(spark):
+    body = "header\na,b, 1,,,\na,b,1,,,1.5 \na,b,1,,,1.5"
+    rejections = parse_csv(csv_file(spark, body), PRODUCT_CODES).select("rejection")
+    assert bag(rejections) == bag([("device_class is no int",), ("review_fee is no decimal(10,2)",), (None,)])
+
+
 def test_a_very_long_field_is_read_whole_and_replaces_the_table(spark, warehouse):
     load_code_list(warehouse, "codes", csv_file(spark, "header\nold,old,1"), COLUMNS)
     load_code_list(warehouse, "codes", csv_file(spark, 'header\na,"{}",1'.format('"",\n' * 50_000)), COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DateType, DecimalType, Int
 
 from devigil.functions import dates
 from devigil.functions.casts import compact_date, safe_cast
-from devigil.functions.json_text import with_parsed_json
+from devigil.functions.json_text import array_elements, is_json, parse_object, string_at, strings_at
 from devigil.functions.lists import chained
 from devigil.functions.logic import equals, fails
 from devigil.functions.patterns import all_that_hold, choose, first_that_holds, like
@@ -41,7 +41,7 @@ def test_safe_cast_gives_null_instead_of_guessing(spark, data_type, cases):
 
 def test_title_case_starts_words_after_punctuation_but_not_after_apostrophes(spark):
     cases = {"PRO/MAX D'OR": "Pro/Max D'or", "a- b--c": "A- B--C", "2ND\nÉLAN·X": "2nd\nÉlan·x", "": "", None: None}
-    assert_maps(spark, "string", title_case, cases)
+    assert_maps(spark, "string", title_case, cases | {"ǆem ǅEM": "Ǆem Ǆem", "ßeta": "SSeta", "PLAIN  o'x": "Plain  O'x"})
 
 
 def test_lists_survive_as_text_except_for_their_commas(spark):
@@ -125,17 +125,40 @@ def test_unknown_date_part_is_refused(spark):
         dates.period_start("fortnight", F.col("day"))
 
 
-def test_json_must_be_valid_as_a_whole_but_types_may_be_wrong(spark):
+def test_an_array_must_be_valid_as_a_whole(spark):
     # The broken texts are made up for the test.
+    broken = ['[{"a": 1}] x', "[][]", '[{"a": 1}', "[{'a': 1}]", "[NaN]", "[1],[2]", "[1]] x", "[1,]", '["\\x"]', "", None]
     cases = {
-        '[{"a": 1, "A": 2, "other": {}}]': [("1", None)],
-        '[7, {"a": "x", "b": "no list"}, {"b": [1]}]': [None, ("x", None), (None, [1])],
+        '[{"a": 1, "A": 2}]': ['{"a":1,"A":2}'],
+        '[7, null, "7", ["x"], {"k" : "v:"}]': ["7", "null", '"7"', '["x"]', '{"k":"v:"}'],
+        '["{}", {}]': ['"{}"', "{}"],
         " [\n] ": [],
-        **dict.fromkeys(['[{"a": 1}] x', "[][]", '[{"a": 1}', '{"a": 1}', "[{'a': 1}]", "[NaN]", "null", "", None]),
+        **dict.fromkeys([*broken, '{"a": 1}', '"[]"', "null"]),
     }
-    texts = frame(spark, "text string", *[(text,) for text in cases])
-    parsed = with_parsed_json(texts, F.col("text"), ArrayType(record(a=TEXT, b=ArrayType(IntegerType()))), "value")
-    assert dict(parsed.collect()) == cases
+    assert_maps(spark, "string", array_elements, cases)
+    assert_maps(spark, "string", is_json, {'{"a": 1}': True, '{},"x":1': False, **dict.fromkeys(broken, False)})
+
+
+def test_a_value_of_the_wrong_type_spoils_nothing_else(spark):
+    digits = "1234567890" * 4
+    cases = {
+        '{"a": 1, "A": 2, "other": {}}': ("1", None),
+        '{"b": "[1]", "a": "x"}': ("x", None),
+        f'{{"b": [1, {{}}, 2], "x": 1, "x": 2, "a": {digits}}}': (digits, [1, None, 2]),
+        '{"b": [[]], "a": {"k": "\'v\\""}}': ('{"k":"\'v\\""}', [None]),
+        **dict.fromkeys(["7", "null", '"{}"', '[{"a": 1}]', None]),
+    }
+    assert_maps(spark, "string", lambda text: parse_object(text, record(a=TEXT, b=ArrayType(IntegerType()))), cases)
+
+
+def test_paths_find_only_strings_and_arrays(spark):
+    cases = {
+        '{"a": {"b": "\\u00e9\\""}}': ('é"', None),
+        '{"a": {"b": ["x", 1, null, ["y"], ""]}}': (None, ["x", None, None, None, ""]),
+        '{"a": {"b": "[]"}}': ("[]", None),
+        **dict.fromkeys(['{"a": {"b": 1}}', '{"a": {"B": "x"}}', '{"a": "{\\"b\\": []}"}', '{"a": [{"b": []}]}'], (None, None)),
+    }
+    assert_maps(spark, "string", lambda text: F.struct(string_at(text, "ab"), strings_at(text, "ab")), cases)
 
 
 def test_sql_function_can_be_called_and_redefined(spark):
