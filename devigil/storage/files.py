@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -18,9 +19,16 @@ class FileStore:
         """The path with its scheme and from the root, as Spark reports it."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def arrow_uri(self, path: str) -> str:
+        """The path as `pyarrow.fs` takes it, for tasks that open files themselves."""
+        return quote(self.absolute(path).replace("s3a://", "s3://", 1), safe=":/@")
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
     def last_match(self, pattern: str) -> str | None:
         """The greatest path that matches a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))
@@ -53,7 +61,7 @@ class TemporaryFolder(FileStore):
         super().__init__(spark, parent)
         self.path = f"{parent.rstrip('/')}/devigil-{uuid.uuid4().hex}"
         self._folder = self._path(self.path)
-        self._system.mkdirs(self._folder)
+        self.make_folder(self.path)
         self._system.deleteOnExit(self._folder)
 
     def remove(self) -> None:

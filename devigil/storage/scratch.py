@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +18,18 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="devigil-"))
-        shared = context.getCheckpointDir()
+        shared = f"file:{tempfile.gettempdir()}"
     return TemporaryFolder(spark, shared)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once and return them as a Parquet scan that lasts until the application ends.
 
     Besides cutting lineage, this makes a derived table a good join partner. Its true size is known, so
     Spark broadcasts it only if it is small. If it is not, it gets a shuffle of its own, without which
     adaptive execution cannot split a hot key on the other side.
     """
-    return _write_and_scan(rows, scratch_folder(rows.sparkSession))
+    return _write_and_scan(rows, scratch_folder(rows.sparkSession), partition_by)
 
 
 @contextmanager
@@ -43,7 +42,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-def _write_and_scan(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+def _write_and_scan(rows: DataFrame, folder: TemporaryFolder, partition_by: Sequence[str] = ()) -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import Any
 from urllib.parse import unquote
 
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from devigil.operators.frames import empty_frame
+from devigil.operators.frames import empty_frame, union_all
 from devigil.storage.files import FileStore
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -33,12 +35,16 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `properties` are a job's own notes, committed together with the rows."""
+    """One state of a table. `properties` are a job's own notes, committed together with the rows.
+
+    `partitioned` names the adopted folders below which folder names hold the values of some columns.
+    """
 
     number: int
     schema: StructType
     paths: Sequence[str]
     properties: Properties
+    partitioned: Sequence[str] = ()
 
 
 NOT_CREATED = Version(0, StructType(), (), {})
@@ -59,21 +65,30 @@ class Table:
         if path is None:
             return NOT_CREATED
         fields = json.loads(self._files.read_text(path))
-        paths = [noted if ":/" in noted else self._root + noted for noted in fields["paths"]]
-        return Version(fields["number"], StructType.fromJson(fields["schema"]), paths, fields["properties"])
+        paths, partitioned = (
+            [noted if ":/" in noted else self._root + noted for noted in fields.get(name, ())]
+            for name in ("paths", "partitioned")
+        )
+        return Version(fields["number"], StructType.fromJson(fields["schema"]), paths, fields["properties"], partitioned)
 
     def exists(self) -> bool:
         return self.version() is not NOT_CREATED
 
     def read(self) -> DataFrame:
         """The present rows. Later writes don't change the returned DataFrame."""
-        version = self._existing_version()
-        return self._scan(version.paths, version.schema)
+        return self._scan(self._existing_version())
 
     def adopt(self, paths: Sequence[str], schema: StructType | None = None) -> None:
-        """Make existing Parquet files or flat folders the table's content, without copying or changing them."""
+        """Make existing Parquet files or folders, flat or partitioned, the content. They aren't copied or changed."""
         paths = [FileStore(self.spark, path).absolute(path) for path in paths]
-        self._commit(self.version(), schema or self.spark.read.parquet(*paths).schema, paths)
+        partitioned = [path for path in paths if FileStore(self.spark, path).last_match(f"{path}/*=*")]
+        base = replace(self.version(), partitioned=partitioned)
+        self._commit(base, schema or self.spark.read.parquet(paths[0]).schema, paths)
+
+    def note(self, properties: Properties) -> None:
+        """Change properties and nothing else."""
+        base = self._existing_version()
+        self._commit(base, base.schema, base.paths, properties)
 
     def replace(self, rows: DataFrame, properties: Properties | None = None) -> None:
         """Make `rows` the whole content, creating the table if needed."""
@@ -92,7 +107,7 @@ class Table:
         schema: StructType | None = None,
         properties: Properties | None = None,
     ) -> None:
-        """Replace only the files that hold affected rows, so that a write costs what it changes.
+        """Replace only the files that hold affected rows.
 
         `touched` narrows the table to the rows that may change, keeping FILE_COLUMN. `change` is handed
         all rows of their files and returns what takes their place, new rows included. `schema` may add
@@ -101,14 +116,14 @@ class Table:
         base = self._existing_version()
         schema = schema or base.schema
         _require_columns(base.schema, schema)
-        stored = self._scan(base.paths, schema)
-        files = replaced = {_as_path(uri) for uri in stored.inputFiles()}
-        if len(files) > 1:
-            # The collected list is a part of the file listing that Spark holds to plan the scan.
-            located = stored.withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
-            replaced = {_as_path(uri) for (uri,) in touched(located).select(FILE_COLUMN).distinct().collect()}
-        rows = change(self._scan(_shortest_listing(replaced, files, base.paths), schema))
-        kept = _shortest_listing(files - replaced, files, base.paths)
+        base = replace(base, schema=schema)
+        located = touched(self._scan(base, locate=True)).select(FILE_COLUMN).distinct()
+        replaced = {_as_path(uri) for (uri,) in located.collect()}
+        # Only the paths that lose files are listed.
+        concerned = sorted(set(base.paths) & {path for file in replaced for path in _with_parents(file)})
+        files = {_as_path(uri) for uri in self._scan(replace(base, paths=concerned)).inputFiles()}
+        rows = change(self._scan(replace(base, paths=_shortest_listing(replaced, files, concerned))))
+        kept = [*sorted(set(base.paths) - set(concerned)), *_shortest_listing(files - replaced, files, concerned)]
         self._commit(base, schema, [*kept, self._write(rows.select(*schema.names))], properties)
 
     def _existing_version(self) -> Version:
@@ -117,8 +132,20 @@ class Table:
             raise FileNotFoundError(f"No table has been written at {self.location}.")
         return version
 
-    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
+    def _scan(self, version: Version, locate: bool = False) -> DataFrame:
+        """Each partitioned folder is read on its own, since Spark takes one base path for a scan."""
+        by_root = defaultdict(list)
+        for path in version.paths:
+            by_root[next((root for root in version.partitioned if root in _with_parents(path)), None)].append(path)
+        location = [F.col("_metadata.file_path").alias(FILE_COLUMN)] if locate else []
+        scans = []
+        for root, paths in by_root.items():
+            rows = self.spark.read.schema(version.schema).options(**{"basePath": root} if root else {}).parquet(*paths)
+            scans.append(rows.select(*version.schema.names, *location) if root or locate else rows)
+        if scans:
+            return union_all(scans)
+        nothing = empty_frame(self.spark, version.schema)
+        return nothing.withColumn(FILE_COLUMN, F.lit("")) if locate else nothing
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"{self.location}/data/{uuid.uuid4().hex}"
@@ -132,6 +159,7 @@ class Table:
             "number": base.number + 1,
             "schema": schema.toNullable().jsonValue(),
             "paths": [path.removeprefix(self._root) for path in paths],
+            "partitioned": [path.removeprefix(self._root) for path in base.partitioned],
             "properties": {**base.properties, **(properties or {})},
         }
         try:
@@ -156,5 +184,9 @@ def _shortest_listing(wanted: set[str], files: set[str], paths: Sequence[str]) -
     return sorted({_folder_of(file) if _folder_of(file) in whole_folders else file for file in wanted})
 
 
+def _with_parents(path: str) -> list[str]:
+    return list(accumulate(path.split("/"), "{}/{}".format))
+
+
 def _folder_of(file: str) -> str:
     return file.rpartition("/")[0]

@@ -48,6 +48,15 @@ def test_adopted_files_are_left_as_they_were(spark, table, tmp_path, name):
     assert spark.read.parquet(source).count() == 3
 
 
+def test_a_partitioned_table_keeps_its_partition_column_through_writes(spark, table, tmp_path):
+    rows = [("a", 1), ("a", 2), ("b/c d", 3), (None, 4), ("007", 5)]
+    frame(spark, "code string, n int", *rows).write.partitionBy("code").parquet(str(tmp_path / "source"))
+    table.adopt([str(tmp_path / "source")], frame(spark, "code string, n int").schema)
+    table.rewrite(lambda stored: stored.where("n IN (1, 3)"), lambda stored: stored.where("n != 1"))
+    table.append(frame(spark, "code string, n int", ("e", 6)))
+    assert bag(table.read()) == bag([*rows[1:], ("e", 6)])
+
+
 def test_a_warehouse_can_be_moved(spark, warehouse, tmp_path):
     warehouse.store("kept", numbers(spark, 1))
     Path(warehouse.root).rename(tmp_path / "moved")
