@@ -11,9 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devigil.functions.patterns import all_that_hold, choose, first_that_holds, like
-from devigil.models.names import MAX_RULES
 from devigil.models.reports import DEATH, INJURY
-from devigil.operators.frames import collect_at_most
 
 SIDES = ("patient", "product")
 
@@ -62,8 +60,7 @@ class ProblemRules:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> ProblemRules:
-        rows = collect_at_most(table.select(*ProblemRule._fields), MAX_RULES, "problem rules")
-        return cls(map(ProblemRule._make, rows))
+        return cls(map(ProblemRule._make, table.select(*ProblemRule._fields).collect()))
 
     def rank(self, tracks: Sequence[Track] = TRACKS) -> Column:
         """The rank of the term's category; null without a term or outside the tracks."""

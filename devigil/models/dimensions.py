@@ -85,6 +85,13 @@ def devices_in(raw: DataFrame, names: NameRules) -> DataFrame:
     return _one_row_per_device(names.with_names(spelled.distinct()).fillna(UNKNOWN, "manufacturer_name"))
 
 
+def named_spellings(raw: DataFrame, names: NameRules) -> DataFrame:
+    """The staged columns that dimensions are made of, with the name rules applied once per distinct spelling."""
+    spelled = "raw_manufacturer_name", "raw_brand_name"
+    distinct = flatten(raw).select(*spelled, "product_code", *DEVICE_DESCRIPTIONS, "event_type").distinct()
+    return names.with_names(distinct).drop(*spelled)
+
+
 def manufacturer_rows(staged: DataFrame) -> DataFrame:
     """One row per standard manufacturer name, compared exactly."""
     return _distinct(staged, *MANUFACTURERS.members).select(MANUFACTURERS.hashed_key(), "*")

@@ -12,8 +12,9 @@ from devigil.models.dimensions import DATES, DEVICES, DIMENSIONS, EVENT_TYPES, M
 from devigil.models.reports import RECENCY, with_file_row
 from devigil.models.staging import as_events
 from devigil.operators.incremental import KeepLatest
-from devigil.operators.joins import as_lookup
+from devigil.operators.joins import as_lookup, spread_join
 from devigil.operators.ranking import latest_per_key
+from devigil.storage.scratch import materialize
 
 FACT = "fct_adverse_events"
 FACT_COLUMNS = (
@@ -27,7 +28,7 @@ FACT_COLUMNS = (
 # Each fact row remembers where it came from, so an older version can never displace a newer one.
 UPSERT = KeepLatest(["event_key"], RECENCY)
 
-# Amendments mostly concern recent reports, so in this order a weekly merge rewrites few files.
+# Dashboards filter by date, and in this order they can skip files.
 FACT_ORDER = (DATES.key,)
 
 
@@ -41,10 +42,15 @@ def fact_rows(staged: DataFrame, calendar: Calendar, lookups: Mapping[Dimension,
     keys = {dimension.key: dimension.hashed_key() for dimension in (DEVICES, MANUFACTURERS, EVENT_TYPES)}
     keys[DATES.key] = F.when(calendar.covers(day), date_number(day))
     rows = as_events(staged).where(F.isnotnull("event_key")).withColumns({**keys, "full_date": day})
-    for dimension, stored in (lookups or {}).items():
-        members = list(dimension.members)
-        rows = rows.drop(dimension.key).join(stored.select(dimension.key, *members), members, "left")
-    return with_file_row(rows).select(*FACT_COLUMNS, "source_file", "file_row")
+    rows = with_file_row(rows)
+    if lookups:
+        members = dict.fromkeys(name for dimension in lookups for name in dimension.members)
+        latest = latest_per_key(rows.select(*FACT_COLUMNS, *RECENCY[1:], *members), ["event_key"], RECENCY)
+        rows = latest = materialize(latest)
+        for dimension, stored in lookups.items():
+            known = stored.select(dimension.key, *dimension.members)
+            rows = spread_join(rows.drop(dimension.key), known, dimension.members, "left", ["event_key"], None, latest)
+    return rows.select(*FACT_COLUMNS, *RECENCY[1:])
 
 
 def described_events(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:

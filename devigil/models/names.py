@@ -12,13 +12,9 @@ from pyspark.sql import functions as F
 from devigil.functions.patterns import first_that_holds, like
 from devigil.functions.text import title_case
 from devigil.models.reports import UNKNOWN
-from devigil.operators.frames import collect_at_most
 
 KINDS = ("brand", "manufacturer")
 
-# Rules are kept by hand and become part of the query plan, so applying them takes no join.
-MAX_RULES = 2_000
-
 
 class NameRule(NamedTuple):
     """Text that matches `pattern` as a whole, untrimmed, gets `standard_name`; None marks it as junk."""
@@ -31,14 +27,17 @@ class NameRule(NamedTuple):
 
 
 class NameRules:
-    """The rules for both kinds of name, `brand` and `manufacturer`."""
+    """The rules for both kinds of name, `brand` and `manufacturer`.
+
+    Rules are kept by hand and don't grow with the reports. They become part of the plan, so applying them takes no join.
+    """
 
     def __init__(self, rules: Iterable[NameRule]):
         self._rules = sorted(rules, key=lambda rule: rule.rule_id)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> NameRules:
-        return cls(map(NameRule._make, collect_at_most(table.select(*NameRule._fields), MAX_RULES, "name rules")))
+        return cls(map(NameRule._make, table.select(*NameRule._fields).collect()))
 
     def with_names(self, rows: DataFrame) -> DataFrame:
         """Add the `brand_name` of `raw_brand_name` and the `manufacturer_name` of `raw_manufacturer_name`.

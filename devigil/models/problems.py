@@ -15,6 +15,7 @@ from devigil.models.categories import SIDES, TRACKS, ProblemRules, Track
 from devigil.models.reports import SERIOUS
 
 TRACK = ["event_type", "side"]
+LISTS = [f"{side}_problems" for side in SIDES]
 
 
 def serious(events: DataFrame) -> DataFrame:
@@ -59,14 +60,17 @@ def categorize(terms: DataFrame, rules: ProblemRules, tracks: Sequence[Track] =
 
 def categorize_track(terms: DataFrame, rules: ProblemRules, track: Track) -> DataFrame:
     """`categorize` for the terms of one track, which don't carry its name."""
-    named = terms.withColumns({"event_type": F.lit(track.event_type), "side": F.lit(track.side)})
-    return categorize(named, rules, [track]).drop(*TRACK)
+    return categorize(_of_track(terms, track), rules, [track]).drop(*TRACK)
 
 
-def root_causes(categorized: DataFrame) -> DataFrame:
-    """From the categorized terms of one track, each event's category with the least priority, then name."""
-    foremost = F.min(F.struct("priority", "problem_category"))["problem_category"]
-    return categorized.groupBy("event_key").agg(foremost.alias("problem_category"))
+def root_causes(terms: DataFrame, rules: ProblemRules, track: Track) -> DataFrame:
+    """From the terms of one track, each event's category with the least priority, then name."""
+    ranked = _of_track(terms, track).withColumn("rank", rules.rank([track]))
+    return ranked.groupBy("event_key").agg(rules.category(F.min("rank")).alias("problem_category"))
+
+
+def _of_track(terms: DataFrame, track: Track) -> DataFrame:
+    return terms.withColumns({"event_type": F.lit(track.event_type), "side": F.lit(track.side)})
 
 
 def root_causes_of(events: DataFrame, rules: ProblemRules, carried: Sequence[str] = ()) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from devigil.functions.json_text import string_at, strings_at
 from devigil.functions.text import join_items
 from devigil.models.names import NameRules
 from devigil.models.reports import (
@@ -16,7 +19,9 @@ from devigil.models.reports import (
     product_code,
     received_on,
     recency_columns,
+    with_file_row,
 )
+from devigil.sources.schemas import DOCUMENT
 
 STAGED_FIELDS = (
     REPORT_KEY,
@@ -58,6 +63,23 @@ def stage(raw: DataFrame, names: NameRules) -> DataFrame:
     return names.with_names(flatten(raw)).select(*STAGED_FIELDS, *recency_columns(raw))
 
 
+def stage_from_documents(raw: DataFrame, texts: Mapping[str, str], lists: Mapping[str, str]) -> DataFrame:
+    """Stage fields that weren't declared when the rows were loaded, from the documents kept in the raw table.
+
+    `texts` and `lists` map new columns to dotted paths. A text is null unless a JSON string is there. A list is joined
+    like the problem lists, with other items than strings as empty. `field_names` shows what else a document holds.
+    """
+    document = F.col(DOCUMENT)
+    return with_file_row(raw).select(
+        "source_file",
+        "file_row",
+        REPORT_KEY,
+        *[string_at(document, path.split(".")).alias(name) for name, path in texts.items()],
+        *[join_items(strings_at(document, path.split("."))).alias(name) for name, path in lists.items()],
+        F.array_join(F.sort_array(F.array_distinct(F.json_object_keys(document))), ",").alias("field_names"),
+    )
+
+
 def current_events(raw: DataFrame, names: NameRules | None = None) -> DataFrame:
     """One flat row per report, as dashboards count them. Given `names`, it has standard names too."""
     reports = current(flatten(raw))

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,9 +45,5 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def collect_at_most(rows: DataFrame, bound: int, what: str) -> list[Row]:
-    """Fetch a table of settings, refusing one that is too large to be that."""
-    fetched = rows.take(bound + 1)
-    if len(fetched) > bound:
-        raise ValueError(f"There are more than {bound} {what}.")
-    return fetched
+def hashable_columns(rows: DataFrame) -> list[str]:
+    return [name for name, sql_type in rows.dtypes if "map<" not in sql_type and "variant" not in sql_type]

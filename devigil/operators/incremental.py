@@ -7,9 +7,11 @@ against a stored table, rewriting only the files that it touches and committing
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +20,11 @@ from pyspark.sql.types import StructType
 from devigil.functions.dates import literal
 from devigil.functions.logic import Condition, all_of, equals, fails, holds
 from devigil.operators.frames import conform
-from devigil.operators.joins import as_lookup, matching
+from devigil.operators.joins import as_lookup, matching, spread_join
 from devigil.operators.ranking import cluster, latest_per_key
 from devigil.operators.schema_drift import evolve_schema, keeps_stored_files
-from devigil.storage.table import NOT_CREATED, Properties, Table
+from devigil.storage.scratch import materialized
+from devigil.storage.table import FILE_COLUMN, NOT_CREATED, Properties, Table
 
 
 class Strategy(ABC):
@@ -35,6 +38,15 @@ class Strategy(ABC):
     def apply(self, target: DataFrame, batch: DataFrame) -> DataFrame:
         """The target after the batch. It may be given any part of the table that holds the touched rows."""
 
+    def apply_in_order(self, target: DataFrame, batch: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
+        """`apply` for a clustered table. Only the batch is dealt into ranges; stored rows are sorted where they lie."""
+        return self.apply(target, cluster(batch, cluster_by)).sortWithinPartitions(*cluster_by)
+
+    @contextmanager
+    def settled(self, target: DataFrame, batch: DataFrame) -> Iterator[tuple[Strategy, DataFrame]]:
+        """A strategy and a batch that have the same effect on this target, and may be cheaper to apply."""
+        yield self, batch
+
 
 class Append(Strategy):
     """Add every batch row; match nothing."""
@@ -90,6 +102,9 @@ class Merge(Strategy):
         merged = old.join(new, self._same_key(), "full").withColumns(values).select(*target.columns)
         return _insert(merged.unionByName(target.where(~keyed | fails(self.predicate))), batch.where(~keyed))
 
+    def apply_in_order(self, target: DataFrame, batch: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
+        return cluster(self.apply(target, batch), cluster_by)
+
     def _same_key(self) -> Column:
         return all_of(equals(F.col(key), F.col(_new(key)), self.null_safe) for key in self.keys)
 
@@ -115,7 +130,7 @@ class Merge(Strategy):
 class KeepLatest(Strategy):
     """Keep per key the one row, stored or incoming, that is greatest in `latest_by`; in a tie, the incoming one.
 
-    Unlike with `Merge`, batches may come in any order. Rows are replaced whole, which takes a single shuffle.
+    Unlike with `Merge`, batches may come in any order. Rows are replaced whole.
     """
 
     keys: Sequence[str]
@@ -128,33 +143,59 @@ class KeepLatest(Strategy):
         rivals = _insert(target.withColumn("_incoming", F.lit(False)), batch.withColumn("_incoming", F.lit(True)))
         return latest_per_key(rivals, self.keys, [*self.latest_by, "_incoming"]).drop("_incoming")
 
+    @contextmanager
+    def settled(self, target: DataFrame, batch: DataFrame) -> Iterator[tuple[Strategy, DataFrame]]:
+        """Decide the winners on keys and recency alone. The stored rows then only lose the displaced keys."""
+        compared = [*self.keys, *self.latest_by]
+        same_key = all_of(F.equal_null(key, _new(key)) for key in self.keys)
+        displaces = F.struct(*[F.col(_new(name)).alias(name) for name in self.latest_by]) >= F.struct(*self.latest_by)
+        with materialized(latest_per_key(batch, self.keys, self.latest_by)) as latest:
+            rivals = target.select(*compared).join(_incoming(latest.select(*compared)), same_key)
+            with materialized(rivals.select(*self.keys, displaces.alias("_displaced"))) as contests:
+                displaced, standing = (contests.where(f"_displaced = {value}") for value in (True, False))
+                winners = latest.join(_incoming(standing), same_key, "left_anti")
+                yield DeleteInsert(self.keys, replaced=displaced, null_safe=True), winners
+
 
 @dataclass(frozen=True, eq=False)
 class DeleteInsert(Strategy):
     """Delete the target rows that meet `predicate` and have a key of the batch, then insert the whole batch.
 
-    `replaced` lists the keys to delete instead, for when some of them are to be left without rows.
+    `replaced` lists the keys to delete instead, for when some of them are to be left without rows. A key that holds
+    a null deletes nothing, unless `null_safe`. If one key can have a large part of the target's rows, name columns
+    that tell these apart in `spread_by`.
     """
 
     keys: Sequence[str]
     predicate: Condition | None = None
     replaced: DataFrame | None = None
+    null_safe: bool = False
+    spread_by: Sequence[str] = ()
 
     def __post_init__(self):
         if not self.keys:
             raise ValueError("Delete and insert needs a key; to insert without deleting, use Append.")
+        if self.null_safe and self.spread_by:
+            raise ValueError("Keys that match by their nulls cannot be spread.")
 
     def touched(self, target: DataFrame, batch: DataFrame) -> DataFrame:
+        if self.spread_by and FILE_COLUMN in target.columns:
+            # One row for each key and file is enough to find the files, and leaves no key hot.
+            located = target.where(holds(self.predicate)).select(*self.keys, FILE_COLUMN).distinct()
+            return located.join(self._keys(batch), list(self.keys), "left_semi")
         return self._join_keys(target, batch, "left_semi")
 
     def apply(self, target: DataFrame, batch: DataFrame) -> DataFrame:
         return _insert(self._join_keys(target, batch, "left_anti"), batch)
 
+    def _keys(self, batch: DataFrame) -> DataFrame:
+        return (batch if self.replaced is None else self.replaced).select(*self.keys).distinct()
+
     def _join_keys(self, target: DataFrame, batch: DataFrame, how: str) -> DataFrame:
-        replaced = batch if self.replaced is None else self.replaced
-        keys = as_lookup(_incoming(replaced.select(*self.keys).distinct()))
-        same_key = all_of(F.col(key) == F.col(_new(key)) for key in self.keys)
-        return target.join(keys, same_key & holds(self.predicate), how)
+        if self.spread_by:
+            return spread_join(target, self._keys(batch), self.keys, how, self.spread_by, holds(self.predicate))
+        same_key = all_of(equals(F.col(key), F.col(_new(key)), self.null_safe) for key in self.keys)
+        return target.join(as_lookup(_incoming(self._keys(batch))), same_key & holds(self.predicate), how)
 
 
 @dataclass(frozen=True, eq=False)
@@ -207,23 +248,21 @@ def write_incremental(
     The first write and a full refresh start from an empty table with the batch's columns. Clustering by
     columns in which a batch's rows lie close together, such as a date, lets later batches touch few files.
     """
-
-    def changed(target: DataFrame) -> DataFrame:
-        return cluster(strategy.apply(target, batch), cluster_by)
-
     version = table.version()
     if full_refresh or version is NOT_CREATED:
-        table.replace(changed(batch.limit(0)), properties)
+        table.replace(cluster(strategy.apply(batch.limit(0), batch), cluster_by), properties)
         return
     schema = evolve_schema(version.schema, batch.schema, on_schema_change)
     stored_as = {field.name.lower(): field for field in schema}
     batch = conform(batch, StructType([stored_as.get(field.name.lower(), field) for field in batch.schema]))
     if not keeps_stored_files(version.schema, schema):
-        table.replace(changed(conform(table.read(), schema)), properties)
+        table.replace(cluster(strategy.apply(conform(table.read(), schema), batch), cluster_by), properties)
     elif isinstance(strategy, Append):
         table.append(cluster(conform(batch, schema), cluster_by), properties)
     else:
-        table.rewrite(lambda target: strategy.touched(target, batch), changed, schema, properties)
+        with strategy.settled(conform(table.read(), schema), batch) as (strategy, batch):
+            change = partial(strategy.apply_in_order, cluster_by=cluster_by) if cluster_by else strategy.apply
+            table.rewrite(partial(strategy.touched, batch=batch), partial(change, batch=batch), schema, properties)
 
 
 def replace_days(

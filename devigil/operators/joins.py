@@ -1,18 +1,21 @@
 """Joins that stay balanced when one key holds a large part of the rows.
 
-Nothing here is broadcast by hint. Adaptive execution broadcasts a side that turns out small, and otherwise
-splits a hot key over many tasks. It does the latter only if the join's shuffles serve no other step, such as
-an aggregation by the same key before or after it. These helpers see to that.
+Nothing here is broadcast by hint; Spark broadcasts a side that turns out small. `spread_join` splits hot keys itself.
+The other helpers let adaptive execution do so, which it can only if the join's shuffles serve no other step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from devigil.functions.logic import all_of
+from devigil.functions.logic import all_of, holds
+from devigil.operators.frames import hashable_columns
+
+# Any key beyond these holds less than half a percent of the rows.
+_HOT_KEYS = 200
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -29,18 +32,46 @@ def matching(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> Data
     return rows.join(values, all_of(F.equal_null(name, f"_wanted_{name}") for name in columns), "left_semi")
 
 
-def join_as_of(rows: DataFrame, states: DataFrame, keys: Sequence[str], moment: str, since: str) -> DataFrame:
+def spread_join(
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    condition: Column | None = None,
+    counted_in: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join on `keys`, in which no task gets all the rows of a frequent key.
+
+    The rows of the most frequent keys, null included, are dealt over all partitions by their `spread_by` columns, and
+    the few partners of those keys go to every partition. Frequencies are counted in `rows`, or in `counted_in` if
+    that is cheaper to read. They only decide the placement, never the result.
+    """
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
+    counts = (rows if counted_in is None else counted_in).groupBy(key.alias("key")).count()
+    hot = [row.key for row in counts.where(F.col("count") > n_salts).orderBy(F.desc("count")).take(_HOT_KEYS)]
+    is_hot = F.expr(f"_key IN ({', '.join(f'{value}L' for value in hot)})") if hot else F.lit(False)
+    own_salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(n_salts))).otherwise(0)
+    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
+
+    renamed = {name: f"_partner_{name}" for name in (*keys, "_salt")}
+    copies = partners.withColumn("_key", key).withColumn("_salt", all_salts).drop("_key").withColumnsRenamed(renamed)
+    same = all_of(F.col(name) == F.col(partner) for name, partner in renamed.items())
+    salted = rows.withColumn("_key", key).withColumn("_salt", own_salt).drop("_key")
+    return salted.join(copies, same & holds(condition), how).drop("_salt", *renamed.values())
+
+
+def join_as_of(
+    rows: DataFrame, states: DataFrame, keys: Sequence[str], moment: str, since: str, counted_in: DataFrame | None = None
+) -> DataFrame:
     """Add to each row the state of its key with the greatest `since` at or before the row's `moment`.
 
     Rows without such a state get nulls, and repeated states count once. Each state is given its period of
-    validity, which makes this an equi-join with one partner per row. The rows never pass through a window,
-    so a key that most of them share is either joined by broadcast or split by adaptive execution. It suits
-    states from periodic extracts, of which each key has few.
+    validity, which makes this a `spread_join` with one partner per row, and the rows never pass through a window.
+    It suits states from periodic extracts, of which each key has few.
     """
     until = F.lead(since).over(Window.partitionBy(*keys).orderBy(since))
-    periods = as_lookup(states.dropna(subset=[*keys, since]).distinct().withColumn("_until", until))
-    state_keys = {key: f"_state_{key}" for key in keys}
-    same_key = all_of(F.col(key) == F.col(state_key) for key, state_key in state_keys.items())
+    periods = states.dropna(subset=[*keys, since]).distinct().withColumn("_until", until)
     in_period = (F.col(since) <= F.col(moment)) & (F.isnull("_until") | (F.col(moment) < F.col("_until")))
-    joined = rows.join(periods.withColumnsRenamed(state_keys), same_key & in_period, "left")
-    return joined.drop("_until", *state_keys.values())
+    return spread_join(rows, periods, keys, "left", hashable_columns(rows), in_period, counted_in).drop("_until")

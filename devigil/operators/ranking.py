@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devigil.functions.patterns import choose
+from devigil.operators.frames import hashable_columns
 from devigil.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -84,5 +85,4 @@ def cluster(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     if not keys:
         return rows
-    hashable = [name for name, sql_type in rows.dtypes if "map<" not in sql_type and "variant" not in sql_type]
-    return rows.repartitionByRange(*keys, F.xxhash64(*hashable)).sortWithinPartitions(*keys)
+    return rows.repartitionByRange(*keys, F.xxhash64(*hashable_columns(rows))).sortWithinPartitions(*keys)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from typing import Literal
 
@@ -25,8 +26,9 @@ class Summary:
     """Counts, sums and maxima per group, in which each key counts once, by its greatest `latest_by` values.
 
     `sums` and `maxima` map a result column to a SQL expression over the input. Beside the summary lies
-    `<name>_ledger`, which is only appended to: a row is entered with the sign 1 when it starts to count, and
-    again with -1 when an amendment displaces it. Repeated and outdated rows make no entries.
+    `<name>_ledger`: a row is entered with the sign 1 when it starts to count, and again with -1 when an amendment
+    displaces it. Repeated and outdated rows make no entries. Cancelled pairs are dropped once they are a quarter
+    of the ledger, which keeps it in proportion to the rows that count.
 
     If the groups or measures differ from those of the stored summary, `on_definition_change` says whether to
     `apply` them by recomputing from the ledger, to `continue` with the stored ones, or to `fail`.
@@ -64,8 +66,20 @@ class Summary:
             totals.replace(summary._summarize(self._standing(ledger.read())), summary._notes(ledger))
         ledger.append(_numbered(self._entries(ledger.read(), new_rows), ledger))
         entries = ledger.read().where(F.col("_refresh") == ledger.version().number)
-        with materialized(summary._adjusted(totals.read(), entries)) as adjusted:
-            totals.replace(summary._with_exact_maxima(adjusted, ledger.read()), summary._notes(ledger))
+        with ExitStack() as scratch:
+
+            def adjust(stored: DataFrame) -> DataFrame:
+                adjusted = scratch.enter_context(materialized(summary._adjusted(stored, entries)))
+                return summary._with_exact_maxima(adjusted, ledger.read())
+
+            totals.rewrite(lambda rows: matching(rows, entries, summary.groups), adjust, None, summary._notes(ledger))
+        summary._shed_cancelled(ledger, totals)
+
+    def _shed_cancelled(self, ledger: Table, totals: Table) -> None:
+        n_entries, n_withdrawals = ledger.read().agg(F.count("*"), F.count_if(F.col("_sign") < 0)).first()
+        if 2 * n_withdrawals > n_entries / 4:
+            ledger.replace(_numbered(self._standing(ledger.read()).withColumn("_sign", F.lit(1)), ledger))
+            totals.note(self._notes(ledger))
 
     def _ledger(self, warehouse: Warehouse) -> Table:
         return warehouse.table(f"{self.name}_ledger")

@@ -37,6 +37,12 @@ def test_refreshes_in_any_order_equal_a_recomputation(spark, warehouse):
     assert bag(warehouse.read("teams")) == bag(summary_by_hand(versions[:9]))
 
 
+def test_the_ledger_sheds_cancelled_entries(spark, warehouse):
+    for turn in range(3):
+        TEAMS.refresh(warehouse, frame(spark, COLUMNS, *[(key, turn, "a", turn) for key in range(4)]))
+    assert warehouse.read("teams_ledger").count() == 4 and bag(warehouse.read("teams")) == bag([("a", 4, 8, 2)])
+
+
 def test_a_refresh_stopped_between_its_two_writes_is_made_good(spark, warehouse, monkeypatch):
     def stop(*_):
         raise InterruptedError
@@ -44,7 +50,7 @@ def test_a_refresh_stopped_between_its_two_writes_is_made_good(spark, warehouse,
     amendment = frame(spark, COLUMNS, (1, 2, "b", 3))
     TEAMS.refresh(warehouse, frame(spark, COLUMNS, (1, 1, "a", 9), (2, 1, "a", 4)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "replace", stop)
+        patch.setattr(Table, "rewrite", stop)
         TEAMS.refresh(warehouse, amendment)
     TEAMS.refresh(warehouse, amendment)
     assert bag(warehouse.read("teams")) == bag([("a", 1, 4, 4), ("b", 1, 3, 3)])
