@@ -8,16 +8,19 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from devigil.functions.casts import compact_date
 from devigil.functions.dates import compact_text, last_sunday, literal, sunday_of
 from devigil.models.reports import REPORT_KEY
 from devigil.models.search import search
 from devigil.operators.frames import literal_frame
 from devigil.operators.series import with_spine
 from devigil.plans.load import RAW, replace_files
-from devigil.sources.json_arrays import RECORDS_PER_FILE, parts_of, write_json_arrays
-from devigil.sources.schemas import REPORT
+from devigil.sources.folders import read_folder
+from devigil.sources.json_arrays import write_json_arrays
+from devigil.sources.schemas import DOCUMENT, REPORT
 from devigil.sources.search_pages import ATTEMPT, SEARCHED, page_records, search_outcomes
-from devigil.storage.scratch import materialize
+from devigil.storage.files import FileStore
+from devigil.storage.scratch import materialize, materialized
 from devigil.storage.warehouse import Warehouse
 
 Products = Mapping[str, str]
@@ -26,6 +29,8 @@ Products = Mapping[str, str]
 MONITORED: Products = {"DYE": "heart-valves", "MUD": "pulse-oximeters"}
 OTHER_FOLDER = "other-devices"
 
+_WEEK = ["file_path", "product_code", "week_start"]
+
 
 def extract_weeks(
     source: DataFrame,
@@ -33,29 +38,28 @@ def extract_weeks(
     start: date | None = None,
     end: date | None = None,
     products: Products = MONITORED,
-    records_per_file: int = RECORDS_PER_FILE,
 ) -> DataFrame:
     """Land the current reports of each product and week as a JSON array, and return what each file holds.
 
-    `start` and `end` choose the weeks by their Sunday; without them, all weeks with reports are written.
+    `start` and `end` choose the weeks by their Sunday; without them, all weeks with reports are written. A week
+    without reports gets no file, but one left from an earlier run is emptied, which withdraws its reports.
     """
-    hits = _weekly_hits(source, products, start, end, F.to_json(F.struct(*REPORT.names)))
-    files = materialize(
-        hits.groupBy("file_path", "product_code", "week_start").agg(
-            F.count("*").alias("n_reports"), F.min(REPORT_KEY).alias("first_key"), F.max(REPORT_KEY).alias("last_key")
-        )
-    )
-    part = F.pmod(F.xxhash64(REPORT_KEY), F.ceil(F.col("n_reports") / records_per_file)) + 1
-    pieces = hits.join(files.select("file_path", "n_reports"), "file_path").select(
-        "file_path", part.alias("part"), F.col(REPORT_KEY).alias("position"), F.col("content").alias("elements")
-    )
-    write_json_arrays(files, pieces, landing_folder)
-    return files
+    with materialized(_weekly_hits(source, products, start, end, _document(source))) as hits:
+        pieces = hits.select("file_path", F.col(REPORT_KEY).alias("position"), F.col("content").alias("elements"))
+        if FileStore(source.sparkSession, landing_folder).exists(landing_folder):
+            earlier = _weekly_files(read_folder(source.sparkSession, landing_folder, "*.json"), products, start, end)
+            pieces = pieces.unionByName(materialize(earlier), allowMissingColumns=True)
+        write_json_arrays(pieces, landing_folder)
+        keys = F.min(REPORT_KEY).alias("first_key"), F.max(REPORT_KEY).alias("last_key")
+        return materialize(hits.groupBy(*_WEEK).agg(F.count("*").alias("n_reports"), *keys))
 
 
-def land_searches(
-    pages: DataFrame, landing_folder: str, products: Products = MONITORED, records_per_file: int = RECORDS_PER_FILE
-) -> DataFrame:
+def last_full_week(run_date: date) -> date:
+    """The Sunday of the last week that ended before the run date."""
+    return last_sunday(run_date) - timedelta(weeks=1)
+
+
+def land_searches(pages: DataFrame, landing_folder: str, products: Products = MONITORED) -> DataFrame:
     """Land the records of each search that came through, in page order, and return every search's outcome.
 
     The file is named for what was searched and numbered by the request: `folder/CODE_start_end_request.json`.
@@ -63,8 +67,8 @@ def land_searches(
     path = F.when(F.col("outcome") == "landed", _file_path(products, *map(F.col, (*SEARCHED, "request_id"))))
     outcomes = materialize(search_outcomes(pages).withColumn("file_path", path).drop(*SEARCHED))
     landed = outcomes.select(*ATTEMPT, "file_path").dropna()
-    placement = {"part": F.floor(F.col("page_skip") / records_per_file) + 1, "position": F.col("page_skip")}
-    write_json_arrays(landed, page_records(pages, landed).withColumns(placement), landing_folder)
+    with materialized(page_records(pages, landed).withColumnRenamed("page_skip", "position")) as pieces:
+        write_json_arrays(pieces, landing_folder)
     return outcomes
 
 
@@ -76,12 +80,11 @@ def backfill(
     A week replaces only the raw rows of its own file, so one pass over the source does the work of a run per
     week, in any order and any number of times. A week without reports is `skipped` and changes nothing.
     """
-    hits = _weekly_hits(source, products, start, end, F.struct(*REPORT.names))
-    rows = hits.select("content.*", literal(loaded_at).alias("loaded_at"), F.col("file_path").alias("source_file"))
-    loads = materialize(hits.groupBy("file_path", "product_code", "week_start").agg(F.count("*").alias("n_reports")))
-    raw = warehouse.table(RAW)
-    replaced = materialize(parts_of(loads, raw.read().select("source_file").distinct())) if raw.exists() else None
-    replace_files(warehouse, rows, replaced)
+    content = F.struct(*REPORT.names, _document(source).alias(DOCUMENT))
+    with materialized(_weekly_hits(source, products, start, end, content)) as hits:
+        origin = literal(loaded_at).alias("loaded_at"), F.col("file_path").alias("source_file")
+        replace_files(warehouse, hits.select("content.*", *origin))
+        loads = materialize(hits.groupBy(*_WEEK).agg(F.count("*").alias("n_reports")))
 
     codes = literal_frame(warehouse.spark, [(code,) for code in products], "product_code string")
     weeks = with_spine(codes, "week", _first_sunday(start), last_sunday(end) + timedelta(weeks=1), "week_start")
@@ -100,12 +103,30 @@ def _weekly_hits(
 ) -> DataFrame:
     first_day = start and _first_sunday(start)
     last_day = end and last_sunday(end) + timedelta(days=6)
-    sunday = F.col("week_start")
-    path = _file_path(products, F.col("product_code"), compact_text(sunday), compact_text(F.date_add(sunday, 6)))
     hits = search(source, list(products), first_day, last_day, content)
+    path = _week_path(products, F.col("product_code"), F.col("week_start"))
     return hits.withColumn("week_start", sunday_of(F.col("date_received"))).withColumn("file_path", path)
 
 
+def _document(source: DataFrame) -> Column:
+    """A report's whole JSON where the source has kept it, else that of its declared fields."""
+    declared = F.to_json(F.struct(*REPORT.names))
+    return F.coalesce(DOCUMENT, declared) if DOCUMENT in source.columns else declared
+
+
+def _weekly_files(files: DataFrame, products: Products, start: date | None, end: date | None) -> DataFrame:
+    """The `file_path` of those files that an extract of these products and weeks would write."""
+    code, first_day = (F.regexp_extract("source_file", r"([^/]+)_(\d{8})_\d{8}\.json\z", group) for group in (1, 2))
+    sunday = sunday_of(compact_date(first_day))
+    in_period = sunday.between(literal(start or date.min), literal(end or date.max))
+    is_weekly = code.isin(*products) & (F.col("source_file") == _week_path(products, code, sunday))
+    return files.where(is_weekly & in_period).select(F.col("source_file").alias("file_path"))
+
+
+def _week_path(products: Products, code: Column, sunday: Column) -> Column:
+    return _file_path(products, code, compact_text(sunday), compact_text(F.date_add(sunday, 6)))
+
+
 def _file_path(products: Products, code: Column, *more: Column) -> Column:
     folder = F.create_map(*[F.lit(text) for entry in products.items() for text in entry])[code]
     # The pieces come from the data, so nothing in them may lead out of the folder or hide the file.

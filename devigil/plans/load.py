@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from devigil.functions.dates import literal
+from devigil.models.reports import REPORT_KEY
 from devigil.operators.incremental import DeleteInsert, write_incremental
 from devigil.sources.code_lists import parse_csv
 from devigil.sources.deliveries import DELIVERY, files_in, latest_deliveries, reports_in, unpack
 from devigil.sources.folders import read_folder
-from devigil.sources.schemas import REPORT
+from devigil.sources.schemas import DOCUMENT, REPORT
 from devigil.storage.scratch import materialized
 from devigil.storage.warehouse import Warehouse
 
@@ -29,9 +31,9 @@ def load_deliveries(warehouse: Warehouse, deliveries: DataFrame, loaded_at: date
     it had. `load_log` then gains a row per file, with the `rejection` of those that were refused.
     """
     stamp = literal(loaded_at).alias("loaded_at")
-    with materialized(unpack(latest_deliveries(deliveries))) as unpacked:
+    with materialized(unpack(latest_deliveries(deliveries), whole=True)) as unpacked:
         files = files_in(unpacked)
-        rows = reports_in(unpacked).select(*REPORT.names, stamp, "source_file", "file_row")
+        rows = reports_in(unpacked).select(*REPORT.names, stamp, "source_file", "file_row", DOCUMENT)
         replace_files(warehouse, rows, files.where(F.isnull("rejection")))
         warehouse.table(LOAD_LOG).append(files.select("*", stamp))
 
@@ -43,25 +45,39 @@ def rejected_files(warehouse: Warehouse, loaded_at: datetime) -> DataFrame:
 
 def replace_files(warehouse: Warehouse, rows: DataFrame, files: DataFrame | None = None) -> None:
     """Put `rows` into the raw table in place of the rows of `files`, by default the files that they name."""
-    write_incremental(warehouse.table(RAW), rows, DeleteInsert(["source_file"], replaced=files), "append_new_columns")
+    by_file = DeleteInsert(["source_file"], replaced=files, spread_by=[REPORT_KEY])
+    write_incremental(warehouse.table(RAW), rows, by_file, "append_new_columns")
 
 
-def not_yet_loaded(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
-    """The deliveries that are later than all of their file in the load log."""
-    log = warehouse.table(LOAD_LOG)
+def not_yet_loaded(warehouse: Warehouse, deliveries: DataFrame, log_name: str = LOAD_LOG) -> DataFrame:
+    """The deliveries that are later than all of their file in the log."""
+    log = warehouse.table(log_name)
     if not log.exists():
         return deliveries
     logged = log.read().select(*DELIVERY).toDF("logged_file", "logged_at")
     return deliveries.join(logged, F.expr("source_file = logged_file AND landed_at <= logged_at"), "left_anti")
 
 
-def waiting_in(warehouse: Warehouse, landing_folder: str) -> DataFrame:
-    """The files of a landing folder that haven't been loaded. Files older than all of these aren't opened."""
-    waiting = not_yet_loaded(warehouse, read_folder(warehouse.spark, landing_folder, "*.json"))
-    (oldest,) = waiting.agg(F.min("landed_at")).first()
-    if oldest is None:
-        return waiting.limit(0)
-    return not_yet_loaded(warehouse, read_folder(warehouse.spark, landing_folder, "*.json", since=oldest))
+def waiting_in(warehouse: Warehouse, landing_folder: str, log_name: str = LOAD_LOG) -> DataFrame:
+    """The files of a landing folder that aren't in the log. Files older than all of these aren't opened."""
+    waiting = not_yet_loaded(warehouse, read_folder(warehouse.spark, landing_folder, "*.json"), log_name)
+    period = tuple(waiting.agg(F.min("landed_at"), F.max("landed_at")).first())
+    return _landed_within(warehouse, landing_folder, log_name, period) if period[0] else waiting.limit(0)
+
+
+def waiting_batches(warehouse: Warehouse, landing_folder: str, log_name: str, size: int) -> Iterator[DataFrame]:
+    """The same files, oldest first, about `size` at a time. Each batch must be logged before the next is asked for."""
+    while True:
+        waiting = not_yet_loaded(warehouse, read_folder(warehouse.spark, landing_folder, "*.json"), log_name)
+        times = [time for (time,) in waiting.select("landed_at").orderBy("landed_at").take(size)]
+        if times:
+            yield _landed_within(warehouse, landing_folder, log_name, (times[0], times[-1]))
+        if len(times) < size:
+            return
+
+
+def _landed_within(warehouse: Warehouse, folder: str, log_name: str, period: tuple[datetime, datetime]) -> DataFrame:
+    return not_yet_loaded(warehouse, read_folder(warehouse.spark, folder, "*.json", period), log_name)
 
 
 def next_load_time(warehouse: Warehouse, now: datetime) -> datetime:

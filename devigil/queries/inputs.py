@@ -12,6 +12,7 @@ from devigil.functions.dates import literal
 from devigil.models.categories import ProblemRules
 from devigil.models.names import NameRules
 from devigil.models.staging import current_events
+from devigil.sources.folders import follow_parquet
 from devigil.sources.schemas import TABLES
 from devigil.storage.warehouse import Warehouse
 
@@ -39,7 +40,7 @@ class Inputs:
 
     def stream(self, table: str) -> DataFrame:
         # A stream's path must be a folder or a pattern, and this pattern also fits a table that is one file.
-        return self.spark.readStream.schema(TABLES[table]).parquet(self.path(f"{{{table}}}"))
+        return follow_parquet(self.spark, self.path(f"{{{table}}}"), TABLES[table])
 
     def warehouse(self, *tables: str) -> Warehouse:
         """A scratch warehouse that starts out with the named tables. Their files are neither copied nor changed."""

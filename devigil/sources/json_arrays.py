@@ -1,76 +1,99 @@
-"""Write named files that each hold one JSON array, straight from the tasks.
+"""Write named files that each hold one JSON array, of any length, straight from the tasks.
 
-Spark's own writers choose their file names, and renaming their output afterwards takes one call after the
-other. Here each task streams its files to shared storage under a hidden name and then moves them into
-place, so a reader never sees half a file and a retried task only writes the same file again.
+Elements are sorted and serialized in ranges, so that many tasks share the work of a large file. One task per file
+then only joins the bytes of its fragments, under a hidden name, and moves the result into place. A reader never
+sees half a file, and a retried task only writes the same file again.
 
-An array too large for one task, or for one string when it is read back, continues in further files:
-`week.json`, `week.part2.json` and so on. Each of them is a whole JSON array.
+The task functions are closures, which travel with their job, so executors need not have this package installed.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
-from itertools import groupby
-from operator import itemgetter
-from urllib.parse import quote
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devigil.sources.folders import read_folder
 from devigil.storage.files import FileStore
+from devigil.storage.scratch import scratch_folder
 
-RECORDS_PER_FILE = 50_000
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+_SEPARATOR = ",\n"
+_COPY_BYTES = 8 * 2**20
 
-def write_json_arrays(files: DataFrame, pieces: DataFrame, folder: str) -> None:
-    """Write each `file_path` of `files` under `folder`, in place of an earlier file of that name.
 
-    A piece holds JSON `elements` without the brackets, the `file_path` and `part` (from 1) that they go to,
-    and a `position` that orders them there. Parts left over from a longer array are overwritten with `[]`,
-    which also tells the load to withdraw their rows.
+def write_json_arrays(pieces: DataFrame, folder: str) -> None:
+    """Write each `file_path` of the pieces under `folder`, in place of an earlier file of that name.
+
+    A piece holds JSON `elements` without the brackets, possibly none, and a `position` that orders it in its file.
+    The pieces are read twice, to find the ranges and to fill them.
     """
-    store = FileStore(pieces.sparkSession, folder)
-    numbered = F.regexp_replace("file_path", r"\.json\z", F.concat(F.lit(".part"), "part", F.lit(".json")))
-    name = F.when(F.col("part") > 1, numbered).otherwise(F.col("file_path"))
-    pieces = pieces.select(name.alias("source_file"), "position", "elements")
-    if store.exists(folder):
-        earlier = read_folder(pieces.sparkSession, folder, "*.part*.json").select("source_file")
-        pieces = pieces.unionByName(parts_of(files, earlier), allowMissingColumns=True)
-    in_order = pieces.repartition("source_file").sortWithinPartitions("source_file", "position")
-    written = in_order.select("source_file", "elements").mapInArrow(_writer(store.absolute(folder)), "n_files bigint")
-    written.write.format("noop").mode("append").save()
-
-
-def parts_of(files: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The candidates whose `source_file` is a `file_path` of `files`, or continues one."""
-    first_part = F.regexp_replace("source_file", r"\.part\d+\.json\z", ".json")
-    return candidates.join(files, first_part == F.col("file_path"), "left_semi")
-
-
-def _writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    # A closure travels with its task, so the executors need not have this package installed.
-    uri = quote(folder.replace("s3a://", "s3://", 1), safe=":/@")
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(uri)
-        pieces = (piece for batch in batches for piece in zip(*[column.to_pylist() for column in batch.columns]))
-        n_files = 0
-        for n_files, (name, of_file) in enumerate(groupby(pieces, key=itemgetter(0)), start=1):
-            path = f"{root}/{name}"
-            parent = path.rpartition("/")[0]
-            draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-            store.create_dir(parent)
-            with store.open_output_stream(draft, buffer_size=1 << 20) as stream:
-                stream.write(b"[")
-                for count, elements in enumerate(filter(None, map(itemgetter(1), of_file))):
-                    stream.write((f",\n{elements}" if count else elements).encode())
-                stream.write(b"]")
-            store.move(draft, path)
-        yield pa.record_batch({"n_files": [n_files]})
-
-    return write_files
+    spark = pieces.sparkSession
+    scratch, order = scratch_folder(spark), ["file_path", "position"]
+    text = F.when(F.col("elements") != "", F.concat(F.lit(_SEPARATOR), "elements")).otherwise("").alias("text")
+    in_order = pieces.select(*order, text).repartitionByRange(*order).sortWithinPartitions(*order)
+    fragments = in_order.mapInArrow(
+        _fragment_writer(scratch.arrow_uri(scratch.path)),
+        f"{in_order.drop('text').schema.toDDL()}, stored_in string, start bigint, end bigint",
+    )
+    listed = F.sort_array(F.collect_list(F.struct("position", "stored_in", "start", "end"))).alias("fragments")
+    # The lists are tiny, so adaptive execution would hand all files to one task unless a number is given.
+    files = fragments.repartition(spark.sparkContext.defaultParallelism, "file_path").groupBy("file_path").agg(listed)
+    joiner = _fragment_joiner(scratch.arrow_uri(scratch.path), FileStore(spark, folder).arrow_uri(folder))
+    try:
+        files.mapInArrow(joiner, "file_path string").write.format("noop").mode("append").save()
+    finally:
+        scratch.remove()
+
+
+def _fragment_writer(scratch_uri: str) -> Task:
+    def write_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(scratch_uri)
+        path = f"{root}/{uuid.uuid4().hex}"
+        with store.open_output_stream(path) as stream:
+            for batch in filter(len, batches):
+                texts = batch["text"]
+                cuts = np.array([0, *pc.run_end_encode(batch["file_path"]).run_ends.to_numpy()])
+                places = stream.tell() + np.append(0, pc.binary_length(texts).to_numpy()).cumsum()[cuts]
+                whole = pa.ListArray.from_arrays([0, len(texts)], texts)
+                stream.write(pc.binary_join(whole, pa.scalar("", texts.type))[0].as_buffer())
+                fragments = batch.drop_columns("text").take(cuts[:-1])
+                located = {"stored_in": [path] * len(fragments), "start": places[:-1], "end": places[1:]}
+                yield pa.record_batch({**dict(zip(fragments.column_names, fragments.columns)), **located})
+
+    return write_fragments
+
+
+def _fragment_joiner(scratch_uri: str, folder_uri: str) -> Task:
+    def join_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scratch, _ = fs.FileSystem.from_uri(scratch_uri)
+        store, root = fs.FileSystem.from_uri(folder_uri)
+
+        def blocks(fragments: list[dict]) -> Iterator[bytes]:
+            for fragment in fragments:
+                with scratch.open_input_file(fragment["stored_in"]) as source:
+                    for start, end in pairwise([*range(fragment["start"], fragment["end"], _COPY_BYTES), fragment["end"]]):
+                        yield source.read_at(end - start, start)
+
+        for batch in batches:
+            for file in batch.to_pylist():
+                path = f"{root}/{file['file_path']}"
+                parent = path.rpartition("/")[0]
+                draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+                store.create_dir(parent)
+                with store.open_output_stream(draft) as stream:
+                    stream.write(b"[")
+                    for number, block in enumerate(blocks(file["fragments"])):
+                        stream.write(block if number else block[len(_SEPARATOR) :])
+                    stream.write(b"]")
+                store.move(draft, path)
+            yield batch.select(["file_path"])
+
+    return join_fragments

@@ -13,13 +13,16 @@ from devigil.models.fact import FACT, FACT_ORDER, UPSERT, fact_rows
 from devigil.models.names import NameRules
 from devigil.models.staging import stage
 from devigil.operators.incremental import DeleteInsert, write_incremental
-from devigil.sources.deliveries import DELIVERY, rejections_in, reports_in, unpack
+from devigil.plans.load import waiting_batches
+from devigil.sources.deliveries import DELIVERY, files_in, rejections_in, reports_in, unpack
 from devigil.sources.schemas import CODED_REPORT
 from devigil.storage.scratch import materialized
 from devigil.storage.warehouse import Warehouse
 from devigil.streaming.sinks import start_stream
 
 SKIPPED_FILES = "skipped_files"
+FOLLOWED_FILES = "followed_files"
+FILES_PER_BATCH = 10_000
 
 
 def stream_to_fact(
@@ -38,9 +41,37 @@ def stream_to_fact(
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         with materialized(batch) as unpacked:
-            staged = stage(reports_in(unpacked).withColumnRenamed("landed_at", "loaded_at"), names)
-            rows = fact_rows(staged, Calendar(run_date or utc_now().date()))
-            write_incremental(warehouse.table(FACT), rows, UPSERT, cluster_by=FACT_ORDER)
-            write_incremental(warehouse.table(SKIPPED_FILES), rejections_in(unpacked), DeleteInsert(DELIVERY))
+            _upsert(unpacked, warehouse, names, run_date)
 
     return start_stream(unpack(deliveries, CODED_REPORT), warehouse, FACT, upsert, interval)
+
+
+def follow_landing(
+    landing_folder: str,
+    warehouse: Warehouse,
+    names: NameRules,
+    run_date: date | None = None,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """`stream_to_fact` for a real folder, in which files may be delivered again under their names.
+
+    Spark's file stream takes each path only once. So the stream here is a clock: at each tick, the folder is compared
+    by path and modification time with `followed_files`, where a delivery is noted once its reports are in the fact.
+    """
+
+    def catch_up(_tick: DataFrame, _batch_id: int) -> None:
+        for deliveries in waiting_batches(warehouse, landing_folder, FOLLOWED_FILES, files_per_batch):
+            with materialized(unpack(deliveries, CODED_REPORT)) as unpacked:
+                _upsert(unpacked, warehouse, names, run_date)
+                warehouse.table(FOLLOWED_FILES).append(files_in(unpacked))
+
+    clock = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return start_stream(clock, warehouse, FOLLOWED_FILES, catch_up, interval)
+
+
+def _upsert(unpacked: DataFrame, warehouse: Warehouse, names: NameRules, run_date: date | None) -> None:
+    staged = stage(reports_in(unpacked).withColumnRenamed("landed_at", "loaded_at"), names)
+    rows = fact_rows(staged, Calendar(run_date or utc_now().date()))
+    write_incremental(warehouse.table(FACT), rows, UPSERT, cluster_by=FACT_ORDER)
+    write_incremental(warehouse.table(SKIPPED_FILES), rejections_in(unpacked), DeleteInsert(DELIVERY))

@@ -16,7 +16,6 @@ def start_stream(
     name: str,
     apply_batch: Callable[[DataFrame, int], None],
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to `apply_batch`, every `interval` (like "5 minutes") or until nothing is left.
 
@@ -26,7 +25,6 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(apply_batch)
-        .outputMode(output_mode)
         .trigger(**trigger)
         .option("checkpointLocation", warehouse.checkpoint_location(name))
         .start()

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from devigil.functions.dates import sunday_of
+from devigil.functions.dates import literal, sunday_of
 from devigil.models.reports import REPORT_KEY, or_unknown, received_on
-from devigil.operators.frames import empty_frame
+from devigil.operators.compare import set_membership
 from devigil.operators.summaries import Summary
 from devigil.storage.scratch import materialized
 from devigil.storage.warehouse import Warehouse
@@ -21,24 +21,25 @@ def stream_weekly_loads(raw: DataFrame, warehouse: Warehouse, interval: str | No
     """Keep `weekly_loads`: per week of receipt and event type, how many distinct report versions were loaded.
 
     Reports come months late and some are dated decades ahead, so a watermark would drop the first kind as
-    soon as it saw the second. There is none: the state keeps one small entry per version, spread by its key.
-    For a large table, use the RocksDB state store, as `build_session` does.
+    soon as it saw the second. There is none, and the stream itself keeps no state. The versions counted so far are
+    stored in `weekly_loads_counted`, of which a batch reads only the loads of its own period.
     """
     week = sunday_of(received_on()).alias("week_start")
     versions = raw.select(REPORT_KEY, "loaded_at", "source_file", week, or_unknown("event_type").alias("event_type"))
-    table = warehouse.table(WEEKLY_LOADS)
+    table, counted = warehouse.table(WEEKLY_LOADS), warehouse.table(f"{WEEKLY_LOADS}_counted")
 
-    def add_to_counts(new_versions: DataFrame, batch_id: int) -> None:
-        groups = ["week_start", F.date_add("week_start", 6).alias("week_end"), "event_type"]
-        # A repeated batch is computed as well, because only that advances the stream's state.
-        with materialized(new_versions.groupBy(*groups).agg(F.count("*").alias("n_loads"))) as added:
-            if table.version().properties.get("last_batch") != batch_id:
-                stored = table.read() if table.exists() else empty_frame(warehouse.spark, added.schema)
-                counts = stored.unionByName(added).groupBy(*groups).agg(F.sum("n_loads").alias("n_loads"))
-                table.replace(counts, {"last_batch": batch_id})
+    def add_to_counts(batch: DataFrame, batch_id: int) -> None:
+        progress = {"last_batch": batch_id}
+        if counted.version().properties != progress:
+            new_versions = _unseen(batch, counted.read()) if counted.exists() else batch.distinct()
+            counted.append(new_versions.withColumn("batch_id", F.lit(batch_id).cast("bigint")), progress)
+        if table.version().properties != progress:
+            groups = ["week_start", F.date_add("week_start", 6).alias("week_end"), "event_type"]
+            added = counted.read().where(F.col("batch_id") == batch_id).select(*groups, F.lit(1).alias("n_loads"))
+            parts = added.unionByName(table.read()) if table.exists() else added
+            table.replace(parts.groupBy(*groups).agg(F.sum("n_loads").alias("n_loads")), progress)
 
-    new_versions = _first_sightings(versions.dropna(subset="week_start"))
-    return start_stream(new_versions, warehouse, WEEKLY_LOADS, add_to_counts, interval, output_mode="update")
+    return start_stream(versions.dropna(subset="week_start"), warehouse, WEEKLY_LOADS, add_to_counts, interval)
 
 
 def stream_summary(
@@ -53,12 +54,8 @@ def stream_summary(
     return start_stream(rows, warehouse, summary.name, refresh, interval)
 
 
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in update mode.
-
-    `dropDuplicates` would send all copies of a row to one task, while an aggregation merges them before the
-    shuffle. It emits a row again in every batch that has it, but the present time is that of the batch, so a
-    row is new if it has been seen at one time only.
-    """
-    sightings = rows.withColumn("_seen_at", F.current_timestamp()).groupBy(*rows.columns)
-    return sightings.agg(F.expr("min(_seen_at) = max(_seen_at) AS _is_new")).where("_is_new").drop("_is_new")
+def _unseen(versions: DataFrame, counted: DataFrame) -> DataFrame:
+    first, last = versions.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    same_period = F.col("loaded_at").between(literal(first), literal(last)) | F.isnull("loaded_at")
+    compared = set_membership(versions, counted.where(same_period).select(*versions.columns))
+    return compared.where("membership = 'only_first'").drop("membership")

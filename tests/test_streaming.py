@@ -1,7 +1,9 @@
 """Streams that get their input in pieces, out of order and twice, and are restarted with a batch to repeat."""
 
 import json
+import os
 import shutil
+import time
 from pathlib import Path
 
 import pytest
@@ -9,13 +11,14 @@ import pytest
 from devigil.models.default_rules import default_name_rules
 from devigil.models.fact import FACT
 from devigil.models.totals import LISTING_TOTALS, listing_rows
+from devigil.plans.extract import extract_weeks
 from devigil.queries.inputs import RUN_DATE, Inputs
 from devigil.queries.statements import statement
-from devigil.sources.folders import follow_folder
+from devigil.sources.folders import follow_parquet
 from devigil.sources.schemas import TABLES
-from devigil.streaming.landing import SKIPPED_FILES, stream_to_fact
+from devigil.streaming.landing import FOLLOWED_FILES, SKIPPED_FILES, follow_landing, stream_to_fact
 from devigil.streaming.totals import WEEKLY_LOADS, stream_summary, stream_weekly_loads
-from tests.support import bag, report, run_sql
+from tests.support import at, bag, raw_table, report, run_sql
 
 
 @pytest.fixture
@@ -25,9 +28,11 @@ def feed(spark, warehouse, awkward_tables, tmp_path):
         inbox.mkdir()
         for sitting, parts in enumerate(([2], [0, 2, 1])):
             for part in parts:
-                shutil.copy(f"{awkward_tables}/{table}.parquet/part-{part}.parquet", inbox / f"{sitting}{part}.parquet")
-            rows = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", 2).parquet(str(inbox))
-            start(rows).awaitTermination()
+                copy = shutil.copy(f"{awkward_tables}/{table}.parquet/part-{part}.parquet", inbox / f"{sitting}{part}")
+                # What comes after the restart is a month older than anything seen before.
+                os.utime(copy, (time.time() - sitting * 30 * 86_400,) * 2)
+            two_files = 2.5 * os.path.getsize(copy)
+            start(follow_parquet(spark, str(inbox), TABLES[table], int(two_files))).awaitTermination()
             # Without its commit note, the first batch looks as if the stream had been stopped inside it.
             for note in Path(warehouse.root).glob("_streams/*/commits/*0*"):
                 note.unlink()
@@ -58,17 +63,34 @@ def test_listing_totals(warehouse, awkward_tables, feed):
     assert_as_stated(listed, awkward_tables, "stream_refresh_listing_totals")
 
 
-def test_a_running_stream_picks_up_files_from_a_real_folder(spark, warehouse, tmp_path):
+def test_a_running_stream_picks_up_files_from_a_real_folder(warehouse, tmp_path):
     landing = tmp_path / "landing"
     (landing / "valves").mkdir(parents=True)
-    arriving = follow_folder(spark, str(landing), "*.json")
-    query = stream_to_fact(arriving, warehouse, default_name_rules(), interval="100 milliseconds")
+    query = follow_landing(str(landing), warehouse, default_name_rules(), interval="100 milliseconds")
+    deadline = time.monotonic() + 300
     try:
-        for name, day in (("a", "20250106"), ("b", "20250107")):
+        for count, (name, day) in enumerate([("a", "20250106"), ("b", "20250107")], start=1):
             (landing / "draft").write_text(json.dumps([report("1", received=day)]))
             (landing / "draft").rename(landing / "valves" / f"{name}.json")
-            for _ in range(2):
-                query.processAllAvailable()
+            while warehouse.table(FOLLOWED_FILES).version().number < count:
+                assert not query.awaitTermination(1) and time.monotonic() < deadline
     finally:
         query.stop()
     assert bag(warehouse.read(FACT).select("date_key", "source_file")) == bag([(20250107, "valves/b.json")])
+
+
+def test_redelivered_old_and_empty_files_are_taken_after_a_restart(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+
+    def extract_and_stream(*reports):
+        extract_weeks(raw_table(spark, *reports), str(landing))
+        follow_landing(str(landing), warehouse, default_name_rules(), files_per_batch=2).awaitTermination()
+
+    extract_and_stream(report("1"))
+    for name, body, second in (("old.json", json.dumps([report("3")]), 100), ("empty.json", "", 200)):
+        (landing / name).write_text(body)
+        os.utime(landing / name, (second, second))
+    extract_and_stream(report("1"), report("1", received="20250107", loaded_at=at(19)), report("2"))
+    facts = warehouse.read(FACT).select("event_key", "date_key")
+    assert bag(facts) == bag([("1", 20250107), ("2", 20250106), ("3", 20250106)])
+    assert bag(warehouse.read(SKIPPED_FILES).drop("landed_at")) == bag([("empty.json", "empty file")])
