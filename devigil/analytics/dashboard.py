@@ -79,9 +79,12 @@ def top_brands(events: DataFrame, n: int = 10) -> DataFrame:
     return with_share(chart, "n_events", ["event_type"], among=counts)
 
 
-def severity_profile(events: DataFrame, *by: str) -> DataFrame:
-    """Per value of the `by` columns, events by severity and the share of deaths and injuries among them."""
-    return events.groupBy(*by).agg(*_severity_counts()).withColumn("serious_share", _serious_share())
+def severity_profile(events: DataFrame, *by: str, weight: Column | int = 1) -> DataFrame:
+    """Per value of the `by` columns, events by severity and the share of deaths and injuries among them.
+
+    Each row stands for `weight` events.
+    """
+    return events.groupBy(*by).agg(*_severity_counts(weight)).withColumn("serious_share", _serious_share())
 
 
 def compare_manufacturers(events: DataFrame) -> DataFrame:
@@ -114,13 +117,14 @@ def slicer_totals(events: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
-def _severity_counts() -> list[Column]:
+def _severity_counts(weight: Column | int = 1) -> list[Column]:
     event_type = F.col("event_type")
-    return [
-        F.count("*").alias("n_events"),
-        *[F.count_if(event_type == counted).alias(name) for name, counted in _COUNTED_TYPES.items()],
-        F.count_if(~event_type.isin(*_COUNTED_TYPES.values())).alias("n_other"),
-    ]
+    conditions = {
+        "n_events": F.lit(True),
+        **{name: event_type == counted for name, counted in _COUNTED_TYPES.items()},
+        "n_other": ~event_type.isin(*_COUNTED_TYPES.values()),
+    }
+    return [F.sum(F.when(condition, weight).otherwise(0)).alias(name) for name, condition in conditions.items()]
 
 
 def _serious_share() -> Column:

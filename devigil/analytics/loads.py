@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devigil.functions.text import piece
-from devigil.models.reports import REPORT_KEY, all_product_codes, current, received_on
+from devigil.models.reports import REPORT_KEY, all_product_codes, current, received_on, recency_columns
 from devigil.operators.compare import row_differences
-from devigil.operators.joins import as_lookup, matching
+from devigil.operators.joins import as_lookup, spread_join
 from devigil.operators.series import with_days_of_range
 from devigil.sources.deliveries import files_in, latest_deliveries, reports_in, unpack
 from devigil.sources.schemas import TEXT, record
@@ -46,23 +46,29 @@ def differences_from_files(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     compared = record(mdr_report_key=TEXT, event_type=TEXT)
     unpacked = materialize(unpack(latest_deliveries(deliveries), compared))
-    actual = matching(raw, files_in(unpacked).where(F.isnull("rejection")), ["source_file"])
-    expected = matching(reports_in(unpacked), raw, ["source_file"])
+    loaded = raw.select("source_file").distinct()
+    files = materialize(files_in(unpacked).where(F.isnull("rejection")).join(loaded, "source_file", "left_semi"))
+    actual, expected = (_by_file(rows, files, "left_semi") for rows in (raw, reports_in(unpacked)))
     return row_differences(*[rows.select("source_file", *compared.names) for rows in (actual, expected)])
 
 
 def withdrawals(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The current reports of which loading the deliveries would leave no raw row at all.
 
-    A merge never deletes, so these stay in the fact until its next full refresh.
+    A merge never deletes, so these stay in the fact until it is repaired or refreshed in full.
     """
     unpacked = materialize(unpack(latest_deliveries(deliveries), record(mdr_report_key=TEXT)))
     reloaded = files_in(unpacked).where(F.isnull("rejection"))
-    at_stake = current(raw.join(reloaded, "source_file", "left_semi"), "event_type")
-    spared = raw.join(reloaded, "source_file", "left_anti")
-    remaining = spared.select(REPORT_KEY).union(unpacked.select(REPORT_KEY)).distinct()
-    withdrawn = at_stake.join(remaining, REPORT_KEY, "left_anti")
-    return withdrawn.select(REPORT_KEY, "source_file", "loaded_at", "event_type")
+    versions = _by_file(raw, reloaded.select("source_file", F.lit(True).alias("is_replaced")), "left")
+    described = F.struct(*recency_columns(raw), "event_type")
+    fates = versions.select(REPORT_KEY, F.when(F.col("is_replaced"), described).alias("lost"))
+    reports = fates.unionByName(unpacked.select(REPORT_KEY), allowMissingColumns=True).groupBy(REPORT_KEY)
+    withdrawn = reports.agg(F.max("lost").alias("last"), F.every(F.isnotnull("lost")).alias("is_gone")).where("is_gone")
+    return withdrawn.dropna(subset=REPORT_KEY).select(REPORT_KEY, "last.source_file", "last.loaded_at", "last.event_type")
+
+
+def _by_file(rows: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    return spread_join(rows, files, ["source_file"], how, spread_by=[REPORT_KEY])
 
 
 def file_lineage(raw: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def as_listed(raw: DataFrame, listings: DataFrame) -> DataFrame:
     """Each report with the class and status of its listing in the last extract before its day of receipt."""
     reports = current(raw, "listing_id", received_on().cast("timestamp_ntz").alias("received_at"))
     states = listings.select("listing_id", "extracted_at", "device_class", "listing_status")
-    listed = join_as_of(reports, states, ["listing_id"], moment="received_at", since="extracted_at")
+    listed = join_as_of(reports, states, ["listing_id"], moment="received_at", since="extracted_at", counted_in=raw)
     return listed.select(F.col(REPORT_KEY).alias("event_key"), *states.columns)
 
 

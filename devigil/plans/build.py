@@ -33,7 +33,8 @@ class Model:
     `reads` names the sources and models that `define` asks its context for. A `view` is never computed by
     itself and a `table` is rebuilt whole. An `incremental` model returns only new rows once its table exists.
     Either kind of table is written through `strategy`, in the order of `cluster_by`, and only if its
-    columns meet the `contract` of names and SQL types.
+    columns meet the `contract` of names and SQL types. `reads_if_stored` names models that it reads only when they
+    aren't part of the same build, and therefore never waits for.
     """
 
     name: str
@@ -45,6 +46,11 @@ class Model:
     cluster_by: Sequence[str] = ()
     contract: Mapping[str, str | None] | None = None
     settings: Mapping[str, Any] = field(default_factory=dict)
+    reads_if_stored: Sequence[str] = ()
+
+    @property
+    def upstream(self) -> list[str]:
+        return [*self.reads, *self.reads_if_stored]
 
     def __post_init__(self):
         if self.materialized not in ("view", "table", "incremental"):
@@ -52,11 +58,14 @@ class Model:
 
     @classmethod
     def from_sql(cls, name: str, sql: str, **options) -> Model:
-        """A model written in Spark SQL, which names what it reads in braces: `SELECT * FROM {dim_dates}`."""
+        """A model written in Spark SQL, which names what it reads in braces: `SELECT * FROM {dim_dates}`.
+
+        Its `settings` can be used as `:name`.
+        """
         reads = sorted({read for _, read, _, _ in string.Formatter().parse(sql) if read})
 
         def define(context: Context) -> DataFrame:
-            return context.spark.sql(sql, **{read: context.read(read) for read in reads})
+            return context.spark.sql(sql, dict(context.settings), **{read: context.read(read) for read in reads})
 
         return cls(name, define, reads, **options)
 
@@ -70,6 +79,7 @@ class Context:
     sources: Mapping[str, DataFrame] = field(default_factory=dict)
     is_incremental: bool = False
     rebuilt: Collection[str] = ()
+    _shared: dict[str, Future] = field(default_factory=dict)
 
     @property
     def spark(self) -> SparkSession:
@@ -86,10 +96,20 @@ class Context:
 
     def read(self, name: str) -> DataFrame:
         """A source table or another model."""
-        if name not in self.model.reads:
+        if name not in (self.model.reads if name in self.rebuilt else self.model.upstream):
             raise ValueError(f"{self.model.name} must list {name} under `reads`, or it could be built too early.")
         return self.sources[name] if name in self.sources else self.warehouse.read(name)
 
+    def shared(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """A step that several models have in common. The first to ask computes it for the whole build."""
+        own = Future()
+        if self._shared.setdefault(name, own) is own:
+            try:
+                own.set_result(compute())
+            except BaseException as error:
+                own.set_exception(error)
+        return self._shared[name].result()
+
 
 def build(
     warehouse: Warehouse,
@@ -114,9 +134,10 @@ def build(
         for step in upstream:
             step.result()
         adds = model.materialized == "incremental" and not full_refresh and warehouse.table(model.name).exists()
-        _materialize(Context(warehouse, model, sources or {}, is_incremental=adds, rebuilt=chosen))
+        _materialize(Context(warehouse, model, sources or {}, adds, chosen, shared))
 
     steps: dict[str, Future] = {}
+    shared: dict[str, Future] = {}
     with ActionPool(warehouse.spark) as pool:
         for model in ordered:
             if model.name in needed:
@@ -158,7 +179,7 @@ def _in_dependency_order(models: Sequence[Model]) -> list[Model]:
     by_name = {model.name: model for model in models}
     if len(by_name) < len(models):
         raise ValueError("Several models have the same name.")
-    order = TopologicalSorter({model.name: model.reads for model in models}).static_order()
+    order = TopologicalSorter({model.name: model.upstream for model in models}).static_order()
     return [by_name[name] for name in order if name in by_name]
 
 
@@ -178,13 +199,13 @@ def _with_upstream(ordered: Sequence[Model], names: set[str], among: set[str]) -
     found = set(names)
     for model in reversed(ordered):
         if model.name in found:
-            found |= among.intersection(model.reads)
+            found |= among.intersection(model.upstream)
     return found
 
 
 def _with_downstream(ordered: Sequence[Model], names: set[str]) -> set[str]:
     found = set(names)
     for model in ordered:
-        if found.intersection(model.reads):
+        if found.intersection(model.upstream):
             found.add(model.name)
     return found

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from devigil.models.categories import TRACKS, ProblemRules, Track
 from devigil.models.dimensions import DATES, DEVICES, DIMENSIONS, EVENT_TYPES, MANUFACTURERS, Calendar, Dimension
 from devigil.models.fact import FACT, FACT_ORDER, UPSERT, described_events, fact_rows
 from devigil.models.names import NameRules
+from devigil.models.reports import SERIOUS
 from devigil.models.staging import stage
 from devigil.operators.frames import union_all
 from devigil.operators.incremental import since_high_water_mark
 from devigil.plans.build import Context, Model
 from devigil.plans.load import RAW
 from devigil.quality.checks import AcceptedValues, Check, NotNull, Relationships, Unique
+from devigil.storage.scratch import materialize
 from devigil.storage.warehouse import Warehouse
 
 STAGING = "stg_adverse_events"
@@ -55,17 +58,30 @@ STAR_CHECKS: Sequence[Check] = (
 
 def all_models(names: NameRules, rules: ProblemRules, calendar: Calendar) -> list[Model]:
     """The star and the twelve problem marts."""
-    return star_models(names, calendar) + [model for track in TRACKS for model in mart_models(track, rules)]
+    exploded = [Model(track.mart("exploded"), partial(_terms_of_fact, track), [FACT]) for track in TRACKS]
+    later = [model for track in TRACKS for model in _category_models(track, rules)]
+    return star_models(names, calendar) + exploded + later
 
 
 def star_models(names: NameRules, calendar: Calendar) -> list[Model]:
-    """The staging view, the four dimensions and the fact table."""
+    """The staging view, the four dimensions and the fact table.
+
+    The raw table is scanned twice: for the fact, and for the distinct spellings from which the dimensions are taken.
+    """
+
+    def from_spellings(dimension: Dimension, rows_of: Callable[[DataFrame], DataFrame]) -> Model:
+        def define(context: Context) -> DataFrame:
+            raw = context.read(RAW)
+            return rows_of(context.shared("spellings", lambda: materialize(dimensions.named_spellings(raw, names))))
+
+        return Model(dimension.name, define, [RAW], reads_if_stored=[STAGING])
+
     return [
         staging_model(names),
         Model(DATES.name, lambda context: dimensions.date_rows(context.spark, calendar)),
-        Model(DEVICES.name, lambda context: dimensions.device_rows(context.read(STAGING)), [STAGING]),
-        Model(MANUFACTURERS.name, lambda context: dimensions.manufacturer_rows(context.read(STAGING)), [STAGING]),
-        Model(EVENT_TYPES.name, lambda context: dimensions.event_type_rows(context.read(STAGING)), [STAGING]),
+        from_spellings(DEVICES, dimensions.device_rows),
+        from_spellings(MANUFACTURERS, dimensions.manufacturer_rows),
+        from_spellings(EVENT_TYPES, dimensions.event_type_rows),
         fact_model(calendar),
     ]
 
@@ -85,20 +101,35 @@ def fact_model(calendar: Calendar, refers_to: Sequence[Dimension] = DIMENSIONS)
         stored_earlier = [dimension for dimension in refers_to if dimension.name not in context.rebuilt]
         return fact_rows(staged, calendar, {dimension: context.read(dimension.name) for dimension in stored_earlier})
 
-    reads = [STAGING, *[dimension.name for dimension in refers_to]]
-    return Model(FACT, new_rows, reads, "incremental", UPSERT, cluster_by=FACT_ORDER)
+    stored = [dimension.name for dimension in refers_to]
+    return Model(FACT, new_rows, [STAGING], "incremental", UPSERT, cluster_by=FACT_ORDER, reads_if_stored=stored)
 
 
 def mart_models(track: Track, rules: ProblemRules, events: str = FACT) -> list[Model]:
-    """A track's three tables: its terms, their categories, and each event's root cause."""
+    """A single track's three tables: its terms, their categories, and each event's root cause."""
+    terms = Model(track.mart("exploded"), lambda context: problems.track_terms(context.read(events), track), [events])
+    return [terms, *_category_models(track, rules)]
+
+
+def _category_models(track: Track, rules: ProblemRules) -> list[Model]:
     exploded, category, root_cause = map(track.mart, ("exploded", "category", "root_cause"))
     return [
-        Model(exploded, lambda context: problems.track_terms(context.read(events), track), [events]),
         Model(category, lambda context: problems.categorize_track(context.read(exploded), rules, track), [exploded]),
-        Model(root_cause, lambda context: problems.root_causes(context.read(category)), [category]),
+        Model(root_cause, lambda context: problems.root_causes(context.read(category), rules, track), [category]),
     ]
 
 
+def _terms_of_fact(track: Track, context: Context) -> DataFrame:
+    """One scan of the fact sets the serious events aside by type. Each track then reads just its own list."""
+
+    def serious_events() -> DataFrame:
+        is_serious = F.col(EVENT_TYPES.key).isin([F.md5(F.lit(name)) for name in SERIOUS])
+        lists = context.read(FACT).where(is_serious).select("event_key", *problems.LISTS, EVENT_TYPES.key)
+        return materialize(lists, partition_by=[EVENT_TYPES.key])
+
+    return problems.track_terms(context.shared("serious_events", serious_events), track)
+
+
 def store_marts(warehouse: Warehouse, rows: DataFrame, stage_name: str) -> None:
     """Write one stage's table of every track in a single pass, from rows that have `event_type` and `side`."""
     tables = {track.mart(stage_name): {"event_type": track.event_type, "side": track.side} for track in TRACKS}
@@ -117,5 +148,13 @@ def read_marts(warehouse: Warehouse, stage_name: str) -> DataFrame:
 
 def stored_events(warehouse: Warehouse) -> DataFrame:
     """The stored fact joined to its dimensions: what the functions in `devigil.analytics` call events."""
-    stored = {dimension: warehouse.read(dimension.name) for dimension in DIMENSIONS}
-    return described_events(warehouse.read(FACT), stored)
+    return _described(warehouse, warehouse.read(FACT))
+
+
+def stored_event_counts(warehouse: Warehouse) -> DataFrame:
+    """Like `stored_events`, but events with the same four keys are one row with their `count` before any join."""
+    return _described(warehouse, warehouse.read(FACT).groupBy(*[dimension.key for dimension in DIMENSIONS]).count())
+
+
+def _described(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    return described_events(facts, {dimension: warehouse.read(dimension.name) for dimension in DIMENSIONS})

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devigil.functions.logic import Condition, holds
-from devigil.operators.frames import literal_frame
-from devigil.operators.joins import as_lookup
+from devigil.operators.frames import hashable_columns, literal_frame, single_row, union_all
+from devigil.operators.joins import spread_join
+from devigil.storage.scratch import materialize
 from devigil.storage.warehouse import Warehouse
 from devigil.threads import run_each
 
@@ -70,6 +71,10 @@ class Check(ABC):
         keep = warehouse.store if self.store_failures == "table" else warehouse.create_view
         return keep(self.failures_name, found)
 
+    def failing_rows(self, warehouse: Warehouse) -> DataFrame:
+        """The tested rows that are at fault, without any limit."""
+        return self._find(self._tested(warehouse), warehouse)
+
     def measured(self, warehouse: Warehouse) -> DataFrame:
         """One row with the measure of the failures."""
         return self.failures(warehouse).selectExpr(self.measure)
@@ -100,6 +105,9 @@ class Unique(Check):
 
     kind = "unique"
 
+    def failing_rows(self, warehouse: Warehouse) -> DataFrame:
+        return _rows_with(self._tested(warehouse), self.column, super().failing_rows(warehouse).select("unique_field"))
+
     def _find(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
         return _value_counts(rows, self.column, "unique_field").where("n_records > 1")
 
@@ -112,8 +120,14 @@ class AcceptedValues(Check):
 
     values: Sequence
 
+    def failing_rows(self, warehouse: Warehouse) -> DataFrame:
+        return self._tested(warehouse).where(self._unaccepted())
+
     def _find(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-        return _value_counts(rows.where(~F.col(self.column).isin(*self.values)), self.column, "value_field")
+        return _value_counts(rows.where(self._unaccepted()), self.column, "value_field")
+
+    def _unaccepted(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
 
 
 @dataclass(frozen=True, eq=False)
@@ -129,14 +143,16 @@ class Relationships(Check):
         if not self.only_counts():
             return super().measured(warehouse)
         values = _value_counts(self._tested(warehouse), self.column, "from_field")
-        return values.join(self._parents(warehouse), "from_field", "left_anti").agg(F.sum("n_records"))
+        return self.orphans_among(values, warehouse).agg(F.sum("n_records"))
 
-    def _find(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-        children = rows.select(F.col(self.column).alias("from_field"), "*").where(F.isnotnull("from_field"))
-        return children.join(as_lookup(self._parents(warehouse)), "from_field", "left_anti")
+    def orphans_among(self, values: DataFrame, warehouse: Warehouse) -> DataFrame:
+        """Of rows with distinct values in `from_field`, those that the parent lacks."""
+        parents = warehouse.read(self.parent).select(F.col(self.parent_column).alias("from_field")).distinct()
+        return values.join(parents, "from_field", "left_anti")
 
-    def _parents(self, warehouse: Warehouse) -> DataFrame:
-        return warehouse.read(self.parent).select(F.col(self.parent_column).alias("from_field")).distinct()
+    def _find(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+        orphans = self.orphans_among(_value_counts(rows, self.column, "from_field"), warehouse).select("from_field")
+        return _rows_with(rows, self.column, orphans).select(F.col(self.column).alias("from_field"), "*")
 
 
 @dataclass(frozen=True, eq=False)
@@ -164,17 +180,22 @@ class _Verdict(NamedTuple):
 def run_checks(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
     """Run all checks and store one row for each, with its `failures` and `status`, as `check_results`.
 
-    No check stops another. One that cannot be evaluated is logged, and is an error with null failures.
-    The plain not-null checks of a table share one scan.
+    No check stops another, and each that doesn't pass is logged. One that cannot be evaluated is an error with null
+    failures. The plain not-null and relationship checks of a table share one scan.
     """
     if len({check.name for check in checks}) < len(checks):
         raise ValueError("Several checks have the same name; give them an alias.")
     scans = defaultdict(list)
     for check in checks:
-        scans[check.model if isinstance(check, NotNull) and check.only_counts() else check].append(check)
+        shares_scan = isinstance(check, (NotNull, Relationships)) and check.only_counts()
+        scans[check.model if shares_scan else check].append(check)
     verdicts = {}
     for found in run_each(warehouse.spark, lambda group: _evaluate(warehouse, group), scans.values()):
         verdicts.update(found)
+    for check, verdict in verdicts.items():
+        if verdict.status != "pass":
+            level = logging.ERROR if verdict.should_error else logging.WARNING
+            log.log(level, "Test %s found %s failures.", check.name, verdict.failures)
     results = literal_frame(
         warehouse.spark,
         [(each.name, each.model, each.column, each.kind, *verdicts[each], verdicts[each].status) for each in checks],
@@ -184,6 +205,17 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
     return warehouse.store(RESULTS, results.coalesce(1))
 
 
+def with_failed_checks(warehouse: Warehouse, model: str, key: str, checks: Sequence[Check]) -> DataFrame:
+    """A model's rows, each with the sorted names of the checks that it fails as `failed_tests`. `key` must be unique."""
+    failures = [
+        check.failing_rows(warehouse).select(key, F.lit(check.name).alias("failed_tests"))
+        for check in checks
+        if check.model == model
+    ]
+    names = F.array_join(F.sort_array(F.collect_set("failed_tests")), ",").alias("failed_tests")
+    return warehouse.read(model).join(union_all(failures).groupBy(key).agg(names), key, "left").fillna("", "failed_tests")
+
+
 def has_errors(results: DataFrame) -> bool:
     """Whether any result has the status `error`, which fails a run. Warnings don't."""
     return not results.where(F.col("status") == "error").isEmpty()
@@ -191,11 +223,7 @@ def has_errors(results: DataFrame) -> bool:
 
 def _evaluate(warehouse: Warehouse, group: Sequence[Check]) -> dict[Check, _Verdict]:
     try:
-        if len(group) == 1:
-            measures = group[0].measured(warehouse)
-        else:
-            nulls = [F.count_if(holds(check.where) & F.isnull(check.column)) for check in group]
-            measures = warehouse.read(group[0].model).agg(*nulls)
+        measures = group[0].measured(warehouse) if len(group) == 1 else _measured_together(warehouse, group)
         names = [f"measure_{place}" for place in range(len(group))]
         (row,) = measures.toDF(*names).select(*map(_compared, group, names)).collect()
         return dict(zip(group, map(_Verdict._make, row)))
@@ -206,6 +234,34 @@ def _evaluate(warehouse: Warehouse, group: Sequence[Check]) -> dict[Check, _Verd
         return {group[0]: _Verdict(None, should_warn=True, should_error=True)}
 
 
+def _measured_together(warehouse: Warehouse, group: Sequence[Check]) -> DataFrame:
+    """One row with the measures of a table's not-null and relationship checks, from one scan of it."""
+
+    def tested(check: Check) -> Column:
+        return F.when(holds(check.where), F.isnull(check.column) if isinstance(check, NotNull) else F.col(check.column))
+
+    names = {check: f"tested_{place}" for place, check in enumerate(group)}
+    rows = warehouse.read(group[0].model).select(*[tested(check).alias(name) for check, name in names.items()])
+    flags = [name for check, name in names.items() if isinstance(check, NotNull)]
+    keys = [[name] for name in rows.columns if name not in flags]
+    if not keys:
+        return rows.agg(*map(F.count_if, flags))
+    counts = materialize(rows.groupingSets([flags, *keys], *rows.columns).count())
+
+    def measure(check: Check) -> Column:
+        values = counts.select(F.col(names[check]).alias("from_field"), "count").dropna()
+        failing = values.where("from_field") if isinstance(check, NotNull) else check.orphans_among(values, warehouse)
+        return failing.agg(F.sum("count")).scalar()
+
+    return single_row(warehouse.spark).select(*map(measure, group))
+
+
+def _rows_with(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """The rows that have one of the values. They are spread by their first other column, which is usually a key."""
+    spread_by = [name for name in hashable_columns(rows) if name != column][:1] or [column]
+    return spread_join(rows, values.toDF(column), [column], "left_semi", spread_by)
+
+
 def _compared(check: Check, measure: str) -> Column:
     value = f"coalesce({measure}, 0)"
     return F.expr(f"struct(bigint({value}), {value} {check.warn_if}, {value} {check.error_if})")

@@ -1,6 +1,7 @@
 """Properties of the executed plans that decide whether a job holds up on large and skewed tables."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -8,13 +9,16 @@ from pyspark.sql import functions as F
 
 from devigil.analytics import dashboard, problem_charts
 from devigil.models.dimensions import Calendar
-from devigil.models.fact import fact_rows
+from devigil.models.fact import FACT, fact_rows
 from devigil.models.search import search
 from devigil.models.staging import stage
-from devigil.operators.incremental import DeleteInsert, since_high_water_mark
+from devigil.operators.incremental import DeleteInsert, KeepLatest, since_high_water_mark, write_incremental
 from devigil.operators.joins import join_as_of, matching
 from devigil.operators.shares import with_total
-from devigil.quality.checks import Relationships
+from devigil.plans.build import build
+from devigil.plans.load import RAW
+from devigil.plans.star import STAR_CHECKS, all_models
+from devigil.quality.checks import Relationships, run_checks
 from devigil.queries.inputs import CUTOFF, RUN_DATE, Inputs
 from devigil.sources.deliveries import rejections_in, reports_in, unpack
 from devigil.sources.search_pages import search_outcomes
@@ -72,22 +76,80 @@ def test_a_search_for_a_recent_week_skips_older_loads_in_the_scan(inputs, execut
 def test_json_bodies_are_parsed_once(inputs, executed_plan):
     unpacked = unpack(inputs.read("landed_files"))
     for rows in (reports_in(unpacked), rejections_in(unpacked), search_outcomes(inputs.read("api_pages"))):
-        assert executed_plan(rows).count("from_json(") == 1
+        assert executed_plan(rows).count("concat([, body") == 1
 
 
-@pytest.mark.parametrize("operation", ["as_of", "delete_insert", "matching", "relationships", "total"])
-def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, warehouse, executed_plan, operation):
-    numbers = spark.range(0, 60_000, numPartitions=8)
-    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) % 9999 AS n")
-    partners = spark.range(0, 60_000, 2).select(F.col("id").alias("key"), F.hash("id").cast("bigint").alias("n"))
-    warehouse.create_view("children", rows)
-    warehouse.create_view("parents", partners)
+@pytest.fixture
+def skewed(spark):
+    """Rows of which a third have the key 0 and a sixth none, and partners for the odd keys."""
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 != 1 THEN id END AS key"
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(key, "xxhash64(id) % 9999 AS n")
+    partners = spark.range(1, 60_000, 2).select(F.col("id").alias("key"), F.hash("id").cast("bigint").alias("n"))
+    return rows, partners
+
+
+@pytest.mark.parametrize("operation", ["matching", "total"])
+def test_adaptive_execution_can_split_a_key_with_a_third_of_the_rows(spark, skewed, executed_plan, operation):
+    rows, partners = skewed
     with settings(spark, AS_IF_HUGE):
         joined = {
-            "as_of": join_as_of(rows, partners.withColumnRenamed("n", "since"), ["key"], "n", "since"),
-            "delete_insert": DeleteInsert(["key"]).apply(rows, partners),
             "matching": matching(rows, partners, ["key"]).groupBy("key", "n").count(),
-            "relationships": Relationships("children", "key", "parents", "key").failures(warehouse),
             "total": with_total(rows, "n", "total", ["key"]),
         }[operation]
         assert "skew=true" in executed_plan(joined)
+
+
+@pytest.mark.parametrize("operation", ["as_of", "delete_insert", "relationships"])
+def test_no_task_gets_a_hot_key_even_without_broadcasts_and_adaptive_execution(spark, warehouse, skewed, operation):
+    rows, partners = (warehouse.create_view(name, own) for name, own in zip(("children", "parents"), skewed))
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.adaptive.enabled": "false"}):
+        joined = {
+            "as_of": lambda: join_as_of(rows, partners.withColumnRenamed("n", "since"), ["key"], "n", "since"),
+            "delete_insert": lambda: DeleteInsert(["key"], None, partners, spread_by=["n"]).apply(rows, rows.limit(0)),
+            "relationships": lambda: Relationships("children", "key", "parents", "key").failures(warehouse),
+        }[operation]()
+        per_task = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect())
+    assert per_task.total() >= 40_000 and max(per_task.values()) < 0.04 * per_task.total()
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plans of all that is written or collected."""
+    plans, kind = [], type(spark.range(0))
+    write, collect = kind.write.fget, kind.collect
+
+    def noting(action):
+        def act(rows):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows)
+
+        return act
+
+    monkeypatch.setattr(kind, "write", property(noting(write)))
+    monkeypatch.setattr(kind, "collect", noting(collect))
+    return plans
+
+
+def test_the_weekly_build_scans_each_large_table_at_most_twice_for_a_purpose(inputs, warehouse, written_plans):
+    def scans_of(table):
+        return sum(len(re.findall(rf"FileScan .*/{table}\b", plan)) for plan in written_plans)
+
+    build(warehouse, all_models(inputs.name_rules(), inputs.problem_rules(), Calendar(RUN_DATE)), sources={RAW: inputs.raw()})
+    assert (scans_of(RAW), scans_of(FACT)) == (2, 1)
+    written_plans.clear()
+    run_checks(warehouse, STAR_CHECKS)
+    assert scans_of(FACT) == 2
+
+
+def test_amendments_all_over_a_clustered_table_shuffle_no_stored_row(spark, inputs, table, written_plans):
+    def rows(step, turn):
+        return spark.range(0, 1000, step).selectExpr("xxhash64(id) AS key", "id div 10 AS day", f"{turn} AS turn")
+
+    strategy = KeepLatest(["key"], ["turn"])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_incremental(table, rows(1, turn=1), strategy, cluster_by=["day"])
+    batch = rows(20, turn=2).union(rows(7, turn=0))
+    write_incremental(table, batch, strategy, cluster_by=["day"])
+    above_the_stored_rows, found, _ = written_plans[-1].partition("/subject/")
+    assert found and "Exchange" not in above_the_stored_rows
+    assert bag(table.read()) == bag(strategy.apply(rows(1, turn=1), batch))
