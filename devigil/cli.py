@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
-from typing import get_type_hints
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
@@ -20,20 +20,22 @@ from devigil.models.categories import ProblemRules
 from devigil.models.default_rules import default_name_rules, default_problem_rules
 from devigil.models.dimensions import Calendar
 from devigil.models.names import NameRules
+from devigil.models.staging import stage_from_documents
 from devigil.operators.incremental import replace_days
 from devigil.operators.snapshots import Snapshot
 from devigil.plans.build import Model, build
-from devigil.plans.extract import MONITORED, backfill, extract_weeks, land_searches
+from devigil.plans.extract import MONITORED, backfill, extract_weeks, land_searches, last_full_week
 from devigil.plans.load import RAW, load_code_list, load_deliveries, next_load_time, rejected_files, waiting_in
+from devigil.plans.project import Project
+from devigil.plans.repair import repair_fact
 from devigil.plans.star import STAR_CHECKS, all_models
-from devigil.plans.weekly import run_week
+from devigil.plans.weekly import run_from_source, run_week
 from devigil.quality.checks import has_errors, run_checks
 from devigil.quality.freshness import freshness, with_staleness
 from devigil.session import build_session
 from devigil.sources.code_lists import infer_columns, read_csv_files
-from devigil.sources.folders import follow_folder
 from devigil.storage.warehouse import Warehouse
-from devigil.streaming.landing import stream_to_fact
+from devigil.streaming.landing import FILES_PER_BATCH, follow_landing
 
 # A command that tests something returns its findings, each with a `status`.
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -61,10 +63,19 @@ def _weekly_run(spark: SparkSession, options: Namespace) -> DataFrame:
     return run.check_results
 
 
+def _scheduled_run(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Extract the week that ended before the run date, load it, bring all models up to date and test them."""
+    warehouse, source = Warehouse(spark, options.warehouse), spark.read.parquet(options.source)
+    models, products = _models(spark, options), dict(options.products)
+    run = run_from_source(warehouse, source, options.landing, models, options.run_date, products)
+    _show(rejected_files(warehouse, run.loaded_at))
+    return run.check_results
+
+
 def _extract(spark: SparkSession, options: Namespace) -> None:
-    """Land one JSON file per monitored product and week."""
-    source = spark.read.parquet(options.source)
-    _show(extract_weeks(source, options.landing, options.start, options.end, dict(options.products)))
+    """Land one JSON file per monitored product and week, by default of the week that ended before the run date."""
+    source, week = spark.read.parquet(options.source), last_full_week(options.run_date)
+    _show(extract_weeks(source, options.landing, options.start or week, options.end or week, dict(options.products)))
 
 
 def _land_searches(spark: SparkSession, options: Namespace) -> None:
@@ -93,6 +104,24 @@ def _build(spark: SparkSession, options: Namespace) -> None:
     build(Warehouse(spark, options.warehouse), _models(spark, options), options.select, options.full_refresh)
 
 
+def _project(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Build the SQL models of a project folder, and run its tests."""
+    sources = {name: spark.read.parquet(path) for name, path in options.sources}
+    project = Project.read(options.project, dict(options.set))
+    return project.run(Warehouse(spark, options.warehouse), sources, options.select, options.full_refresh)
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Take withdrawn reports out of the fact, and fall back to the versions that remain."""
+    repair_fact(Warehouse(spark, options.warehouse), _name_rules(spark, options), Calendar(options.run_date))
+
+
+def _restage(spark: SparkSession, options: Namespace) -> None:
+    """Store a table of fields that were not declared at load time, from the documents in the raw table."""
+    warehouse = Warehouse(spark, options.warehouse)
+    warehouse.store(options.table, stage_from_documents(warehouse.read(RAW), dict(options.texts), dict(options.lists)))
+
+
 def _test(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run the declared tests on the stored star."""
     checks = [replace(check, store_failures="table" if options.store_failures else None) for check in STAR_CHECKS]
@@ -128,9 +157,9 @@ def _reprocess(spark: SparkSession, options: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
-    """Follow the landing folder and upsert each new file into the fact."""
-    deliveries, warehouse = follow_folder(spark, options.landing, "*.json"), Warehouse(spark, options.warehouse)
-    stream_to_fact(deliveries, warehouse, _name_rules(spark, options), interval=options.interval).awaitTermination()
+    """Follow the landing folder and upsert each new or changed file into the fact."""
+    warehouse, names = Warehouse(spark, options.warehouse), _name_rules(spark, options)
+    follow_landing(options.landing, warehouse, names, None, options.interval, options.files_per_batch).awaitTermination()
 
 
 def _preview(spark: SparkSession, options: Namespace) -> None:
@@ -141,7 +170,8 @@ def _preview(spark: SparkSession, options: Namespace) -> None:
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     query = pkgutil.resolve_name(f"devigil.queries.{options.name}")
-    readers = {name: getattr(kind, "fromisoformat", kind) for name, kind in get_type_hints(query).items()}
+    kinds = {name: (*get_args(hint), hint)[0] for name, hint in get_type_hints(query).items()}
+    readers = {name: getattr(kind, "fromisoformat", kind) for name, kind in kinds.items()}
     rows = query(spark, options.source, **{name: readers.get(name, str)(text) for name, text in options.set})
     if options.output:
         rows.write.parquet(options.output)
@@ -186,6 +216,11 @@ _OPTIONS = {
     "problem-rules": {"help": "Parquet table of category rules; default: the built-in ones"},
     "products": {"nargs": "+", "type": _pair, "default": MONITORED, "metavar": "CODE=FOLDER"},
     "models": {"nargs": "+", "type": Path, "default": (), "metavar": "NAME.sql", "help": "further SQL models"},
+    "project": {"required": True, "type": Path, "help": "folder of SQL models and their project.toml"},
+    "sources": {"nargs": "+", "type": _pair, "default": (), "metavar": "NAME=PATH", "help": "outside Parquet tables"},
+    "texts": {"nargs": "+", "type": _pair, "default": (), "metavar": "COLUMN=PATH", "help": "strings, by dotted path"},
+    "lists": {"nargs": "+", "type": _pair, "default": (), "metavar": "COLUMN=PATH", "help": "arrays, by dotted path"},
+    "files-per-batch": {"type": int, "default": FILES_PER_BATCH},
     "select": {"nargs": "+", "default": (), "help": "models, such as dim_* or fct_adverse_events+"},
     "full-refresh": {"action": "store_true", "help": "rebuild incremental models from all rows"},
     "store-failures": {"action": "store_true", "help": "keep each test's failures as a table"},
@@ -200,24 +235,28 @@ _OPTIONS = {
     "days-per-commit": {"type": int, "help": "default: all days at once"},
     "interval": {"help": "such as '5 minutes'; default: stop when no file is left"},
     "name": {"required": True, "help": "module and function, such as dashboard.overview_kpis"},
-    "set": {"nargs": "+", "type": _pair, "default": (), "metavar": "NAME=VALUE", "help": "the query's arguments"},
+    "set": {"nargs": "+", "type": _pair, "default": (), "metavar": "NAME=VALUE", "help": "arguments or variables"},
     "output": {"help": "new folder for the result as Parquet; default: show it"},
 }
 
-# Each command with the options that it takes.
+# Each command with the options that it takes. A question mark makes a required one optional.
 _COMMANDS: dict[Command, str] = {
     _weekly_run: "warehouse landing run-date name-rules problem-rules models",
-    _extract: "source landing start end products",
+    _scheduled_run: "warehouse source landing run-date products name-rules problem-rules models",
+    _extract: "source landing start? end? run-date products",
     _land_searches: "source landing products",
     _load: "warehouse landing",
     _backfill: "warehouse source start end products",
     _build: "warehouse select full-refresh run-date name-rules problem-rules models",
+    _project: "warehouse project sources set select full-refresh",
+    _repair: "warehouse run-date name-rules",
+    _restage: "warehouse table texts lists",
     _test: "warehouse store-failures",
     _freshness: "warehouse warn-days error-days",
     _load_code_list: "warehouse table source types",
     _snapshot: "warehouse table source time-column key updated-at check hard-deletes",
     _reprocess: "warehouse table source time-column start end days-per-commit",
-    _stream: "warehouse landing interval name-rules",
+    _stream: "warehouse landing interval files-per-batch name-rules",
     _preview: "warehouse table",
     _query: "name source set output",
 }
@@ -231,5 +270,6 @@ def _parser() -> ArgumentParser:
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for option in names.split():
-            subparser.add_argument(f"--{option}", **_OPTIONS[option])
+            flag, optional = option.rstrip("?"), {"required": False} if option.endswith("?") else {}
+            subparser.add_argument(f"--{flag}", **_OPTIONS[flag] | optional)
     return parser

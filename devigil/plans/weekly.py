@@ -9,9 +9,11 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 
 from devigil.plans.build import Model, build
-from devigil.plans.load import load_deliveries, next_load_time, not_yet_loaded
+from devigil.plans.extract import MONITORED, Products, extract_weeks, last_full_week
+from devigil.plans.load import load_deliveries, next_load_time, not_yet_loaded, waiting_in
 from devigil.plans.star import STAR_CHECKS
 from devigil.quality.checks import Check, run_checks
+from devigil.storage.files import FileStore
 from devigil.storage.warehouse import Warehouse
 
 
@@ -30,15 +32,33 @@ def run_week(
     run_date: date,
     checks: Sequence[Check] = STAR_CHECKS,
 ) -> WeeklyRun:
-    """Load new deliveries, build the models and run the checks.
+    """Load new deliveries, build the models and run the checks, of which each failure is logged.
 
     With `all_models`, the build renews the dimensions, merges the new loads into the fact and renews the marts.
 
     After a stop, run it again. Each step commits at once and finds its work in the stored tables: the load
     skips the deliveries in its log, and the merge resumes at the fact's high-water mark. A report that a file
-    withdraws leaves the raw table, but stays in the fact until the next full refresh.
+    withdraws leaves the raw table, but stays in the fact until `repair_fact` or a full refresh.
     """
     loaded_at = next_load_time(warehouse, datetime.combine(run_date, time()))
     load_deliveries(warehouse, not_yet_loaded(warehouse, deliveries), loaded_at)
     build(warehouse, models)
     return WeeklyRun(loaded_at, run_checks(warehouse, checks))
+
+
+def run_from_source(
+    warehouse: Warehouse,
+    source: DataFrame,
+    landing_folder: str,
+    models: Sequence[Model],
+    run_date: date,
+    products: Products = MONITORED,
+) -> WeeklyRun:
+    """Land the last week that ended before the run date, and then do all of `run_week` for the landing folder.
+
+    Run again, it replaces the week's files and their raw rows, so nothing is doubled.
+    """
+    week = last_full_week(run_date)
+    FileStore(warehouse.spark, landing_folder).make_folder(landing_folder)
+    extract_weeks(source, landing_folder, week, week, products)
+    return run_week(warehouse, waiting_in(warehouse, landing_folder), models, run_date)

@@ -1,4 +1,7 @@
-"""The figures behind each page of the surveillance dashboard."""
+"""The figures behind each page of the surveillance dashboard.
+
+Where a query takes `device_class` and `generic_name`, these are the dashboard's filters, and None leaves one unset.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +9,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from devigil.analytics import dashboard, problem_charts
+from devigil.analytics import dashboard, filtered_charts, problem_charts
 from devigil.models.dimensions import Calendar, devices_in
 from devigil.models.staging import current_events
 from devigil.plans.build import build
 from devigil.plans.load import RAW
-from devigil.plans.star import star_models, stored_events
+from devigil.plans.star import star_models, stored_event_counts
 from devigil.queries.inputs import MONITORED_SINCE, RUN_DATE, Inputs
 
 
@@ -20,9 +23,15 @@ def overview_kpis(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -
     return dashboard.overview(Inputs(spark, folder).named_events(), Calendar(run_date))
 
 
-def monthly_event_trend(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+def monthly_event_trend(
+    spark: SparkSession,
+    folder: str,
+    run_date: date = RUN_DATE,
+    device_class: str | None = None,
+    generic_name: str | None = None,
+) -> DataFrame:
     """Events per month and type, beside the month before."""
-    return dashboard.monthly_trend(Inputs(spark, folder).events(), Calendar(run_date))
+    return dashboard.monthly_trend(_events(Inputs(spark, folder), device_class, generic_name), Calendar(run_date))
 
 
 def daily_counts_on_spine(
@@ -32,9 +41,11 @@ def daily_counts_on_spine(
     return dashboard.daily_counts(Inputs(spark, folder).events(), start, end)
 
 
-def severity_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def severity_breakdown(
+    spark: SparkSession, folder: str, device_class: str | None = None, generic_name: str | None = None
+) -> DataFrame:
     """Events and their share per event type."""
-    return dashboard.severity_breakdown(Inputs(spark, folder).events())
+    return dashboard.severity_breakdown(_events(Inputs(spark, folder), device_class, generic_name))
 
 
 def brand_severity_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,12 +58,15 @@ def quarterly_severity_by_class(spark: SparkSession, folder: str, run_date: date
     inputs = Inputs(spark, folder)
     warehouse = inputs.warehouse(RAW)
     build(warehouse, star_models(inputs.name_rules(), Calendar(run_date)))
-    return dashboard.severity_profile(stored_events(warehouse), "device_class", "year", "quarter_name")
+    counts = stored_event_counts(warehouse)
+    return dashboard.severity_profile(counts, "device_class", "year", "quarter_name", weight=counts["count"])
 
 
-def top_brands_by_track(spark: SparkSession, folder: str) -> DataFrame:
+def top_brands_by_track(
+    spark: SparkSession, folder: str, device_class: str | None = None, generic_name: str | None = None
+) -> DataFrame:
     """The ten brands with most deaths, and the ten with most injuries."""
-    return dashboard.top_brands(Inputs(spark, folder).named_events())
+    return dashboard.top_brands(_events(Inputs(spark, folder), device_class, generic_name, named=True))
 
 
 def manufacturer_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,15 +84,19 @@ def class_drilldown_problems(spark: SparkSession, folder: str, device_class: str
     return problem_charts.top_problems_of_class(*_events_and_devices(Inputs(spark, folder)), device_class)
 
 
-def problem_frequency(spark: SparkSession, folder: str) -> DataFrame:
+def problem_frequency(
+    spark: SparkSession, folder: str, device_class: str | None = None, generic_name: str | None = None
+) -> DataFrame:
     """How often each patient and product problem is reported in deaths and injuries."""
-    return problem_charts.problem_frequency(Inputs(spark, folder).events())
+    return problem_charts.problem_frequency(_events(Inputs(spark, folder), device_class, generic_name))
 
 
-def root_cause_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def root_cause_distribution(
+    spark: SparkSession, folder: str, device_class: str | None = None, generic_name: str | None = None
+) -> DataFrame:
     """Events per root cause in each track."""
     inputs = Inputs(spark, folder)
-    return problem_charts.root_cause_distribution(inputs.events(), inputs.problem_rules())
+    return problem_charts.root_cause_distribution(_events(inputs, device_class, generic_name), inputs.problem_rules())
 
 
 def root_cause_examples(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,6 +111,18 @@ def failure_mode_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
     return problem_charts.failure_modes_by_outcome(inputs.events(), inputs.problem_rules())
 
 
+def dashboard_charts_by_filter(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The severity, trend, brand, problem and root cause charts under every setting of the two filters."""
+    inputs = Inputs(spark, folder)
+    return filtered_charts.charts_by_filter(*_events_and_devices(inputs), inputs.problem_rules(), Calendar(run_date))
+
+
+def _events(inputs: Inputs, device_class: str | None, generic_name: str | None, named: bool = False) -> DataFrame:
+    if device_class is None and generic_name is None:
+        return inputs.named_events() if named else inputs.events()
+    return filtered_charts.in_slice(*_events_and_devices(inputs), device_class, generic_name)
+
+
 def _events_and_devices(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     raw, names = inputs.raw(), inputs.name_rules()
     return current_events(raw, names), devices_in(raw, names)

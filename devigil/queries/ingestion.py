@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +13,13 @@ from devigil.models.dimensions import Calendar
 from devigil.models.fact import FACT
 from devigil.models.reports import REPORT_KEY, device_count
 from devigil.models.search import paged, search
-from devigil.models.staging import flatten
+from devigil.models.staging import flatten, stage_from_documents
 from devigil.plans.build import build
-from devigil.plans.extract import backfill, extract_weeks, land_searches
-from devigil.plans.load import LOAD_LOG, RAW, load_code_list, load_deliveries, load_effects
+from devigil.plans.extract import backfill, extract_weeks, land_searches, last_full_week
+from devigil.plans.load import LOAD_LOG, RAW, load_code_list, load_deliveries, load_effects, next_load_time, waiting_in
+from devigil.plans.repair import repair_fact
 from devigil.plans.star import all_models, fact_model, staging_model
-from devigil.plans.weekly import run_week
+from devigil.plans.weekly import run_from_source, run_week
 from devigil.queries.inputs import MONITORED_SINCE, RUN_DATE, RUN_TIME, Inputs
 from devigil.sources.code_lists import PRODUCT_CODES
 from devigil.sources.deliveries import distinct_deliveries, rejections_in, reports_in, unpack
@@ -41,6 +42,53 @@ def weekly_run(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> D
     )
 
 
+def scheduled_run_from_source(spark: SparkSession, folder: str, run_date: date = date(2025, 10, 22)) -> DataFrame:
+    """Start a warehouse from all earlier weeks, run the week that has just ended from the source, and return the fact."""
+    inputs, warehouse, landing = Inputs(spark, folder), Warehouse.scratch(spark), scratch_folder(spark).path
+    names, calendar, week = inputs.name_rules(), Calendar(run_date), last_full_week(run_date)
+    extract_weeks(inputs.raw(), landing, MONITORED_SINCE, week - timedelta(weeks=1))
+    load_deliveries(warehouse, waiting_in(warehouse, landing), datetime.combine(week, time()))
+    build(warehouse, [staging_model(names), fact_model(calendar, refers_to=())])
+
+    models = all_models(names, inputs.problem_rules(), calendar)
+    run = run_from_source(warehouse, inputs.raw(), landing, models, run_date)
+    listed = F.array_join(F.sort_array(F.collect_set("source_file")), ",").alias("source_files")
+    files = warehouse.read(RAW).groupBy(F.col(REPORT_KEY).alias("event_key")).agg(listed)
+    from_this_run = (F.col("loaded_at") >= literal(run.loaded_at)).alias("from_this_run")
+    facts = warehouse.read(FACT).join(files, "event_key")
+    return facts.select("event_key", "date_key", "event_type_key", "source_files", from_this_run)
+
+
+def repair_fact_after_reload(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Build the fact, load the landed files, repair the fact, and tell what became of each report."""
+    inputs = Inputs(spark, folder)
+    warehouse, names, calendar = inputs.warehouse(RAW), inputs.name_rules(), Calendar(run_date)
+    build(warehouse, [staging_model(names), fact_model(calendar, refers_to=())])
+    origin = F.struct("loaded_at", "source_file")
+    before = warehouse.read(FACT).select("event_key", origin.alias("before"))
+    loaded_at = next_load_time(warehouse, datetime.combine(run_date, time()))
+    load_deliveries(warehouse, inputs.read("landed_files"), loaded_at)
+    repair_fact(warehouse, names, calendar)
+
+    action = (
+        F.when(F.isnull("after"), "deleted")
+        .when(F.isnull("before"), "inserted")
+        .when(F.col("loaded_at") == literal(loaded_at), "updated")
+        .when(F.col("after") != F.col("before"), "reverted")
+        .otherwise("kept")
+    )
+    compared = warehouse.read(FACT).withColumn("after", origin).join(before, "event_key", "full")
+    return compared.select("event_key", action.alias("action"), "source_file", "event_type_key", "manufacturer_key")
+
+
+def restage_new_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landed files, and then stage the undeclared field `intake` from the stored rows alone."""
+    warehouse = Warehouse.scratch(spark)
+    load_deliveries(warehouse, Inputs(spark, folder).read("landed_files"), RUN_TIME)
+    texts, lists = {"intake_channel": "intake.channel"}, {"intake_flags": "intake.flags"}
+    return stage_from_documents(warehouse.read(RAW), texts, lists)
+
+
 def search_reports_paged(
     spark: SparkSession, folder: str, code: str = "DYE", first_day: date = MONITORED_SINCE, last_day: date = RUN_DATE
 ) -> DataFrame:

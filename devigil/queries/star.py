@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,14 @@ from devigil.models.staging import STAGED_FIELDS, current_events, stage
 from devigil.operators.incremental import KeepLatest, since_high_water_mark
 from devigil.plans.build import Context, Model, build, row_counts
 from devigil.plans.load import RAW
+from devigil.plans.project import Project
 from devigil.plans.star import STAGING, all_models, fact_model, staging_model, star_models
+from devigil.quality.checks import with_failed_checks
 from devigil.queries.inputs import CUTOFF, RUN_DATE, Inputs
 from devigil.storage.warehouse import Warehouse
 
 CALENDAR_DAYS = 2_500
+EXAMPLE_PROJECT = Path(__file__).with_name("report_watch")
 
 REPORT_SUMMARY_CONTRACT = {
     "event_key": "string",
@@ -157,6 +161,15 @@ def user_code_model(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF)
     return warehouse.read(deadlines.name)
 
 
+def run_user_project(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Run the example project as of `cutoff` and again on all loads; return its table with the tests each row fails."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    for run, raw in enumerate([inputs.raw(before=cutoff), inputs.raw()], start=1):
+        project = Project.read(EXAMPLE_PROJECT, {"run": run})
+        project.run(warehouse, {RAW: raw, "device_listings": inputs.read("device_listings")})
+    return with_failed_checks(warehouse, "report_watch", "event_key", project.checks)
+
+
 def assessment_deadlines(context: Context) -> DataFrame:
     """The day by which each event must be assessed: the graver it is, the sooner after its receipt."""
     raw = context.read(RAW)

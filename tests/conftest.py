@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.log.level": "ERROR",
+        "spark.driver.memory": "6g",
+        # Thousands of short jobs finish sooner without the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     return build_session("local[4]", settings)
 

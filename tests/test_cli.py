@@ -42,6 +42,33 @@ def test_from_extract_to_a_tested_star(spark, warehouse, tmp_path, run, saved, c
     assert "Acme Valve" in capsys.readouterr().out
 
 
+def test_a_scheduled_run_needs_only_its_date_and_can_be_repaired_and_restaged(spark, warehouse, tmp_path, run, saved):
+    source = saved(raw_table(spark, *[report(day, received=f"202501{day}") for day in ("04", "05", "11", "12")]))
+    root, landing = warehouse.root, tmp_path / "landing"
+    assert run("scheduled-run", warehouse=root, source=source, landing=landing, run_date="2025-01-18") == 0
+    assert bag(warehouse.read(FACT).select("event_key")) == bag([("05",), ("11",)])
+    (landing / "heart-valves/DYE_20250105_20250111.json").write_text('[{"mdr_report_key": "05", "via": {"desk": "x"}}]')
+    run("load", warehouse=root, landing=landing)
+    run("repair", warehouse=root)
+    run("restage", warehouse=root, table="desks", texts="desk=via.desk")
+    assert bag(warehouse.read(FACT).select("event_key")) == bag([("05",)])
+    assert bag(warehouse.read("desks").select("desk", "field_names")) == bag([("x", "mdr_report_key,via")])
+
+
+def test_a_project_merges_its_incremental_model_and_reports_its_own_tests(spark, warehouse, tmp_path, run, saved):
+    (tmp_path / "own").mkdir()
+    (tmp_path / "own" / "scores.sql").write_text("SELECT id, :mark AS mark FROM {numbers} WHERE id >= int(:mark)")
+    (tmp_path / "own" / "project.toml").write_text(
+        'models.scores = {materialized = "incremental", unique_key = "id"}\n'
+        'tests.first_mark = {kind = "accepted_values", model = "scores", column = "mark", values = ["0"]}'
+    )
+    options = {"warehouse": warehouse.root, "project": tmp_path / "own", "sources": f"numbers={saved(spark.range(2))}"}
+    assert [run("project", set=f"mark={mark}", **options) for mark in (0, 1)] == [0, 1]
+    assert bag(warehouse.read("scores")) == bag([(0, "0"), (1, "1")])
+    run("project", "--full-refresh", set="mark=1", **options)
+    assert bag(warehouse.read("scores")) == bag([(1, "1")])
+
+
 def test_logged_searches_can_be_loaded_or_streamed(warehouse, tmp_path, run, sample_tables):
     landing = tmp_path / "landing"
     assert run("land-searches", source=f"{sample_tables}/api_pages.parquet", landing=landing) == 0

@@ -3,14 +3,17 @@ import os
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from devigil.models.default_rules import default_name_rules, default_problem_rules
 from devigil.models.dimensions import Calendar
 from devigil.models.fact import FACT
 from devigil.models.search import page, search
+from devigil.plans.build import build
 from devigil.plans.extract import backfill, extract_weeks, land_searches
 from devigil.plans.load import LOAD_LOG, RAW, load_deliveries, rejected_files, waiting_in
-from devigil.plans.star import all_models
+from devigil.plans.repair import repair_fact
+from devigil.plans.star import all_models, fact_model, staging_model
 from devigil.plans.weekly import run_week
 from devigil.quality.checks import has_errors
 from devigil.quality.freshness import freshness
@@ -19,7 +22,7 @@ from devigil.sources.folders import read_folder
 from devigil.sources.schemas import TABLES
 from devigil.storage.files import FileStore
 from devigil.storage.warehouse import Warehouse
-from tests.support import at, bag, deliveries, device, frame, raw_table, report
+from tests.support import at, bag, deliveries, device, frame, raw_table, report, settings
 
 WEEK_FILE = "heart-valves/DYE_20250105_20250111.json"
 
@@ -54,16 +57,24 @@ def test_each_product_and_week_lands_as_one_array_and_a_rerun_replaces_it(spark,
     assert landed_keys(landing)[WEEK_FILE] == ["4"]
 
 
-def test_a_large_week_continues_in_further_files_which_a_smaller_rerun_empties(spark, warehouse, landing):
-    reports = [report(str(key)) for key in range(40)]
-    extract_weeks(raw_table(spark, *reports), str(landing), records_per_file=10)
-    parts = landed_keys(landing)
-    assert len(parts) == 4 and sorted(int(key) for keys in parts.values() for key in keys) == list(range(40))
-    load_deliveries(warehouse, waiting_in(warehouse, str(landing)), at(20))
+def test_a_week_or_search_of_any_size_lands_as_one_array(spark, landing):
+    keys = sorted(map(str, range(60_000)))
+    week = raw_table(spark, report("0")).withColumn("mdr_report_key", F.expr("explode(sequence(0, 59999))"))
+    results = [[{"mdr_report_key": key} for key in keys[skip : skip + 1_000]] for skip in range(0, 60_000, 1_000)]
+    bodies = [json.dumps({"meta": {"results": {"total": 60_000}}, "results": own}) for own in results]
+    pages = [(7, 1, 1_000 * number, "DYE", "1", "2", 200, body) for number, body in enumerate(bodies)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        files = extract_weeks(week.to(TABLES[RAW]), str(landing))
+        searches = land_searches(frame(spark, TABLES["api_pages"].toDDL(), *pages), str(landing))
+    assert landed_keys(landing) == {WEEK_FILE: keys, "heart-valves/DYE_1_2_7.json": keys}
+    assert files.first().n_reports == searches.first().n_records == 60_000
+
 
-    extract_weeks(raw_table(spark, reports[7]), str(landing), records_per_file=10)
-    load_deliveries(warehouse, waiting_in(warehouse, str(landing)), at(21))
-    assert raw_keys(warehouse) == bag([(WEEK_FILE, "7")])
+def test_a_week_that_an_amendment_empties_keeps_no_stale_report(spark, landing):
+    later, outside = "heart-valves/DYE_20250112_20250118.json", "heart-valves/DYE_20250202_20250208.json"
+    extract_weeks(raw_table(spark, report("1"), report("2", received="20250203")), str(landing))
+    extract_weeks(raw_table(spark, report("1", received="20250113")), str(landing), date(2025, 1, 1), date(2025, 1, 31))
+    assert landed_keys(landing) == {WEEK_FILE: [], later: ["1"], outside: ["2"]}
 
 
 def test_a_backfill_stores_what_landing_and_loading_do(spark, warehouse, landing, awkward_tables):
@@ -77,8 +88,8 @@ def test_a_backfill_stores_what_landing_and_loading_do(spark, warehouse, landing
 
 def test_backfilling_week_by_week_in_any_order_equals_one_pass(spark, warehouse):
     source = raw_table(spark, report("1"), report("2", received="20250125"), report("3", received="20250126"))
-    stale_part, quiet_week = WEEK_FILE.replace(".json", ".part2.json"), "heart-valves/DYE_20250112_20250118.json"
-    warehouse.store(RAW, raw_table(spark, report("8", source_file=stale_part), report("9", source_file=quiet_week)))
+    quiet_week = "heart-valves/DYE_20250112_20250118.json"
+    warehouse.store(RAW, raw_table(spark, report("8", source_file=WEEK_FILE), report("9", source_file=quiet_week)))
     expected = bag([(WEEK_FILE, "1"), (quiet_week, "9"), ("heart-valves/DYE_20250119_20250125.json", "2")])
     for day in (19, 5, 12, 19):
         backfill(warehouse, source, date(2025, 1, day), date(2025, 1, day), at(30))
@@ -114,6 +125,26 @@ def test_reloading_replaces_empties_or_spares_a_files_rows(spark, warehouse):
     assert {("a", 2), ("b", 0)} < set(bag(warehouse.read(LOAD_LOG).select("source_file", "n_reports")))
 
 
+def test_text_after_an_array_rejects_the_file_and_spares_its_rows(spark, warehouse):
+    # The broken bodies are made up for the test.
+    bodies = ['[{"mdr_report_key": "2"}],"meta":{}', '[],"ended":true} junk', '[],"x":1', "[],[]", "[]] junk"]
+    load_deliveries(warehouse, deliveries(spark, *[(body, at(1), [report("1")]) for body in bodies]), at(2))
+    load_deliveries(warehouse, deliveries(spark, *[(body, at(3), body) for body in bodies]), at(4))
+    assert raw_keys(warehouse) == bag([(body, "1") for body in bodies])
+    assert rejected_files(warehouse, at(4)).count() == len(bodies)
+
+
+def test_no_element_depends_on_its_neighbors_or_on_the_size_of_its_file(spark, warehouse, landing):
+    digits = "1234567890" * 4
+    odd = ['{"mdr_report_key": "1", "device": "n/a"}', '{"mdr_report_key": "2", "x": 1, "x": 2}', f'{{"mdr_report_key": {digits}}}']
+    long_ones = [json.dumps(report("3", event_text="x" * length)) for length in [21_000_000] + [30_000] * 4_300]
+    landing.mkdir()
+    (landing / "large.json").write_text(f"[{','.join(odd + long_ones)}]")
+    load_deliveries(warehouse, waiting_in(warehouse, str(landing)), at(1))
+    loaded = warehouse.read(RAW).groupBy("mdr_report_key").agg(F.count("*"), F.sum(F.length("event_text")))
+    assert bag(loaded) == bag([("1", 1, None), ("2", 1, None), (digits, 1, None), ("3", 4_301, 150_000_000)])
+
+
 def test_only_new_and_changed_files_are_waiting(spark, warehouse, landing):
     def land(name, second):
         (landing / name).write_text("[]")
@@ -161,10 +192,27 @@ def test_a_weekly_run_that_is_stopped_at_any_commit_can_be_started_again(spark,
     assert bag(warehouse.read("death_product_problems_root_cause")) == bag([("2", "Critical Structural Failure")])
 
 
-def test_a_weekly_run_reports_failed_checks_and_changes_nothing_when_repeated(spark, warehouse):
+def test_a_repair_makes_the_fact_equal_a_full_refresh_and_can_be_repeated(spark, warehouse):
+    names, calendar = default_name_rules(), Calendar(date(2025, 2, 1))
+    models = [staging_model(names), fact_model(calendar, refers_to=())]
+    amended = {"source_file": "b", "loaded_at": at(19)}
+    warehouse.store(RAW, raw_table(spark, report("1"), report("2"), report("2", "Death", **amended), report("3", **amended)))
+    build(warehouse, models)
+    load_deliveries(warehouse, deliveries(spark, ("b", at(20), [report("4")])), at(21))
+    repair_fact(warehouse, names, calendar)
+    repaired, version = warehouse.read(FACT), warehouse.table(FACT).version()
+    assert bag(repaired.select("event_key", "loaded_at")) == bag([("1", at(12)), ("2", at(12)), ("4", at(21))])
+    repair_fact(warehouse, names, calendar)
+    assert warehouse.table(FACT).version() == version
+    build(warehouse, models, full_refresh=True)
+    assert bag(warehouse.read(FACT)) == bag(repaired)
+
+
+def test_a_weekly_run_reports_failed_checks_and_changes_nothing_when_repeated(spark, warehouse, caplog):
     landed = deliveries(spark, ("undated.json", at(11), [report("1", received="soon")]))
     failed = weekly(warehouse, landed, 12).check_results.where("status = 'error'")
     assert bag(failed.select("model", "column_name", "failures")) == bag([(FACT, "date_key", 1)])
+    assert f"not_null_{FACT}_date_key found 1 failures" in caplog.text
     once = warehouse.read(FACT)
     weekly(warehouse, landed, 12)
     assert bag(warehouse.read(FACT)) == bag(once)
