@@ -83,7 +83,8 @@ def _tiles(distinct: DataFrame, threshold: float, block_size: int) -> DataFrame:
     points = distinct.select("node", "copies", "embedding", F.size("embedding").alias("width"))
     fields = points.schema.toDDL()
     located = materialize(points.mapInArrow(partial(_with_cells, pivots), f"{fields}, cell long"))
-    cells = stored_lookup(located.groupBy("width", "cell").agg(F.ceil(F.count("*") / block_size).alias("n_blocks")))
+    n_blocks = F.ceil(F.count("*") / block_size).alias("n_blocks")
+    cells = stored_lookup(located.groupBy("width", "cell").agg(n_blocks).coalesce(1))
     dealt = located.join(cells, ["width", "cell"]).withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
     arranged = materialize(
         dealt.select(*located.columns, "block")

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from devigil.llm.expressions import let, running
+from devigil.functions.lambdas import let
 from devigil.llm.frames import texts_of
 from devigil.llm.randomness import randomness
 from devigil.storage.scratch import materialize
@@ -75,7 +75,7 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
 
     def locate(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
-        ends = running(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
+        ends = _running(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
 
         def describe(values: Column) -> Column:
             return F.transform(
@@ -91,6 +91,20 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running totals of an array under an associative operation, in log n steps that double the reach."""
+
+    def widen(totals: Column, step: Column) -> Column:
+        reach = F.pow(2, step).cast("int")
+        return F.transform(totals, lambda own, at: F.when(at < reach, own).otherwise(combine(totals[at - reach], own)))
+
+    def scan(items: Column) -> Column:
+        last_step = F.floor(F.log2(F.greatest(F.size(items), F.lit(1))))
+        return F.aggregate(F.sequence(F.lit(0), last_step), items, widen)
+
+    return let(values, scan)
+
+
 def _span(match: Column, rank: int) -> Column:
     return F.struct(match["start"].alias("start"), F.lit(rank).alias("rank"), match["end"].alias("end"))
 
@@ -139,4 +153,4 @@ def _without_covered(spans: Column, rank: int) -> Column:
 
     keyed = F.transform(spans, lambda span: F.struct(span["start"], -span["end"], span.alias("span")))
     widest_first = F.sort_array(keyed)["span"]
-    return let(widest_first, lambda all: let(running(all["end"], F.greatest), lambda reach: uncovered(all, reach)))
+    return let(widest_first, lambda all: let(_running(all["end"], F.greatest), lambda reach: uncovered(all, reach)))

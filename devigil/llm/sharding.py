@@ -51,7 +51,7 @@ def assign_shards(
     total, mean = rows.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.avg("size"))).first()
 
     nodes = rows.where("degree > 0").groupBy("doc_id", "degree").agg(F.sum("size").alias("size"))
-    nodes = materialize(_line_up(materialize(nodes), [], F.xxhash64("doc_id"), F.col("size")))
+    nodes = materialize(_line_up(nodes, [], F.xxhash64("doc_id"), F.col("size")))
     nodes = _pour(nodes, np.zeros(n_shards))
     for seed in range(max_passes):
         moved = _propagate(nodes, edges, n_shards, (1 + slack) * total / n_shards, seed)
@@ -101,7 +101,7 @@ def _propagate(nodes: DataFrame, edges: DataFrame, n_shards: int, capacity: floa
     movers = materialize(wishes.join(least_rivals, "doc_id", "left").where("rival IS NULL OR standing < rival"))
 
     flows = np.zeros((n_shards, n_shards))
-    for source, target, size in movers.groupBy("shard", "target").sum("size").collect():
+    for source, target, size in movers.groupBy("shard", "target").sum("size").coalesce(1).collect():
         flows[source, target] = size
     quotas = _quotas(flows, capacity - _loads(nodes, n_shards))
     sources, targets = np.nonzero(quotas)
@@ -127,7 +127,7 @@ def _quotas(flows: np.ndarray, room: np.ndarray) -> np.ndarray:
 
 
 def _loads(rows: DataFrame, n_shards: int) -> np.ndarray:
-    loads = dict(rows.groupBy("shard").sum("size").collect())
+    loads = dict(rows.groupBy("shard").sum("size").coalesce(1).collect())
     return np.array([loads.get(shard, 0) for shard in range(n_shards)], float)
 
 
