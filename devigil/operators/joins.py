@@ -17,6 +17,9 @@ from devigil.operators.frames import hashable_columns
 # Any key beyond these holds less than half a percent of the rows.
 _HOT_KEYS = 200
 
+# Salts reach their partitions by hashing, which evens out only if there are several for each.
+_SALTS_PER_PARTITION = 8
+
 
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Prepare rows that were grouped by a key to be joined by it, by taking away their partitioning."""
@@ -47,10 +50,10 @@ def spread_join(
     the few partners of those keys go to every partition. Frequencies are counted in `rows`, or in `counted_in` if
     that is cheaper to read. They only decide the placement, never the result.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
     counts = (rows if counted_in is None else counted_in).groupBy(key.alias("key")).count()
-    hot = [row.key for row in counts.where(F.col("count") > n_salts).orderBy(F.desc("count")).take(_HOT_KEYS)]
+    hot = [row.key for row in counts.where(F.col("count") > 4 * n_salts).orderBy(F.desc("count")).take(_HOT_KEYS)]
     is_hot = F.expr(f"_key IN ({', '.join(f'{value}L' for value in hot)})") if hot else F.lit(False)
     own_salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(n_salts))).otherwise(0)
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))

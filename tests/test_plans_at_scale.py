@@ -22,7 +22,7 @@ from devigil.quality.checks import Relationships, run_checks
 from devigil.queries.inputs import CUTOFF, RUN_DATE, Inputs
 from devigil.sources.deliveries import rejections_in, reports_in, unpack
 from devigil.sources.search_pages import search_outcomes
-from tests.support import settings
+from tests.support import bag, settings
 
 # Thresholds so low that a few thousand rows are treated the way terabytes would be.
 AS_IF_HUGE = {
