@@ -62,8 +62,8 @@ class AttentionNetwork:
         by_energy = share * ((encoded - pooled[bag]) @ weights["output"])
         by_product = np.outer(by_energy, weights["attention"])
         by_content, by_gate = by_product * gate * (1 - content**2), by_product * content * gate * (1 - gate)
-        by_encoded = np.outer(share, weights["output"]) + by_content @ weights["content"].T + by_gate @ weights["gate"].T
-        by_layer = by_encoded * (1 - encoded**2)
+        through_attention = by_content @ weights["content"].T + by_gate @ weights["gate"].T
+        by_layer = (np.outer(share, weights["output"]) + through_attention) * (1 - encoded**2)
         return {
             "encoder": inputs.T @ by_layer,
             "encoder_bias": by_layer.sum(axis=0),

@@ -72,7 +72,7 @@ class _Market:
         return self._fills[taker] != before
 
     def _best_exchange(self, taker: int) -> tuple | None:
-        """An exchange raises the squared fills exactly if the giver has less left than the taker, before either receives."""
+        """The squared fills grow exactly if, with both lots taken out, the giver holds less than the taker."""
         fill, best, gain = self._fills[taker], None, 0
         for size, given in {0: (), **self._lots(taker)}.items():
             smallest, largest = size + gain + 1, size + self._capacity - fill

@@ -21,9 +21,10 @@ def benchmark_matches(
     none. Returns `item_id` beside the columns of `PositionalIndex.search`; a window that several items share
     is searched once.
     """
-    items = benchmark.select("item_id", F.transform(words(text_or_empty()), as_term).alias("all")).where("size(all) > 0")
+    items = benchmark.select("item_id", F.transform(words(text_or_empty()), as_term).alias("all"))
     firsts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("all") - window + 1, F.lit(1))))
     windows = items.withColumn("first", firsts).select("item_id", F.slice("all", "first", window).alias("terms"))
+    windows = windows.where("size(terms) > 0")
     phrases = materialize(windows.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id()))
     owners = stored_lookup(windows.distinct().join(phrases, "terms").select("phrase", "item_id"))
     return index.search(phrases, slop).join(owners, "phrase")

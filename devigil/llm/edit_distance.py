@@ -44,7 +44,7 @@ def pair_parities(text: Column) -> Column:
     def parities(characters: Column) -> Column:
         bits = F.transform(characters, lambda own, at: F.hash(own, F.get(characters, at + 1)))
         one = F.lit(1).cast("long")
-        return F.aggregate(bits, one - 1, lambda all, bit: all.bitwiseXOR(F.call_function("shiftleft", one, bit)))
+        return F.aggregate(bits, one - 1, lambda so_far, bit: so_far.bitwiseXOR(F.call_function("shiftleft", one, bit)))
 
     return let(F.split(text, ""), parities)
 

@@ -57,7 +57,8 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, block_size:
     components = linked_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     nodes = materialize(distinct.drop("embedding").join(counts, "node", "left").join(components, "node", "left"))
-    least_ids = stored_lookup(nodes.dropna(subset="component").groupBy("component").agg(F.min("first_id").alias("least")))
+    linked = nodes.dropna(subset="component")
+    least_ids = stored_lookup(linked.groupBy("component").agg(F.min("first_id").alias("least")))
     summary = nodes.join(least_ids, "component", "left").select(
         "key",
         (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
@@ -95,9 +96,7 @@ def _tiles(distinct: DataFrame, threshold: float, block_size: int) -> DataFrame:
         )
     )
 
-    hosts = arranged.where("rank = 0").select(
-        "width", F.col("cell").alias("host_cell"), F.col("block").alias("host_block"), F.explode("near_cells").alias("cell")
-    )
+    hosts = arranged.selectExpr("width", "cell AS host_cell", "block AS host_block", "explode(near_cells) AS cell")
     first_guest = F.when(F.col("cell") == F.col("host_cell"), F.col("host_block")).otherwise(0)
     meetings = hosts.join(cells, ["width", "cell"]).select(
         "width",
@@ -106,7 +105,7 @@ def _tiles(distinct: DataFrame, threshold: float, block_size: int) -> DataFrame:
         F.col("cell").alias("guest_cell"),
         F.explode(F.sequence(first_guest, F.col("n_blocks") - 1)).alias("guest_block"),
     )
-    sides = [F.struct(F.col(f"{side}_cell").alias("cell"), F.col(f"{side}_block").alias("block")) for side in ("host", "guest")]
+    sides = [F.expr(f"struct({side}_cell AS cell, {side}_block AS block)") for side in ("host", "guest")]
     seats = stored_lookup(meetings.select("*", F.inline(F.array_distinct(F.array(*sides)))))
     return arranged.drop("near_cells").join(seats, ["width", "cell", "block"])
 

@@ -37,7 +37,7 @@ def read_vocabulary(model_file: str) -> tuple[list[bytes], np.ndarray]:
 
 @dataclass(frozen=True)
 class PieceTrie:
-    """A trie in arrays. Node 0 is the root, and node i + 1 is reached by `steps[i]`: 256 times its parent plus a byte."""
+    """Node 0 is the root, and node i + 1 is reached by `steps[i]`: 256 times its parent plus a byte."""
 
     steps: np.ndarray
     piece_at: np.ndarray

@@ -110,8 +110,9 @@ def score_texts(documents: DataFrame, model: LanguageModel, frequent_words: int
 
 
 def _most_frequent(model: LanguageModel, limit: int) -> pa.Table:
-    """At most `limit` short words with their `count` and `log_marginal`. N words have under sqrt(2N) distinct counts."""
+    """At most `limit` short words with their `count` and `log_marginal`."""
     short = model.word_counts.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
+    # Counts that sum to N take at most sqrt(2N) different values.
     histogram = short.groupBy("count").agg(F.count("*").alias("n_words")).toArrow().sort_by([("count", "descending")])
     too_many = np.cumsum(histogram["n_words"].to_numpy()) > limit
     frequent = short.where(F.col("count") > int(histogram["count"].to_numpy()[too_many].max(initial=0)))

@@ -21,6 +21,7 @@ from devigil.storage.scratch import materialize
 PIECES_PER_GROUP = 50_000
 
 _TOKENIZING_BYTES = 4 * 2**20
+_PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 _PLACES = "piece_id long, length long, sequence_id long, offset long, fill long"
 
 
@@ -42,9 +43,7 @@ def pack_documents(
         raise ValueError("A sequence must hold at least one token.")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     require_word_wise(definition)
-    cut = texts_of(documents).mapInArrow(
-        partial(_pieces, definition, capacity, end_id), "doc_id long, piece int, start long, length long, token_ids binary"
-    )
+    cut = texts_of(documents).mapInArrow(partial(_pieces, definition, capacity, end_id), _PIECES)
     pieces = materialize(cut.withColumn("piece_id", F.monotonically_increasing_id()))
 
     def pack_groups(rows: DataFrame, together: str) -> DataFrame:

@@ -18,7 +18,7 @@ _BYTE_CLASSES = [
     bytes(range(0x80, 0xC0)),
     bytes(range(0xC0, 0x100)),
 ]
-_CLASS_OF_BYTE = np.array([sum(n for n, own in enumerate(_BYTE_CLASSES, 1) if byte in own) for byte in range(256)], "u1")
+_CLASS_OF_BYTE = np.uint8([sum(n for n, own in enumerate(_BYTE_CLASSES, 1) if byte in own) for byte in range(256)])
 _N_CLASSES = len(_BYTE_CLASSES) + 1
 _LONG_WORD = 16
 N_FEATURES = _N_CLASSES + _LONG_WORD + 5

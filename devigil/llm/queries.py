@@ -78,8 +78,8 @@ def lattice_likelihood(spark: SparkSession, folder: str, tokenizers: str | None
     documents, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=7)
     model = fit_language_model(documents.where(~held_out), _vocabulary(tokenizers, "piece_bpe_32k.model"))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    scores = score_texts(documents, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = score_texts(documents, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devigil.functions.lambdas import let
+from devigil.functions.logic import fails
 from devigil.llm.frames import texts_of
 from devigil.llm.randomness import randomness
 from devigil.storage.scratch import materialize
@@ -59,7 +60,7 @@ def find_secrets(
     scanned = materialize(texts_of(documents).select("doc_id", ruled.alias("ruled"), tokens.alias("tokens")))
 
     cutoffs = _dismissal_levels(scanned.select(F.inline("tokens")), false_discovery_rate)
-    upheld = F.filter("tokens", lambda token: ~(token["level"] >= cutoffs[token["stratum"]]).eqNullSafe(True))
+    upheld = F.filter("tokens", lambda token: fails(token["level"] >= cutoffs[token["stratum"]]))
     random = F.transform(upheld, lambda token: _span(token, len(rules)))
     kinds = F.lit([*(rule.kind for rule in rules), RANDOM_KIND])
 
@@ -131,7 +132,7 @@ def _tested_tokens(text: Column, min_length: int) -> Column:
         level = F.floor(-F.log10(tested["p_value"]) * _LEVELS_PER_DECADE)
         return token.dropFields("value").withField("stratum", stratum).withField("level", level)
 
-    distinct = let(F.sort_array(tokens), lambda all: F.filter(all, lambda one, at: ~one.eqNullSafe(F.get(all, at - 1))))
+    distinct = let(F.sort_array(tokens), lambda own: F.filter(own, lambda one, at: fails(one == F.get(own, at - 1))))
     return F.transform(distinct, lambda token: let(randomness(token["value"]), lambda tested: graded(token, tested)))
 
 
@@ -149,8 +150,8 @@ def _without_covered(spans: Column, rank: int) -> Column:
     """Leave out the spans of the given rank that lie within another span."""
 
     def uncovered(ordered: Column, reach: Column) -> Column:
-        return F.filter(ordered, lambda span, at: (span["rank"] != rank) | (at == 0) | (span["end"] > F.get(reach, at - 1)))
+        return F.filter(ordered, lambda span, at: (span["rank"] != rank) | fails(span["end"] <= F.get(reach, at - 1)))
 
     keyed = F.transform(spans, lambda span: F.struct(span["start"], -span["end"], span.alias("span")))
     widest_first = F.sort_array(keyed)["span"]
-    return let(widest_first, lambda all: let(_running(all["end"], F.greatest), lambda reach: uncovered(all, reach)))
+    return let(widest_first, lambda own: let(_running(own["end"], F.greatest), lambda reach: uncovered(own, reach)))

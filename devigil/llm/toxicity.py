@@ -124,8 +124,8 @@ def _examples(sample: DataFrame, n_features: int) -> _Examples:
     terms = [row.term for row in telling.orderBy(F.desc("texts"), "term").limit(n_features).collect()]
     rows = sample.mapInArrow(partial(_held_terms, terms), "text_hash long, label double, held array<int>").toArrow()
     rows = rows.sort_by("text_hash")
-    held = rows["held"].combine_chunks()
-    return _Examples(terms, rows["label"].to_numpy(), pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy())
+    labels, held = rows["label"].to_numpy(), rows["held"].combine_chunks()
+    return _Examples(terms, labels, pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy())
 
 
 def _induced_lexicons(examples: _Examples) -> list[Lexicon]:
@@ -134,12 +134,13 @@ def _induced_lexicons(examples: _Examples) -> list[Lexicon]:
     for fold in range(_FOLDS):
         used = np.arange(len(examples.labels)) % _FOLDS != fold
         credible = [term for term, chance in zip(examples.terms, examples.credence(used)) if chance > 0.5]
-        lexicons += [Lexicon(f"credible_{fold}", credible), Lexicon(f"covering_{fold}", _covering_terms(examples, used))]
+        covering = _covering_terms(examples, used)
+        lexicons += [Lexicon(f"credible_{fold}", credible), Lexicon(f"covering_{fold}", covering)]
     return lexicons
 
 
 def _covering_terms(examples: _Examples, used: np.ndarray) -> list[str]:
-    """Pick precise terms while they explain further toxic texts. That passes over words that merely keep them company."""
+    """Pick precise terms while they explain further toxic texts, which passes over their chance companions."""
     unexplained = examples.labels * used
     precise = examples.per_term(unexplained) >= _PRECISION * examples.per_term(used)
     chosen = []

@@ -5,11 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devigil.llm.frames import texts_of
+from devigil.operators.frames import literal_frame
 from devigil.storage.scratch import materialize
 
 
@@ -37,7 +37,8 @@ def training_sample(documents: DataFrame, targets: DataFrame, bound: SampleBound
 
     Copies count once, with their mean label. The choice is made on the narrow rows, so only chosen texts move.
     """
-    distinct = materialize(targets.dropna(subset="label").groupBy("text_hash", "size").agg(F.avg("label").alias("label")))
+    labelled = targets.dropna(subset="label")
+    distinct = materialize(labelled.groupBy("text_hash", "size").agg(F.avg("label").alias("label")))
     # Hashes are uniform, so this filter leaves ample rows and spares most tasks from reporting any.
     share = min(1.0, (2 * bound.texts + 100) / max(distinct.count(), 1))
     lowest = distinct.where(F.col("text_hash") / 2.0**64 + 0.5 <= share).orderBy("text_hash").limit(bound.texts)
@@ -45,9 +46,8 @@ def training_sample(documents: DataFrame, targets: DataFrame, bound: SampleBound
     for text_hash, size, label in lowest.collect():
         if size <= room:
             chosen[text_hash], room = label, room - size
-    columns = {"text_hash": pa.array(chosen, pa.int64()), "label": pa.array(chosen.values(), pa.float64())}
-    sample = hashed_texts(documents).join(F.broadcast(documents.sparkSession.createDataFrame(pa.table(columns))), "text_hash")
-    return sample.select("text_hash", "text", "label").distinct()
+    wanted = F.broadcast(literal_frame(documents.sparkSession, chosen.items(), "text_hash long, label double"))
+    return hashed_texts(documents).join(wanted, "text_hash").select("text_hash", "text", "label").distinct()
 
 
 class Adam:

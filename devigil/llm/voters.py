@@ -39,7 +39,7 @@ VOTERS = (
     Lexicon("contempt", ("loser*", "pathetic", "worthless", "clown*", "lowlife", "jerk", "freak")),
     Lexicon("disgust", ("scum*", "trash", "disgusting", "vermin", "filth", "repulsive", "subhuman")),
     Lexicon("profanity", ("fuck*", "shit", "bullshit", "asshole", "bitch*", "bastard", "wanker*")),
-    Pattern("name_calling", r"(?i)\byou(?:'re| are)?(?: such)?(?: an?)? (?:idiot|moron|loser|fool|joke|disgrace|pig)\b"),
+    Pattern("name_calling", r"(?i)\byou(?:'re| are)?(?: such)?(?: an?)? (?:idiot|moron|loser|fool|disgrace|pig)\b"),
     Pattern("threat", r"(?i)\b(?:i(?:'ll| will) (?:kill|hurt|beat|destroy) you|kill yourself|hope you die)\b"),
     Pattern("dismissal", r"(?i)\b(?:shut up|go to hell|drop dead|screw you|nobody likes you)\b"),
     Pattern("masked_swearing", r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole|[1!]d[i1!][o0]t|m0r0n)"),

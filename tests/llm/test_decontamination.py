@@ -47,9 +47,10 @@ def test_proximity_allows_each_term_to_stray_by_the_slop(spark):
     filler = "a b c " * 20 + "x "
     texts = ["rare a b c", "rare a x b c", "rare b a c", "rare a b x x c", "rare x b c"]
     index = PositionalIndex.build(frame(spark, [(doc_id, filler + text) for doc_id, text in enumerate(texts)]))
-    phrases = spark.createDataFrame([(7, ["rare", "a", "b", "c"]), (8, ["a", "unseen"])], "phrase long, terms array<string>")
+    phrases = frame(spark, [(7, ["rare", "a", "b", "c"]), (8, ["a", "unseen"])], "phrase long, terms array<string>")
     matches = index.search(phrases, slop=1).join(index.documents(), "document")
-    same_rows(matches.select("doc_id", "phrase", "start", "exact"), [(0, 7, 61, True), (1, 7, 61, False), (2, 7, 61, False)])
+    expected = [(0, 7, 61, True), (1, 7, 61, False), (2, 7, 61, False)]
+    same_rows(matches.select("doc_id", "phrase", "start", "exact"), expected)
 
 
 def test_only_rows_that_quote_are_dropped(spark):

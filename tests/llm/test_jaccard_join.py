@@ -44,7 +44,7 @@ def test_a_block_is_grouped_as_by_all_pairs(sets, threshold):
     assert similar_groups(index, threshold, everyone, everyone).tolist() == expected
 
 
-@pytest.mark.parametrize(("width", "threshold", "block_size"), [(3, "0.9", 1_000_000), (5, "0.8", 6_000), (1, "0.5", 9_000)])
+@pytest.mark.parametrize("width, threshold, block_size", [(3, "0.9", 1_000_000), (5, "0.8", 6_000), (1, "0.5", 9_000)])
 def test_groups_equal_brute_force(spark, width, threshold, block_size):
     draw = random.Random(width)
     passage = prose(draw, 60)
@@ -60,7 +60,8 @@ def test_groups_equal_brute_force(spark, width, threshold, block_size):
     rows = [*enumerate(texts), *odd_rows()]
     sets = [shingles(text, width) for _, text in rows]
     groups = groups_of(len(rows), links_among(sets, Fraction(threshold)))
-    expected = [(row[0], len(own), least_id(rows[at][0] for at in group)) for row, own, group in zip(rows, sets, groups)]
+    ids = [doc_id for doc_id, _ in rows]
+    expected = zip(ids, map(len, sets), [least_id(ids[at] for at in group) for group in groups])
     same_rows(near_duplicate_groups(frame(spark, rows), Similarity(width, float(threshold)), block_size), expected)
 
 
@@ -83,4 +84,5 @@ def test_chains_and_stars_are_connected_across_tasks(spark):
     links = [*pairwise(range(150)), *((200, leaf) for leaf in range(201, 330)), (400, 400), (401, 402), (402, 401)]
     found = linked_components(spark.createDataFrame(links, "a long, b long"), links_per_task=100).collect()
     components = {frozenset(row.node for row in found if row.component == name) for _, name in found}
-    assert len(found) == 282 and components == {frozenset(range(150)), frozenset(range(200, 330)), frozenset({401, 402})}
+    assert len(found) == 282
+    assert components == {frozenset(range(150)), frozenset(range(200, 330)), frozenset({401, 402})}

@@ -63,7 +63,8 @@ def test_the_band_gives_the_edit_distance_and_the_filters_lose_no_pair(spark, ma
     short, long = F.col("short"), F.col("long")
     distance = F.least(F.levenshtein(short, long), F.lit(max_edits + 1))
     wrong = [banded_edit_distance(*texts, max_edits) != distance for texts in ((short, long), (long, short))]
-    probes, index = probed_segments(long, F.length(long), max_edits), indexed_segments(short, F.length(short), max_edits)
+    probes = probed_segments(long, F.length(long), max_edits)
+    index = indexed_segments(short, F.length(short), max_edits)
     meet = F.arrays_overlap(probes, index) & may_be_within(pair_parities(short), pair_parities(long), max_edits)
     assert pairs.where(wrong[0] | wrong[1] | (distance <= max_edits) & ~meet).collect() == []
 

@@ -48,7 +48,8 @@ def test_attention_finds_the_one_spoiled_passage_in_held_out_documents(spark):
     rows = [*((doc_id, document(draw, at)) for doc_id, at in enumerate(spoiled_at)), *odd_rows()]
     labels = [(doc_id, int(at is None)) for doc_id, at in enumerate(spoiled_at[:300])]
     documents = frame(spark, rows)
-    model = fit_quality_model(documents, frame(spark, [*labels, labels[0], (None, 1), (301, None), (10_000, 0)], LABELS))
+    odd_labels = [labels[0], (None, 1), (301, None), (10_000, 0)]
+    model = fit_quality_model(documents, frame(spark, labels + odd_labels, LABELS))
 
     scored = score_quality(documents, model).collect()
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)

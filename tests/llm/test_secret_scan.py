@@ -30,9 +30,11 @@ def known_forms(text):
 
 def test_known_forms_are_found_at_their_code_points(spark):
     draw = random.Random(0)
-    parts = ["Password", "token", "API_KEY", "ſecret", "=", " : ", '"', "AKIA", "ABCDEF", "0123456789abcdef", "𝒳é", " ", "\n"]
+    parts = ["Password", "token", "API_KEY", "ſecret", "=", " : ", '"', "𝒳é", " ", "\n"]
+    parts += ["AKIA", "ABCDEF", "0123456789abcdef"]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 60))) for _ in range(400)]
-    texts += ["token=secret: abcdefgh", "token=1234567 token=12345678", "a" * 31, "a" * 32, "𝒳 secret=abcdefgh " * 3_000]
+    texts += ["token=secret: abcdefgh", "token=1234567 token=12345678", "a" * 31, "a" * 32]
+    texts += ["𝒳 secret=abcdefgh " * 3_000]
     rows = [*enumerate(texts), *odd_rows()]
     spans = F.transform(F.filter("spans", lambda span: span["kind"] != "random"), lambda span: span.cast("string"))
     expected = [(doc_id, ["{%s, %d, %d}" % span for span in known_forms(text)]) for doc_id, text in rows]
@@ -61,7 +63,7 @@ def test_random_tokens_are_found_and_ordinary_ones_left_alone(spark):
 def test_each_test_is_calibrated_and_catches_its_own_flaw(spark):
     draw = random.Random(2)
     tokens = [(name, "".join(draw.choices(symbols, k=120))) for name, symbols in ALPHABETS.items() for _ in range(400)]
-    tested = spark.createDataFrame(tokens, "name string, token string").select("name", randomness(F.col("token")).alias("t"))
+    tested = spark.createDataFrame(tokens, "name string, token string").withColumn("t", randomness(F.col("token")))
     rows = tested.select("name", "t.*").collect()
     assert sum(row.encoding == row.name for row in rows) > 0.98 * len(rows)
     for test in ("symbols", "classes", "runs", "serial", "p_value"):
