@@ -62,9 +62,10 @@ def withdrawals(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     versions = _by_file(raw, reloaded.select("source_file", F.lit(True).alias("is_replaced")), "left")
     described = F.struct(*recency_columns(raw), "event_type")
     fates = versions.select(REPORT_KEY, F.when(F.col("is_replaced"), described).alias("lost"))
-    reports = fates.unionByName(unpacked.select(REPORT_KEY), allowMissingColumns=True).groupBy(REPORT_KEY)
-    withdrawn = reports.agg(F.max("lost").alias("last"), F.every(F.isnotnull("lost")).alias("is_gone")).where("is_gone")
-    return withdrawn.dropna(subset=REPORT_KEY).select(REPORT_KEY, "last.source_file", "last.loaded_at", "last.event_type")
+    reports = fates.unionByName(unpacked.select(REPORT_KEY), allowMissingColumns=True).dropna(subset=REPORT_KEY)
+    is_gone = F.every(F.isnotnull("lost")).alias("is_gone")
+    withdrawn = reports.groupBy(REPORT_KEY).agg(F.max("lost").alias("last"), is_gone).where("is_gone")
+    return withdrawn.select(REPORT_KEY, "last.source_file", "last.loaded_at", "last.event_type")
 
 
 def _by_file(rows: DataFrame, files: DataFrame, how: str) -> DataFrame:

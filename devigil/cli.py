@@ -159,7 +159,8 @@ def _reprocess(spark: SparkSession, options: Namespace) -> None:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Follow the landing folder and upsert each new or changed file into the fact."""
     warehouse, names = Warehouse(spark, options.warehouse), _name_rules(spark, options)
-    follow_landing(options.landing, warehouse, names, None, options.interval, options.files_per_batch).awaitTermination()
+    pace = {"interval": options.interval, "files_per_batch": options.files_per_batch}
+    follow_landing(options.landing, warehouse, names, **pace).awaitTermination()
 
 
 def _preview(spark: SparkSession, options: Namespace) -> None:

@@ -29,7 +29,7 @@ class NameRule(NamedTuple):
 class NameRules:
     """The rules for both kinds of name, `brand` and `manufacturer`.
 
-    Rules are kept by hand and don't grow with the reports. They become part of the plan, so applying them takes no join.
+    Rules are kept by hand and don't grow with the reports. They become part of the plan and take no join.
     """
 
     def __init__(self, rules: Iterable[NameRule]):

@@ -66,7 +66,12 @@ def spread_join(
 
 
 def join_as_of(
-    rows: DataFrame, states: DataFrame, keys: Sequence[str], moment: str, since: str, counted_in: DataFrame | None = None
+    rows: DataFrame,
+    states: DataFrame,
+    keys: Sequence[str],
+    moment: str,
+    since: str,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the state of its key with the greatest `since` at or before the row's `moment`.
 

@@ -14,7 +14,7 @@ from devigil.models.reports import REPORT_KEY
 from devigil.models.search import search
 from devigil.operators.frames import literal_frame
 from devigil.operators.series import with_spine
-from devigil.plans.load import RAW, replace_files
+from devigil.plans.load import replace_files
 from devigil.sources.folders import read_folder
 from devigil.sources.json_arrays import write_json_arrays
 from devigil.sources.schemas import DOCUMENT, REPORT
@@ -83,7 +83,7 @@ def backfill(
     content = F.struct(*REPORT.names, _document(source).alias(DOCUMENT))
     with materialized(_weekly_hits(source, products, start, end, content)) as hits:
         origin = literal(loaded_at).alias("loaded_at"), F.col("file_path").alias("source_file")
-        replace_files(warehouse, hits.select("content.*", *origin))
+        replace_files(warehouse, hits.select("content.*", "file_path").select(*REPORT.names, *origin, DOCUMENT))
         loads = materialize(hits.groupBy(*_WEEK).agg(F.count("*").alias("n_reports")))
 
     codes = literal_frame(warehouse.spark, [(code,) for code in products], "product_code string")

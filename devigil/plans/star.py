@@ -74,6 +74,7 @@ def star_models(names: NameRules, calendar: Calendar) -> list[Model]:
             raw = context.read(RAW)
             return rows_of(context.shared("spellings", lambda: materialize(dimensions.named_spellings(raw, names))))
 
+        # Naming the staging view keeps the dimensions downstream of it for selectors.
         return Model(dimension.name, define, [RAW], reads_if_stored=[STAGING])
 
     return [

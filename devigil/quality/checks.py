@@ -206,14 +206,15 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
 
 
 def with_failed_checks(warehouse: Warehouse, model: str, key: str, checks: Sequence[Check]) -> DataFrame:
-    """A model's rows, each with the sorted names of the checks that it fails as `failed_tests`. `key` must be unique."""
+    """A model's rows, told apart by `key`, each with the sorted names of the checks it fails as `failed_tests`."""
     failures = [
         check.failing_rows(warehouse).select(key, F.lit(check.name).alias("failed_tests"))
         for check in checks
         if check.model == model
     ]
     names = F.array_join(F.sort_array(F.collect_set("failed_tests")), ",").alias("failed_tests")
-    return warehouse.read(model).join(union_all(failures).groupBy(key).agg(names), key, "left").fillna("", "failed_tests")
+    failed = union_all(failures).groupBy(key).agg(names)
+    return warehouse.read(model).join(failed, key, "left").fillna("", "failed_tests")
 
 
 def has_errors(results: DataFrame) -> bool:

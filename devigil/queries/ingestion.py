@@ -43,7 +43,7 @@ def weekly_run(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> D
 
 
 def scheduled_run_from_source(spark: SparkSession, folder: str, run_date: date = date(2025, 10, 22)) -> DataFrame:
-    """Start a warehouse from all earlier weeks, run the week that has just ended from the source, and return the fact."""
+    """Start a warehouse from all earlier weeks, run the week that has just ended, and return the fact."""
     inputs, warehouse, landing = Inputs(spark, folder), Warehouse.scratch(spark), scratch_folder(spark).path
     names, calendar, week = inputs.name_rules(), Calendar(run_date), last_full_week(run_date)
     extract_weeks(inputs.raw(), landing, MONITORED_SINCE, week - timedelta(weeks=1))

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -79,8 +78,8 @@ def _fragment_joiner(scratch_uri: str, folder_uri: str) -> Task:
         def blocks(fragments: list[dict]) -> Iterator[bytes]:
             for fragment in fragments:
                 with scratch.open_input_file(fragment["stored_in"]) as source:
-                    for start, end in pairwise([*range(fragment["start"], fragment["end"], _COPY_BYTES), fragment["end"]]):
-                        yield source.read_at(end - start, start)
+                    for start in range(fragment["start"], fragment["end"], _COPY_BYTES):
+                        yield source.read_at(min(fragment["end"] - start, _COPY_BYTES), start)
 
         for batch in batches:
             for file in batch.to_pylist():

@@ -69,7 +69,8 @@ class Table:
             [noted if ":/" in noted else self._root + noted for noted in fields.get(name, ())]
             for name in ("paths", "partitioned")
         )
-        return Version(fields["number"], StructType.fromJson(fields["schema"]), paths, fields["properties"], partitioned)
+        schema = StructType.fromJson(fields["schema"])
+        return Version(fields["number"], schema, paths, fields["properties"], partitioned)
 
     def exists(self) -> bool:
         return self.version() is not NOT_CREATED
@@ -117,11 +118,13 @@ class Table:
         schema = schema or base.schema
         _require_columns(base.schema, schema)
         base = replace(base, schema=schema)
-        located = touched(self._scan(base, locate=True)).select(FILE_COLUMN).distinct()
-        replaced = {_as_path(uri) for (uri,) in located.collect()}
+        replaced = self._files_of(base) if len(base.paths) == 1 else set()
+        if len(replaced) != 1:
+            located = touched(self._scan(base, locate=True)).select(FILE_COLUMN).distinct()
+            replaced = {_as_path(uri) for (uri,) in located.collect()}
         # Only the paths that lose files are listed.
         concerned = sorted(set(base.paths) & {path for file in replaced for path in _with_parents(file)})
-        files = {_as_path(uri) for uri in self._scan(replace(base, paths=concerned)).inputFiles()}
+        files = self._files_of(replace(base, paths=concerned))
         rows = change(self._scan(replace(base, paths=_shortest_listing(replaced, files, concerned))))
         kept = [*sorted(set(base.paths) - set(concerned)), *_shortest_listing(files - replaced, files, concerned)]
         self._commit(base, schema, [*kept, self._write(rows.select(*schema.names))], properties)
@@ -132,6 +135,9 @@ class Table:
             raise FileNotFoundError(f"No table has been written at {self.location}.")
         return version
 
+    def _files_of(self, version: Version) -> set[str]:
+        return {_as_path(uri) for uri in self._scan(version).inputFiles()}
+
     def _scan(self, version: Version, locate: bool = False) -> DataFrame:
         """Each partitioned folder is read on its own, since Spark takes one base path for a scan."""
         by_root = defaultdict(list)

@@ -28,8 +28,8 @@ def assert_result(rows, columns, *expected):
 
 def numbered(spark, *groups):
     """A raw table from (count, brand, further fields), with a key of its own for each report."""
-    reports = [(brand, fields) for count, brand, fields in groups for _ in range(count)]
-    return raw_table(spark, *[report(str(key), device=[device(brand)], **own) for key, (brand, own) in enumerate(reports)])
+    reports = [{"device": [device(brand)], **fields} for count, brand, fields in groups for _ in range(count)]
+    return raw_table(spark, *[report(str(key), **fields) for key, fields in enumerate(reports)])
 
 
 def product_rules(spark, *rules):
@@ -63,7 +63,8 @@ def test_a_problem_is_disproportionate_from_three_events_and_a_ratio_of_exactly_
 
 def test_problem_shares_are_of_all_events_of_the_type(spark):
     lists = [["Leak, Leak"], ["Leak", None], None, []]
-    raw = numbered(spark, *[(1, "A", {"product_problems": items}) for items in lists], (1, "A", {"event_type": "Other"}))
+    injuries = [(1, "A", {"product_problems": items}) for items in lists]
+    raw = numbered(spark, *injuries, (1, "A", {"event_type": "Other"}))
     assert_result(
         problem_charts.problem_frequency(current_events(raw)),
         "event_type string, side string, problem string, n_mentions bigint, n_events bigint, share double",
@@ -95,8 +96,8 @@ def test_the_first_of_three_thousand_rules_that_match_decides(spark):
     names = NameRules.from_table(frame(spark, TABLES["name_rules"].toDDL(), *reversed(rows)))
     rules = product_rules(spark, *[(pattern, f"Kind {number % 7}", 1) for number, pattern in enumerate(patterns)])
     raw = numbered(spark, *[(1, text, {"product_problems": [text]}) for text in ("2998 2500", "none")])
-    causes = root_causes_of(current_events(raw, names), rules, ["brand_name"])
-    assert bag(causes.select("brand_name", "problem_category")) == bag([("Name 2500", "Kind 1"), ("Name 2999", "Kind 3")])
+    causes = root_causes_of(current_events(raw, names), rules, ["brand_name"]).select("brand_name", "problem_category")
+    assert bag(causes) == bag([("Name 2500", "Kind 1"), ("Name 2999", "Kind 3")])
 
 
 def test_filters_go_by_the_greatest_description_of_a_device(spark):
@@ -164,9 +165,10 @@ def test_a_report_is_withdrawn_only_if_no_file_keeps_it(spark):
 @pytest.fixture(scope="module")
 def partitioned_tables(spark, sample_tables, tmp_path_factory):
     folder = tmp_path_factory.mktemp("partitioned")
-    columns = {"event_register": "product_code", "raw_reports": "loaded_at", "event_changes": None, "landed_files": None}
-    for table, column in columns.items():
-        spark.read.parquet(f"{sample_tables}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet", partitionBy=column)
+    columns = {"event_register": "product_code", "raw_reports": "loaded_at"}
+    for table in (*columns, "event_changes", "landed_files"):
+        rows = spark.read.parquet(f"{sample_tables}/{table}.parquet")
+        rows.write.parquet(f"{folder}/{table}.parquet", partitionBy=columns.get(table))
     return str(folder)
 
 

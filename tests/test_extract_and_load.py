@@ -136,7 +136,8 @@ def test_text_after_an_array_rejects_the_file_and_spares_its_rows(spark, warehou
 
 def test_no_element_depends_on_its_neighbors_or_on_the_size_of_its_file(spark, warehouse, landing):
     digits = "1234567890" * 4
-    odd = ['{"mdr_report_key": "1", "device": "n/a"}', '{"mdr_report_key": "2", "x": 1, "x": 2}', f'{{"mdr_report_key": {digits}}}']
+    odd = ['{"mdr_report_key": "1", "device": "n/a"}', '{"mdr_report_key": "2", "x": 1, "x": 2}']
+    odd += [f'{{"mdr_report_key": {digits}}}']
     long_ones = [json.dumps(report("3", event_text="x" * length)) for length in [21_000_000] + [30_000] * 4_300]
     landing.mkdir()
     (landing / "large.json").write_text(f"[{','.join(odd + long_ones)}]")
@@ -196,7 +197,8 @@ def test_a_repair_makes_the_fact_equal_a_full_refresh_and_can_be_repeated(spark,
     names, calendar = default_name_rules(), Calendar(date(2025, 2, 1))
     models = [staging_model(names), fact_model(calendar, refers_to=())]
     amended = {"source_file": "b", "loaded_at": at(19)}
-    warehouse.store(RAW, raw_table(spark, report("1"), report("2"), report("2", "Death", **amended), report("3", **amended)))
+    reports = report("1"), report("2"), report("2", "Death", **amended), report("3", **amended)
+    warehouse.store(RAW, raw_table(spark, *reports))
     build(warehouse, models)
     load_deliveries(warehouse, deliveries(spark, ("b", at(20), [report("4")])), at(21))
     repair_fact(warehouse, names, calendar)

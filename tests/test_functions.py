@@ -14,7 +14,7 @@ from devigil.functions.patterns import all_that_hold, choose, first_that_holds,
 from devigil.functions.sql_functions import SqlFunction
 from devigil.functions.text import hashed_key, join_items, piece, split_items, title_case
 from devigil.sources.schemas import TEXT, record
-from tests.support import evaluate, frame
+from tests.support import evaluate
 
 
 def assert_maps(spark, sql_type, expression, cases):
@@ -41,7 +41,8 @@ def test_safe_cast_gives_null_instead_of_guessing(spark, data_type, cases):
 
 def test_title_case_starts_words_after_punctuation_but_not_after_apostrophes(spark):
     cases = {"PRO/MAX D'OR": "Pro/Max D'or", "a- b--c": "A- B--C", "2ND\nÉLAN·X": "2nd\nÉlan·x", "": "", None: None}
-    assert_maps(spark, "string", title_case, cases | {"ǆem ǅEM": "Ǆem Ǆem", "ßeta": "SSeta", "PLAIN  o'x": "Plain  O'x"})
+    cases |= {"ǆem ǅEM": "Ǆem Ǆem", "ßeta": "SSeta", "PLAIN  o'x": "Plain  O'x"}
+    assert_maps(spark, "string", title_case, cases)
 
 
 def test_lists_survive_as_text_except_for_their_commas(spark):
@@ -127,7 +128,8 @@ def test_unknown_date_part_is_refused(spark):
 
 def test_an_array_must_be_valid_as_a_whole(spark):
     # The broken texts are made up for the test.
-    broken = ['[{"a": 1}] x', "[][]", '[{"a": 1}', "[{'a': 1}]", "[NaN]", "[1],[2]", "[1]] x", "[1,]", '["\\x"]', "", None]
+    broken = ['[{"a": 1}] x', "[][]", '[{"a": 1}', "[{'a': 1}]", "[NaN]"]
+    broken += ["[1],[2]", "[1]] x", "[1,]", '["\\x"]', "", None]
     cases = {
         '[{"a": 1, "A": 2}]': ['{"a":1,"A":2}'],
         '[7, null, "7", ["x"], {"k" : "v:"}]': ["7", "null", '"7"', '["x"]', '{"k":"v:"}'],
@@ -156,7 +158,8 @@ def test_paths_find_only_strings_and_arrays(spark):
         '{"a": {"b": "\\u00e9\\""}}': ('é"', None),
         '{"a": {"b": ["x", 1, null, ["y"], ""]}}': (None, ["x", None, None, None, ""]),
         '{"a": {"b": "[]"}}': ("[]", None),
-        **dict.fromkeys(['{"a": {"b": 1}}', '{"a": {"B": "x"}}', '{"a": "{\\"b\\": []}"}', '{"a": [{"b": []}]}'], (None, None)),
+        **dict.fromkeys(['{"a": {"b": 1}}', '{"a": {"B": "x"}}'], (None, None)),
+        **dict.fromkeys(['{"a": "{\\"b\\": []}"}', '{"a": [{"b": []}]}'], (None, None)),
     }
     assert_maps(spark, "string", lambda text: F.struct(string_at(text, "ab"), strings_at(text, "ab")), cases)
 

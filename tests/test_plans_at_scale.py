@@ -134,7 +134,8 @@ def test_the_weekly_build_scans_each_large_table_at_most_twice_for_a_purpose(inp
     def scans_of(table):
         return sum(len(re.findall(rf"FileScan .*/{table}\b", plan)) for plan in written_plans)
 
-    build(warehouse, all_models(inputs.name_rules(), inputs.problem_rules(), Calendar(RUN_DATE)), sources={RAW: inputs.raw()})
+    models = all_models(inputs.name_rules(), inputs.problem_rules(), Calendar(RUN_DATE))
+    build(warehouse, models, sources={RAW: inputs.raw()})
     assert (scans_of(RAW), scans_of(FACT)) == (2, 1)
     written_plans.clear()
     run_checks(warehouse, STAR_CHECKS)
