@@ -169,12 +169,6 @@ def _fit_logistic(examples: _Examples) -> tuple[np.ndarray, float]:
     return weights, bias.item()
 
 
-def _occurrences(texts: pa.Array, wanted: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    terms, owners, term = terms_of(texts)
-    numbers = pc.index_in(terms, pa.array(wanted, terms.type)).fill_null(-1).to_numpy()[term]
-    return owners[numbers >= 0], numbers[numbers >= 0]
-
-
 def _ballots(voters: Sequence[Voter], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         yield batch.drop_columns("text").append_column("votes", pa.array(cast_votes(voters, batch["text"])))
@@ -189,13 +183,13 @@ def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _held_terms(terms: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        owners, numbers = _occurrences(batch["text"], terms)
+        _, owners, numbers = terms_of(batch["text"], terms)
         held = pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=batch.num_rows)), numbers)
         yield batch.select(["text_hash", "label"]).append_column("held", held)
 
 
 def _scores(model: ToxicityModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        owners, numbers = _occurrences(batch["text"], model.terms)
+        _, owners, numbers = terms_of(batch["text"], model.terms)
         logits = np.bincount(owners, model.weights[numbers], batch.num_rows) + model.bias
         yield pa.record_batch({"doc_id": batch["doc_id"], "score": sigmoid(logits)})

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -46,41 +48,54 @@ VOTERS = (
 )
 
 
-def terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words and stems of all texts, and the distinct pairs of a text's and a term's number."""
+def terms_of(texts: pa.Array, among: Sequence[str] | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All words and stems of the texts, or the given ones, and the distinct pairs of a text's and a term's number."""
     chunks, owners = non_empty_items(pc.ascii_split_whitespace(texts))
     # Most chunks are repeats, so only the distinct ones are split further and stemmed.
     chunks = chunks.dictionary_encode()
-    words, chunk_of_word = non_empty_items(pc.split_pattern_regex(pc.utf8_lower(chunks.dictionary), r"[^\pL\pM\pN]+"))
-    forms, sources = [words], [chunk_of_word]
-    for length in STEM_LENGTHS:
-        long_enough = pc.utf8_length(words).to_numpy() >= length
-        stems = pc.utf8_slice_codeunits(words.filter(long_enough), 0, length)
-        forms.append(pc.utf8_rpad(stems, length + 1, STEM_MARK))
-        sources.append(chunk_of_word[long_enough])
-    terms, source = pa.concat_arrays(forms).dictionary_encode(), np.concatenate(sources)
-    by_chunk = terms.indices.to_numpy()[np.argsort(source, kind="stable")]
+    forms, source = _words_and_stems(chunks.dictionary)
+    terms = forms.unique() if among is None else pa.array(among, forms.type)
+    numbers = pc.index_in(forms, terms).fill_null(-1).to_numpy()
+    numbers, source = numbers[numbers >= 0], source[numbers >= 0]
+    by_chunk = numbers[np.argsort(source, kind="stable")]
     n_terms = np.bincount(source, minlength=len(chunks.dictionary))
 
-    owners, chunk = _distinct_pairs(owners, chunks.indices.to_numpy())
+    chunk = chunks.indices.to_numpy()
+    has_terms = n_terms[chunk] > 0
+    owners, chunk = _distinct_pairs(owners[has_terms], chunk[has_terms])
     term = by_chunk[ranges(offsets_of(n_terms)[chunk], n_terms[chunk])]
-    return terms.dictionary, *_distinct_pairs(np.repeat(owners, n_terms[chunk]), term)
+    return terms, *_distinct_pairs(np.repeat(owners, n_terms[chunk]), term)
 
 
 def cast_votes(voters: Sequence[Voter], texts: pa.Array) -> np.ndarray:
     """For each text a number whose bit i says whether voter i fires."""
-    terms, owners, term = terms_of(texts)
-    term_votes, votes = np.zeros(len(terms), np.int64), np.zeros(len(texts), np.int64)
+    votes, term_votes = np.zeros(len(texts), np.int64), defaultdict(int)
     for bit, voter in enumerate(voters):
-        if isinstance(voter, Lexicon):
-            term_votes[pc.indices_nonzero(pc.is_in(terms, pa.array(voter.terms, terms.type))).to_numpy()] |= 1 << bit
-        else:
+        if isinstance(voter, Pattern):
             votes[pc.indices_nonzero(pc.match_substring_regex(texts, voter.regex)).to_numpy()] |= 1 << bit
-    firing = term_votes[term] != 0
-    np.bitwise_or.at(votes, owners[firing], term_votes[term[firing]])
+        else:
+            for term in voter.terms:
+                term_votes[term] |= 1 << bit
+    _, owners, numbers = terms_of(texts, list(term_votes))
+    np.bitwise_or.at(votes, owners, np.fromiter(term_votes.values(), np.int64)[numbers])
     return votes
 
 
+def _words_and_stems(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-cased runs of letters, marks and digits, and their stems, each with its chunk's number."""
+    chunks = pc.ascii_trim(pc.utf8_lower(chunks), punctuation)
+    is_word = pc.utf8_is_alnum(chunks).to_numpy(zero_copy_only=False)
+    parts, part_of = non_empty_items(pc.split_pattern_regex(chunks.filter(~is_word), r"[^\pL\pM\pN]+"))
+    words = pa.concat_arrays([chunks.filter(is_word), parts])
+    source = np.concatenate([np.flatnonzero(is_word), np.flatnonzero(~is_word)[part_of]])
+    forms, sources, lengths = [words], [source], pc.utf8_length(words).to_numpy()
+    for length in STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(words.filter(lengths >= length), 0, length)
+        forms.append(pc.utf8_rpad(stems, length + 1, STEM_MARK))
+        sources.append(source[lengths >= length])
+    return pa.concat_arrays(forms), np.concatenate(sources)
+
+
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pairs = sorted_distinct(left << 32 | right)
     return pairs >> 32, pairs & 0xFFFFFFFF
