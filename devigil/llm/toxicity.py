@@ -122,7 +122,7 @@ def _examples(sample: DataFrame, n_features: int) -> _Examples:
     counts = sample.mapInArrow(_term_counts, "term string, texts long, toxic double").groupBy("term").sum()
     telling = counts.toDF("term", "texts", "toxic").where("texts > 1 AND toxic >= 0.5 * (texts + 1)")
     terms = [row.term for row in telling.orderBy(F.desc("texts"), "term").limit(n_features).collect()]
-    rows = sample.mapInArrow(partial(_held_terms, terms), "text_hash long, label double, held array<int>").toArrow()
+    rows = sample.mapInArrow(partial(_held_terms, terms), "text_hash long, label double, held array<long>").toArrow()
     rows = rows.sort_by("text_hash")
     labels, held = rows["label"].to_numpy(), rows["held"].combine_chunks()
     return _Examples(terms, labels, pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy())

@@ -55,7 +55,7 @@ def terms_of(texts: pa.Array, among: Sequence[str] | None = None) -> tuple[pa.Ar
     chunks = chunks.dictionary_encode()
     forms, source = _words_and_stems(chunks.dictionary)
     terms = forms.unique() if among is None else pa.array(among, forms.type)
-    numbers = pc.index_in(forms, terms).fill_null(-1).to_numpy()
+    numbers = pc.index_in(forms, terms).fill_null(-1).to_numpy().astype(np.int64)
     numbers, source = numbers[numbers >= 0], source[numbers >= 0]
     by_chunk = numbers[np.argsort(source, kind="stable")]
     n_terms = np.bincount(source, minlength=len(chunks.dictionary))
