@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from devigil.storage.files import TemporaryFolder
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new folder under `spark.checkpoint.dir`. Only a local session may leave that setting out."""
@@ -29,7 +32,21 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     Spark broadcasts it only if it is small. If it is not, it gets a shuffle of its own, without which
     adaptive execution cannot split a hot key on the other side.
     """
-    return _write_and_scan(rows, scratch_folder(rows.sparkSession), partition_by)
+    folder = scratch_folder(rows.sparkSession)
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return _write_and_scan(rows, folder, partition_by)
+
+
+def materialize_alone(compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of a function, and then remove whatever the function materialized on its way."""
+    with ExitStack() as cleanup:
+        outer = _cleanup.set(cleanup)
+        try:
+            rows = compute()
+        finally:
+            _cleanup.reset(outer)
+        return materialize(rows)
 
 
 @contextmanager

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from devigil.storage.scratch import materialized, scratch_folder
+from devigil.storage.scratch import materialize, materialize_alone, materialized, scratch_folder
 from devigil.storage.table import ConcurrentWriteError
 from devigil.storage.warehouse import Warehouse
 from tests.support import bag, frame
@@ -110,6 +110,17 @@ def test_intermediate_results_live_in_the_shared_folder(spark):
     assert not path.exists()
 
 
+def test_the_steps_towards_a_result_can_be_removed_once_it_is_stored(spark):
+    steps = []
+
+    def doubled():
+        step = materialize(numbers(spark, 1))
+        steps.append(Path(step.inputFiles()[0].removeprefix("file://")))
+        return step.selectExpr("2 * n AS n")
+
+    assert bag(materialize_alone(doubled)) == bag([(2,)]) and not steps[0].exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
