@@ -15,7 +15,7 @@ from devigil.models.search import search
 from devigil.operators.frames import literal_frame
 from devigil.operators.series import with_spine
 from devigil.plans.load import replace_files
-from devigil.sources.folders import read_folder
+from devigil.sources.folders import list_folder
 from devigil.sources.json_arrays import write_json_arrays
 from devigil.sources.schemas import DOCUMENT, REPORT
 from devigil.sources.search_pages import ATTEMPT, SEARCHED, page_records, search_outcomes
@@ -47,7 +47,7 @@ def extract_weeks(
     with materialized(_weekly_hits(source, products, start, end, _document(source))) as hits:
         pieces = hits.select("file_path", F.col(REPORT_KEY).alias("position"), F.col("content").alias("elements"))
         if FileStore(source.sparkSession, landing_folder).exists(landing_folder):
-            earlier = _weekly_files(read_folder(source.sparkSession, landing_folder, "*.json"), products, start, end)
+            earlier = _weekly_files(list_folder(source.sparkSession, landing_folder, "*.json"), products, start, end)
             pieces = pieces.unionByName(materialize(earlier), allowMissingColumns=True)
         write_json_arrays(pieces, landing_folder)
         keys = F.min(REPORT_KEY).alias("first_key"), F.max(REPORT_KEY).alias("last_key")

@@ -13,8 +13,9 @@ from devigil.functions.dates import literal
 from devigil.models.reports import REPORT_KEY
 from devigil.operators.incremental import DeleteInsert, write_incremental
 from devigil.sources.code_lists import parse_csv
-from devigil.sources.deliveries import DELIVERY, files_in, latest_deliveries, reports_in, unpack
-from devigil.sources.folders import read_folder
+from devigil.sources.deliveries import DELIVERY, files_in, latest_deliveries, reports_in, unpacked_files
+from devigil.sources.folders import list_folder
+from devigil.sources.json_arrays import read_json_arrays
 from devigil.sources.schemas import DOCUMENT, REPORT
 from devigil.storage.scratch import materialized
 from devigil.storage.warehouse import Warehouse
@@ -31,7 +32,7 @@ def load_deliveries(warehouse: Warehouse, deliveries: DataFrame, loaded_at: date
     it had. `load_log` then gains a row per file, with the `rejection` of those that were refused.
     """
     stamp = literal(loaded_at).alias("loaded_at")
-    with materialized(unpack(latest_deliveries(deliveries), whole=True)) as unpacked:
+    with unpacked_files(latest_deliveries(deliveries), whole=True) as unpacked:
         files = files_in(unpacked)
         rows = reports_in(unpacked).select(*REPORT.names, stamp, "source_file", "file_row", DOCUMENT)
         replace_files(warehouse, rows, files.where(F.isnull("rejection")))
@@ -58,26 +59,20 @@ def not_yet_loaded(warehouse: Warehouse, deliveries: DataFrame, log_name: str =
     return deliveries.join(logged, F.expr("source_file = logged_file AND landed_at <= logged_at"), "left_anti")
 
 
-def waiting_in(warehouse: Warehouse, landing_folder: str, log_name: str = LOAD_LOG) -> DataFrame:
-    """The files of a landing folder that aren't in the log. Files older than all of these aren't opened."""
-    waiting = not_yet_loaded(warehouse, read_folder(warehouse.spark, landing_folder, "*.json"), log_name)
-    period = tuple(waiting.agg(F.min("landed_at"), F.max("landed_at")).first())
-    return _landed_within(warehouse, landing_folder, log_name, period) if period[0] else waiting.limit(0)
+def waiting_in(warehouse: Warehouse, landing_folder: str) -> DataFrame:
+    """The files of a landing folder that haven't been loaded, as deliveries. No other file is opened."""
+    files = list_folder(warehouse.spark, landing_folder, "*.json")
+    return read_json_arrays(not_yet_loaded(warehouse, files), landing_folder)
 
 
 def waiting_batches(warehouse: Warehouse, landing_folder: str, log_name: str, size: int) -> Iterator[DataFrame]:
-    """The same files, oldest first, about `size` at a time. Each batch must be logged before the next is asked for."""
-    while True:
-        waiting = not_yet_loaded(warehouse, read_folder(warehouse.spark, landing_folder, "*.json"), log_name)
-        times = [time for (time,) in waiting.select("landed_at").orderBy("landed_at").take(size)]
-        if times:
-            yield _landed_within(warehouse, landing_folder, log_name, (times[0], times[-1]))
-        if len(times) < size:
-            return
-
-
-def _landed_within(warehouse: Warehouse, folder: str, log_name: str, period: tuple[datetime, datetime]) -> DataFrame:
-    return not_yet_loaded(warehouse, read_folder(warehouse.spark, folder, "*.json", period), log_name)
+    """The files that a log lacks, oldest first, `size` at a time. Log each batch before asking for the next."""
+    n_files = size
+    while n_files == size:
+        waiting = not_yet_loaded(warehouse, list_folder(warehouse.spark, landing_folder, "*.json"), log_name)
+        with materialized(waiting.orderBy("landed_at").limit(size)) as files:
+            if n_files := files.count():
+                yield read_json_arrays(files, landing_folder)
 
 
 def next_load_time(warehouse: Warehouse, now: datetime) -> datetime:

@@ -1,7 +1,13 @@
-"""Reading deliveries: rows of `source_file`, `landed_at` and a `body` that should be one JSON array of reports."""
+"""Reading deliveries: rows of `source_file`, `landed_at` and a `body` that should be one JSON array of reports.
+
+A large file can come as several such rows, each an array of its own, with the number of `rows_before` it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,14 +15,17 @@ from pyspark.sql.types import StructType
 from devigil.functions.json_text import array_elements, parse_object
 from devigil.operators.ranking import latest_per_key
 from devigil.sources.schemas import DOCUMENT, REPORT
+from devigil.storage.scratch import materialized
 
 DELIVERY = ["source_file", "landed_at"]
+ROWS_BEFORE = "rows_before"
 _VERDICT = ["rejection", "n_reports"]
+_MALFORMED = "malformed JSON"
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """The present content of each file, whether or not it is valid."""
-    return latest_per_key(deliveries, ["source_file"], ["landed_at"])
+    return latest_per_key(deliveries, ["source_file", *_part_column(deliveries)], ["landed_at"])
 
 
 def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -33,7 +42,7 @@ def unpack(deliveries: DataFrame, report: StructType = REPORT, whole: bool = Fal
     valid JSON array, `rejection` says what is wrong. Take the result apart with `reports_in` and `files_in`.
     """
     flaw = (
-        F.when(F.col("body").rlike(r"\A\s*\["), "malformed JSON")
+        F.when(F.col("body").rlike(r"\A\s*\["), _MALFORMED)
         .when(F.col("body").rlike(r"\S"), "not a JSON array")
         .otherwise("empty file")
     )
@@ -41,9 +50,30 @@ def unpack(deliveries: DataFrame, report: StructType = REPORT, whole: bool = Fal
         {"rejection": F.when(F.isnull("reports"), flaw), "n_reports": F.array_size("reports")}
     )
     # The outer explode also keeps Spark from deriving a filter that would parse every body a second time.
-    elements = files.select(*DELIVERY, *_VERDICT, F.posexplode_outer("reports").alias("place", DOCUMENT))
-    parsed = elements.withColumns({"file_row": F.col("place") + 1, "report": parse_object(F.col(DOCUMENT), report)})
-    return parsed.select(*DELIVERY, *_VERDICT, "file_row", "report.*", *([DOCUMENT] if whole else []))
+    part = _part_column(deliveries)
+    elements = files.select(*DELIVERY, *part, *_VERDICT, F.posexplode_outer("reports").alias("place", DOCUMENT))
+    file_row = sum(map(F.col, part), F.col("place") + 1).cast("int")
+    parsed = elements.withColumns({"file_row": file_row, "report": parse_object(F.col(DOCUMENT), report)})
+    return parsed.select(*DELIVERY, *part, *_VERDICT, "file_row", "report.*", *([DOCUMENT] if whole else []))
+
+
+@contextmanager
+def unpacked_files(deliveries: DataFrame, report: StructType = REPORT, whole: bool = False) -> Iterator[DataFrame]:
+    """`unpack`, stored for the length of the block. A file that came in parts is accepted or rejected as one."""
+    with materialized(unpack(deliveries, report, whole)) as rows:
+        if not _part_column(rows):
+            yield rows
+            return
+        starts_part = F.isnull("file_row") | (F.col("file_row") == F.col(ROWS_BEFORE) + 1)
+        stray_comma = F.when((F.count("*") > 1) & (F.min("n_reports") == 0), _MALFORMED)
+        rejection = F.coalesce(F.max("rejection"), stray_comma)
+        n_reports = F.when(rejection.isNull(), F.sum("n_reports").cast("int"))
+        verdicts = rows.where(starts_part).groupBy(*DELIVERY).agg(rejection, n_reports).toDF(*DELIVERY, *_VERDICT)
+        with materialized(verdicts) as verdicts:
+            accepted = F.isnull("rejection")
+            judged = rows.drop(*_VERDICT).join(verdicts, DELIVERY)
+            kept = judged.where(accepted | starts_part & (F.col(ROWS_BEFORE) == 0))
+            yield kept.withColumn("file_row", F.when(accepted, F.col("file_row"))).drop(ROWS_BEFORE)
 
 
 def reports_in(unpacked: DataFrame) -> DataFrame:
@@ -60,3 +90,7 @@ def rejections_in(unpacked: DataFrame) -> DataFrame:
     """Each invalid delivery once, with its `rejection`."""
     # Aggregating first holds the filter back from the scan, where it would have every body parsed again.
     return files_in(unpacked).groupBy(*DELIVERY).agg(F.max("rejection").alias("rejection")).dropna()
+
+
+def _part_column(rows: DataFrame) -> list[str]:
+    return [ROWS_BEFORE] if ROWS_BEFORE in rows.columns else []

@@ -1,13 +1,11 @@
-"""A folder of text files as a table: `source_file` (its path in the folder), `landed_at` and `body`.
+"""Folders of files as tables of `source_file` (the path in the folder), `landed_at` and `body`.
 
-Files and folders whose name starts with a dot or an underscore are passed over. A file is read as one value, so
-Spark raises an error for one of more than 2 GB.
+Files and folders whose name starts with a dot or an underscore are passed over.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import datetime, timezone
 from fnmatch import fnmatchcase
 
 import pyarrow as pa
@@ -17,47 +15,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from devigil.functions.dates import in_utc
-from devigil.operators.frames import single_row
 from devigil.storage.files import FileStore
 
 BYTES_PER_BATCH = 64 * 2**30
 
 
-def read_folder(
-    spark: SparkSession, folder: str, pattern: str, period: tuple[datetime, datetime] | None = None
-) -> DataFrame:
-    """The files whose name matches the glob pattern. None is opened unless `body` is used, nor outside the period."""
-    store = FileStore(spark, folder)
-    listed = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
-    name = F.substr("path", F.lit(len(store.absolute(folder).rstrip("/")) + 2)).alias("source_file")
-    files = listed.select(name, "modificationTime", F.col("content").cast("string").alias("body"))
-    files = files.union(_empty_files(spark, store.arrow_uri(folder), pattern))
-    if period:
-        files = files.where(F.col("modificationTime").between(*[end.replace(tzinfo=timezone.utc) for end in period]))
-    return files.select("source_file", in_utc(F.col("modificationTime")).alias("landed_at"), "body")
-
-
-def follow_parquet(
-    spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
-    """The Parquet files under a path as a stream, in bounded batches. No file is too old to be taken."""
-    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "1000000d"}
-    return spark.readStream.schema(schema).options(**options).parquet(path)
-
-
-def _empty_files(spark: SparkSession, uri: str, pattern: str) -> DataFrame:
-    """Spark's scan yields no row for a file without bytes, so a task looks for these, folder by folder."""
+def list_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The files whose name matches the glob pattern, without their bodies. Unlike Spark's scan, it has empty ones."""
+    uri = FileStore(spark, folder).arrow_uri(folder)
 
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def walk(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(uri)
         folders = [root]
         while folders:
             entries = store.get_file_info(fs.FileSelector(folders.pop()))
             visible = [entry for entry in entries if not entry.base_name.startswith((".", "_"))]
             folders += [entry.path for entry in visible if entry.type == fs.FileType.Directory]
-            if empty := [entry for entry in visible if entry.size == 0 and fnmatchcase(entry.base_name, pattern)]:
-                names = [entry.path.removeprefix(root).lstrip("/") for entry in empty]
-                yield pa.record_batch({"name": names, "millis": [entry.mtime_ns // 10**6 for entry in empty]})
+            if files := [entry for entry in visible if entry.is_file and fnmatchcase(entry.base_name, pattern)]:
+                names = [file.path.removeprefix(root).lstrip("/") for file in files]
+                yield pa.record_batch({"source_file": names, "millis": [file.mtime_ns // 10**6 for file in files]})
 
-    found = single_row(spark).withColumn("once", F.lit(True)).mapInArrow(list_files, "name string, millis bigint")
-    return found.select("name", F.timestamp_millis("millis"), F.lit(""))
+    found = spark.range(0, 1, numPartitions=1).mapInArrow(walk, "source_file string, millis bigint")
+    return found.select("source_file", in_utc(F.timestamp_millis("millis")).alias("landed_at"))
+
+
+def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The non-empty files whose name matches the glob pattern, each as one value. Meant for small, hand-kept ones."""
+    files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
+    root = FileStore(spark, folder).absolute(folder).rstrip("/")
+    return files.select(
+        F.substr("path", F.lit(len(root) + 2)).alias("source_file"),
+        in_utc(F.col("modificationTime")).alias("landed_at"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
+def follow_parquet(
+    spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """The Parquet files under a path as a stream, in bounded batches. No file is too old to be taken."""
+    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "1000000d"}
+    return spark.readStream.schema(schema).options(**options).parquet(path)

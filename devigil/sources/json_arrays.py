@@ -1,8 +1,7 @@
-"""Write named files that each hold one JSON array, of any length, straight from the tasks.
+"""Write and read named files that each hold one JSON array, of any length, straight from the tasks.
 
-Elements are sorted and serialized in ranges, so that many tasks share the work of a large file. One task per file
-then only joins the bytes of its fragments, under a hidden name, and moves the result into place. A reader never
-sees half a file, and a retried task only writes the same file again.
+Many tasks share the work of a large file. Just one handles all its bytes: to join serialized fragments when it is
+written, and to cut it between elements when it is read.
 
 The task functions are closures, which travel with their job, so executors need not have this package installed.
 """
@@ -19,11 +18,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from devigil.sources.deliveries import DELIVERY, ROWS_BEFORE
 from devigil.storage.files import FileStore
 from devigil.storage.scratch import scratch_folder
 
 Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+PART_BYTES = 16 * 2**20
+
 _SEPARATOR = ",\n"
 _COPY_BYTES = 8 * 2**20
 
@@ -32,7 +34,8 @@ def write_json_arrays(pieces: DataFrame, folder: str) -> None:
     """Write each `file_path` of the pieces under `folder`, in place of an earlier file of that name.
 
     A piece holds JSON `elements` without the brackets, possibly none, and a `position` that orders it in its file.
-    The pieces are read twice, to find the ranges and to fill them.
+    The pieces are read twice, to find sorted ranges and to fill them. A file is put together under a hidden name and
+    then moved into place, so a reader never sees half of it and a retried task only writes the same file again.
     """
     spark = pieces.sparkSession
     scratch, order = scratch_folder(spark), ["file_path", "position"]
@@ -52,6 +55,49 @@ def write_json_arrays(pieces: DataFrame, folder: str) -> None:
         scratch.remove()
 
 
+def read_json_arrays(files: DataFrame, folder: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """The listed files (`source_file`, `landed_at`) of a folder as deliveries, cut into arrays of about `part_bytes`.
+
+    Each part has its `body` and the number of `rows_before` it. The file is a valid array if all its parts are, and
+    none of several is empty.
+    """
+    spark = files.sparkSession
+    dealt = files.select(*DELIVERY).repartition(spark.sparkContext.defaultParallelism, "source_file")
+    reader = _part_reader(FileStore(spark, folder).arrow_uri(folder), part_bytes)
+    parts = dealt.mapInArrow(reader, f"{dealt.schema.toDDL()}, body binary, {ROWS_BEFORE} bigint")
+    return parts.withColumn("body", F.col("body").cast("string"))
+
+
+def _part_reader(folder_uri: str, part_bytes: int) -> Task:
+    def commas_between_elements(text: bytes) -> np.ndarray:
+        data = np.frombuffer(text.replace(b"\\\\", b"  ").replace(b'\\"', b"  "), np.uint8)
+        places = np.flatnonzero(np.isin(np.arange(256), list(b'",[]{}'))[data])
+        places = places[np.cumsum(data[places] == ord('"')) % 2 == 0]
+        depth = np.cumsum(np.isin(data[places], list(b"[{"))) - np.cumsum(np.isin(data[places], list(b"]}")))
+        return places[(data[places] == ord(",")) & (depth == 1)]
+
+    def parts_of(stream: pa.NativeFile) -> Iterator[tuple[bytes, int]]:
+        pending, rows_before = stream.read(part_bytes), 0
+        while more := stream.read(max(part_bytes, len(pending) // 2)):
+            commas = commas_between_elements(pending)
+            if len(commas):
+                yield pending[: commas[-1]] + b"]", rows_before
+                pending, rows_before = b"[" + pending[commas[-1] + 1 :], rows_before + len(commas)
+            pending += more
+        yield pending, rows_before
+
+    def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(folder_uri)
+        for batch in batches:
+            for place, name in enumerate(batch["source_file"].to_pylist()):
+                with store.open_input_stream(f"{root}/{name}") as stream:
+                    for body, rows_before in parts_of(stream):
+                        part = batch.slice(place, 1).append_column("body", pa.array([body], pa.binary()))
+                        yield part.append_column(ROWS_BEFORE, pa.array([rows_before]))
+
+    return read_parts
+
+
 def _fragment_writer(scratch_uri: str) -> Task:
     def write_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(scratch_uri)

@@ -18,7 +18,8 @@ from devigil.plans.weekly import run_week
 from devigil.quality.checks import has_errors
 from devigil.quality.freshness import freshness
 from devigil.queries.inputs import Inputs
-from devigil.sources.folders import read_folder
+from devigil.sources.folders import list_folder
+from devigil.sources.json_arrays import read_json_arrays
 from devigil.sources.schemas import TABLES
 from devigil.storage.files import FileStore
 from devigil.storage.warehouse import Warehouse
@@ -83,7 +84,9 @@ def test_a_backfill_stores_what_landing_and_loading_do(spark, warehouse, landing
     load_deliveries(warehouse, waiting_in(warehouse, str(landing)), at(20))
     direct = Warehouse.scratch(spark)
     backfill(direct, source, *weeks, at(20))
-    assert bag(direct.read(RAW)) == bag(warehouse.read(RAW).drop("file_row")) != bag([])
+    tables = direct.read(RAW), warehouse.read(RAW).drop("file_row")
+    backfilled, loaded = (bag([(*row[:-1], json.loads(row.document)) for row in rows.collect()]) for rows in tables)
+    assert backfilled == loaded != bag([])
 
 
 def test_backfilling_week_by_week_in_any_order_equals_one_pass(spark, warehouse):
@@ -146,6 +149,25 @@ def test_no_element_depends_on_its_neighbors_or_on_the_size_of_its_file(spark, w
     assert bag(loaded) == bag([("1", 1, None), ("2", 1, None), (digits, 1, None), ("3", 4_301, 150_000_000)])
 
 
+def test_files_that_are_read_in_parts_load_as_they_do_whole(spark, warehouse, landing):
+    reports = [report(str(key), event_text='é ,"]}, \\' * key, other=[[1, 2], {}]) for key in range(12)]
+    valid = json.dumps([*reports, "a,b", 7, None], indent=1, ensure_ascii=False)
+    # The broken bodies are made up for the test.
+    broken = [valid[:-9], valid + valid, f"{valid}, 1", valid[1:]]
+    broken += [f"{valid[:-1]},{' ' * 99}]", f"[,{' ' * 99}{valid[1:]}"]
+    files = [(f"{number}.json", at(1), body) for number, body in enumerate([valid, "[]", "", *broken])]
+    landing.mkdir()
+    for name, _, body in files:
+        (landing / name).write_text(body, encoding="utf-8")
+    parts = read_json_arrays(list_folder(spark, str(landing), "*.json"), str(landing), part_bytes=13)
+    whole = Warehouse.scratch(spark)
+    load_deliveries(warehouse, parts, at(2))
+    load_deliveries(whole, deliveries(spark, *files), at(2))
+    assert parts.count() > 5 * len(files) and warehouse.read(RAW).count() == 15
+    for table in (RAW, LOAD_LOG):
+        assert bag(warehouse.read(table).drop("landed_at")) == bag(whole.read(table).drop("landed_at"))
+
+
 def test_only_new_and_changed_files_are_waiting(spark, warehouse, landing):
     def land(name, second):
         (landing / name).write_text("[]")
@@ -159,7 +181,7 @@ def test_only_new_and_changed_files_are_waiting(spark, warehouse, landing):
     land("changed.json", 600)
     land("late é.json", 100)
     assert bag(waiting_in(warehouse, str(landing)).select("source_file")) == bag([("changed.json",), ("late é.json",)])
-    files = read_folder(spark, str(landing), "*.json")
+    files = list_folder(spark, str(landing), "*.json")
     assert freshness(files, "landed_at", at(2, year=1970)).first().age_seconds == 86_400 - 600
 
 
