@@ -3,28 +3,39 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from devigil.llm.arrays import bytes_of, cut_binary
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 96 * 2**20
+_REMEMBERED_BYTES = 64 * 2**20
 _ENTRY_BYTES = 130
 _WORDS_PER_CALL = 1_000
 
 # The bytes with which a white-space character can start in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# The split pattern of all byte-level tokenizers, and the bytes that their vocabularies write as themselves.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+
+# Short words in Latin script, on whose character classes all regular expression engines and Unicode versions agree.
+_PLAIN_WORD = r"\A [!-~\x{A1}-\x{24F}][\n!-~\x{A1}-\x{24F}]{0,99}\z"
+
 
 def require_word_wise(definition: str) -> None:
     """Raise unless the JSON of a tokenizer describes one whose tokens stand for their bytes and never span words."""
     settings = json.loads(definition)
     splitter = settings.get("pre_tokenizer") or {}
-    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    kinds = settings["model"].get("type"), splitter.get("type")
+    byte_level = kinds == ("BPE", "ByteLevel") and splitter.get("use_regex", True)
     reaching = any(
         token["lstrip"] or token["rstrip"] or " " in token["content"] for token in settings.get("added_tokens", [])
     )
@@ -36,7 +47,8 @@ class WordwiseTokenizer:
     """Gives the ids that the tokenizer itself would, without added special tokens.
 
     Its split pattern always breaks before a space that is followed by anything but white space. Texts are cut
-    there, and the ids of the parts are remembered up to a fixed amount of memory.
+    there, and the ids of the parts are remembered up to a fixed amount of memory. Plain words are merged by
+    tiktoken, which is several times faster, if the vocabulary's ids are the ranks of its merges.
     """
 
     def __init__(self, definition: str):
@@ -47,6 +59,8 @@ class WordwiseTokenizer:
         added = self._tokenizer.get_added_tokens_decoder()
         sizes |= {number: len(token.content.encode()) for number, token in added.items()}
         self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+        self._added = [token.content for token in added.values()]
+        self._by_rank = _rank_encoding(json.loads(definition)["model"], self._added)
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
@@ -65,15 +79,36 @@ class WordwiseTokenizer:
     def _ids_of(self, words: list[str]) -> pa.Array:
         if self._known_bytes > _REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
+        new = pa.array([word for word in words if word not in self._known], pa.string())
+        plain = pc.match_substring_regex(new, _PLAIN_WORD).to_numpy(zero_copy_only=False) & bool(self._by_rank)
+        for content in self._added:
+            plain &= ~pc.match_substring(new, content).to_numpy(zero_copy_only=False)
+        self._learn(new.filter(plain), self._merged_by_rank)
+        self._learn(new.filter(~plain), self._tokenized)
         return pa.array([self._known[word] for word in words], pa.large_binary())
 
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0]
-        ids = np.array(encoding.ids, ID_TYPE)
-        _, word_offsets = bytes_of(pa.array(words, pa.string()))
-        offsets = np.cumsum(self._token_bytes[ids]).searchsorted(word_offsets, side="right")
-        self._known.update(zip(words, cut_binary(ids, offsets).to_numpy(zero_copy_only=False)))
-        self._known_bytes += _ENTRY_BYTES * len(words) + word_offsets[-1] + ids.nbytes
+    def _learn(self, new: pa.Array, encode: Callable[[list[str]], list[int]]) -> None:
+        for first in range(0, len(new), _WORDS_PER_CALL):
+            part = new.slice(first, _WORDS_PER_CALL)
+            words, (_, word_offsets) = part.to_numpy(zero_copy_only=False).tolist(), bytes_of(part)
+            ids = np.array(encode(words), ID_TYPE)
+            offsets = np.cumsum(self._token_bytes[ids]).searchsorted(word_offsets, side="right")
+            self._known.update(zip(words, cut_binary(ids, offsets).to_numpy(zero_copy_only=False)))
+            self._known_bytes += _ENTRY_BYTES * len(words) + word_offsets[-1] + ids.nbytes
+
+    def _merged_by_rank(self, words: list[str]) -> list[int]:
+        return self._by_rank.encode_ordinary("".join(words))
+
+    def _tokenized(self, words: list[str]) -> list[int]:
+        return self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids
+
+
+def _rank_encoding(model: dict, added: list[str]) -> tiktoken.Encoding | None:
+    """The same vocabulary for tiktoken, or None unless it is just all bytes and then its merges in their order."""
+    vocabulary = {token: number for token, number in model["vocab"].items() if token not in added}
+    merged = [vocabulary.get("".join(pair).replace(" ", ""), -1) for pair in model["merges"]]
+    if len(vocabulary) != 256 + len(merged) or (np.diff([-1, *merged]) <= 0).any():
+        return None
+    hidden = dict(enumerate(sorted(set(range(256)) - _VISIBLE_BYTES), start=256))
+    ranks = {token.translate(hidden).encode("latin-1"): number for token, number in vocabulary.items()}
+    return tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
