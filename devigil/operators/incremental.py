@@ -151,7 +151,7 @@ class KeepLatest(Strategy):
         displaces = F.struct(*[F.col(_new(name)).alias(name) for name in self.latest_by]) >= F.struct(*self.latest_by)
         with materialized(latest_per_key(batch, self.keys, self.latest_by)) as latest:
             rivals = target.select(*compared).join(_incoming(latest.select(*compared)), same_key)
-            with materialized(rivals.select(*self.keys, displaces.alias("_displaced"))) as contests:
+            with materialized(rivals.groupBy(*self.keys).agg(F.every(displaces).alias("_displaced"))) as contests:
                 displaced, standing = (contests.where(f"_displaced = {value}") for value in (True, False))
                 winners = latest.join(_incoming(standing), same_key, "left_anti")
                 yield DeleteInsert(self.keys, replaced=displaced, null_safe=True), winners

@@ -32,8 +32,9 @@ def load_deliveries(warehouse: Warehouse, deliveries: DataFrame, loaded_at: date
     it had. `load_log` then gains a row per file, with the `rejection` of those that were refused.
     """
     stamp = literal(loaded_at).alias("loaded_at")
-    with unpacked_files(latest_deliveries(deliveries), whole=True) as unpacked:
-        files = files_in(unpacked)
+    latest = latest_deliveries(deliveries)
+    # Stored on its own, the list of files has a known size, and a small one spares the raw rows a shuffle.
+    with unpacked_files(latest, whole=True) as unpacked, materialized(files_in(unpacked)) as files:
         rows = reports_in(unpacked).select(*REPORT.names, stamp, "source_file", "file_row", DOCUMENT)
         replace_files(warehouse, rows, files.where(F.isnull("rejection")))
         warehouse.table(LOAD_LOG).append(files.select("*", stamp))

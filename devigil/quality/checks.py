@@ -260,7 +260,7 @@ def _measured_together(warehouse: Warehouse, group: Sequence[Check]) -> DataFram
 def _rows_with(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     """The rows that have one of the values. They are spread by their first other column, which is usually a key."""
     spread_by = [name for name in hashable_columns(rows) if name != column][:1] or [column]
-    return spread_join(rows, values.toDF(column), [column], "left_semi", spread_by)
+    return spread_join(rows, materialize(values.toDF(column)), [column], "left_semi", spread_by)
 
 
 def _compared(check: Check, measure: str) -> Column:
