@@ -35,6 +35,7 @@ from devigil.llm.arrays import (
 from devigil.llm.components import linked_components
 from devigil.llm.divide_skip import InvertedLists, similar_groups
 from devigil.llm.frames import stored_lookup, text_key, texts_of, whole_row
+from devigil.operators.joins import as_lookup
 from devigil.storage.scratch import materialize
 
 SHINGLES_PER_BLOCK = 1_000_000
@@ -142,7 +143,7 @@ def _cell_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     so that a family of near copies gathers in few cells, however many lists it shares.
     """
     postings = distinct.select("node", "size", "skippable", F.explode("head").alias("shingle"))
-    lengths = stored_lookup(postings.groupBy("shingle").count().where("count > 1"))
+    lengths = as_lookup(postings.groupBy("shingle").count().where("count > 1"))
     longest_first = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
     short = postings.join(lengths, "shingle").withColumn("rank", longest_first).where("rank > skippable")
 
@@ -150,7 +151,7 @@ def _cell_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     band = F.floor(F.log("size") / log(1.001 / similarity.threshold))
     banded = materialize(short.select("node", "size", "shingle", F.explode(F.array(band, band + 1)).alias("band")))
     lists = banded.groupBy("shingle", "band").agg(F.min("node").alias("cell"), F.count("*").alias("n_texts"))
-    meetings = banded.join(stored_lookup(lists.where("n_texts > 1")), ["shingle", "band"])
+    meetings = banded.join(as_lookup(lists.where("n_texts > 1")), ["shingle", "band"])
     return materialize(meetings.select("cell", "node", "size").distinct())
 
 
@@ -161,7 +162,7 @@ def _links(members: DataFrame, sets: DataFrame, similarity: Similarity, block_si
     thereby connected across blocks. Only the stragglers are then searched for in the other blocks.
     """
 
-    def search(tiles: DataFrame) -> DataFrame:
+    def search(tiles: DataFrame, sets: DataFrame) -> DataFrame:
         grouped = tiles.select("cell", "block", "batch", "node", "asks", "answers").join(sets, "node")
         return grouped.groupBy("cell", "block", "batch").applyInArrow(
             lambda tile: _search_tile(similarity.ratio, tile), "cell long, node long, size long, root long"
@@ -183,7 +184,8 @@ def _links(members: DataFrame, sets: DataFrame, similarity: Similarity, block_si
     large = stored_lookup(count_blocks(members, "n_blocks").where("n_blocks > 1"))
     members = members.join(large, "cell", "left").fillna(1, ["n_blocks"])
     blocks = F.when(F.col("node") == F.col("cell"), every("n_blocks")).otherwise(F.array(own("n_blocks")))
-    found = search(members.withColumn("block", F.explode(blocks)).withColumns({"batch": F.lit(0), **roles(True, True)}))
+    everyone = members.withColumn("block", F.explode(blocks)).withColumns({"batch": F.lit(0), **roles(True, True)})
+    found = search(everyone, sets)
     if not large.isEmpty():
         found = materialize(found)
         stragglers = found.where("root != cell").join(large, "cell")
@@ -192,7 +194,8 @@ def _links(members: DataFrame, sets: DataFrame, similarity: Similarity, block_si
         asking = asking.withColumn("block", F.explode(F.array_remove(every("n_blocks"), own("n_blocks"))))
         answering = members.join(batches, "cell").withColumns({"block": own("n_blocks"), **roles(False, True)})
         answering = answering.withColumn("batch", F.explode(every("n_batches")))
-        found = found.unionByName(search(asking.drop("root").unionByName(answering)))
+        needed = sets.join(stored_lookup(members.join(batches, "cell").select("node")), "node", "left_semi")
+        found = found.unionByName(search(asking.drop("root").unionByName(answering), needed))
     return found.select(F.col("node").alias("a"), F.col("root").alias("b"))
 
 
