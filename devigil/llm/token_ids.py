@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,9 @@ from devigil.llm.arrays import bytes_of, cut_binary
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 64 * 2**20
-_ENTRY_BYTES = 130
-_WORDS_PER_CALL = 1_000
+_REMEMBERED_BYTES = 24 * 2**20
+_WORDS_PER_CALL = 2_000
+_ENTRY = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 # The bytes with which a white-space character can start in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -61,8 +61,7 @@ class WordwiseTokenizer:
         self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
         self._added = [token.content for token in added.values()]
         self._by_rank = _rank_encoding(json.loads(definition)["model"], self._added)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known = _ENTRY.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the n + 1 offsets that delimit them."""
@@ -72,29 +71,27 @@ class WordwiseTokenizer:
         breaks[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = breaks[text_offsets] = True
         cuts = np.flatnonzero(breaks)
         words = cut_binary(data, cuts).dictionary_encode()
-        distinct = words.dictionary.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids, word_offsets = bytes_of(self._ids_of(distinct).take(words.indices))
+        ids, word_offsets = bytes_of(self._ids_of(words.dictionary.view(pa.string())).take(words.indices))
         return ids.view(ID_TYPE), word_offsets[cuts.searchsorted(text_offsets)] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = pa.array([word for word in words if word not in self._known], pa.string())
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        seen = self._known.filter(pc.is_in(self._known["word"], words)).combine_chunks()
+        new = words.filter(pc.invert(pc.is_in(words, seen["word"])))
         plain = pc.match_substring_regex(new, _PLAIN_WORD).to_numpy(zero_copy_only=False) & bool(self._by_rank)
         for content in self._added:
             plain &= ~pc.match_substring(new, content).to_numpy(zero_copy_only=False)
-        self._learn(new.filter(plain), self._merged_by_rank)
-        self._learn(new.filter(~plain), self._tokenized)
-        return pa.array([self._known[word] for word in words], pa.large_binary())
+        ways = (new.filter(plain), self._merged_by_rank), (new.filter(~plain), self._tokenized)
+        learned = pa.Table.from_batches([part for way in ways for part in self._entries(*way)], _ENTRY).combine_chunks()
+        self._known = pa.concat_tables([self._known if self._known.nbytes < _REMEMBERED_BYTES else seen, learned])
+        needed = pa.concat_tables([seen, learned])
+        return needed["ids"].combine_chunks().take(pc.index_in(words, needed["word"]))
 
-    def _learn(self, new: pa.Array, encode: Callable[[list[str]], list[int]]) -> None:
+    def _entries(self, new: pa.Array, encode: Callable[[list[str]], list[int]]) -> Iterator[pa.RecordBatch]:
         for first in range(0, len(new), _WORDS_PER_CALL):
-            part = new.slice(first, _WORDS_PER_CALL)
-            words, (_, word_offsets) = part.to_numpy(zero_copy_only=False).tolist(), bytes_of(part)
-            ids = np.array(encode(words), ID_TYPE)
-            offsets = np.cumsum(self._token_bytes[ids]).searchsorted(word_offsets, side="right")
-            self._known.update(zip(words, cut_binary(ids, offsets).to_numpy(zero_copy_only=False)))
-            self._known_bytes += _ENTRY_BYTES * len(words) + word_offsets[-1] + ids.nbytes
+            words = new.slice(first, _WORDS_PER_CALL)
+            ids = np.array(encode(words.to_numpy(zero_copy_only=False).tolist()), ID_TYPE)
+            offsets = np.cumsum(self._token_bytes[ids]).searchsorted(bytes_of(words)[1], side="right")
+            yield pa.record_batch([words, cut_binary(ids, offsets)], schema=_ENTRY)
 
     def _merged_by_rank(self, words: list[str]) -> list[int]:
         return self._by_rank.encode_ordinary("".join(words))
