@@ -66,7 +66,11 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows, unchanged, in whose text no window of the benchmark occurs. Null and empty texts stay."""
-    index = PositionalIndex.build(documents)
-    quoting = index.documents().join(benchmark_matches(index, benchmark, window), "document", "left_semi")
+
+    def quoting_texts() -> DataFrame:
+        index = PositionalIndex.build(documents)
+        quoting = index.documents().join(benchmark_matches(index, benchmark, window), "document", "left_semi")
+        return quoting.select("text_key").distinct()
+
     keyed = documents.select(whole_row(), text_key().alias("text_key"))
-    return keyed.join(stored_lookup(quoting.select("text_key").distinct()), "text_key", "left_anti").select("row.*")
+    return keyed.join(stored_lookup(quoting_texts), "text_key", "left_anti").select("row.*")

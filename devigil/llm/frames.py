@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devigil.storage.scratch import materialize
+from devigil.storage.scratch import materialize, materialize_alone
 
 BROADCAST_BYTES = 64 * 2**20
 _HASHED_ROW_BYTES = 96
@@ -30,12 +32,12 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def stored_lookup(rows: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
+def stored_lookup(rows: DataFrame | Callable[[], DataFrame], payload_bytes: Column | int = 0) -> DataFrame:
     """Store rows for joining, and have them broadcast only if they measure at most `BROADCAST_BYTES`.
 
     `payload_bytes` is the size of a row's strings and arrays. Larger tables are joined by a shuffle, in which
-    adaptive execution splits hot keys.
+    adaptive execution splits hot keys. If a function gives the rows, the tables that it stores are removed afterwards.
     """
-    stored = materialize(rows)
+    stored = materialize_alone(rows) if callable(rows) else materialize(rows)
     size = stored.agg(F.sum(F.lit(_HASHED_ROW_BYTES) + payload_bytes)).first()[0] or 0
     return F.broadcast(stored) if size <= BROADCAST_BYTES else stored

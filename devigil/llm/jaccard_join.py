@@ -36,7 +36,7 @@ from devigil.llm.components import linked_components
 from devigil.llm.divide_skip import InvertedLists, similar_groups
 from devigil.llm.frames import stored_lookup, text_key, texts_of, whole_row
 from devigil.operators.joins import as_lookup
-from devigil.storage.scratch import materialize
+from devigil.storage.scratch import materialize, materialize_alone
 
 SHINGLES_PER_BLOCK = 1_000_000
 
@@ -96,16 +96,19 @@ def near_duplicate_groups(
     Rows with a null or repeated id link like any other; `component_id` is null only if the group has no id at all.
     `block_size` bounds the shingles in a task and has no effect on the result.
     """
-    groups = _grouped_texts(documents, similarity, block_size)
-    rows = texts_of(documents).select("doc_id", text_key().alias("text_key")).join(materialize(groups), "text_key")
+    groups = materialize_alone(lambda: _grouped_texts(documents, similarity, block_size))
+    rows = texts_of(documents).select("doc_id", text_key().alias("text_key")).join(groups, "text_key")
     component_id = F.when(F.col("size") > 0, F.col("keeper.first_id")).otherwise(F.col("doc_id"))
     return rows.select("doc_id", F.col("size").alias("n_shingles"), component_id.alias("component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of each group, that with the least id, and all rows without words. Null ids count as last."""
-    groups = _grouped_texts(documents, similarity, SHINGLES_PER_BLOCK)
-    contested = groups.where("size > 0 AND (copies > 1 OR text_key != keeper.text_key)").select("text_key", "keeper")
+
+    def contested() -> DataFrame:
+        groups = _grouped_texts(documents, similarity, SHINGLES_PER_BLOCK)
+        return groups.where("size > 0 AND (copies > 1 OR text_key != keeper.text_key)").select("text_key", "keeper")
+
     rows = documents.select(whole_row(), text_key().alias("text_key"))
     rows = rows.join(stored_lookup(contested, 64), "text_key", "left")
     keepers = rows.where("text_key = keeper.text_key AND row.doc_id <=> keeper.first_id").dropDuplicates(["text_key"])

@@ -10,6 +10,8 @@ ordered by a hash of the text. A null text stays null.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,22 @@ def deduplicate_lines(
     """
     if min_length <= max_edits:
         raise ValueError("Lines must be longer than the number of edits to be split into segments.")
-    lines = _lines(documents)
+    find = partial(_removals, _lines(documents), max_edits, min_length, lines_per_group)
+    removals = stored_lookup(find, 4 * (F.size("exact_lines") + F.size("near_lines")))
+    joined = documents.select(whole_row(), _document().alias("document")).join(removals, "document", "left")
+    listed = joined.select("row", *[F.coalesce(name, F.array()).alias(name) for name in ("exact_lines", "near_lines")])
+    return listed.withColumn("text", _without(F.col("row.text"), F.concat("exact_lines", "near_lines")))
+
+
+def drop_repeated_lines(documents: DataFrame, max_edits: int = EDITS, min_length: int = MIN_LENGTH) -> DataFrame:
+    """The documents with the same columns and a deduplicated `text`. Those that lose all their content go."""
+    result = deduplicate_lines(documents, max_edits, min_length)
+    kept = result.where(F.col("text").eqNullSafe(F.col("row.text")) | _has_content(F.col("text")))
+    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
+def _removals(lines: DataFrame, max_edits: int, min_length: int, lines_per_group: int) -> DataFrame:
+    """Each `document` that loses lines, with its `exact_lines` and `near_lines`."""
     exact = _later_copies(lines).withColumn("exact", F.lit(True))
     suspects = _lines_sharing_segments(lines.where(F.col("length") >= min_length), max_edits)
     near = _close_to_an_earlier_line(suspects, max_edits, lines_per_group).withColumn("exact", F.lit(False))
@@ -48,22 +65,11 @@ def deduplicate_lines(
     def numbers(wanted: Column) -> Column:
         return F.sort_array(F.collect_set(F.when(wanted, F.col("place.number"))))
 
-    removals = (
+    return (
         exact.unionByName(near)
         .groupBy(F.col("place.document").alias("document"))
         .agg(numbers(F.col("exact")).alias("exact_lines"), numbers(~F.col("exact")).alias("near_lines"))
     )
-    removals = stored_lookup(removals, 4 * (F.size("exact_lines") + F.size("near_lines")))
-    joined = documents.select(whole_row(), _document().alias("document")).join(removals, "document", "left")
-    listed = joined.select("row", *[F.coalesce(name, F.array()).alias(name) for name in ("exact_lines", "near_lines")])
-    return listed.withColumn("text", _without(F.col("row.text"), F.concat("exact_lines", "near_lines")))
-
-
-def drop_repeated_lines(documents: DataFrame, max_edits: int = EDITS, min_length: int = MIN_LENGTH) -> DataFrame:
-    """The documents with the same columns and a deduplicated `text`. Those that lose all their content go."""
-    result = deduplicate_lines(documents, max_edits, min_length)
-    kept = result.where(F.col("text").eqNullSafe(F.col("row.text")) | _has_content(F.col("text")))
-    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def _document() -> Column:
