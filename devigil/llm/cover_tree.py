@@ -18,6 +18,9 @@ _MARGIN = 1e-6
 _DEEPEST_LEVEL = 22
 _ROWS_PER_PRODUCT = 256
 
+# Measuring this many points along with their siblings costs less than a visit to a node of their own.
+_FEW_POINTS = 16
+
 
 def chord(cosine: np.ndarray | float) -> np.ndarray:
     """The distance between unit vectors with this cosine."""
@@ -57,7 +60,10 @@ def _cover(points: np.ndarray, radius: float) -> list[np.ndarray]:
 
 
 class CoverTree:
-    """Node i covers `points[starts[i]:ends[i]]`, which lie within `radii[i]` of the first. Node 0 is the root."""
+    """Node i covers `points[starts[i]:ends[i]]`, which lie within `radii[i]` of the first. Node 0 is the root.
+
+    A ball of only a few points gets no node: its points are leaves of the node above it.
+    """
 
     def __init__(self, points: np.ndarray, levels: np.ndarray):
         self.points = points
@@ -66,7 +72,8 @@ class CoverTree:
             sizes = ends - starts
             cosines = np.einsum("ij,ij->i", points[ranges(starts, sizes)], points[np.repeat(starts, sizes)])
             radii = chord(np.minimum.reduceat(cosines, np.cumsum(sizes) - sizes)) if len(sizes) else np.zeros(0)
-            cuts = np.append(np.flatnonzero(levels <= level), len(points))
+            balls = np.diff(np.flatnonzero(levels <= level), append=len(points))
+            cuts = np.append(np.flatnonzero((levels <= level) | np.repeat(balls <= _FEW_POINTS, balls)), len(points))
             n_children = np.where(sizes > 1, cuts.searchsorted(ends) - cuts.searchsorted(starts), 0)
             rows.append((starts, ends, radii * (sizes > 1), n_nodes + np.cumsum(n_children) - n_children, n_children))
             children = ranges(cuts.searchsorted(starts), n_children)
@@ -92,12 +99,12 @@ def linked_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterato
     waiting = [(np.array([0]), np.array([0]))]
     while waiting:
         for lefts, rights in _in_blocks(left, right, *waiting.pop()):
-            cosines = left.centers(lefts) @ right.centers(rights).T
             if left.is_leaf[lefts[0]] and right.is_leaf[rights[0]]:
-                rows, columns = np.divmod(np.flatnonzero(cosines >= threshold), len(rights))
+                rows, columns = _close_points(left.centers(lefts), right.centers(rights), threshold)
                 yield lefts[rows], rights[columns]
                 continue
-            distances, spans = chord(cosines), left.radii[lefts, None] + right.radii[rights] + _MARGIN
+            distances = chord(left.centers(lefts) @ right.centers(rights).T)
+            spans = left.radii[lefts, None] + right.radii[rights] + _MARGIN
             rows, columns = np.nonzero(distances - spans <= reach)
             whole = distances[rows, columns] + spans[rows, columns] <= reach
             yield lefts[rows[whole]], rights[columns[whole]]
@@ -107,6 +114,18 @@ def linked_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterato
             waiting += [(rest, right.children(node)) for node, rest in _by_node(theirs[~ours_wider], ours[~ours_wider])]
 
 
+def _close_points(ours: np.ndarray, theirs: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of row numbers whose cosine reaches the threshold in double precision.
+
+    Single precision first rules out the points that miss it by more than rounding could explain.
+    """
+    rounding = (ours.shape[1] + 2) * float(np.finfo(np.float32).eps)
+    possible = ours.astype(np.float32) @ theirs.astype(np.float32).T >= threshold - rounding
+    rows, columns = np.flatnonzero(possible.any(axis=1)), np.flatnonzero(possible.any(axis=0))
+    close_rows, close_columns = np.nonzero(ours[rows] @ theirs[columns].T >= threshold)
+    return rows[close_rows], columns[close_columns]
+
+
 def _in_blocks(
     left: CoverTree, right: CoverTree, lefts: np.ndarray, rights: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

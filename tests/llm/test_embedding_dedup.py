@@ -49,6 +49,14 @@ def test_the_traversal_reports_each_close_pair_once(width, threshold):
     assert n_reports < times.sum() / 2
 
 
+@pytest.mark.parametrize(("excess", "n_links"), [(1e-12, 200), (-1e-12, 0)])
+def test_close_calls_are_settled_in_double_precision(excess, n_links):
+    axes = np.linalg.qr(np.random.default_rng(0).normal(size=(400, 400)))[0]
+    wanted = 0.9 + excess
+    (left, _), (right, _) = planted(axes[:200]), planted(wanted * axes[:200] + math.sqrt(1 - wanted**2) * axes[200:])
+    assert sum(len(ours) for ours, _ in linked_nodes(left, right, 0.9)) == n_links
+
+
 def cosine(left, right):
     if not all(own and all(x is not None and math.isfinite(x) for x in own) and any(own) for own in (left, right)):
         return -1
