@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from devigil.llm.arrays import join_roots, offsets_of, ranges
 from devigil.llm.components import linked_components
 from devigil.llm.cover_tree import CoverTree, arrange, chord, linked_nodes
-from devigil.llm.frames import stored_lookup
+from devigil.llm.frames import join_lookup, stored_lookup
+from devigil.operators.joins import spread_join
 from devigil.storage.scratch import materialize
 
 VECTORS_PER_BLOCK = 4_096
@@ -58,14 +59,14 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, block_size:
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     nodes = materialize(distinct.drop("embedding").join(counts, "node", "left").join(components, "node", "left"))
     linked = nodes.dropna(subset="component")
-    least_ids = stored_lookup(linked.groupBy("component").agg(F.min("first_id").alias("least")))
-    summary = nodes.join(least_ids, "component", "left").select(
+    least_ids = linked.groupBy("component").agg(F.min("first_id").alias("least"))
+    summary = join_lookup(nodes, least_ids, ["component"], ["node"], "left").select(
         "key",
         (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
         F.coalesce("least", "first_id").alias("least"),
     )
     component_id = F.coalesce("least", "vec_id")
-    return rows.join(summary, "key", "left").select(
+    return spread_join(rows, summary, ["key"], "left", ["vec_id"]).select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component_id.alias("component_id"),

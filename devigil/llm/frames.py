@@ -7,11 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from devigil.operators.joins import spread_join
 from devigil.storage.scratch import materialize, materialize_alone
 
 BROADCAST_BYTES = 64 * 2**20
 _HASHED_ROW_BYTES = 96
 
+Lookup = DataFrame | Callable[[], DataFrame]
+
 
 def texts_of(documents: DataFrame) -> DataFrame:
     """Just `doc_id` and `text`, with a null text as the empty one."""
@@ -32,12 +35,34 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def stored_lookup(rows: DataFrame | Callable[[], DataFrame], payload_bytes: Column | int = 0) -> DataFrame:
+def stored_lookup(rows: Lookup, payload_bytes: Column | int = 0) -> DataFrame:
     """Store rows for joining, and have them broadcast only if they measure at most `BROADCAST_BYTES`.
 
-    `payload_bytes` is the size of a row's strings and arrays. Larger tables are joined by a shuffle, in which
-    adaptive execution splits hot keys. If a function gives the rows, the tables that it stores are removed afterwards.
+    `payload_bytes` is the size of a row's strings and arrays. Larger tables are joined by a shuffle. If a function
+    gives the rows, the tables that it stores are removed afterwards.
     """
+    stored, is_small = _measured(rows, payload_bytes)
+    return F.broadcast(stored) if is_small else stored
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: Lookup,
+    keys: list[str],
+    spread_by: list[str],
+    how: str = "inner",
+    payload_bytes: Column | int = 0,
+) -> DataFrame:
+    """Join rows, of which one key may hold a large part, to a lookup that is stored as by `stored_lookup`.
+
+    If it is too large to broadcast, the rows of frequent keys are dealt over all tasks by their `spread_by` columns.
+    """
+    stored, is_small = _measured(lookup, payload_bytes)
+    return rows.join(F.broadcast(stored), keys, how) if is_small else spread_join(rows, stored, keys, how, spread_by)
+
+
+def _measured(rows: Lookup, payload_bytes: Column | int) -> tuple[DataFrame, bool]:
+    """The stored rows, and whether they may be broadcast."""
     stored = materialize_alone(rows) if callable(rows) else materialize(rows)
     size = stored.agg(F.sum(F.lit(_HASHED_ROW_BYTES) + payload_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    return stored, size <= BROADCAST_BYTES

@@ -34,7 +34,7 @@ from devigil.llm.arrays import (
 )
 from devigil.llm.components import linked_components
 from devigil.llm.divide_skip import InvertedLists, similar_groups
-from devigil.llm.frames import stored_lookup, text_key, texts_of, whole_row
+from devigil.llm.frames import join_lookup, stored_lookup, text_key, texts_of, whole_row
 from devigil.operators.joins import as_lookup
 from devigil.storage.scratch import materialize, materialize_alone
 
@@ -110,7 +110,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
         return groups.where("size > 0 AND (copies > 1 OR text_key != keeper.text_key)").select("text_key", "keeper")
 
     rows = documents.select(whole_row(), text_key().alias("text_key"))
-    rows = rows.join(stored_lookup(contested, 64), "text_key", "left")
+    rows = join_lookup(rows, contested, ["text_key"], ["row.doc_id"], "left", payload_bytes=64)
     keepers = rows.where("text_key = keeper.text_key AND row.doc_id <=> keeper.first_id").dropDuplicates(["text_key"])
     return rows.where("keeper IS NULL").unionByName(keepers).select("row.*")
 
@@ -126,15 +126,16 @@ def _grouped_texts(documents: DataFrame, similarity: Similarity, block_size: int
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = _cell_members(distinct, similarity)
-    wanted = stored_lookup(distinct.join(members, "node", "left_semi").select("text_key", "node"))
-    needed = texts.join(wanted, "text_key").select("node", "text").distinct()
+    wanted = distinct.join(members, "node", "left_semi").select("text_key", "node")
+    needed = join_lookup(texts, wanted, ["text_key"], ["doc_id"]).select("node", "text").distinct()
     sets = materialize(needed.mapInArrow(partial(_whole_sets, similarity), "node long, shingles binary"))
     components = linked_components(_links(members, sets, similarity, block_size))
 
     itself = F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "text_key")
     linked = materialize(distinct.join(components, "node").select("node", "component", itself.alias("keeper")))
-    keepers = stored_lookup(linked.groupBy("component").agg(F.min("keeper").alias("keeper")), 64)
-    headed = distinct.join(linked.drop("keeper").join(keepers, "component"), "node", "left")
+    keepers = linked.groupBy("component").agg(F.min("keeper").alias("keeper"))
+    followers = join_lookup(linked.drop("keeper"), keepers, ["component"], ["node"], payload_bytes=64)
+    headed = distinct.join(followers, "node", "left")
     return headed.select("text_key", "size", "copies", F.coalesce("keeper", itself).alias("keeper"))
 
 

@@ -23,7 +23,7 @@ from devigil.llm.edit_distance import (
     pair_parities,
     probed_segments,
 )
-from devigil.llm.frames import stored_lookup, text_or_empty, texts_of, whole_row
+from devigil.llm.frames import join_lookup, stored_lookup, text_or_empty, texts_of, whole_row
 from devigil.operators.joins import as_lookup
 from devigil.storage.scratch import materialize
 
@@ -98,7 +98,8 @@ def _later_copies(lines: DataFrame) -> DataFrame:
     identity = ["line_hash", "second_hash"]
     places = materialize(lines.select("line_hash", F.xxhash64("length", "line").alias("second_hash"), "place"))
     firsts = places.groupBy(*identity).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    return places.join(stored_lookup(firsts.where("copies > 1"), 64), identity).where("place != first").select("place")
+    repeated = join_lookup(places, firsts.where("copies > 1"), identity, ["place"], payload_bytes=64)
+    return repeated.where("place != first").select("place")
 
 
 def _lines_sharing_segments(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -123,7 +124,7 @@ def _lines_sharing_segments(lines: DataFrame, max_edits: int) -> DataFrame:
         .groupBy("line_hash")
         .agg(F.collect_set("segment").alias("segments"))
     )
-    found = lines.join(stored_lookup(shared, 8 * F.size("segments")), "line_hash")
+    found = join_lookup(lines, shared, ["line_hash"], ["place"], payload_bytes=8 * F.size("segments"))
     distinct = found.groupBy("line", "length", "line_hash", "segments").agg(F.min("place").alias("place"))
     return materialize(distinct.withColumn("parities", pair_parities(F.col("line"))))
 

@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from devigil.llm.frames import stored_lookup, text_key, texts_of
+from devigil.llm.frames import join_lookup, stored_lookup, text_key, texts_of
 from devigil.storage.scratch import materialize
 
 # ASCII letters and digits, and everything beyond ASCII.
@@ -59,8 +59,7 @@ class PositionalIndex:
 
     def postings(self, terms: DataFrame) -> DataFrame:
         """The lists of the terms in the column `term`."""
-        wanted = stored_lookup(terms.select("term").distinct(), F.octet_length("term"))
-        return self.entries.join(wanted, "term", "left_semi").drop("header")
+        return self._joined_to(terms.select("term").distinct(), "left_semi").drop("header")
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """All occurrences of phrases, given as a unique number `phrase` and a non-empty array `terms`.
@@ -73,8 +72,7 @@ class PositionalIndex:
         terms are then read only for the documents that are left.
         """
         terms = self._by_rarity(phrases)
-        rarest = stored_lookup(terms.where("rarity = 1"), F.octet_length("term"))
-        starts = self.entries.join(rarest, "term").select(
+        starts = self._joined_to(terms.where("rarity = 1"), "inner").select(
             "phrase", "document", (F.col("position") - F.col("offset")).alias("start"), "length"
         )
         # A phrase of one term has no second, and its first confirms itself.
@@ -91,6 +89,9 @@ class PositionalIndex:
         )
         return tally.where("n_near = length").select(*starts.columns, F.expr("n_in_place = length").alias("exact"))
 
+    def _joined_to(self, terms: DataFrame, how: str) -> DataFrame:
+        return join_lookup(self.entries, terms, ["term"], ["document", "position"], how, F.octet_length("term"))
+
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
         """The terms of each phrase with their `offset`, and their `rarity` from 1 for the shortest list."""
         terms = phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
@@ -101,10 +102,11 @@ class PositionalIndex:
 
 def _probes(starts: DataFrame, terms: DataFrame, slop: int) -> DataFrame:
     """For each start and term of its phrase, the stretches of the document in which the term must stand."""
-    offsets = stored_lookup(terms.select("phrase", "offset", "term"), F.octet_length("term"))
+    offsets = terms.select("phrase", "offset", "term")
+    probes = join_lookup(starts, offsets, ["phrase"], ["document", "start"], payload_bytes=F.octet_length("term"))
     place = F.col("start") + F.col("offset")
     stretches = F.sequence(F.floor((place - slop) / _STRETCH), F.floor((place + slop) / _STRETCH))
-    return starts.join(offsets, "phrase").withColumn("stretch", F.explode(stretches))
+    return probes.withColumn("stretch", F.explode(stretches))
 
 
 def _near(postings: DataFrame, slop: int) -> tuple[DataFrame, Column]:

@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from devigil.llm.frames import stored_lookup, text_key, texts_of
+from devigil.llm.frames import join_lookup, text_key, texts_of
+from devigil.operators.joins import spread_join
 from devigil.storage.scratch import materialize
 
 # The flows between all pairs of shards are collected, so their number must stay small.
@@ -24,7 +25,7 @@ def equal_text_links(documents: DataFrame) -> DataFrame:
     """Links (`a`, `b`) from each document to the least id with the same text: a star, not all pairs. Null is empty."""
     keys = materialize(texts_of(documents).select("doc_id", text_key().alias("text_key")))
     groups = keys.groupBy("text_key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
-    return keys.join(stored_lookup(groups), "text_key").select(F.col("doc_id").alias("a"), "b").where("a != b")
+    return join_lookup(keys, groups, ["text_key"], ["doc_id"]).select(F.col("doc_id").alias("a"), "b").where("a != b")
 
 
 def assign_shards(
@@ -85,8 +86,8 @@ def _propagate(nodes: DataFrame, edges: DataFrame, n_shards: int, capacity: floa
     Of two neighbors that both want to move, the one with more links waits. So every move lowers the cut by its gain,
     and no two nodes just trade places.
     """
-    neighbors = nodes.select(F.col("doc_id").alias("neighbor"), F.col("shard").alias("target"))
-    pulls = edges.join(neighbors, "neighbor").groupBy("doc_id", "target").count().join(nodes, "doc_id")
+    neighbors = _with_neighbors(edges, nodes, F.col("shard").alias("target"))
+    pulls = neighbors.groupBy("doc_id", "target").count().join(nodes, "doc_id")
     at_home = F.sum(F.when(F.col("target") == F.col("shard"), F.col("count")).otherwise(0))
     wishes = pulls.groupBy("doc_id", "shard", "size", "degree").agg(
         F.max_by("target", F.struct("count", F.xxhash64("doc_id", "target", F.lit(seed)))).alias("target"),
@@ -96,7 +97,7 @@ def _propagate(nodes: DataFrame, edges: DataFrame, n_shards: int, capacity: floa
     wishes = materialize(wishes.where("gain > 0").withColumn("standing", standing))
     if wishes.isEmpty():
         return None
-    rivals = edges.join(wishes.select(F.col("doc_id").alias("neighbor"), F.col("standing").alias("rival")), "neighbor")
+    rivals = _with_neighbors(edges, wishes, F.col("standing").alias("rival"))
     least_rivals = rivals.groupBy("doc_id").agg(F.min("rival").alias("rival"))
     movers = materialize(wishes.join(least_rivals, "doc_id", "left").where("rival IS NULL OR standing < rival"))
 
@@ -115,6 +116,11 @@ def _propagate(nodes: DataFrame, edges: DataFrame, n_shards: int, capacity: floa
     return moved.withColumn("shard", F.coalesce("target", "shard")).drop("target")
 
 
+def _with_neighbors(edges: DataFrame, nodes: DataFrame, value: Column) -> DataFrame:
+    """The edges that lead to one of the nodes, with that node's value. The edges to a hub are dealt over all tasks."""
+    return spread_join(edges, nodes.select(F.col("doc_id").alias("neighbor"), value), ["neighbor"], "inner", ["doc_id"])
+
+
 def _quotas(flows: np.ndarray, room: np.ndarray) -> np.ndarray:
     """The bytes that may go from shard to shard: what the opposite flow makes up for, and a share of the free room.
 
