@@ -15,7 +15,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from devigil.functions.dates import literal
 from devigil.functions.logic import Condition, all_of, equals, fails, holds
@@ -292,10 +292,23 @@ def since_high_water_mark(source: DataFrame, stored: DataFrame, column: str) ->
 
     The mark is fetched first so that it reaches the source's scan as a constant and old files are skipped.
     """
-    mark = stored.agg(F.max(column).cast("string")).first()[0]
-    if mark is None:
-        return source
-    return source.where(F.col(column) >= F.lit(mark).cast(stored.schema[column].dataType))
+    return source.where(reaches_mark(stored.schema[column], high_water_mark(stored, column)))
+
+
+def high_water_mark(stored: DataFrame, column: str, earlier_mark: str | None = None) -> str | None:
+    """The greatest stored value of `column` as text, or None if there is none.
+
+    With an `earlier_mark`, the scan skips the files that hold only older values. If no row reaches it any more, all
+    are read, so it never changes the result.
+    """
+    recent = stored.where(reaches_mark(stored.schema[column], earlier_mark))
+    mark = recent.agg(F.max(column).cast("string")).first()[0]
+    return high_water_mark(stored, column) if mark is None and earlier_mark is not None else mark
+
+
+def reaches_mark(column: StructField, mark: str | None) -> Column:
+    """Whether a row is at or after a high-water mark. Without a mark, every row is."""
+    return F.lit(True) if mark is None else F.col(column.name) >= F.lit(mark).try_cast(column.dataType)
 
 
 def _new(name: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devigil.operators.frames import union_all
-from devigil.operators.incremental import Append, Strategy, write_incremental
+from devigil.operators.incremental import Append, Strategy, high_water_mark, reaches_mark, write_incremental
 from devigil.quality.model_contract import enforce_contract
 from devigil.storage.warehouse import Warehouse
 from devigil.threads import ActionPool
@@ -72,7 +72,7 @@ class Model:
 
 @dataclass(frozen=True)
 class Context:
-    """What a model is handed. `rebuilt` names the models of the present build."""
+    """What a model is handed. `rebuilt` names the models of the present build; `notes` are stored with its rows."""
 
     warehouse: Warehouse
     model: Model
@@ -80,6 +80,7 @@ class Context:
     is_incremental: bool = False
     rebuilt: Collection[str] = ()
     _shared: dict[str, Future] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
     @property
     def spark(self) -> SparkSession:
@@ -100,6 +101,18 @@ class Context:
             raise ValueError(f"{self.model.name} must list {name} under `reads`, or it could be built too early.")
         return self.sources[name] if name in self.sources else self.warehouse.read(name)
 
+    def from_high_water_mark(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows at or after the model's greatest stored value of `column`; all of them unless it is being added to.
+
+        The mark is noted in the table, so that the next build reads only the files that were loaded since.
+        """
+        if not self.is_incremental:
+            return rows
+        table, note = self.warehouse.table(self.model.name), f"high_water_mark.{column}"
+        stored = table.read()
+        self.notes[note] = high_water_mark(stored, column, table.version().properties.get(note))
+        return rows.where(reaches_mark(stored.schema[column], self.notes[note]))
+
     def shared(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """A step that several models have in common. The first to ask computes it for the whole build."""
         own = Future()
@@ -168,6 +181,7 @@ def _materialize(context: Context) -> None:
         rows,
         model.strategy,
         model.on_schema_change,
+        properties=context.notes,
         full_refresh=not context.is_incremental,
         cluster_by=model.cluster_by,
     )

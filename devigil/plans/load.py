@@ -79,8 +79,11 @@ def waiting_batches(warehouse: Warehouse, landing_folder: str, log_name: str, si
 def next_load_time(warehouse: Warehouse, now: datetime) -> datetime:
     """`now`, unless the raw table has rows from then or later: a load must count as newer than all before it."""
     raw = warehouse.table(RAW)
-    last = raw.read().agg(F.max("loaded_at")).first()[0] if raw.exists() else None
-    return now if last is None or last < now else last + timedelta(microseconds=1)
+    if not raw.exists():
+        return now
+    # The filter reaches the scan, which then reads only the footers of earlier loads.
+    last = raw.read().where(F.col("loaded_at") >= literal(now)).agg(F.max("loaded_at")).first()[0]
+    return now if last is None else last + timedelta(microseconds=1)
 
 
 def load_effects(before: DataFrame, after: DataFrame, log: DataFrame) -> DataFrame:

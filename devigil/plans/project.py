@@ -17,7 +17,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from devigil.operators.incremental import Append, Merge, since_high_water_mark
+from devigil.operators.incremental import Append, Merge
 from devigil.plans.build import Context, Model, build
 from devigil.quality.checks import AcceptedValues, Check, NotNull, Relationships, Unique, run_checks
 from devigil.storage.warehouse import Warehouse
@@ -71,8 +71,7 @@ def _model(
     whole = Model.from_sql(name, sql, strategy=Merge(keys) if keys else Append(), settings=variables, **options)
 
     def new_rows(context: Context) -> DataFrame:
-        rows = whole.define(context)
-        return since_high_water_mark(rows, context.this, high_water_mark) if context.is_incremental else rows
+        return context.from_high_water_mark(whole.define(context), high_water_mark)
 
     return replace(whole, define=new_rows) if high_water_mark else whole
 

@@ -16,7 +16,6 @@ from devigil.models.names import NameRules
 from devigil.models.reports import SERIOUS
 from devigil.models.staging import stage
 from devigil.operators.frames import union_all
-from devigil.operators.incremental import since_high_water_mark
 from devigil.plans.build import Context, Model
 from devigil.plans.load import RAW
 from devigil.quality.checks import AcceptedValues, Check, NotNull, Relationships, Unique
@@ -96,9 +95,7 @@ def fact_model(calendar: Calendar, refers_to: Sequence[Dimension] = DIMENSIONS)
     """The fact, kept up from its high-water mark on. Its keys into `refers_to` are null or have a row there."""
 
     def new_rows(context: Context) -> DataFrame:
-        staged = context.read(STAGING)
-        if context.is_incremental:
-            staged = since_high_water_mark(staged, context.this, "loaded_at")
+        staged = context.from_high_water_mark(context.read(STAGING), "loaded_at")
         stored_earlier = [dimension for dimension in refers_to if dimension.name not in context.rebuilt]
         return fact_rows(staged, calendar, {dimension: context.read(dimension.name) for dimension in stored_earlier})
 

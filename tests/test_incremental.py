@@ -9,6 +9,7 @@ from devigil.operators.incremental import (
     InsertOverwrite,
     KeepLatest,
     Merge,
+    high_water_mark,
     replace_days,
     since_high_water_mark,
     write_incremental,
@@ -122,6 +123,13 @@ def test_the_high_water_mark_is_inclusive_and_absent_for_an_empty_table(spark):
     assert since_high_water_mark(source, stored.limit(0), "loaded_at").count() == 3
 
 
+@pytest.mark.parametrize("earlier_mark", [None, "9", "10", "11", "of another type"])
+def test_an_earlier_mark_never_changes_the_high_water_mark(spark, earlier_mark):
+    stored = frame(spark, "turn int", (9,), (None,), (10,))
+    assert high_water_mark(stored, "turn", earlier_mark) == "10"
+    assert high_water_mark(stored.limit(0), "turn", earlier_mark) is None
+
+
 @pytest.fixture
 def drifted(spark):
     return frame(spark, "KEY int, turn bigint, note string", (2, 2**40, "added"))
