@@ -20,6 +20,8 @@ from devigil.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_TALLY = "tally"
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -50,11 +52,14 @@ class Summary:
     def full_refresh(self, warehouse: Warehouse, rows: DataFrame) -> None:
         """Forget what is stored and summarize `rows`, the whole input."""
         ledger = self._ledger(warehouse)
-        ledger.replace(_numbered(latest_per_key(rows, self.keys, self.latest_by).withColumn("_sign", F.lit(1)), ledger))
+        _start_anew(ledger, latest_per_key(rows, self.keys, self.latest_by))
         warehouse.table(self.name).replace(self._summarize(ledger.read()), self._notes(ledger))
 
     def refresh(self, warehouse: Warehouse, new_rows: DataFrame) -> None:
-        """Fold further input into the summary, creating it if needed."""
+        """Fold further input into the summary, creating it if needed.
+
+        The ledger is read once, for the rows that the input displaces, and again only if a maximum was among them.
+        """
         ledger, totals = self._ledger(warehouse), warehouse.table(self.name)
         if not ledger.exists():
             self.full_refresh(warehouse, new_rows)
@@ -64,22 +69,23 @@ class Summary:
         # The ledger is committed first. Totals that lag behind it mean that the last refresh was stopped.
         if noted != summary._notes(ledger):
             totals.replace(summary._summarize(self._standing(ledger.read())), summary._notes(ledger))
-        ledger.append(_numbered(self._entries(ledger.read(), new_rows), ledger))
-        entries = ledger.read().where(F.col("_refresh") == ledger.version().number)
         with ExitStack() as scratch:
+            entries = scratch.enter_context(materialized(self._entries(ledger.read(), new_rows)))
+            added = _tally(entries)
+            if not added["entries"]:
+                return
+            so_far = ledger.version().properties.get(_TALLY) or _tally(ledger.read())
+            tally = {name: so_far[name] + added[name] for name in added}
+            ledger.append(_numbered(entries, ledger), {_TALLY: tally})
 
             def adjust(stored: DataFrame) -> DataFrame:
                 adjusted = scratch.enter_context(materialized(summary._adjusted(stored, entries)))
                 return summary._with_exact_maxima(adjusted, ledger.read())
 
             totals.rewrite(lambda rows: matching(rows, entries, summary.groups), adjust, None, summary._notes(ledger))
-        summary._shed_cancelled(ledger, totals)
-
-    def _shed_cancelled(self, ledger: Table, totals: Table) -> None:
-        n_entries, n_withdrawals = ledger.read().agg(F.count("*"), F.count_if(F.col("_sign") < 0)).first()
-        if 2 * n_withdrawals > n_entries / 4:
-            ledger.replace(_numbered(self._standing(ledger.read()).withColumn("_sign", F.lit(1)), ledger))
-            totals.note(self._notes(ledger))
+        if 2 * tally["withdrawals"] > tally["entries"] / 4:
+            _start_anew(ledger, self._standing(ledger.read()))
+            totals.note(summary._notes(ledger))
 
     def _ledger(self, warehouse: Warehouse) -> Table:
         return warehouse.table(f"{self.name}_ledger")
@@ -149,6 +155,15 @@ class Summary:
         return settled.unionByName(self._summarize(self._standing(matching(ledger, doubtful, self.groups))))
 
 
+def _start_anew(ledger: Table, rows: DataFrame) -> None:
+    """Make the rows the ledger's only entries. The next refresh counts them, and later ones add to that tally."""
+    ledger.replace(_numbered(rows.withColumn("_sign", F.lit(1)), ledger), {_TALLY: None})
+
+
+def _tally(entries: DataFrame) -> dict[str, int]:
+    return entries.selectExpr("count(*) AS entries", "count_if(_sign < 0) AS withdrawals").first().asDict()
+
+
 def _numbered(entries: DataFrame, ledger: Table) -> DataFrame:
     return entries.withColumn("_refresh", F.lit(ledger.version().number + 1))
 
