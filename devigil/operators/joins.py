@@ -48,8 +48,11 @@ def spread_join(
 
     The rows of the most frequent keys, null included, are dealt over all partitions by their `spread_by` columns, and
     the few partners of those keys go to every partition. Frequencies are counted in `rows`, or in `counted_in` if
-    that is cheaper to read. They only decide the placement, never the result.
+    that is cheaper to read. They only decide the placement, never the result. If the partners are so small that Spark
+    broadcasts them, the rows stay where they are and nothing needs counting.
     """
+    if _below_broadcast_threshold(partners):
+        return _join_on(rows, partners, keys, how, condition)
     n_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
     counts = (rows if counted_in is None else counted_in).groupBy(key.alias("key")).count()
@@ -58,11 +61,9 @@ def spread_join(
     own_salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(n_salts))).otherwise(0)
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
 
-    renamed = {name: f"_partner_{name}" for name in (*keys, "_salt")}
-    copies = partners.withColumn("_key", key).withColumn("_salt", all_salts).drop("_key").withColumnsRenamed(renamed)
-    same = all_of(F.col(name) == F.col(partner) for name, partner in renamed.items())
+    copies = partners.withColumn("_key", key).withColumn("_salt", all_salts).drop("_key")
     salted = rows.withColumn("_key", key).withColumn("_salt", own_salt).drop("_key")
-    return salted.join(copies, same & holds(condition), how).drop("_salt", *renamed.values())
+    return _join_on(salted, copies, [*keys, "_salt"], how, condition).drop("_salt")
 
 
 def join_as_of(
@@ -83,3 +84,17 @@ def join_as_of(
     periods = states.dropna(subset=[*keys, since]).distinct().withColumn("_until", until)
     in_period = (F.col(since) <= F.col(moment)) & (F.isnull("_until") | (F.col(moment) < F.col("_until")))
     return spread_join(rows, periods, keys, "left", hashable_columns(rows), in_period, counted_in).drop("_until")
+
+
+def _below_broadcast_threshold(rows: DataFrame) -> bool:
+    """Whether the size that `explain("cost")` shows is within `spark.sql.autoBroadcastJoinThreshold`."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _join_on(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str, condition: Column | None
+) -> DataFrame:
+    renamed = {name: f"_partner_{name}" for name in keys}
+    same = all_of(F.col(name) == F.col(partner) for name, partner in renamed.items())
+    return rows.join(partners.withColumnsRenamed(renamed), same & holds(condition), how).drop(*renamed.values())

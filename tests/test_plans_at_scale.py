@@ -13,16 +13,17 @@ from devigil.models.fact import FACT, fact_rows
 from devigil.models.search import search
 from devigil.models.staging import stage
 from devigil.operators.incremental import DeleteInsert, KeepLatest, since_high_water_mark, write_incremental
-from devigil.operators.joins import join_as_of, matching
+from devigil.operators.joins import join_as_of, matching, spread_join
 from devigil.operators.shares import with_total
-from devigil.plans.build import build
-from devigil.plans.load import RAW
+from devigil.operators.summaries import Summary
+from devigil.plans.build import Model, build
+from devigil.plans.load import RAW, next_load_time
 from devigil.plans.star import STAR_CHECKS, all_models
 from devigil.quality.checks import Relationships, run_checks
 from devigil.queries.inputs import CUTOFF, RUN_DATE, Inputs
 from devigil.sources.deliveries import rejections_in, reports_in, unpack
 from devigil.sources.search_pages import search_outcomes
-from tests.support import bag, settings
+from tests.support import at, bag, frame, settings
 
 # Thresholds so low that a few thousand rows are treated the way terabytes would be.
 AS_IF_HUGE = {
@@ -142,6 +143,42 @@ def test_the_weekly_build_scans_each_large_table_at_most_twice_for_a_purpose(inp
     assert scans_of(FACT) == 2
 
 
+def test_keys_are_counted_only_if_the_partners_are_too_large_to_broadcast(spark, skewed, written_plans, executed_plan):
+    broadcast = spread_join(*skewed, ["key"], "left_anti", ["n"])
+    assert written_plans == [] and "Exchange hashpartitioning" not in executed_plan(broadcast)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        salted = spread_join(*skewed, ["key"], "left_anti", ["n"])
+        assert "_salt" in executed_plan(salted) and bag(salted) == bag(broadcast)
+
+
+def test_marks_are_looked_for_only_in_recent_loads(spark, inputs, warehouse, written_plans):
+    def new_loads(context):
+        return context.from_high_water_mark(context.read("source"), "loaded_at")
+
+    model = Model(RAW, new_loads, ["source"], "incremental", KeepLatest(["key"], ["loaded_at"]))
+    for last_day in (1, 2, 3):
+        loads = [(day, at(day)) for day in range(1, last_day + 1)]
+        written_plans.clear()
+        build(warehouse, [model], sources={"source": frame(spark, "key int, loaded_at timestamp_ntz", *loads)})
+    assert "GreaterThanOrEqual(loaded_at,2025-01-01" in written_plans[0] and bag(warehouse.read(RAW)) == bag(loads)
+    assert next_load_time(warehouse, at(4)) == at(4) and "GreaterThanOrEqual(loaded_at,2025-01-04" in written_plans[-1]
+    assert next_load_time(warehouse, at(3)) == next_load_time(warehouse, at(1)) == at(3).replace(microsecond=1)
+
+
+def test_a_refresh_scans_the_ledger_once_and_repeated_input_commits_nothing(spark, inputs, warehouse, written_plans):
+    def refresh(n_keys, turn):
+        rows = spark.range(n_keys).selectExpr("id", f"{turn} AS turn")
+        Summary("turns", ["id"], ["turn"], ["turn"]).refresh(warehouse, rows)
+        return warehouse.table("turns").version(), warehouse.table("turns_ledger").version()
+
+    refresh(100, turn=1)
+    refresh(3, turn=2)
+    written_plans.clear()
+    versions = refresh(1, turn=3)
+    assert sum(len(re.findall(r"FileScan .*/turns_ledger\b", plan)) for plan in written_plans) == 1
+    assert refresh(1, turn=3) == versions and bag(warehouse.read("turns")) == bag([(1, 97), (2, 2), (3, 1)])
+
+
 def test_amendments_all_over_a_clustered_table_shuffle_no_stored_row(spark, inputs, table, written_plans):
     def rows(step, turn):
         return spark.range(0, 1000, step).selectExpr("xxhash64(id) AS key", "id div 10 AS day", f"{turn} AS turn")
