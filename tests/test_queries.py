@@ -5,7 +5,7 @@ import pytest
 from devigil.queries.statements import stated_results, statement
 from devigil.threads import ActionPool
 from tests.awkward_tables import write_tables
-from tests.support import all_queries, bag, run_sql
+from tests.support import all_queries, bag, run_sql, settings
 
 QUERIES = all_queries()
 
@@ -55,3 +55,12 @@ def test_query_returns_what_its_statement_does(runs, folders, name, tables):
 @pytest.mark.parametrize("tables", ["empty"])
 def test_the_other_queries_return_nothing_for_empty_tables(runs, name, tables):
     assert runs[name, tables].result().num_rows == 0
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["reports_as_listed", "unlisted_devices", "withdrawn_reports", "reload_source_files", "fact_selected_rebuild"],
+)
+def test_salted_joins_give_the_same_results(spark, awkward_tables, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bag(all_queries()[name](spark, awkward_tables)) == bag(run_sql(awkward_tables, statement(name)))
