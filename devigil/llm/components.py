@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devigil.llm.arrays import join_roots, scramble
+from devigil.llm.tasks import map_groups
 from devigil.storage.scratch import materialize
 
 LINKS_PER_TASK = 500_000
@@ -27,7 +28,7 @@ def linked_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
         seed = len(passes)
         group = F.pmod(F.xxhash64("a", "b", F.lit(seed)), F.lit(ceil(n_links / links_per_task)))
         grouped = links.withColumn("group", group).groupBy("group")
-        roots = materialize(grouped.applyInArrow(lambda dealt: _contract(seed, dealt), "node long, root long"))
+        roots = materialize(map_groups(grouped, lambda dealt: _contract(seed, dealt), "node long, root long"))
         passes.append(materialize(roots.groupBy("node").agg(F.min("root").alias("component"))))
         undecided = roots.join(passes[-1], "node").where("root != component")
         links = materialize(undecided.select(F.col("component").alias("a"), F.col("root").alias("b")).distinct())

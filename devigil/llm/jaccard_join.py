@@ -35,6 +35,7 @@ from devigil.llm.arrays import (
 from devigil.llm.components import linked_components
 from devigil.llm.divide_skip import InvertedLists, similar_groups
 from devigil.llm.frames import join_lookup, stored_lookup, text_key, texts_of, whole_row
+from devigil.llm.tasks import map_batches, map_groups
 from devigil.operators.joins import as_lookup
 from devigil.storage.scratch import materialize, materialize_alone
 
@@ -120,7 +121,7 @@ def _grouped_texts(documents: DataFrame, similarity: Similarity, block_size: int
     texts = texts_of(documents).withColumn("text_key", text_key())
     profile = "doc_id long, text_key binary, size long, skippable long, head array<long>"
     distinct = materialize(
-        texts.mapInArrow(partial(_profiles, similarity), profile)
+        map_batches(texts, partial(_profiles, similarity), profile)
         .groupBy("text_key", "size", "skippable", "head")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
@@ -128,7 +129,7 @@ def _grouped_texts(documents: DataFrame, similarity: Similarity, block_size: int
     members = _cell_members(distinct, similarity)
     wanted = distinct.join(members, "node", "left_semi").select("text_key", "node")
     needed = join_lookup(texts, wanted, ["text_key"], ["doc_id"]).select("node", "text").distinct()
-    sets = materialize(needed.mapInArrow(partial(_whole_sets, similarity), "node long, shingles binary"))
+    sets = materialize(map_batches(needed, partial(_whole_sets, similarity), "node long, shingles binary"))
     components = linked_components(_links(members, sets, similarity, block_size))
 
     itself = F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "text_key")
@@ -168,9 +169,8 @@ def _links(members: DataFrame, sets: DataFrame, similarity: Similarity, block_si
 
     def search(tiles: DataFrame, sets: DataFrame) -> DataFrame:
         grouped = tiles.select("cell", "block", "batch", "node", "asks", "answers").join(sets, "node")
-        return grouped.groupBy("cell", "block", "batch").applyInArrow(
-            lambda tile: _search_tile(similarity.ratio, tile), "cell long, node long, size long, root long"
-        )
+        rooted = "cell long, node long, size long, root long"
+        return map_groups(grouped.groupBy("cell", "block", "batch"), partial(_search_tile, similarity.ratio), rooted)
 
     def count_blocks(texts: DataFrame, name: str) -> DataFrame:
         needed = F.ceil(F.sum(F.col("size") + _TEXT_WEIGHT) / block_size)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from devigil.llm.arrays import cut_binary, offsets_of, ranges, slices
 from devigil.llm.bin_search import best_fit_decreasing, improve_by_swaps
 from devigil.llm.frames import texts_of
+from devigil.llm.tasks import map_batches, map_groups
 from devigil.llm.token_ids import WordwiseTokenizer, require_word_wise
 from devigil.storage.scratch import materialize
 
@@ -42,12 +43,12 @@ def pack_documents(
         raise ValueError("A sequence must hold at least one token.")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     require_word_wise(definition)
-    cut = texts_of(documents).mapInArrow(partial(_pieces, definition, capacity, end_id), _PIECES)
+    cut = map_batches(texts_of(documents), partial(_pieces, definition, capacity, end_id), _PIECES)
     pieces = materialize(cut.withColumn("piece_id", F.monotonically_increasing_id()))
 
     def pack_groups(rows: DataFrame, together: str) -> DataFrame:
         group = F.pmod(F.xxhash64(together, F.lit(together)), F.lit(max(1, ceil(rows.count() / pieces_per_group))))
-        return rows.withColumn("group", group).groupBy("group").applyInArrow(lambda own: _pack(own, capacity), _PLACES)
+        return map_groups(rows.withColumn("group", group).groupBy("group"), lambda own: _pack(own, capacity), _PLACES)
 
     short = pieces.where(F.col("length") < capacity)
     packed = materialize(pack_groups(short.select("piece_id", "length"), "piece_id"))

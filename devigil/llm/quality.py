@@ -14,6 +14,7 @@ from devigil.llm.arrays import bytes_of, cut_binary, offsets_of, slices
 from devigil.llm.attention import AttentionNetwork, fit_attention
 from devigil.llm.frames import text_or_empty, texts_of
 from devigil.llm.passages import N_FEATURES, passage_features
+from devigil.llm.tasks import map_batches, prefer_small_batches, release_memory
 from devigil.llm.training import SampleBound, hashed_texts, training_sample, with_labels
 
 KEEP_FROM = 0.3
@@ -26,7 +27,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, bound: SampleBoun
     model gives every text 0.5.
     """
     sample = training_sample(documents, with_labels(hashed_texts(documents), labels), bound)
-    bags = sample.mapInArrow(_bags, "text_hash long, label double, features binary").toArrow().sort_by("text_hash")
+    bags = map_batches(sample, _bags, "text_hash long, label double, features binary").toArrow().sort_by("text_hash")
     data, offsets = bytes_of(bags["features"].combine_chunks())
     features = data.view(np.float32).reshape(-1, N_FEATURES)
     return fit_attention(features, np.diff(offsets) // (4 * N_FEATURES), bags["label"].to_numpy())
@@ -38,11 +39,13 @@ def score_quality(documents: DataFrame, model: AttentionNetwork) -> DataFrame:
     The score depends on the whole text and on nothing else. A null or empty text is scored as one empty passage.
     Rows with a null or repeated id are scored like any other.
     """
-    return texts_of(documents).mapInArrow(partial(_scores, model), "doc_id long, score double, attention array<float>")
+    scored = "doc_id long, score double, attention array<float>"
+    return map_batches(texts_of(documents), partial(_scores, model), scored)
 
 
 def drop_low_quality(documents: DataFrame, model: AttentionNetwork, keep_from: float = KEEP_FROM) -> DataFrame:
     """The rows, unchanged, that `score_quality` would give at least `keep_from`."""
+    prefer_small_batches(documents.sparkSession)
     return documents.where(_score(text_or_empty(), model) >= keep_from)
 
 
@@ -51,7 +54,11 @@ def _score(text: Column, model: AttentionNetwork) -> Column:
         parts = slices([pa.record_batch({"text": texts})])
         return pa.array(np.concatenate([[], *(model.apply(*passage_features(part["text"])).scores for part in parts)]))
 
-    return F.arrow_udf(scores, "double")(text)
+    def task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(scores, batches)
+        release_memory()
+
+    return F.arrow_udf(task, "double")(text)
 
 
 def _bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
