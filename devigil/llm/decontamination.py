@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from devigil.llm.frames import stored_lookup, text_key, text_or_empty, whole_row
+from devigil.llm.frames import join_lookup, stored_lookup, text_key, text_or_empty, whole_row
 from devigil.llm.positional_index import PositionalIndex, as_term, words
 from devigil.storage.scratch import materialize
 
@@ -73,4 +73,4 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
         return quoting.select("text_key").distinct()
 
     keyed = documents.select(whole_row(), text_key().alias("text_key"))
-    return keyed.join(stored_lookup(quoting_texts), "text_key", "left_anti").select("row.*")
+    return join_lookup(keyed, quoting_texts, ["text_key"], ["row.doc_id"], "left_anti").select("row.*")

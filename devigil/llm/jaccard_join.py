@@ -36,7 +36,7 @@ from devigil.llm.components import linked_components
 from devigil.llm.divide_skip import InvertedLists, similar_groups
 from devigil.llm.frames import join_lookup, stored_lookup, text_key, texts_of, whole_row
 from devigil.llm.tasks import map_batches, map_groups
-from devigil.operators.joins import as_lookup
+from devigil.operators.joins import as_lookup, spread_join
 from devigil.storage.scratch import materialize, materialize_alone
 
 SHINGLES_PER_BLOCK = 1_000_000
@@ -98,7 +98,8 @@ def near_duplicate_groups(
     `block_size` bounds the shingles in a task and has no effect on the result.
     """
     groups = materialize_alone(lambda: _grouped_texts(documents, similarity, block_size))
-    rows = texts_of(documents).select("doc_id", text_key().alias("text_key")).join(groups, "text_key")
+    keys = materialize(texts_of(documents).select("doc_id", text_key().alias("text_key")))
+    rows = spread_join(keys, groups, ["text_key"], "inner", ["doc_id"])
     component_id = F.when(F.col("size") > 0, F.col("keeper.first_id")).otherwise(F.col("doc_id"))
     return rows.select("doc_id", F.col("size").alias("n_shingles"), component_id.alias("component_id"))
 

@@ -75,7 +75,7 @@ def assign_shards(
 def write_shards(documents: DataFrame, assignment: DataFrame, path: str) -> None:
     """Write `doc_id`, `slot` and `text` (null as empty) to a new Parquet folder, by `shard` and in slot order."""
     texts = texts_of(documents).select(text_key().alias("text_key"), "text").distinct()
-    rows = assignment.join(texts, "text_key").select("shard", "slot", "doc_id", "text")
+    rows = spread_join(assignment, texts, ["text_key"], "inner", ["slot"]).select("shard", "slot", "doc_id", "text")
     ordered = materialize(rows).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 

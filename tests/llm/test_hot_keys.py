@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from devigil.llm import frames
+from devigil.llm.decontamination import drop_contaminated
 from devigil.llm.embedding_dedup import embedding_groups
-from devigil.llm.jaccard_join import drop_near_duplicates
+from devigil.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from devigil.llm.line_dedup import drop_repeated_lines
 from devigil.llm.sharding import equal_text_links
 from tests.llm.corpora import frame, prose, same_rows
@@ -51,6 +52,17 @@ def test_a_hot_text_stays_once(spark, rows):
     same_rows(drop_near_duplicates(frame(spark, rows)).select("doc_id", "text"), originals(rows))
 
 
+def test_every_copy_of_a_hot_text_gets_its_group(spark, rows):
+    groups = near_duplicate_groups(frame(spark, rows)).select("doc_id", "component_id")
+    same_rows(groups, [(doc_id, doc_id if doc_id % 3 else 0) for doc_id, _ in rows])
+
+
+def test_every_copy_of_a_hot_text_goes_if_it_quotes_the_benchmark(spark, rows):
+    benchmark = frame(spark, [(0, " ".join(COPIED.split()[:10]))], "item_id long, text string")
+    clean = drop_contaminated(frame(spark, rows), benchmark).select("doc_id", "text")
+    same_rows(clean, originals(rows)[1:])
+
+
 def test_a_hot_text_links_as_a_star(spark, rows):
     same_rows(equal_text_links(frame(spark, rows)), [(doc_id, 0) for doc_id in range(3, 600, 3)])
 
