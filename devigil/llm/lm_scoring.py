@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from devigil.llm.arrays import lower_case_words, offsets_of, slices
 from devigil.llm.frames import texts_of
 from devigil.llm.lattice import Lattice, PieceTrie, read_vocabulary
+from devigil.llm.tasks import map_batches
+from devigil.operators.joins import spread_join
 from devigil.storage.scratch import materialize
 
 FREQUENT_WORDS = 300_000
@@ -62,13 +64,13 @@ def fit_language_model(training: DataFrame, vocabulary_file: str, adaptation_ste
     """
     pieces, original = read_vocabulary(vocabulary_file)
     trie = PieceTrie.of(pieces)
-    partial_counts = texts_of(training).select("text").mapInArrow(_count_words, "word string, count long")
+    partial_counts = map_batches(texts_of(training).select("text"), _count_words, "word string, count long")
     word_counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     n_words, n_distinct_words = word_counts.agg(F.sum("count"), F.count("*")).first()
 
     log_probabilities = original
     for _ in range(adaptation_steps):
-        uses = word_counts.mapInArrow(partial(_piece_uses, trie, log_probabilities), "piece long, uses double")
+        uses = map_batches(word_counts, partial(_piece_uses, trie, log_probabilities), "piece long, uses double")
         uses = uses.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
         mass = _VOCABULARY_WEIGHT * np.exp(original)
         mass[uses["piece"].to_numpy()] += uses["uses"].to_numpy()
@@ -83,16 +85,17 @@ def score_texts(documents: DataFrame, model: LanguageModel, frequent_words: int
     log10((c + 1) / (N + V + 1)) over the tokens, for a token's count c among N training tokens of V kinds.
 
     At most `frequent_words` counts are sent to the tasks, which keeps the hot words out of the join that finds the
-    others; the number has no effect on the result. A null or empty text is just the end token. Rows with a null or
-    repeated id are scored like any other.
+    others; the number has no effect on the result. Hot words that are too long to send are salted there. A null or
+    empty text is just the end token. Rows with a null or repeated id are scored like any other.
     """
     frequent = documents.sparkSession.sparkContext.broadcast(_most_frequent(model, frequent_words))
     sums = "doc_id long, n_words long, n_known long, log_counts double, log_marginal double, rare array<string>"
-    scored = texts_of(documents).mapInArrow(partial(_sums, model.trie, model.log_probabilities, frequent), sums)
+    scored = map_batches(texts_of(documents), partial(_sums, model.trie, model.log_probabilities, frequent), sums)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    others = scored.select("row", F.explode("rare").alias("word"))
+    too_long_to_send = others.where(F.octet_length("word") > _FREQUENT_WORD_BYTES)
     rare = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(model.word_counts, "word")
+        spread_join(others, model.word_counts, ["word"], "inner", ["row"], counted_in=too_long_to_send)
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
     )
@@ -117,7 +120,8 @@ def _most_frequent(model: LanguageModel, limit: int) -> pa.Table:
     too_many = np.cumsum(histogram["n_words"].to_numpy()) > limit
     frequent = short.where(F.col("count") > int(histogram["count"].to_numpy()[too_many].max(initial=0)))
     add_marginals = partial(_with_marginals, model.trie, model.log_probabilities)
-    return frequent.mapInArrow(add_marginals, "word string, count long, log_marginal double").toArrow().combine_chunks()
+    scored = map_batches(frequent, add_marginals, "word string, count long, log_marginal double")
+    return scored.toArrow().combine_chunks()
 
 
 def _log_marginals(trie: PieceTrie, log_probabilities: np.ndarray, words: pa.Array) -> np.ndarray:

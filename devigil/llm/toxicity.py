@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from devigil.llm.arrays import offsets_of, sigmoid, slices
 from devigil.llm.frames import texts_of
 from devigil.llm.label_model import LabelModel, fit_label_model
+from devigil.llm.tasks import map_batches
 from devigil.llm.training import Adam, SampleBound, hashed_texts, training_sample, with_labels
 from devigil.llm.voters import VOTERS, Lexicon, Voter, cast_votes, terms_of
 from devigil.storage.scratch import materialize
@@ -93,7 +94,7 @@ def fit_toxicity_model(
         raise ValueError(f"The label model takes 1 to {MAX_VOTERS} voters, the induced ones included.")
 
     ballot = "doc_id long, text_hash long, size int, votes long"
-    ballots = materialize(with_labels(hashed_texts(documents).mapInArrow(partial(_ballots, voters), ballot), labels))
+    ballots = materialize(with_labels(map_batches(hashed_texts(documents), partial(_ballots, voters), ballot), labels))
     tally = ballots.groupBy("votes", F.round("label").alias("label")).count().toArrow()
     tally = tally.sort_by([("votes", "ascending"), ("label", "ascending")])
     patterns = tally["votes"].to_numpy()
@@ -113,16 +114,16 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     A term counts once however long the text is, so one insult is not diluted by pages of prose. A null or empty
     text gets the score of a text without telling terms. Rows with a null or repeated id are scored like any other.
     """
-    return texts_of(documents).mapInArrow(partial(_scores, model), "doc_id long, score double")
+    return map_batches(texts_of(documents), partial(_scores, model), "doc_id long, score double")
 
 
 def _examples(sample: DataFrame, n_features: int) -> _Examples:
     """Reduce a sample to the most frequent terms whose texts are mostly toxic."""
     sample = materialize(sample)
-    counts = sample.mapInArrow(_term_counts, "term string, texts long, toxic double").groupBy("term").sum()
+    counts = map_batches(sample, _term_counts, "term string, texts long, toxic double").groupBy("term").sum()
     telling = counts.toDF("term", "texts", "toxic").where("texts > 1 AND toxic >= 0.5 * (texts + 1)")
     terms = [row.term for row in telling.orderBy(F.desc("texts"), "term").limit(n_features).collect()]
-    rows = sample.mapInArrow(partial(_held_terms, terms), "text_hash long, label double, held array<long>").toArrow()
+    rows = map_batches(sample, partial(_held_terms, terms), "text_hash long, label double, held array<long>").toArrow()
     rows = rows.sort_by("text_hash")
     labels, held = rows["label"].to_numpy(), rows["held"].combine_chunks()
     return _Examples(terms, labels, pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy())

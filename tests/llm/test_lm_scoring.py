@@ -10,6 +10,7 @@ import pytest
 from devigil.llm.lattice import Lattice, PieceTrie, read_vocabulary
 from devigil.llm.lm_scoring import fit_language_model, score_texts
 from tests.llm.corpora import frame, odd_rows, prose
+from tests.support import settings
 
 END = b""
 
@@ -82,6 +83,13 @@ def test_scores_equal_brute_force(spark, frequent_words):
         assert actual[:3] == wanted[:3] and actual[3:] == pytest.approx(wanted[3:], rel=1e-9)
 
 
+def test_a_long_word_in_every_text_is_counted_without_a_broadcast(spark):
+    documents = frame(spark, [(doc_id, "=" * 80) for doc_id in range(300)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scored = score_texts(documents, fit_language_model(documents, vocabulary_file(), 0)).collect()
+    assert [row[1:4] for row in scored] == [(2, 2, pytest.approx(2 * log10(301 / 603)))] * 300
+
+
 def test_adaptation_makes_held_out_prose_likelier_than_noise(spark):
     draw = random.Random(1)
     training = frame(spark, [(doc_id, prose(draw, 300)) for doc_id in range(100)])
