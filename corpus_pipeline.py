@@ -15,7 +15,7 @@ from devigil.llm.jaccard_join import Similarity, drop_near_duplicates
 from devigil.llm.line_dedup import drop_repeated_lines
 from devigil.llm.quality import drop_low_quality, fit_quality_model
 from devigil.llm.queries import packing_manifest, read_table, training_labels
-from devigil.storage.scratch import materialize
+from devigil.storage.scratch import materialize_alone
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +60,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet to shared storage and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's `documents`.
+
+    Each result is written as Parquet to shared storage and reread. It is removed as soon as the next one is written,
+    so no more than two are stored at a time.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return materialize_alone(lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
