@@ -1,3 +1,4 @@
+import os
 import random
 
 import pytest
@@ -39,6 +40,22 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, folder):
     assert first_pieces.count() == docs.count() > len(present)
 
 
+def test_a_stage_s_result_is_removed_once_the_next_is_stored(spark, folder, monkeypatch):
+    def stored():
+        return set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
+
+    def without_first(_spark, docs, _folder):
+        held.append(len(stored() - before))
+        return docs.where(f"doc_id >= {len(held)}")
+
+    spark.range(5).toDF("doc_id").write.parquet(f"{folder}/documents.parquet")
+    monkeypatch.setattr("corpus_pipeline.STAGES", [("without_first", without_first)] * 4)
+    before, held = stored(), []
+    assert run(spark, folder).collect() == [(4,)]
+    assert held == [0, 1, 1, 1] and len(stored() - before) == 1
+    assert spark.read.parquet(f"{folder}/documents.parquet").count() == 5
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, folder):
     spark.createDataFrame([], COLUMNS).write.parquet(f"{folder}/documents.parquet")
     assert run(spark, folder).collect() == []
