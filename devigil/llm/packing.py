@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from devigil.llm.arrays import cut_binary, offsets_of, ranges, slices
 from devigil.llm.bin_search import best_fit_decreasing, improve_by_swaps
 from devigil.llm.frames import texts_of
-from devigil.llm.tasks import map_batches, map_groups
+from devigil.llm.tasks import map_batches, map_groups, release_memory
 from devigil.llm.token_ids import WordwiseTokenizer, require_word_wise
 from devigil.storage.scratch import materialize
 
 PIECES_PER_GROUP = 50_000
 
+# Tokenizing takes some thirty times the memory of the text, beside the vocabulary.
+_TOKENIZED_BYTES = 2**20
+
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 _PLACES = "piece_id long, length long, sequence_id long, offset long, fill long"
 
@@ -76,7 +79,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 def _pieces(definition: str, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tokenizer = WordwiseTokenizer(definition)
-    for batch in slices(batches):
+    for batch in slices(batches, size=_TOKENIZED_BYTES):
+        release_memory()
         ids, offsets = tokenizer.encode(batch["text"])
         n_tokens = np.diff(offsets) + 1
         n_pieces = -(-n_tokens // capacity)
