@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from devigil.models.categories import ProblemRules
-from devigil.models.problems import TRACK, problem_terms, serious
+from devigil.functions.text import split_items
+from devigil.models.categories import SIDES, ProblemRules
+from devigil.models.problems import LISTS, TRACK, serious
 from devigil.operators.joins import as_lookup
 from devigil.operators.ranking import top_per_group
 from devigil.storage.scratch import materialize
@@ -26,7 +27,7 @@ def suggest_categories(events: DataFrame, rules: ProblemRules, wording_weight: f
     Every feature of the term votes for the categories whose examples have it. `wording_score` and
     `company_score` are the winner's shares of these votes, from 0 to 1, and `score` is their weighted mean.
     Variants of ruled terms score about 0.4 or more; much less is a guess. A term that has nothing in common
-    with any example gets no category.
+    with any example gets no category. `events` has one row per report.
     """
     features = _features(_terms_in_company(events, rules))
     votes = as_lookup(_votes(features.where(F.isnotnull("category"))))
@@ -49,14 +50,21 @@ def suggest_categories(events: DataFrame, rules: ProblemRules, wording_weight: f
 def _terms_in_company(events: DataFrame, rules: ProblemRules) -> DataFrame:
     """Each distinct term with its `category`, if ruled, its `n_events`, and how often it met each category.
 
-    A report's company is a set of categories, so the work grows with its terms and not with their pairs.
+    A report's company is a set of categories, so the work grows with its terms and not with their pairs. It is found
+    within the report's own row: a task holds counts per distinct term, but never the terms of all its reports.
     """
-    terms = problem_terms(serious(events)).where("problem != ''").select("event_key", *_TERM).distinct()
-    ruled = terms.withColumn("category", rules.ruled_category())
-    label = F.concat("side", F.lit(": "), "category")
-    is_alone = F.count("*").over(Window.partitionBy("event_key", label)) == 1
-    labels = F.collect_set(label).over(Window.partitionBy("event_key"))
-    others = F.array_except(labels, F.array(F.when(is_alone, label)))
+    listed = F.array_compact(F.zip_with("terms.side", "terms.category", _label))
+
+    def is_listed_once(label: Column) -> Column:
+        return F.array_size(F.array_remove("listed", label)) == F.array_size("listed") - 1
+
+    reports = _ruled_terms(serious(events), rules).withColumn("listed", listed)
+    labels = F.array_distinct("listed")
+    labeled = reports.withColumns({"labels": labels, "lone": F.filter(labels, is_listed_once)})
+    # The outer form keeps Spark from deriving a filter that would apply the rules a second time.
+    ruled = labeled.select("event_type", "labels", "lone", F.inline_outer("terms")).where(F.isnotnull("problem"))
+    label = _label(F.col("side"), F.col("category"))
+    others = F.array_except("labels", F.array(F.when(F.array_contains("lone", label), label)))
     # The null companion stands for the report itself, which makes its count the term's number of events.
     meetings = ruled.withColumn("others", others).withColumn("companion", F.explode(F.array_append("others", None)))
     counts = meetings.groupBy(*_TERM, "category", "companion").count()
@@ -66,6 +74,23 @@ def _terms_in_company(events: DataFrame, rules: ProblemRules) -> DataFrame:
     )
 
 
+def _ruled_terms(events: DataFrame, rules: ProblemRules) -> DataFrame:
+    """Each event's type and its distinct, non-empty `terms`, as a list of `side`, `problem` and `category`."""
+
+    def of_side(side: str, name: str) -> Column:
+        def term(problem: Column, category: Column) -> Column:
+            return F.struct(F.lit(side).alias("side"), problem.alias("problem"), category.alias("category"))
+
+        return F.zip_with(name, rules.ruled_categories(name, side), term)
+
+    distinct = {name: F.array_except(split_items(F.coalesce(name, F.lit(""))), F.array(F.lit(""))) for name in LISTS}
+    return events.withColumns(distinct).select("event_type", F.concat(*map(of_side, SIDES, LISTS)).alias("terms"))
+
+
+def _label(side: Column, category: Column) -> Column:
+    return F.concat(side, F.lit(": "), category)
+
+
 def _features(terms: DataFrame) -> DataFrame:
     """One row per term, `kind` of evidence and `feature`. A term's weights of each kind sum to 1."""
     padded = F.concat(F.lit(" "), F.lower("problem"), F.lit("  "))

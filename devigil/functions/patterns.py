@@ -23,8 +23,12 @@ def like(column: str, pattern: str, lowered: bool = False) -> str:
 
 def first_that_holds(cases: Iterable[tuple[str, str | int | None]], otherwise: str) -> Column:
     """The value that goes with the first true condition, else the SQL expression. Later ones aren't evaluated."""
-    branches = " ".join(f"WHEN {condition} THEN {_as_sql(value)}" for condition, value in cases)
-    return F.expr(f"CASE {branches} ELSE {otherwise} END" if branches else otherwise)
+    return F.expr(_case(cases, otherwise))
+
+
+def first_for_each(items: str, item: str, cases: Iterable[tuple[str, str | int | None]], otherwise: str) -> Column:
+    """`first_that_holds` for every element of the array column `items`, which the conditions call `item`."""
+    return F.expr(f"transform(`{items}`, `{item}` -> {_case(cases, otherwise)})")
 
 
 def all_that_hold(cases: Iterable[tuple[str, int]]) -> Column:
@@ -38,6 +42,11 @@ def choose(values: Sequence[str | int | None], position: Column, value_type: str
     return F.get(F.expr(f"CAST(array({', '.join(map(_as_sql, values))}) AS array<{value_type}>)"), position)
 
 
+def _case(cases: Iterable[tuple[str, str | int | None]], otherwise: str) -> str:
+    branches = " ".join(f"WHEN {condition} THEN {_as_sql(value)}" for condition, value in cases)
+    return f"CASE {branches} ELSE {otherwise} END" if branches else otherwise
+
+
 def _as_sql(value: str | int | None) -> str:
     if not isinstance(value, str):
         return "NULL" if value is None else f"{value:d}"

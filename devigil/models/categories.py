@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devigil.functions.patterns import all_that_hold, choose, first_that_holds, like
+from devigil.functions.patterns import all_that_hold, choose, first_for_each, first_that_holds, like
 from devigil.models.reports import DEATH, INJURY
 
 SIDES = ("patient", "product")
@@ -80,6 +80,18 @@ class ProblemRules:
         """The category that a rule gives the term; null if none matches."""
         return self._over_own_rules(partial(first_that_holds, otherwise="string(NULL)"), attrgetter("category"))
 
+    def ruled_categories(self, terms: str, side: str) -> Column:
+        """`ruled_category` for each element of an array column that holds an event's terms of one side."""
+
+        def by_rules_of(event_type: str | None) -> Column:
+            cases = self._cases(event_type, side, attrgetter("category"))
+            return first_for_each(terms, "problem", cases, "string(NULL)")
+
+        picked = by_rules_of(None)
+        for event_type in dict.fromkeys(rule.event_type for rule in self.rules):
+            picked = F.when(F.col("event_type") == event_type, by_rules_of(event_type)).otherwise(picked)
+        return picked
+
     def matching_rules(self) -> Column:
         """The ids of all rules that match the term, the deciding one first."""
         return self._over_own_rules(all_that_hold, attrgetter("rule_id"))
@@ -87,7 +99,7 @@ class ProblemRules:
     def _rank_of(self, entry: ProblemRule | Track) -> int:
         return self._outcomes.index((entry.priority, entry.category))
 
-    def _cases(self, event_type: str, side: str, result: Callable) -> list[tuple[str, str | int]]:
+    def _cases(self, event_type: str | None, side: str, result: Callable) -> list[tuple[str, str | int]]:
         own = [rule for rule in self.rules if (rule.event_type, rule.side) == (event_type, side)]
         return [(like("problem", rule.pattern), result(rule)) for rule in own]
 

@@ -100,3 +100,12 @@ def test_terms_held_out_of_the_rules_get_their_category_back(spark):
 
     suggestions = suggest_categories(current_events(raw), rules).select("problem", "suggested_category")
     assert dict(suggestions.collect()) == {**by_wording, **by_company, "Vjj": None}
+
+
+def test_a_term_keeps_company_with_its_own_category_only_through_another_term(spark):
+    categories = {"Leak%": "Leaks", "Flat": "Power"}
+    rules = ProblemRules(ProblemRule(1, "product", "Injury", *entry, 1) for entry in categories.items())
+    lists = [["Leak A", "Leak B"], ["Flat", " Flat"], ["Wyz", "Leak A", "Wyz"], ["Qux, Flat", None], [], None]
+    raw = raw_table(spark, *[report(str(key), product_problems=items) for key, items in enumerate(lists)])
+    suggestions = suggest_categories(current_events(raw), rules).select("problem", "n_events", "suggested_category")
+    assert bag(suggestions) == bag([("Wyz", 1, "Leaks"), ("Qux", 1, None)])

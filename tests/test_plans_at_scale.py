@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from devigil.analytics import dashboard, problem_charts
+from devigil.analytics.suggestions import suggest_categories
 from devigil.models.dimensions import Calendar
 from devigil.models.fact import FACT, fact_rows
 from devigil.models.search import search
@@ -191,3 +192,11 @@ def test_amendments_all_over_a_clustered_table_shuffle_no_stored_row(spark, inpu
     above_the_stored_rows, found, _ = written_plans[-1].partition("/subject/")
     assert found and "Exchange" not in above_the_stored_rows
     assert bag(table.read()) == bag(strategy.apply(rows(1, turn=1), batch))
+
+
+def test_suggestions_neither_sort_nor_hash_the_terms_by_report(inputs, written_plans):
+    rules = inputs.problem_rules()
+    suggest_categories(inputs.events(), rules)
+    above_the_reports, found, _ = written_plans[-1].partition("Window [row_number()")
+    assert found and "Generate" in above_the_reports
+    assert not re.search(r"Window|Sort |event_key", above_the_reports)
