@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from devigil.functions.casts import compact_date
 from devigil.functions.sql_functions import SqlFunction
-from devigil.operators.ranking import latest_per_key
+from devigil.operators.ranking import latest_in_ranges, latest_per_key
 
 REPORT_KEY = "mdr_report_key"
 UNKNOWN = "Unknown"
@@ -48,9 +48,17 @@ def current(rows: DataFrame, *fields: Column | str) -> DataFrame:
     Name what is needed of nested columns in `fields`: it is then taken out before the shuffle, and the
     scan reads nothing else of them. Rows without a key belong to no report.
     """
-    recency = recency_columns(rows)
+    return latest_per_key(_versions(rows, *fields), [REPORT_KEY], recency_columns(rows))
+
+
+def current_in_ranges(rows: DataFrame, *fields: Column | str) -> DataFrame:
+    """`current` for fields as large as a whole report. Each partition holds one bounded range of the reports' keys."""
+    return latest_in_ranges(_versions(rows, *fields), REPORT_KEY, recency_columns(rows))
+
+
+def _versions(rows: DataFrame, *fields: Column | str) -> DataFrame:
     keyed = rows.where(F.isnotnull(REPORT_KEY))
-    return latest_per_key(keyed.select(REPORT_KEY, *fields, *recency) if fields else keyed, [REPORT_KEY], recency)
+    return keyed.select(REPORT_KEY, *fields, *recency_columns(rows)) if fields else keyed
 
 
 def first_device(field: str) -> Column:

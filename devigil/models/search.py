@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devigil.functions.dates import literal
-from devigil.models.reports import REPORT_KEY, all_product_codes, current, received_on
+from devigil.models.reports import REPORT_KEY, all_product_codes, current, current_in_ranges, received_on
 from devigil.operators.ranking import number_rows
 
 MAX_PAGE_SIZE = 1_000
@@ -26,7 +26,8 @@ def search(
     """One row per current report and `product_code` that finds it, with a valid `date_received` in the period.
 
     `content` is returned under that name. An amendment can move a report out of a search, so all versions
-    compete first, but only those that match carry their content through the shuffle.
+    compete first, but only those that match carry their content through the shuffle. With `content`, each
+    partition of the hits holds one bounded range of report keys.
     """
     if first_day:
         raw = _since_first_load_of(raw, first_day, last_day or date.max)
@@ -34,7 +35,8 @@ def search(
     in_period = day.between(literal(first_day or date.min), literal(last_day or date.max))
     found_by = F.when(in_period, F.array_intersect(all_product_codes(), F.lit(list(codes))))
     fields = [] if content is None else [F.when(F.array_size("found_by") > 0, content).alias("content")]
-    reports = current(raw.withColumn("found_by", found_by), day, "found_by", *fields)
+    choose_current = current_in_ranges if fields else current
+    reports = choose_current(raw.withColumn("found_by", found_by), day, "found_by", *fields)
     hits = reports.withColumn("product_code", F.explode("found_by"))
     return hits.select(REPORT_KEY, "date_received", "product_code", *(["content"] if fields else []))
 

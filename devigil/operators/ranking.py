@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from devigil.functions.logic import fails
 from devigil.functions.patterns import choose
 from devigil.operators.frames import hashable_columns
 from devigil.storage.scratch import materialize
@@ -17,6 +18,12 @@ Order = Sequence[Column | str]
 # `monotonically_increasing_id` counts rows within a partition in its lowest 33 bits.
 _POSITION_BITS = 33
 
+# So many rows of a few kilobytes each are sorted in a few hundred megabytes.
+ROWS_PER_RANGE = 150_000
+
+# A key is hot from about a thousand rows on. Any beyond the most frequent holds less than half a percent of the rows.
+_SAMPLED_SHARE, _HOT_IN_SAMPLE, _HOT_KEYS = 0.01, 10, 200
+
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, n: int, rank_column: str) -> DataFrame:
     """The first `n` rows of each group, numbered from 1.
@@ -33,6 +40,26 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return top_per_group(rows, keys, [F.desc(name) for name in order], 1, "_recency").drop("_recency")
 
 
+def latest_in_ranges(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """`latest_per_key` for wide rows. Each partition of the result holds one range of the key.
+
+    `latest_per_key` sorts all that a task reads, which unpacks to many times the size of its files. Here the rows are
+    sorted only once they are dealt into ranges of about `ROWS_PER_RANGE`. Just the hot keys are thinned out before;
+    the sample that finds them decides the placement, never the result.
+    """
+    n_ranges = 1 + rows.count() // ROWS_PER_RANGE
+    if n_ranges > 1 and (hot := _hot_keys(rows, key)):
+        is_hot = F.col(key).isin(hot)
+        rows = rows.where(fails(is_hot)).unionByName(latest_per_key(rows.where(is_hot), [key], order))
+    ranges = rows.repartitionByRange(max(n_ranges, rows.sparkSession.sparkContext.defaultParallelism), key)
+    return latest_per_key(ranges, [key], order)
+
+
+def _hot_keys(rows: DataFrame, key: str) -> list:
+    counts = rows.select(key).sample(_SAMPLED_SHARE, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
+    return [row[key] for row in counts.where(F.col("_rows") >= _HOT_IN_SAMPLE).orderBy(F.desc("_rows")).take(_HOT_KEYS)]
+
+
 def preview(rows: DataFrame, order: Order, n: int, number_column: str = "row_no") -> DataFrame:
     """The first `n` rows in the given order, numbered from 1. Each task keeps just its own first `n`."""
     return rows.orderBy(*order).limit(n).withColumn(number_column, F.row_number().over(Window.orderBy(*order)))

@@ -80,10 +80,12 @@ def backfill(
     A week replaces only the raw rows of its own file, so one pass over the source does the work of a run per
     week, in any order and any number of times. A week without reports is `skipped` and changes nothing.
     """
-    content = F.struct(*REPORT.names, _document(source).alias(DOCUMENT))
+    # JSON that only repeats the fields is made last, so that it is neither shuffled nor stored on the way.
+    content = F.struct(*REPORT.names, *([DOCUMENT] if DOCUMENT in source.columns else []))
     with materialized(_weekly_hits(source, products, start, end, content)) as hits:
         origin = literal(loaded_at).alias("loaded_at"), F.col("file_path").alias("source_file")
-        replace_files(warehouse, hits.select("content.*", "file_path").select(*REPORT.names, *origin, DOCUMENT))
+        reports = hits.select("content.*", "file_path")
+        replace_files(warehouse, reports.select(*REPORT.names, *origin, _document(reports).alias(DOCUMENT)))
         loads = materialize(hits.groupBy(*_WEEK).agg(F.count("*").alias("n_reports")))
 
     codes = literal_frame(warehouse.spark, [(code,) for code in products], "product_code string")

@@ -13,15 +13,17 @@ from devigil.models.dimensions import Calendar
 from devigil.models.fact import FACT, fact_rows
 from devigil.models.search import search
 from devigil.models.staging import stage
+from devigil.operators import ranking
 from devigil.operators.incremental import DeleteInsert, KeepLatest, since_high_water_mark, write_incremental
 from devigil.operators.joins import join_as_of, matching, spread_join
 from devigil.operators.shares import with_total
 from devigil.operators.summaries import Summary
 from devigil.plans.build import Model, build
+from devigil.plans.extract import backfill
 from devigil.plans.load import RAW, next_load_time
 from devigil.plans.star import STAR_CHECKS, all_models
 from devigil.quality.checks import Relationships, run_checks
-from devigil.queries.inputs import CUTOFF, RUN_DATE, Inputs
+from devigil.queries.inputs import CUTOFF, MONITORED_SINCE, RUN_DATE, Inputs
 from devigil.sources.deliveries import rejections_in, reports_in, unpack
 from devigil.sources.search_pages import search_outcomes
 from tests.support import at, bag, frame, settings
@@ -200,3 +202,22 @@ def test_suggestions_neither_sort_nor_hash_the_terms_by_report(inputs, written_p
     above_the_reports, found, _ = written_plans[-1].partition("Window [row_number()")
     assert found and "Generate" in above_the_reports
     assert not re.search(r"Window|Sort |event_key", above_the_reports)
+
+
+def test_a_backfill_sorts_reports_only_after_the_shuffle_and_without_their_json(inputs, warehouse, written_plans):
+    backfill(warehouse, inputs.raw(), MONITORED_SINCE, RUN_DATE, at(1))
+    (extract,) = [plan for plan in written_plans if "row_number()" in plan]
+    _, found, before_the_shuffle = extract.partition("Exchange")
+    assert found and "Sort " not in before_the_shuffle and not re.search("to_json|StructsToJson", extract)
+
+
+@pytest.mark.parametrize("n_keys", [10_000, 40_000])
+def test_ranges_of_wide_rows_keep_their_size_and_hot_keys_are_thinned_out_first(
+    spark, monkeypatch, executed_plan, n_keys
+):
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 2_000)
+    rows = spark.range(2 * n_keys).selectExpr(f"least(id, {n_keys}) AS key", "id AS turn")
+    latest = ranking.latest_in_ranges(rows, "key", ["turn"])
+    assert bag(latest) == bag([*[(key, key) for key in range(n_keys)], (n_keys, 2 * n_keys - 1)])
+    assert max(bag(latest.select(F.spark_partition_id())).values()) <= 2_000
+    assert re.search(r"(?s)Exchange rangepartitioning.*WindowGroupLimit [^\n]* Partial", executed_plan(latest))
