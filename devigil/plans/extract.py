@@ -44,14 +44,13 @@ def extract_weeks(
     `start` and `end` choose the weeks by their Sunday; without them, all weeks with reports are written. A week
     without reports gets no file, but one left from an earlier run is emptied, which withdraws its reports.
     """
-    with materialized(_weekly_hits(source, products, start, end, _document(source))) as hits:
-        pieces = hits.select("file_path", F.col(REPORT_KEY).alias("position"), F.col("content").alias("elements"))
-        if FileStore(source.sparkSession, landing_folder).exists(landing_folder):
-            earlier = _weekly_files(list_folder(source.sparkSession, landing_folder, "*.json"), products, start, end)
-            pieces = pieces.unionByName(materialize(earlier), allowMissingColumns=True)
-        write_json_arrays(pieces, landing_folder)
-        keys = F.min(REPORT_KEY).alias("first_key"), F.max(REPORT_KEY).alias("last_key")
-        return materialize(hits.groupBy(*_WEEK).agg(F.count("*").alias("n_reports"), *keys))
+    hits = _weekly_hits(source, products, start, end, _document(source))
+    pieces = hits.select(*_WEEK, F.col(REPORT_KEY).alias("position"), F.col("content").alias("elements"))
+    if FileStore(source.sparkSession, landing_folder).exists(landing_folder):
+        earlier = _weekly_files(list_folder(source.sparkSession, landing_folder, "*.json"), products, start, end)
+        pieces = pieces.unionByName(materialize(earlier), allowMissingColumns=True)
+    files = write_json_arrays(pieces, landing_folder, in_ranges=True)
+    return files.selectExpr(*_WEEK, "n_pieces AS n_reports", "first_position AS first_key", "last_position AS last_key")
 
 
 def last_full_week(run_date: date) -> date:

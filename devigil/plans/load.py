@@ -14,8 +14,8 @@ from devigil.models.reports import REPORT_KEY
 from devigil.operators.incremental import DeleteInsert, write_incremental
 from devigil.sources.code_lists import parse_csv
 from devigil.sources.deliveries import DELIVERY, files_in, latest_deliveries, reports_in, unpacked_files
-from devigil.sources.folders import list_folder
-from devigil.sources.json_arrays import read_json_arrays
+from devigil.sources.folders import list_folder, list_with_sizes
+from devigil.sources.json_arrays import read_evenly, read_json_arrays
 from devigil.sources.schemas import DOCUMENT, REPORT
 from devigil.storage.scratch import materialized
 from devigil.storage.warehouse import Warehouse
@@ -62,8 +62,8 @@ def not_yet_loaded(warehouse: Warehouse, deliveries: DataFrame, log_name: str =
 
 def waiting_in(warehouse: Warehouse, landing_folder: str) -> DataFrame:
     """The files of a landing folder that haven't been loaded, as deliveries. No other file is opened."""
-    files = list_folder(warehouse.spark, landing_folder, "*.json")
-    return read_json_arrays(not_yet_loaded(warehouse, files), landing_folder)
+    files = list_with_sizes(warehouse.spark, landing_folder, "*.json")
+    return read_evenly(not_yet_loaded(warehouse, files), landing_folder)
 
 
 def waiting_batches(warehouse: Warehouse, landing_folder: str, log_name: str, size: int) -> Iterator[DataFrame]:

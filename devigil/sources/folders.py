@@ -22,6 +22,11 @@ BYTES_PER_BATCH = 64 * 2**30
 
 def list_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The files whose name matches the glob pattern, without their bodies. Unlike Spark's scan, it has empty ones."""
+    return list_with_sizes(spark, folder, pattern).drop("n_bytes")
+
+
+def list_with_sizes(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """`list_folder` with the `n_bytes` of each file."""
     uri = FileStore(spark, folder).arrow_uri(folder)
 
     def walk(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,10 +38,11 @@ def list_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
             folders += [entry.path for entry in visible if entry.type == fs.FileType.Directory]
             if files := [entry for entry in visible if entry.is_file and fnmatchcase(entry.base_name, pattern)]:
                 names = [file.path.removeprefix(root).lstrip("/") for file in files]
-                yield pa.record_batch({"source_file": names, "millis": [file.mtime_ns // 10**6 for file in files]})
+                millis, sizes = [file.mtime_ns // 10**6 for file in files], [file.size for file in files]
+                yield pa.record_batch({"source_file": names, "millis": millis, "n_bytes": sizes})
 
-    found = spark.range(0, 1, numPartitions=1).mapInArrow(walk, "source_file string, millis bigint")
-    return found.select("source_file", in_utc(F.timestamp_millis("millis")).alias("landed_at"))
+    found = spark.range(0, 1, numPartitions=1).mapInArrow(walk, "source_file string, millis bigint, n_bytes bigint")
+    return found.select("source_file", in_utc(F.timestamp_millis("millis")).alias("landed_at"), "n_bytes")
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:

@@ -18,9 +18,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devigil.sources.deliveries import DELIVERY, ROWS_BEFORE
+from devigil.sources.deliveries import DELIVERY, ROWS_BEFORE, latest_deliveries
 from devigil.storage.files import FileStore
-from devigil.storage.scratch import scratch_folder
+from devigil.storage.scratch import materialize, materialized, scratch_folder
 
 Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -30,27 +30,35 @@ _SEPARATOR = ",\n"
 _COPY_BYTES = 8 * 2**20
 
 
-def write_json_arrays(pieces: DataFrame, folder: str) -> None:
+def write_json_arrays(pieces: DataFrame, folder: str, in_ranges: bool = False) -> DataFrame:
     """Write each `file_path` of the pieces under `folder`, in place of an earlier file of that name.
 
     A piece holds JSON `elements` without the brackets, possibly none, and a `position` that orders it in its file.
-    The pieces are read twice, to find sorted ranges and to fill them. A file is put together under a hidden name and
-    then moved into place, so a reader never sees half of it and a retried task only writes the same file again.
+    The pieces are read twice, to find sorted ranges and to fill them. If they are `in_ranges` already, so that no two
+    partitions overlap in a file's positions, they are read once and not shuffled. A file is put together under a
+    hidden name and then moved into place, so a reader never sees half of it and a retried task only writes it again.
+
+    Returns per file the `n_pieces` that have a position, with the `first_position` and the `last_position`. Any other
+    columns of the pieces must be the same throughout a file, and are returned with it.
     """
     spark = pieces.sparkSession
     scratch, order = scratch_folder(spark), ["file_path", "position"]
-    text = F.when(F.col("elements") != "", F.concat(F.lit(_SEPARATOR), "elements")).otherwise("").alias("text")
-    in_order = pieces.select(*order, text).repartitionByRange(*order).sortWithinPartitions(*order)
-    fragments = in_order.mapInArrow(
-        _fragment_writer(scratch.arrow_uri(scratch.path)),
-        f"{in_order.drop('text').schema.toDDL()}, stored_in string, start bigint, end bigint",
-    )
+    text = F.when(F.col("elements") != "", F.concat(F.lit(_SEPARATOR), "elements")).otherwise("")
+    texts = pieces.withColumn("text", text).drop("elements")
+    in_order = (texts if in_ranges else texts.repartitionByRange(*order)).sortWithinPartitions(*order)
+    described = texts.drop("text").withColumn("last_position", F.col("position")).schema.toDDL()
+    writer = _fragment_writer(scratch.arrow_uri(scratch.path))
+    written = in_order.mapInArrow(writer, f"{described}, n_pieces bigint, stored_in string, start bigint, end bigint")
     listed = F.sort_array(F.collect_list(F.struct("position", "stored_in", "start", "end"))).alias("fragments")
-    # The lists are tiny, so adaptive execution would hand all files to one task unless a number is given.
-    files = fragments.repartition(spark.sparkContext.defaultParallelism, "file_path").groupBy("file_path").agg(listed)
     joiner = _fragment_joiner(scratch.arrow_uri(scratch.path), FileStore(spark, folder).arrow_uri(folder))
     try:
-        files.mapInArrow(joiner, "file_path string").write.format("noop").mode("append").save()
+        with materialized(written) as fragments:
+            # The lists are tiny, so adaptive execution would hand all files to one task unless a number is given.
+            files = fragments.repartition(spark.sparkContext.defaultParallelism, "file_path").groupBy("file_path")
+            files.agg(listed).mapInArrow(joiner, "file_path string").write.format("noop").mode("append").save()
+            filled = fragments.where(F.col("n_pieces") > 0).groupBy(*texts.drop("position", "text").columns)
+            ends = F.min("position").alias("first_position"), F.max("last_position").alias("last_position")
+            return materialize(filled.agg(F.sum("n_pieces").alias("n_pieces"), *ends))
     finally:
         scratch.remove()
 
@@ -59,15 +67,28 @@ def read_json_arrays(files: DataFrame, folder: str, part_bytes: int = PART_BYTES
     """The listed files (`source_file`, `landed_at`) of a folder as deliveries, cut into arrays of about `part_bytes`.
 
     Each part has its `body` and the number of `rows_before` it. The file is a valid array if all its parts are, and
-    none of several is empty.
+    none of several is empty. A file that is listed more than once is read once, as its latest delivery.
     """
     spark = files.sparkSession
-    dealt = files.select(*DELIVERY).repartition(spark.sparkContext.defaultParallelism, "source_file")
+    dealt = latest_deliveries(files.select(*DELIVERY).repartition(spark.sparkContext.defaultParallelism, "source_file"))
     reader = _part_reader(FileStore(spark, folder).arrow_uri(folder), part_bytes)
     parts = dealt.mapInArrow(reader, f"{dealt.schema.toDDL()}, body binary, {ROWS_BEFORE} bigint")
     return parts.withColumn("body", F.col("body").cast("string"))
 
 
+def read_evenly(files: DataFrame, folder: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """`read_json_arrays` for a listing with `n_bytes`. Only files beyond one task's share have their parts shuffled."""
+    # Stored, the listing cannot change between the two reads and put a file into both.
+    files = materialize(files)
+    total, largest = files.agg(F.sum("n_bytes"), F.max("n_bytes")).first()
+    share = max(part_bytes, (total or 0) // files.sparkSession.sparkContext.defaultParallelism)
+    parts = read_json_arrays(files.where(F.col("n_bytes") <= share), folder, part_bytes)
+    if (largest or 0) <= share:
+        return parts
+    of_large_files = read_json_arrays(files.where(F.col("n_bytes") > share), folder, part_bytes)
+    return parts.unionByName(of_large_files.repartition("source_file", ROWS_BEFORE))
+
+
 def _part_reader(folder_uri: str, part_bytes: int) -> Task:
     def commas_between_elements(text: bytes) -> np.ndarray:
         data = np.frombuffer(text.replace(b"\\\\", b"  ").replace(b'\\"', b"  "), np.uint8)
@@ -105,13 +126,16 @@ def _fragment_writer(scratch_uri: str) -> Task:
         with store.open_output_stream(path) as stream:
             for batch in filter(len, batches):
                 texts = batch["text"]
-                cuts = np.array([0, *pc.run_end_encode(batch["file_path"]).run_ends.to_numpy()])
+                runs = batch["file_path"], batch["position"].is_valid()
+                cuts = np.array([0, *np.union1d(*[pc.run_end_encode(run).run_ends.to_numpy() for run in runs])])
                 places = stream.tell() + np.append(0, pc.binary_length(texts).to_numpy()).cumsum()[cuts]
                 whole = pa.ListArray.from_arrays([0, len(texts)], texts)
                 stream.write(pc.binary_join(whole, pa.scalar("", texts.type))[0].as_buffer())
                 fragments = batch.drop_columns("text").take(cuts[:-1])
+                n_pieces = pc.if_else(fragments["position"].is_valid(), np.diff(cuts), 0)
+                counted = {"last_position": batch["position"].take(cuts[1:] - 1), "n_pieces": n_pieces}
                 located = {"stored_in": [path] * len(fragments), "start": places[:-1], "end": places[1:]}
-                yield pa.record_batch({**dict(zip(fragments.column_names, fragments.columns)), **located})
+                yield pa.record_batch({**dict(zip(fragments.column_names, fragments.columns)), **counted, **located})
 
     return write_fragments
 

@@ -8,6 +8,11 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 
+def dense_codec(spark: SparkSession) -> str:
+    """The Parquet codec that the session was given, or else Zstandard, which suits repetitive text such as JSON."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 class FileStore:
     """The Hadoop file system that holds `location`."""
 

@@ -50,16 +50,18 @@ def materialize_alone(compute: Callable[[], DataFrame]) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, codec: str | None = None) -> Iterator[DataFrame]:
     """Like `materialize`, but the copy is removed at the end of the block. For jobs that run for long."""
     folder = scratch_folder(rows.sparkSession)
     try:
-        yield _write_and_scan(rows, folder)
+        yield _write_and_scan(rows, folder, codec=codec)
     finally:
         folder.remove()
 
 
-def _write_and_scan(rows: DataFrame, folder: TemporaryFolder, partition_by: Sequence[str] = ()) -> DataFrame:
+def _write_and_scan(
+    rows: DataFrame, folder: TemporaryFolder, partition_by: Sequence[str] = (), codec: str | None = None
+) -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

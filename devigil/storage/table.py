@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from devigil.operators.frames import empty_frame, union_all
-from devigil.storage.files import FileStore
+from devigil.storage.files import FileStore, dense_codec
 
 Transform = Callable[[DataFrame], DataFrame]
 Properties = Mapping[str, Any]
@@ -155,7 +155,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"{self.location}/data/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=dense_codec(self.spark))
         return folder
 
     def _commit(

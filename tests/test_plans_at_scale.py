@@ -1,5 +1,6 @@
 """Properties of the executed plans that decide whether a job holds up on large and skewed tables."""
 
+import json
 import re
 from collections import Counter
 from datetime import date
@@ -19,14 +20,17 @@ from devigil.operators.joins import join_as_of, matching, spread_join
 from devigil.operators.shares import with_total
 from devigil.operators.summaries import Summary
 from devigil.plans.build import Model, build
-from devigil.plans.extract import backfill
-from devigil.plans.load import RAW, next_load_time
+from devigil.plans.extract import backfill, extract_weeks
+from devigil.plans.load import RAW, load_deliveries, next_load_time, waiting_in
 from devigil.plans.star import STAR_CHECKS, all_models
 from devigil.quality.checks import Relationships, run_checks
 from devigil.queries.inputs import CUTOFF, MONITORED_SINCE, RUN_DATE, Inputs
 from devigil.sources.deliveries import rejections_in, reports_in, unpack
+from devigil.sources.folders import list_with_sizes
+from devigil.sources.json_arrays import read_evenly
 from devigil.sources.search_pages import search_outcomes
-from tests.support import at, bag, frame, settings
+from devigil.storage.table import Table
+from tests.support import at, bag, frame, report, settings
 
 # Thresholds so low that a few thousand rows are treated the way terabytes would be.
 AS_IF_HUGE = {
@@ -221,3 +225,40 @@ def test_ranges_of_wide_rows_keep_their_size_and_hot_keys_are_thinned_out_first(
     assert bag(latest) == bag([*[(key, key) for key in range(n_keys)], (n_keys, 2 * n_keys - 1)])
     assert max(bag(latest.select(F.spark_partition_id())).values()) <= 2_000
     assert re.search(r"(?s)Exchange rangepartitioning.*WindowGroupLimit [^\n]* Partial", executed_plan(latest))
+
+
+def test_reports_are_shuffled_once_on_their_way_from_the_source_to_the_raw_table(
+    inputs, warehouse, written_plans, tmp_path
+):
+    landing = str(tmp_path / "landing")
+    files = extract_weeks(inputs.raw(), landing)
+    (extract,) = [plan for plan in written_plans if "write_fragments" in plan]
+    assert extract.count("Exchange") == 1 and f"{RAW}.parquet" in extract
+
+    load_deliveries(warehouse, waiting_in(warehouse, landing), at(1))
+    (split,) = [plan for plan in written_plans if "read_parts" in plan]
+    assert not re.search("Exchange|Sort |event_text", split.partition("read_parts")[0])
+    assert bag(warehouse.read(RAW).groupBy("source_file").count()) == bag(files.select("file_path", "n_reports"))
+
+
+def test_tables_are_compressed_densely_unless_the_session_names_a_codec(spark, table):
+    table.replace(spark.range(1))
+    assert {name.split(".")[-2] for name in table.read().inputFiles()} == {"zstd"}
+    other = spark.newSession()
+    other.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    Table(other, table.location).replace(other.range(1))
+    assert {name.split(".")[-2] for name in table.read().inputFiles()} == {"snappy"}
+
+
+def test_only_a_file_beyond_one_tasks_share_is_dealt_to_many_tasks(spark, warehouse, tmp_path):
+    landing, sizes = tmp_path / "landing", {"small.json": 20, "large.json": 400}
+    landing.mkdir()
+    for name, size in sizes.items():
+        (landing / name).write_text(json.dumps([report(str(row)) for row in range(1, size + 1)]))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parts = read_evenly(list_with_sizes(spark, str(landing), "*.json"), str(landing), part_bytes=1_000)
+        tasks = Counter(name for name, _ in set(parts.select("source_file", F.spark_partition_id()).collect()))
+    assert tasks["small.json"] == 1 < tasks["large.json"]
+    load_deliveries(warehouse, parts, at(1))
+    expected = [(name, row, str(row)) for name, size in sizes.items() for row in range(1, size + 1)]
+    assert bag(warehouse.read(RAW).select("source_file", "file_row", "mdr_report_key")) == bag(expected)
