scheduled_run_from_source: stop redoing work that is already done

Symptom: Adding one week of 8,620 reports read 29.0 million rows and rewrote the whole fact table.
Evidence: The merge took the previous load again and replaced its 614,590 rows by equal ones (5.0 million rows read, 315 MB shuffled); the source was scanned once to count it and again for hot keys; each load scanned its reports twice to list the same files.
Fix: Rows of the previous load that equal the stored ones in every column leave the batch before the merge, so their files stay; one scan gives the row count and the hot keys; a load keeps the file list that it made when judging the files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3255 -> 3314 s, shuffle 7.16 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 4.23 GB, longest task 38 -> 49 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 14967 -> 11316 s, shuffle 43.70 -> 30.39 GB, spill 9.81 -> 8.89 GB, read 29.67 -> 25.55 GB, longest task 230 -> 180 s, peak JVM execution memory of a task 906 -> 1141 MB; with hot keys, at 1 GB of input CPU 3566 -> 2474 s, shuffle 7.16 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 4.22 GB, longest task 37 -> 31 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 
 from devigil.functions.dates import literal
 from devigil.functions.logic import Condition, all_of, equals, fails, holds
-from devigil.operators.frames import conform
+from devigil.operators.frames import conform, hashable_columns
 from devigil.operators.joins import as_lookup, matching, spread_join
 from devigil.operators.ranking import cluster, latest_per_key
 from devigil.operators.schema_drift import evolve_schema, keeps_stored_files
@@ -42,6 +42,10 @@ class Strategy(ABC):
         """`apply` for a clustered table. Only the batch is dealt into ranges; stored rows are sorted where they lie."""
         return self.apply(target, cluster(batch, cluster_by)).sortWithinPartitions(*cluster_by)
 
+    def without_repeats(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """The batch, possibly without what would only write `stored` again, which is any part of the target."""
+        return batch
+
     @contextmanager
     def settled(self, target: DataFrame, batch: DataFrame) -> Iterator[tuple[Strategy, DataFrame]]:
         """A strategy and a batch that have the same effect on this target, and may be cheaper to apply."""
@@ -143,6 +147,15 @@ class KeepLatest(Strategy):
         rivals = _insert(target.withColumn("_incoming", F.lit(False)), batch.withColumn("_incoming", F.lit(True)))
         return latest_per_key(rivals, self.keys, [*self.latest_by, "_incoming"]).drop("_incoming")
 
+    def without_repeats(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """Leave out the keys whose latest incoming row equals the stored one in every column."""
+        if stored.dtypes != batch.dtypes or hashable_columns(batch) != batch.columns:
+            return batch
+        row = F.struct(*batch.columns)
+        known = stored.select(*self.keys, row.alias("_stored"))
+        compared = latest_per_key(batch, self.keys, self.latest_by).join(known, list(self.keys), "left")
+        return compared.where(fails(row == F.col("_stored"))).select(*batch.columns)
+
     @contextmanager
     def settled(self, target: DataFrame, batch: DataFrame) -> Iterator[tuple[Strategy, DataFrame]]:
         """Decide the winners on keys and recency alone. The stored rows then only lose the displaced keys."""

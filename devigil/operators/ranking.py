@@ -47,17 +47,22 @@ def latest_in_ranges(rows: DataFrame, key: str, order: Sequence[str]) -> DataFra
     sorted only once they are dealt into ranges of about `ROWS_PER_RANGE`. Just the hot keys are thinned out before;
     the sample that finds them decides the placement, never the result.
     """
-    n_ranges = 1 + rows.count() // ROWS_PER_RANGE
-    if n_ranges > 1 and (hot := _hot_keys(rows, key)):
+    hot, n_rows = _hot_keys(rows, key)
+    n_ranges = 1 + n_rows // ROWS_PER_RANGE
+    if n_ranges > 1 and hot:
         is_hot = F.col(key).isin(hot)
         rows = rows.where(fails(is_hot)).unionByName(latest_per_key(rows.where(is_hot), [key], order))
     ranges = rows.repartitionByRange(max(n_ranges, rows.sparkSession.sparkContext.defaultParallelism), key)
     return latest_per_key(ranges, [key], order)
 
 
-def _hot_keys(rows: DataFrame, key: str) -> list:
-    counts = rows.select(key).sample(_SAMPLED_SHARE, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
-    return [row[key] for row in counts.where(F.col("_rows") >= _HOT_IN_SAMPLE).orderBy(F.desc("_rows")).take(_HOT_KEYS)]
+def _hot_keys(rows: DataFrame, key: str) -> tuple[list, int]:
+    """The keys that are frequent in a sample, and the number of all rows, from one scan."""
+    sampled = rows.select(F.when(F.rand(seed=0) < _SAMPLED_SHARE, F.col(key)).alias("key"))
+    # Two of the counts have no key: the total, which is the greatest, and that of the rows outside the sample.
+    counts = sampled.rollup("key").count().orderBy(F.desc("count")).take(_HOT_KEYS + 2)
+    hot = [value for value, count in counts if value is not None and count >= _HOT_IN_SAMPLE]
+    return hot, counts[0]["count"] if counts else 0
 
 
 def preview(rows: DataFrame, order: Order, n: int, number_column: str = "row_no") -> DataFrame:

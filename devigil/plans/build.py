@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from devigil.operators.frames import union_all
 from devigil.operators.incremental import Append, Strategy, high_water_mark, reaches_mark, write_incremental
 from devigil.quality.model_contract import enforce_contract
+from devigil.storage.table import FILE_COLUMN, Transform
 from devigil.storage.warehouse import Warehouse
 from devigil.threads import ActionPool
 
@@ -101,18 +102,39 @@ class Context:
             raise ValueError(f"{self.model.name} must list {name} under `reads`, or it could be built too early.")
         return self.sources[name] if name in self.sources else self.warehouse.read(name)
 
-    def from_high_water_mark(self, rows: DataFrame, column: str) -> DataFrame:
+    def from_high_water_mark(self, rows: DataFrame, column: str, found_in: DataFrame | None = None) -> DataFrame:
         """The rows at or after the model's greatest stored value of `column`; all of them unless it is being added to.
 
-        The mark is noted in the table, so that the next build reads only the files that were loaded since.
+        The mark is noted in the table, so that the next build reads only the files that were loaded since. It is
+        taken from `found_in` if that has the same greatest value and is cheaper to read.
         """
         if not self.is_incremental:
             return rows
-        table, note = self.warehouse.table(self.model.name), f"high_water_mark.{column}"
-        stored = table.read()
+        table, note = self.warehouse.table(self.model.name), _mark_note(column)
+        stored = table.read() if found_in is None else found_in
         self.notes[note] = high_water_mark(stored, column, table.version().properties.get(note))
         return rows.where(reaches_mark(stored.schema[column], self.notes[note]))
 
+    def changes_from_high_water_mark(self, source: DataFrame, column: str, derive: Transform) -> DataFrame:
+        """What `derive` makes of the source `from_high_water_mark`, less rows that are already stored as they are.
+
+        The load at the mark is taken again, in case it has grown or now gives other values. The scan that finds the
+        mark also finds the files that this load has to itself. Comparing with them costs less than rewriting them.
+        """
+        if not self.is_incremental:
+            return derive(source)
+        table = self.warehouse.table(self.model.name)
+        stored, earlier_mark = table.read(locate=True), table.version().properties.get(_mark_note(column))
+        recent = stored.where(reaches_mark(stored.schema[column], earlier_mark)).dropna(subset=column)
+        per_file = recent.groupBy(FILE_COLUMN).agg(F.min(column).alias("_least"), F.max(column).alias(column))
+        # With one row per file, this is smaller than the listing that Spark keeps for any scan of the table.
+        spans = self.spark.createDataFrame(per_file.toArrow(), per_file.schema)
+        rows = derive(self.from_high_water_mark(source, column, None if spans.isEmpty() else spans.coalesce(1)))
+
+        at_mark = spans.where(reaches_mark(spans.schema[column], self.notes[_mark_note(column)]))
+        files = [file for (file,) in at_mark.where(F.col("_least") == F.col(column)).select(FILE_COLUMN).collect()]
+        return self.model.strategy.without_repeats(table.read_files(files), rows) if files else rows
+
     def shared(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """A step that several models have in common. The first to ask computes it for the whole build."""
         own = Future()
@@ -189,6 +211,10 @@ def _materialize(context: Context) -> None:
     log.info("%s %s.", "Updated" if context.is_incremental else "Built", model.name)
 
 
+def _mark_note(column: str) -> str:
+    return f"high_water_mark.{column}"
+
+
 def _in_dependency_order(models: Sequence[Model]) -> list[Model]:
     by_name = {model.name: model for model in models}
     if len(by_name) < len(models):

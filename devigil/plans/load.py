@@ -13,7 +13,7 @@ from devigil.functions.dates import literal
 from devigil.models.reports import REPORT_KEY
 from devigil.operators.incremental import DeleteInsert, write_incremental
 from devigil.sources.code_lists import parse_csv
-from devigil.sources.deliveries import DELIVERY, files_in, latest_deliveries, reports_in, unpacked_files
+from devigil.sources.deliveries import DELIVERY, latest_deliveries, reports_in, unpacked_files
 from devigil.sources.folders import list_folder, list_with_sizes
 from devigil.sources.json_arrays import read_evenly, read_json_arrays
 from devigil.sources.schemas import DOCUMENT, REPORT
@@ -34,7 +34,7 @@ def load_deliveries(warehouse: Warehouse, deliveries: DataFrame, loaded_at: date
     stamp = literal(loaded_at).alias("loaded_at")
     latest = latest_deliveries(deliveries)
     # Stored on its own, the list of files has a known size, and a small one spares the raw rows a shuffle.
-    with unpacked_files(latest, whole=True) as unpacked, materialized(files_in(unpacked)) as files:
+    with unpacked_files(latest, whole=True) as (unpacked, files):
         rows = reports_in(unpacked).select(*REPORT.names, stamp, "source_file", "file_row", DOCUMENT)
         replace_files(warehouse, rows, files.where(F.isnull("rejection")))
         warehouse.table(LOAD_LOG).append(files.select("*", stamp))

@@ -95,9 +95,10 @@ def fact_model(calendar: Calendar, refers_to: Sequence[Dimension] = DIMENSIONS)
     """The fact, kept up from its high-water mark on. Its keys into `refers_to` are null or have a row there."""
 
     def new_rows(context: Context) -> DataFrame:
-        staged = context.from_high_water_mark(context.read(STAGING), "loaded_at")
         stored_earlier = [dimension for dimension in refers_to if dimension.name not in context.rebuilt]
-        return fact_rows(staged, calendar, {dimension: context.read(dimension.name) for dimension in stored_earlier})
+        lookups = {dimension: context.read(dimension.name) for dimension in stored_earlier}
+        as_facts = partial(fact_rows, calendar=calendar, lookups=lookups)
+        return context.changes_from_high_water_mark(context.read(STAGING), "loaded_at", as_facts)
 
     stored = [dimension.name for dimension in refers_to]
     return Model(FACT, new_rows, [STAGING], "incremental", UPSERT, cluster_by=FACT_ORDER, reads_if_stored=stored)

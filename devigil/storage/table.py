@@ -75,9 +75,13 @@ class Table:
     def exists(self) -> bool:
         return self.version() is not NOT_CREATED
 
-    def read(self) -> DataFrame:
-        """The present rows. Later writes don't change the returned DataFrame."""
-        return self._scan(self._existing_version())
+    def read(self, locate: bool = False) -> DataFrame:
+        """The present rows. Later writes don't change the returned DataFrame. `locate` adds each row's FILE_COLUMN."""
+        return self._scan(self._existing_version(), locate)
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's files, which are named as in FILE_COLUMN."""
+        return self._scan(replace(self._existing_version(), paths=sorted(map(_as_path, files))))
 
     def adopt(self, paths: Sequence[str], schema: StructType | None = None) -> None:
         """Make existing Parquet files or folders, flat or partitioned, the content. They aren't copied or changed."""

@@ -14,7 +14,7 @@ from devigil.models.names import NameRules
 from devigil.models.staging import stage
 from devigil.operators.incremental import DeleteInsert, write_incremental
 from devigil.plans.load import waiting_batches
-from devigil.sources.deliveries import DELIVERY, files_in, rejections_in, reports_in, unpack, unpacked_files
+from devigil.sources.deliveries import DELIVERY, rejections_in, reports_in, unpack, unpacked_files
 from devigil.sources.schemas import CODED_REPORT
 from devigil.storage.scratch import materialized
 from devigil.storage.warehouse import Warehouse
@@ -62,9 +62,9 @@ def follow_landing(
 
     def catch_up(_tick: DataFrame, _batch_id: int) -> None:
         for deliveries in waiting_batches(warehouse, landing_folder, FOLLOWED_FILES, files_per_batch):
-            with unpacked_files(deliveries, CODED_REPORT) as unpacked:
+            with unpacked_files(deliveries, CODED_REPORT) as (unpacked, files):
                 _upsert(unpacked, warehouse, names, run_date)
-                warehouse.table(FOLLOWED_FILES).append(files_in(unpacked))
+                warehouse.table(FOLLOWED_FILES).append(files)
 
     clock = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
     return start_stream(clock, warehouse, FOLLOWED_FILES, catch_up, interval)

@@ -240,3 +240,24 @@ def test_a_weekly_run_reports_failed_checks_and_changes_nothing_when_repeated(sp
     once = warehouse.read(FACT)
     weekly(warehouse, landed, 12)
     assert bag(warehouse.read(FACT)) == bag(once)
+
+
+def test_the_load_at_the_mark_still_brings_its_late_rows_and_changed_values(spark, warehouse):
+    def fact_on(day, *reports):
+        models = [staging_model(default_name_rules()), fact_model(Calendar(date(2025, 1, day)), refers_to=())]
+        build(warehouse, models, sources={RAW: raw_table(spark, *reports)})
+        return bag(warehouse.read(FACT).select("event_key", "date_key", "patient_problems", "product_problems"))
+
+    kept = report("twice"), report("twice"), report("early", received="20250115"), report(None)
+    assert fact_on(12) == bag([])
+    assert fact_on(12, *kept, report("moved", product_problems=["Leak"])) == bag(
+        [("twice", 20250106, None, None), ("early", None, None, None), ("moved", 20250106, None, "Leak")]
+    )
+    assert fact_on(19, *kept, report("moved", patient=[{"patient_problems": ["Leak"]}]), report("late")) == bag(
+        [
+            ("twice", 20250106, None, None),
+            ("early", 20250115, None, None),
+            ("moved", 20250106, "Leak", None),
+            ("late", 20250106, None, None),
+        ]
+    )

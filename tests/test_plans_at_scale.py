@@ -21,8 +21,8 @@ from devigil.operators.shares import with_total
 from devigil.operators.summaries import Summary
 from devigil.plans.build import Model, build
 from devigil.plans.extract import backfill, extract_weeks
-from devigil.plans.load import RAW, load_deliveries, next_load_time, waiting_in
-from devigil.plans.star import STAR_CHECKS, all_models
+from devigil.plans.load import LOAD_LOG, RAW, load_deliveries, next_load_time, waiting_in
+from devigil.plans.star import STAR_CHECKS, all_models, fact_model, staging_model
 from devigil.quality.checks import Relationships, run_checks
 from devigil.queries.inputs import CUTOFF, MONITORED_SINCE, RUN_DATE, Inputs
 from devigil.sources.deliveries import rejections_in, reports_in, unpack
@@ -30,7 +30,7 @@ from devigil.sources.folders import list_with_sizes
 from devigil.sources.json_arrays import read_evenly
 from devigil.sources.search_pages import search_outcomes
 from devigil.storage.table import Table
-from tests.support import at, bag, frame, report, settings
+from tests.support import at, bag, frame, raw_table, report, settings
 
 # Thresholds so low that a few thousand rows are treated the way terabytes would be.
 AS_IF_HUGE = {
@@ -262,3 +262,41 @@ def test_only_a_file_beyond_one_tasks_share_is_dealt_to_many_tasks(spark, wareho
     load_deliveries(warehouse, parts, at(1))
     expected = [(name, row, str(row)) for name, size in sizes.items() for row in range(1, size + 1)]
     assert bag(warehouse.read(RAW).select("source_file", "file_row", "mdr_report_key")) == bag(expected)
+
+
+def test_the_files_of_the_previous_load_are_not_rewritten_unless_its_rows_change(spark, inputs, warehouse):
+    models = [staging_model(inputs.name_rules()), fact_model(Calendar(RUN_DATE), refers_to=())]
+    reports, files = [], set()
+    for day in (12, 19, 26):
+        odd = report(f"{day}-odd", None, None, loaded_at=at(day), source_file=None)
+        reports += [report(str(day), loaded_at=at(day)), report(None, loaded_at=at(day)), odd, odd]
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            build(warehouse, models, sources={RAW: raw_table(spark, *reports)})
+        earlier_files, files = files, set(warehouse.read(FACT).inputFiles())
+        assert earlier_files < files
+    assert warehouse.read(FACT).count() == 6
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 20_000])
+def test_one_scan_sizes_the_ranges_and_finds_their_hot_keys(spark, monkeypatch, written_plans, n_rows):
+    rows = spark.range(n_rows).selectExpr("CASE id % 3 WHEN 1 THEN 0 WHEN 2 THEN id END AS key", "id AS turn")
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 2_000)
+    monkeypatch.setattr(type(rows), "count", lambda counted: counted.groupBy().count().first()[0])
+    latest = ranking.latest_in_ranges(rows, "key", ["turn"])
+    assert len(written_plans) == 1
+    assert bag(latest) == bag(ranking.latest_per_key(rows, ["key"], ["turn"]))
+
+
+def test_a_load_reads_its_unpacked_reports_once_to_list_the_files_and_once_to_store_them(
+    warehouse, written_plans, tmp_path
+):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # The broken body is made up for the test.
+    bodies = {"full.json": json.dumps([report("1"), report("1"), report(None)]), "none.json": "[]", "cut.json": "[{"}
+    for name, body in bodies.items():
+        (landing / name).write_text(body)
+    load_deliveries(warehouse, waiting_in(warehouse, str(landing)), at(1))
+    assert sum(len(re.findall(r"FileScan parquet \[[^]]*file_row", plan)) for plan in written_plans) == 2
+    logged = warehouse.read(LOAD_LOG).select("source_file", "n_reports", "rejection")
+    assert bag(logged) == bag([("full.json", 3, None), ("none.json", 0, None), ("cut.json", None, "malformed JSON")])
