@@ -24,7 +24,7 @@ from devigil.operators.joins import as_lookup, matching, spread_join
 from devigil.operators.ranking import cluster, latest_per_key
 from devigil.operators.schema_drift import evolve_schema, keeps_stored_files
 from devigil.storage.scratch import materialized
-from devigil.storage.table import FILE_COLUMN, NOT_CREATED, Properties, Table
+from devigil.storage.table import FILE_COLUMN, NOT_CREATED, Properties, Table, file_number, files_numbered
 
 
 class Strategy(ABC):
@@ -48,7 +48,10 @@ class Strategy(ABC):
 
     @contextmanager
     def settled(self, target: DataFrame, batch: DataFrame) -> Iterator[tuple[Strategy, DataFrame]]:
-        """A strategy and a batch that have the same effect on this target, and may be cheaper to apply."""
+        """A strategy and a batch that have the same effect on this target, and may be cheaper to apply.
+
+        The target is a stored table, read with its FILE_COLUMN.
+        """
         yield self, batch
 
 
@@ -158,16 +161,24 @@ class KeepLatest(Strategy):
 
     @contextmanager
     def settled(self, target: DataFrame, batch: DataFrame) -> Iterator[tuple[Strategy, DataFrame]]:
-        """Decide the winners on keys and recency alone. The stored rows then only lose the displaced keys."""
+        """Decide the winners on keys and recency alone. The stored rows then only lose the displaced keys.
+
+        The same scan of the target tells in which files these lie.
+        """
         compared = [*self.keys, *self.latest_by]
         same_key = all_of(F.equal_null(key, _new(key)) for key in self.keys)
         displaces = F.struct(*[F.col(_new(name)).alias(name) for name in self.latest_by]) >= F.struct(*self.latest_by)
         with materialized(latest_per_key(batch, self.keys, self.latest_by)) as latest:
-            rivals = target.select(*compared).join(_incoming(latest.select(*compared)), same_key)
-            with materialized(rivals.groupBy(*self.keys).agg(F.every(displaces).alias("_displaced"))) as contests:
+            stored = target.select(*compared, file_number().alias("_file"))
+            rivals = stored.join(_incoming(latest.select(*compared)), same_key).withColumn("_lost", displaces)
+            by_key_and_by_file = rivals.groupingSets([self.keys, ["_file"]], *self.keys, "_file")
+            outcomes = by_key_and_by_file.agg(F.every("_lost").alias("_displaced"), F.some("_lost").alias("_touched"))
+            with materialized(outcomes) as outcomes:
+                contests = outcomes.where(F.isnull("_file"))
                 displaced, standing = (contests.where(f"_displaced = {value}") for value in (True, False))
+                files = files_numbered(target, outcomes.where("_touched AND _file IS NOT NULL").select("_file"))
                 winners = latest.join(_incoming(standing), same_key, "left_anti")
-                yield DeleteInsert(self.keys, replaced=displaced, null_safe=True), winners
+                yield DeleteInsert(self.keys, replaced=displaced, null_safe=True, stored_in=files), winners
 
 
 @dataclass(frozen=True, eq=False)
@@ -176,7 +187,8 @@ class DeleteInsert(Strategy):
 
     `replaced` lists the keys to delete instead, for when some of them are to be left without rows. A key that holds
     a null deletes nothing, unless `null_safe`. If one key can have a large part of the target's rows, name columns
-    that tell these apart in `spread_by`.
+    that tell these apart in `spread_by`. If an earlier scan has found all files with rows to delete, pass their
+    FILE_COLUMN as `stored_in`, and the table isn't searched again.
     """
 
     keys: Sequence[str]
@@ -184,6 +196,7 @@ class DeleteInsert(Strategy):
     replaced: DataFrame | None = None
     null_safe: bool = False
     spread_by: Sequence[str] = ()
+    stored_in: DataFrame | None = None
 
     def __post_init__(self):
         if not self.keys:
@@ -192,6 +205,8 @@ class DeleteInsert(Strategy):
             raise ValueError("Keys that match by their nulls cannot be spread.")
 
     def touched(self, target: DataFrame, batch: DataFrame) -> DataFrame:
+        if self.stored_in is not None and FILE_COLUMN in target.columns:
+            return self.stored_in
         if self.spread_by and FILE_COLUMN in target.columns:
             # One row for each key and file is enough to find the files, and leaves no key hot.
             located = target.where(holds(self.predicate)).select(*self.keys, FILE_COLUMN).distinct()
@@ -273,7 +288,9 @@ def write_incremental(
     elif isinstance(strategy, Append):
         table.append(cluster(conform(batch, schema), cluster_by), properties)
     else:
-        with strategy.settled(conform(table.read(), schema), batch) as (strategy, batch):
+        located = table.read(locate=True)
+        target = conform(located, StructType([*schema, located.schema[FILE_COLUMN]]))
+        with strategy.settled(target, batch) as (strategy, batch):
             change = partial(strategy.apply_in_order, cluster_by=cluster_by) if cluster_by else strategy.apply
             table.rewrite(partial(strategy.touched, batch=batch), partial(change, batch=batch), schema, properties)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -18,13 +19,28 @@ from devigil.sources.folders import list_folder, list_with_sizes
 from devigil.sources.json_arrays import read_evenly, read_json_arrays
 from devigil.sources.schemas import DOCUMENT, REPORT
 from devigil.storage.scratch import materialized
+from devigil.storage.table import FILE_COLUMN
 from devigil.storage.warehouse import Warehouse
 
 RAW = "raw_reports"
 LOAD_LOG = "load_log"
 
 
-def load_deliveries(warehouse: Warehouse, deliveries: DataFrame, loaded_at: datetime) -> None:
+def raw_inventory(warehouse: Warehouse) -> AbstractContextManager[DataFrame | None]:
+    """Where the raw table stores each `source_file`, with its last `loaded_at`; None if there is no table yet.
+
+    One scan thus serves `next_load_time` and the load that follows it. It holds until the raw table is written.
+    """
+    raw = warehouse.table(RAW)
+    if not raw.exists():
+        return nullcontext()
+    per_file = raw.read(locate=True).groupBy("source_file", FILE_COLUMN)
+    return materialized(per_file.agg(F.max("loaded_at").alias("loaded_at")))
+
+
+def load_deliveries(
+    warehouse: Warehouse, deliveries: DataFrame, loaded_at: datetime, inventory: DataFrame | None = None
+) -> None:
     """Make the raw table mirror the latest delivery of each file, stamping the new rows with `loaded_at`.
 
     The earlier rows of all files go and their new rows come in one commit, so loading again doubles nothing.
@@ -36,7 +52,7 @@ def load_deliveries(warehouse: Warehouse, deliveries: DataFrame, loaded_at: date
     # Stored on its own, the list of files has a known size, and a small one spares the raw rows a shuffle.
     with unpacked_files(latest, whole=True) as (unpacked, files):
         rows = reports_in(unpacked).select(*REPORT.names, stamp, "source_file", "file_row", DOCUMENT)
-        replace_files(warehouse, rows, files.where(F.isnull("rejection")))
+        replace_files(warehouse, rows, files.where(F.isnull("rejection")), inventory)
         warehouse.table(LOAD_LOG).append(files.select("*", stamp))
 
 
@@ -45,9 +61,16 @@ def rejected_files(warehouse: Warehouse, loaded_at: datetime) -> DataFrame:
     return warehouse.read(LOAD_LOG).where((F.col("loaded_at") == literal(loaded_at)) & F.isnotnull("rejection"))
 
 
-def replace_files(warehouse: Warehouse, rows: DataFrame, files: DataFrame | None = None) -> None:
-    """Put `rows` into the raw table in place of the rows of `files`, by default the files that they name."""
-    by_file = DeleteInsert(["source_file"], replaced=files, spread_by=[REPORT_KEY])
+def replace_files(
+    warehouse: Warehouse, rows: DataFrame, files: DataFrame | None = None, inventory: DataFrame | None = None
+) -> None:
+    """Put `rows` into the raw table in place of the rows of `files`, by default the files that they name.
+
+    Given a `raw_inventory`, the earlier rows are looked up there and not in the table.
+    """
+    names = (rows if files is None else files).select("source_file")
+    stored_in = None if inventory is None else inventory.join(names, "source_file", "left_semi")
+    by_file = DeleteInsert(["source_file"], replaced=files, spread_by=[REPORT_KEY], stored_in=stored_in)
     write_incremental(warehouse.table(RAW), rows, by_file, "append_new_columns")
 
 
@@ -76,13 +99,13 @@ def waiting_batches(warehouse: Warehouse, landing_folder: str, log_name: str, si
                 yield read_json_arrays(files, landing_folder)
 
 
-def next_load_time(warehouse: Warehouse, now: datetime) -> datetime:
+def next_load_time(warehouse: Warehouse, now: datetime, inventory: DataFrame | None = None) -> datetime:
     """`now`, unless the raw table has rows from then or later: a load must count as newer than all before it."""
     raw = warehouse.table(RAW)
     if not raw.exists():
         return now
-    # The filter reaches the scan, which then reads only the footers of earlier loads.
-    last = raw.read().where(F.col("loaded_at") >= literal(now)).agg(F.max("loaded_at")).first()[0]
+    loads = raw.read() if inventory is None else inventory
+    last = loads.where(F.col("loaded_at") >= literal(now)).agg(F.max("loaded_at")).first()[0]
     return now if last is None else last + timedelta(microseconds=1)
 
 

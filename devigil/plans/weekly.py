@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from devigil.plans.build import Model, build
 from devigil.plans.extract import MONITORED, Products, extract_weeks, last_full_week
-from devigil.plans.load import load_deliveries, next_load_time, not_yet_loaded, waiting_in
+from devigil.plans.load import load_deliveries, next_load_time, not_yet_loaded, raw_inventory, waiting_in
 from devigil.plans.star import STAR_CHECKS
 from devigil.quality.checks import Check, run_checks
 from devigil.storage.files import FileStore
@@ -40,8 +40,9 @@ def run_week(
     skips the deliveries in its log, and the merge resumes at the fact's high-water mark. A report that a file
     withdraws leaves the raw table, but stays in the fact until `repair_fact` or a full refresh.
     """
-    loaded_at = next_load_time(warehouse, datetime.combine(run_date, time()))
-    load_deliveries(warehouse, not_yet_loaded(warehouse, deliveries), loaded_at)
+    with raw_inventory(warehouse) as inventory:
+        loaded_at = next_load_time(warehouse, datetime.combine(run_date, time()), inventory)
+        load_deliveries(warehouse, not_yet_loaded(warehouse, deliveries), loaded_at, inventory)
     build(warehouse, models)
     return WeeklyRun(loaded_at, run_checks(warehouse, checks))
 

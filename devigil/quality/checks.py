@@ -14,8 +14,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devigil.functions.logic import Condition, holds
-from devigil.operators.frames import hashable_columns, literal_frame, single_row, union_all
+from devigil.functions.logic import Condition, any_of, holds
+from devigil.operators.frames import hashable_columns, literal_frame, union_all
 from devigil.operators.joins import spread_join
 from devigil.storage.scratch import materialize
 from devigil.storage.warehouse import Warehouse
@@ -181,13 +181,16 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
     """Run all checks and store one row for each, with its `failures` and `status`, as `check_results`.
 
     No check stops another, and each that doesn't pass is logged. One that cannot be evaluated is an error with null
-    failures. The plain not-null and relationship checks of a table share one scan.
+    failures. A table's plain not-null checks share one scan with its relationship checks, or else its unique checks.
     """
     if len({check.name for check in checks}) < len(checks):
         raise ValueError("Several checks have the same name; give them an alias.")
     scans = defaultdict(list)
+    referring = {check.model for check in checks if isinstance(check, Relationships)}
     for check in checks:
-        shares_scan = isinstance(check, (NotNull, Relationships)) and check.only_counts()
+        # A unique column has a count for every row, which no task should hold on top of those of the foreign keys.
+        partner = Relationships if check.model in referring else Unique
+        shares_scan = isinstance(check, (NotNull, partner)) and check.only_counts()
         scans[check.model if shares_scan else check].append(check)
     verdicts = {}
     for found in run_each(warehouse.spark, lambda group: _evaluate(warehouse, group), scans.values()):
@@ -236,25 +239,49 @@ def _evaluate(warehouse: Warehouse, group: Sequence[Check]) -> dict[Check, _Verd
 
 
 def _measured_together(warehouse: Warehouse, group: Sequence[Check]) -> DataFrame:
-    """One row with the measures of a table's not-null and relationship checks, from one scan of it."""
+    """One row with the measures of a table's not-null, unique and relationship checks, from one scan of it."""
 
     def tested(check: Check) -> Column:
-        return F.when(holds(check.where), F.isnull(check.column) if isinstance(check, NotNull) else F.col(check.column))
-
-    names = {check: f"tested_{place}" for place, check in enumerate(group)}
-    rows = warehouse.read(group[0].model).select(*[tested(check).alias(name) for check, name in names.items()])
-    flags = [name for check, name in names.items() if isinstance(check, NotNull)]
-    keys = [[name] for name in rows.columns if name not in flags]
-    if not keys:
-        return rows.agg(*map(F.count_if, flags))
-    counts = materialize(rows.groupingSets([flags, *keys], *rows.columns).count())
-
-    def measure(check: Check) -> Column:
-        values = counts.select(F.col(names[check]).alias("from_field"), "count").dropna()
-        failing = values.where("from_field") if isinstance(check, NotNull) else check.orphans_among(values, warehouse)
-        return failing.agg(F.sum("count")).scalar()
-
-    return single_row(warehouse.spark).select(*map(measure, group))
+        value = F.when(F.isnull(check.column), True) if isinstance(check, NotNull) else F.col(check.column)
+        return F.when(holds(check.where), value).alias(f"tested_{group.index(check)}")
+
+    def of_check(check: Check) -> Column:
+        return F.col("place") == group.index(check)
+
+    def of_kind(kind: type[Check]) -> Column:
+        return any_of(of_check(check) for check in group if isinstance(check, kind))
+
+    rows = warehouse.read(group[0].model).select(*map(tested, group))
+    if all(isinstance(check, NotNull) for check in group):
+        return rows.agg(*map(F.count_if, rows.columns))
+    counts, value_columns = _value_counts_per_column(rows)
+    suspects = counts.where(~of_kind(Unique) | (F.col("count") > 1))
+    if any(isinstance(check, Relationships) for check in group):
+        suspects = materialize(suspects, partition_by=["place"])
+
+    found = [suspects.where(~of_kind(Relationships))]
+    for check, name in zip(group, value_columns):
+        if isinstance(check, Relationships):
+            values = suspects.where(of_check(check)).withColumnRenamed(name, "from_field")
+            found.append(check.orphans_among(values, warehouse))
+    failing = union_all(values.select("place", "count") for values in found)
+    failures = F.when(of_kind(Unique), 1).otherwise(F.col("count"))
+    return failing.agg(*[F.sum(F.when(of_check(check), failures)) for check in group])
+
+
+def _value_counts_per_column(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The `count` of each value but null in each column, which is told by its `place`; and where its values stand.
+
+    Columns of one type share a column of the result, so the rows to be grouped stay narrow however many there are.
+    """
+    types = [field.dataType for field in rows.schema]
+    value_columns = [f"value_{types.index(data_type)}" for data_type in types]
+    shared = sorted(set(value_columns))
+    cells = []
+    for place, (name, own) in enumerate(zip(rows.columns, value_columns)):
+        cells += [F.lit(place), *[F.col(name) if column == own else F.lit(None) for column in shared]]
+    values = rows.select(F.stack(F.lit(len(types)), *cells).alias("place", *shared)).dropna("all", subset=shared)
+    return values.groupBy(*values.columns).count(), value_columns
 
 
 def _rows_with(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:

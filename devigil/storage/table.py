@@ -16,11 +16,11 @@ from itertools import accumulate
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from devigil.operators.frames import empty_frame, union_all
+from devigil.operators.frames import empty_frame, literal_frame, union_all
 from devigil.storage.files import FileStore, dense_codec
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -178,6 +178,17 @@ class Table:
             raise ConcurrentWriteError(f"{self.location} changed while it was being written.") from error
 
 
+def file_number() -> Column:
+    """A hash that stands in for the long FILE_COLUMN in a shuffle, whether a scan or `inputFiles` named the file."""
+    return F.xxhash64(F.replace(FILE_COLUMN, F.lit(":///"), F.lit(":/")))
+
+
+def files_numbered(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The FILE_COLUMN of those files of `rows` whose `file_number` is among the numbers. No file is read."""
+    files = literal_frame(rows.sparkSession, [(file,) for file in rows.inputFiles()], f"{FILE_COLUMN} string")
+    return files.join(numbers.toDF("_number"), file_number() == F.col("_number"), "left_semi")
+
+
 def _require_columns(stored: StructType, written: StructType) -> None:
     missing = [name for name in stored.names if name not in written.names]
     if missing:

@@ -42,6 +42,25 @@ def test_each_kind_counts_its_failures(stocked):
     assert has_errors(stocked.read("check_results"))
 
 
+@pytest.mark.parametrize("n_checks, n_own_scans", [(4, 0), (6, 3)])
+@pytest.mark.parametrize("kept", ["true", "false", "kind IS NULL"])
+def test_checks_that_share_a_scan_count_what_each_finds_alone(stocked, monkeypatch, kept, n_checks, n_own_scans):
+    stocked.store("items", stocked.read("items").where(kept))
+    checks = [
+        NotNull("items", "id"),
+        Unique("items", "id"),
+        Unique("items", "owner"),
+        Unique("items", "kind", where="owner != 7"),
+        Relationships("items", "owner", "owners", "id"),
+        Relationships("items", "id", "owners", "id"),
+    ][:n_checks]
+    alone = {check.name: check.failures(stocked).count() for check in checks}
+    own_scans, measured = [], Unique.measured
+    monkeypatch.setattr(Unique, "measured", lambda check, tables: own_scans.append(check) or measured(check, tables))
+    assert {name: failures for name, (failures, _) in outcomes(stocked, *checks).items()} == alone
+    assert len(own_scans) == n_own_scans
+
+
 def test_limits_measures_and_thresholds(stocked):
     assert outcomes(
         stocked,

@@ -23,6 +23,7 @@ from devigil.plans.build import Model, build
 from devigil.plans.extract import backfill, extract_weeks
 from devigil.plans.load import LOAD_LOG, RAW, load_deliveries, next_load_time, waiting_in
 from devigil.plans.star import STAR_CHECKS, all_models, fact_model, staging_model
+from devigil.plans.weekly import run_week
 from devigil.quality.checks import Relationships, run_checks
 from devigil.queries.inputs import CUTOFF, MONITORED_SINCE, RUN_DATE, Inputs
 from devigil.sources.deliveries import rejections_in, reports_in, unpack
@@ -30,7 +31,7 @@ from devigil.sources.folders import list_with_sizes
 from devigil.sources.json_arrays import read_evenly
 from devigil.sources.search_pages import search_outcomes
 from devigil.storage.table import Table
-from tests.support import at, bag, frame, raw_table, report, settings
+from tests.support import at, bag, deliveries, frame, raw_table, report, settings
 
 # Thresholds so low that a few thousand rows are treated the way terabytes would be.
 AS_IF_HUGE = {
@@ -148,6 +149,7 @@ def test_the_weekly_build_scans_each_large_table_at_most_twice_for_a_purpose(inp
     written_plans.clear()
     run_checks(warehouse, STAR_CHECKS)
     assert scans_of(FACT) == 2
+    assert scans_of("dim_devices") == scans_of("dim_manufacturers") == 2
 
 
 def test_keys_are_counted_only_if_the_partners_are_too_large_to_broadcast(spark, skewed, written_plans, executed_plan):
@@ -300,3 +302,32 @@ def test_a_load_reads_its_unpacked_reports_once_to_list_the_files_and_once_to_st
     assert sum(len(re.findall(r"FileScan parquet \[[^]]*file_row", plan)) for plan in written_plans) == 2
     logged = warehouse.read(LOAD_LOG).select("source_file", "n_reports", "rejection")
     assert bag(logged) == bag([("full.json", 3, None), ("none.json", 0, None), ("cut.json", None, "malformed JSON")])
+
+
+def test_an_upsert_scans_the_table_once_before_it_copies_the_touched_files(spark, inputs, tmp_path, written_plans):
+    table, columns = Table(spark, str(tmp_path / "größe 5% + rest" / "subject")), "key int, turn int"
+    for rows in ([(1, 1), (2, 1)], [(1, 2)], [(1, None)], [(None, 1)], [(2, 9)], [(3, 1)]):
+        table.append(frame(spark, columns, *rows).coalesce(1))
+    before = set(table.read().inputFiles())
+    written_plans.clear()
+    batch = frame(spark, columns, (1, 5), (1, 5), (2, 5), (None, 5), (4, None))
+    write_incremental(table, batch, KeepLatest(["key"], ["turn"]))
+    assert sum(len(re.findall(r"FileScan .*/subject\b", plan)) for plan in written_plans) == 2
+    assert bag(table.read()) == bag([(1, 5), (2, 1), (2, 9), (None, 5), (3, 1), (4, None)])
+    assert len(before & set(table.read().inputFiles())) == 2
+
+
+def test_one_scan_of_the_raw_table_gives_the_load_time_and_the_files_to_rewrite(
+    spark, inputs, warehouse, written_plans
+):
+    raw = warehouse.table(RAW)
+    for name, loaded_at in (("again", at(1)), ("again", None), ("refused", at(2)), (None, at(9))):
+        raw.append(raw_table(spark, report("old", source_file=name, loaded_at=loaded_at)))
+    # The broken body is made up for the test.
+    landed = deliveries(spark, ("again", at(3), [report("new")]), ("refused", at(3), "[{"), (None, at(3), []))
+    written_plans.clear()
+    run = run_week(warehouse, landed, [staging_model(inputs.name_rules())], date(2025, 1, 5), checks=[])
+    assert sum(len(re.findall(rf"FileScan .*/{RAW}\b", plan)) for plan in written_plans) == 2
+    assert run.loaded_at == at(9).replace(microsecond=1)
+    stored = raw.read().select("source_file", "mdr_report_key")
+    assert bag(stored) == bag([("again", "new"), ("refused", "old"), (None, "old")])
