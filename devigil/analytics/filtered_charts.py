@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devigil.functions.logic import all_of
+from devigil.functions.text import join_items, split_items
 from devigil.models.categories import SIDES, ProblemRules
 from devigil.models.dimensions import DEVICES, Calendar
-from devigil.models.problems import problem_terms
+from devigil.models.problems import LISTS, problem_terms
 from devigil.models.reports import SERIOUS
 from devigil.operators.joins import spread_join
 from devigil.storage.scratch import materialize
@@ -29,29 +30,42 @@ def charts_by_filter(events: DataFrame, devices: DataFrame, rules: ProblemRules,
 
     The charts are `severity` and `trend` (by YYYYMM) and, for deaths and injuries, `brand`, `patient_problem`,
     `product_problem`, `patient_cause` and `product_cause`. All come from one pass over the events, which are counted
-    per device before they meet the dimension and the four settings.
+    per device before they meet the dimension and the four settings. An event is one row, in which its distinct terms
+    and its root causes are found, so no task has to hold the terms and regroup them by event.
     """
     members, is_serious = list(DEVICES.members), F.col("event_type").isin(*SERIOUS)
     day, side = F.col("date_received"), F.col("side")
-    lists = {f"{name}_problems": F.when(is_serious, F.col(f"{name}_problems")) for name in SIDES}
-    month = F.when(calendar.covers(day), F.year(day) * 100 + F.month(day)).cast("string").alias("month")
-    sides = (
-        problem_terms(events.withColumns(lists), keep_termless=True)
-        .groupBy("event_key", "side", "event_type", *members, month)
-        .agg(F.collect_set("problem").alias("problems"), F.min(rules.rank()).alias("rank"))
-    )
-
-    def point(chart: Column | str, label: Column | str) -> Column:
-        return F.struct(F.lit(chart).alias("chart"), F.lit(label).alias("label"))
+    lists = {name: F.when(is_serious, join_items(F.array_distinct(split_items(F.col(name))))) for name in LISTS}
+    month = F.when(calendar.covers(day), F.year(day) * 100 + F.month(day)).cast("string")
+    cause = rules.category(F.array_min(rules.rank(each_of="terms")))
+    # Dealt by device, a task holds the counts of only its own devices. Adaptive execution can split a busy one, because
+    # the join does not rely on this shuffle, as it would if the events were dealt by the members themselves.
+    by_device = events.withColumns({**lists, "month": month, "_device": F.hash(*members)}).hint("rebalance", "_device")
+    terms = problem_terms(by_device, keep_termless=True, per_side={"cause": cause})
 
-    # Each event has a row for either side, and the first of them carries the charts that have no side.
-    sideless = {"severity": F.lit(""), "trend": F.col("month"), "brand": F.when(is_serious, F.col("brand_name"))}
-    points = F.concat(
-        F.array(*[point(chart, F.when(side == SIDES[0], label)) for chart, label in sideless.items()]),
-        F.array(point(F.concat(side, F.lit("_cause")), rules.category(F.col("rank")))),
-        F.transform("problems", lambda problem: point(F.concat(side, F.lit("_problem")), problem)),
+    # The first row of a side carries its cause, and the first row of an event its month, even if that is null.
+    starts_side = F.coalesce("place", F.lit(0)) == 0
+    points = _points(
+        (F.isnotnull("problem"), F.concat(side, F.lit("_problem")), F.col("problem")),
+        (starts_side & F.isnotnull("cause"), F.concat(side, F.lit("_cause")), F.col("cause")),
+        (starts_side & (side == SIDES[0]), "trend", F.col("month")),
     )
-    per_device = sides.select(*members, "event_type", F.inline(points)).dropna(subset="label")
+    per_device = terms.select(*members, "event_type", points).dropna(subset="chart")
     counts = per_device.groupBy(*members, *_POINT).count().join(devices, members)
+
+    # The trend has thus counted every event once, and severity and brand are sums of its counts.
+    is_trend = F.col("chart") == "trend"
+    all_points = _points(
+        (F.lit(True), F.col("chart"), F.col("label")),
+        (is_trend, "severity", F.lit("")),
+        (is_trend & is_serious, "brand", F.col("brand_name")),
+    )
+    charted = counts.select(*FILTERS, "event_type", "count", all_points).dropna(subset=["chart", "label"])
     settings = [[*chosen, *_POINT] for chosen in (FILTERS, FILTERS[:1], FILTERS[1:], [])]
-    return counts.groupingSets(settings, *FILTERS, *_POINT).agg(F.sum("count").alias("n_events"))
+    return charted.groupingSets(settings, *FILTERS, *_POINT).agg(F.sum("count").alias("n_events"))
+
+
+def _points(*points: tuple[Column, Column | str, Column]) -> Column:
+    """A row of `chart` and `label` per (condition, chart, label); the chart is null unless the condition holds."""
+    cells = [cell for condition, chart, label in points for cell in (F.when(condition, chart), label)]
+    return F.stack(F.lit(len(points)), *cells).alias("chart", "label")

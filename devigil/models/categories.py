@@ -62,12 +62,16 @@ class ProblemRules:
     def from_table(cls, table: DataFrame) -> ProblemRules:
         return cls(map(ProblemRule._make, table.select(*ProblemRule._fields).collect()))
 
-    def rank(self, tracks: Sequence[Track] = TRACKS) -> Column:
-        """The rank of the term's category; null without a term or outside the tracks."""
-        rank = F.when(F.isnull("problem"), None)
+    def rank(self, tracks: Sequence[Track] = TRACKS, each_of: str | None = None) -> Column:
+        """The rank of the term's category; null without a term or outside the tracks.
+
+        If `each_of` names an array column of terms, the result is the array of their ranks.
+        """
+        pick = partial(first_for_each, each_of, "problem") if each_of else first_that_holds
+        rank = F.when(F.isnull(each_of or "problem"), None)
         for track in tracks:
             cases = self._cases(track.event_type, track.side, self._rank_of)
-            rank = rank.when(_within(track.event_type, track.side), first_that_holds(cases, str(self._rank_of(track))))
+            rank = rank.when(_within(track.event_type, track.side), pick(cases, str(self._rank_of(track))))
         return rank
 
     def category(self, rank: Column) -> Column:

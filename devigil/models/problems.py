@@ -6,11 +6,12 @@ several terms, and a null item or an empty list gives one empty term.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from devigil.functions.text import split_items
 from devigil.models.categories import SIDES, TRACKS, ProblemRules, Track
 from devigil.models.reports import SERIOUS
 
@@ -30,14 +31,20 @@ def by_side(events: DataFrame) -> DataFrame:
     return events.select("*", F.stack(F.lit(len(SIDES)), *pairs).alias("side", "problems")).drop(*lists.values())
 
 
-def problem_terms(events: DataFrame, keep_termless: bool = False) -> DataFrame:
+def problem_terms(
+    events: DataFrame, keep_termless: bool = False, per_side: Mapping[str, Column] | None = None
+) -> DataFrame:
     """One row per event, side and term (`problem`), repeats included, with its `place` in the list from 0.
 
     With `keep_termless`, a side without terms stays as one row with a null term and place. No row leaves its
-    partition, so events that were just deduplicated can be grouped by their key again without a shuffle.
+    partition, so events that were just deduplicated can be grouped by their key again without a shuffle. `per_side`
+    spares that grouping altogether: its columns are computed once for each side, from the array of its `terms`.
     """
+    sides = by_side(events)
+    if per_side:
+        sides = sides.withColumn("terms", split_items(F.col("problems"))).withColumns(dict(per_side)).drop("terms")
     explode = F.posexplode_outer if keep_termless else F.posexplode
-    pieces = by_side(events).select("*", explode(F.split("problems", ",")).alias("place", "problem"))
+    pieces = sides.select("*", explode(F.split("problems", ",")).alias("place", "problem"))
     return pieces.withColumn("problem", F.trim("problem")).drop("problems")
 
 

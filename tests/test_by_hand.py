@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from devigil.analytics import dashboard, loads, problem_charts, report_details, rule_audits, signals
-from devigil.models.categories import ProblemRules
+from devigil.analytics import dashboard, filtered_charts, loads, problem_charts, report_details, rule_audits, signals
+from devigil.models.categories import ProblemRule, ProblemRules
 from devigil.models.dimensions import Calendar, devices_in
 from devigil.models.names import NameRules
 from devigil.models.problems import root_causes_of
@@ -128,6 +128,27 @@ def test_a_filtered_trend_counts_the_dated_events_of_its_slice(spark, sample_tab
     assert bag(points) == bag(expected.select("event_type", "label", "n_events")) != bag([])
 
 
+def test_filtered_charts_count_an_event_once_despite_repeats_nulls_and_empty_lists(spark):
+    rules = [ProblemRule(1, "product", "Death", "Leak", "Seal", 2), ProblemRule(2, "product", "Death", "C%", "Body", 1)]
+    repeating = report("1", "Death", product_problems=["Leak", " Leak ,Crack", None, ""])
+    undated = report("2", "Death", None, product_problems=[], patient=[{"patient_problems": ["Pain", "Pain"]}])
+    untyped = report("3", None, product_problems=["Leak"], device=None)
+    raw = raw_table(spark, repeating, repeating, undated, untyped, report("4", received="20191231"), report(None))
+    events, devices = current_events(raw, NO_NAMES), devices_in(raw, NO_NAMES)
+    charts = filtered_charts.charts_by_filter(events, devices, ProblemRules(rules), CALENDAR)
+    assert_result(
+        charts.where("device_class IS NULL AND generic_name IS NULL").drop(*filtered_charts.FILTERS),
+        "chart string, event_type string, label string, n_events bigint",
+        *[("severity", event_type, "", n) for event_type, n in (("Death", 2), ("Injury", 1), ("Unknown", 1))],
+        *[("trend", event_type, "202501", 1) for event_type in ("Death", "Unknown")],
+        *[("brand", event_type, "Acme Valve", n) for event_type, n in (("Death", 2), ("Injury", 1))],
+        *[("product_problem", "Death", term, n) for term, n in (("Leak", 1), ("Crack", 1), ("", 2))],
+        *[("product_cause", "Death", cause, 1) for cause in ("Body", "Insufficient Information")],
+        ("patient_problem", "Death", "Pain", 1),
+        ("patient_cause", "Death", "Symptomatic Presentation", 1),
+    )
+
+
 def test_each_row_of_a_file_is_a_repeat_superseded_or_current(spark):
     later = {"source_file": "later", "loaded_at": at(19)}
     raw = raw_table(spark, report("1"), report("1"), report("2", received="x"), report("1", **later))

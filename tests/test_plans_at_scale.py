@@ -8,12 +8,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from devigil.analytics import dashboard, problem_charts
+from devigil.analytics import dashboard, filtered_charts, problem_charts
 from devigil.analytics.suggestions import suggest_categories
-from devigil.models.dimensions import Calendar
+from devigil.models.dimensions import Calendar, devices_in
 from devigil.models.fact import FACT, fact_rows
 from devigil.models.search import search
-from devigil.models.staging import stage
+from devigil.models.staging import current_events, stage
 from devigil.operators import ranking
 from devigil.operators.incremental import DeleteInsert, KeepLatest, since_high_water_mark, write_incremental
 from devigil.operators.joins import join_as_of, matching, spread_join
@@ -331,3 +331,22 @@ def test_one_scan_of_the_raw_table_gives_the_load_time_and_the_files_to_rewrite(
     assert run.loaded_at == at(9).replace(microsecond=1)
     stored = raw.read().select("source_file", "mdr_report_key")
     assert bag(stored) == bag([("again", "new"), ("refused", "old"), (None, "old")])
+
+
+def test_filtered_charts_neither_regroup_nor_sort_the_terms_by_report(inputs, executed_plan):
+    events, devices = inputs.named_events(), devices_in(inputs.raw(), inputs.name_rules())
+    plan = executed_plan(filtered_charts.charts_by_filter(events, devices, inputs.problem_rules(), Calendar(RUN_DATE)))
+    assert not re.search(r"ObjectHashAggregate|(Aggregate|Sort) ?.{0,7}event_key", plan)
+    assert plan.count("FileScan") == 2 and plan.count("array_min(") == 1
+
+
+def test_filtered_charts_split_a_device_with_a_fifth_of_the_events(spark, inputs, executed_plan):
+    brand = F.expr("if(id % 5 = 0, 'busy', string(id))")
+    branded = F.transform("device", lambda one: one.withField("brand_name", brand))
+    copies, key = spark.range(20_000).crossJoin(F.broadcast(raw_table(spark, report("1")))), F.expr("string(id)")
+    raw = copies.withColumns({"mdr_report_key": key, "device": branded, "product_problems": F.array(key)})
+    names = inputs.name_rules()
+    events, devices = current_events(raw, names), devices_in(raw, names)
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        charts = filtered_charts.charts_by_filter(events, devices, inputs.problem_rules(), Calendar(RUN_DATE))
+        assert re.search(r"AQEShuffleRead.* skewed\n.*\n.*hashpartitioning\(_device", executed_plan(charts))
